@@ -7,8 +7,16 @@ from tillflow.schemas import MONEY_TOTAL
 
 
 def exact_sum(amount: str | Column) -> Column:
-    """The sum of decimal amounts, exact to the cent; null over no rows."""
-    return F.sum(amount).cast(MONEY_TOTAL)
+    """The sum of ``decimal(15,2)`` amounts, exact to the cent; null over no rows.
+
+    Spark adds such decimals as ``BigDecimal`` objects. Adding whole units and cents apart, as two
+    64-bit integers, is about twice as fast and holds every total that ``decimal(20,2)`` can.
+    Fifteen digits pass through a double unharmed; wider decimals need a plain ``sum``.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    cents = F.rint(amount.cast("double") * 100).cast("long")
+    units = F.sum(F.call_function("div", cents, F.lit(100))).cast("decimal(19,0)")
+    return (units + F.sum(cents % 100).cast("decimal(19,0)") / 100).cast(MONEY_TOTAL)
 
 
 def or_zero(value: str | Column) -> Column:

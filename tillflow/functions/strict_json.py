@@ -1,52 +1,124 @@
-"""JSON by the letter of RFC 8259, with the kind of each value kept.
+"""JSON by the letter of RFC 8259, with a reason for every value that is not what it should be.
 
-``from_json`` reads ``"3"`` and ``3`` alike into a text column and accepts text after the closing
-brace. Validation has to tell these apart, so documents are parsed to Spark's VARIANT type.
+``from_json`` is fast but forgiving: it ignores text after the closing brace, reads ``3`` and
+``"3"`` alike into a text column, and gives null for absent and for mistyped values. Here it still
+does the one pass that a sound document needs. Only a value that it leaves in doubt is looked up
+again, in Spark's slower VARIANT form, which keeps the kind of each value.
+
+Expressions are SQL text. A decoder has hundreds of them, and building each as a ``Column`` takes a
+call into the JVM, which adds up to seconds.
 """
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PARSED = "_parsed"
-_JSON_WHITESPACE = " \t\r\n"
+from tillflow.schemas import MONEY
+
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'error')"
+)
+
+# How from_json spells an object, array, boolean or number that it puts into a text column.
+_SPELLED_NON_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.]*+(?:[eE][+-]?\d++)?)\z)'
 
 
-def with_json_object(rows: DataFrame, text: str) -> DataFrame:
-    """Parse column ``text`` once and add ``is_object``: is it one complete JSON object?
+class Checked(NamedTuple):
+    """SQL for a member's value and for its fault: ``missing``, ``wrong_type`` or ``out_of_range``.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the first element of an array whose second element is the text's own hash: the hash is found in
-    second place only if nothing was cut off and nothing trails. Read values with :func:`member`.
+    The value means nothing unless the fault is null.
     """
-    source = F.col(text)
-    seal = F.xxhash64(source)
-    sealed = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get(_PARSED, "$[1]", "long").eqNullSafe(seal)
-    opens_object = F.ltrim(source, F.lit(_JSON_WHITESPACE)).startswith("{")
-    return rows.withColumn(_PARSED, F.try_parse_json(sealed)).withColumn(
-        "is_object", is_whole & opens_object
-    )
 
+    value: str
+    fault: str
 
-def member(path: str, as_type: str = "variant") -> Column:
-    """The value at a dotted path of the parsed object; null if absent or not convertible."""
-    return F.try_variant_get(_PARSED, f"$[0].{path}", as_type)
 
+def is_json_object(text: str) -> str:
+    """SQL for whether ``text`` is one complete JSON object and nothing else. Never null."""
+    return f"exists(array({_parse_sealed(text)}), syntax -> {_is_flawless('syntax')})"
+
+
+def with_document(rows: DataFrame, text: str, members: str) -> DataFrame:
+    """Add ``document``: the ``members`` (a DDL list) of ``text``, or null if it is no JSON object.
+
+    Read the members through :class:`Member`.
+    """
+    # Catalyst pushes no filter through an explode, so it cannot copy the parsing into later ones.
+    parsed = F.expr(f"explode(array({_parse_sealed(text, members)}))")
+    # A mistyped member counts as a flaw too, so a flawed text gets a check of its syntax alone.
+    is_object = f"{_is_flawless('document')} OR {is_json_object(text)}"
+    content = F.expr(f"explode(array(if({is_object}, get(document.sealed_items, 0), NULL)))")
+    return rows.withColumn("document", parsed).withColumn("document", content)
 
-def kind_of(value: Column) -> Column:
-    """Spark's type name for a VARIANT value, or ``VOID`` where it is absent or JSON null."""
-    return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
 
+class Member:
+    """The member at a dotted ``path`` of the document that was parsed from column ``source``."""
 
-def is_number(kind: Column) -> Column:
-    """Whether a kind from :func:`kind_of` is that of a JSON number."""
-    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    def __init__(self, source: str, path: str):
+        self._source = source
+        self._path = path
+        self._value = f"document.{path}"
+        as_variant = f"try_variant_get(try_parse_json({source}), '$.{path}')"
+        self._kind = f"coalesce(schema_of_variant({as_variant}), 'VOID')"
 
+    def text(self) -> Checked:
+        """A member declared as ``string``, which has to be a JSON string."""
+        fault = f"""CASE
+            WHEN {self._value} IS NULL THEN 'missing'
+            WHEN {self._value} NOT RLIKE r'{_SPELLED_NON_STRING}' THEN NULL
+            WHEN {self._kind} != 'STRING' THEN 'wrong_type'
+        END"""
+        return Checked(self._value, fault)
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` behind a barrier that later filters are not pushed through.
+    def integer(self, lowest: int, highest: int) -> Checked:
+        """A member declared as ``bigint``, which has to be written without fraction or exponent."""
+        all_digits = rf"get_json_object({self._source}, '$.{self._path}') RLIKE r'\A-?\d+\z'"
+        fault = f"""CASE
+            WHEN {self._value} >= {lowest} AND {self._value} <= {highest} THEN NULL
+            WHEN {self._kind} = 'VOID' THEN 'missing'
+            WHEN {all_digits} AND {self._kind} != 'STRING' THEN 'out_of_range'
+            ELSE 'wrong_type'
+        END"""
+        return Checked(self._value, fault)
 
-    Without it Catalyst copies the expression, JSON parsing included, into every filter that tests
-    the column. Use it as a whole column of ``select`` or ``withColumn``.
+    def number(self) -> Checked:
+        """A member declared as ``double``, which has to be a JSON number."""
+        fault = f"""CASE
+            WHEN {self._value} IS NOT NULL THEN NULL
+            WHEN {self._kind} = 'VOID' THEN 'missing'
+            ELSE 'wrong_type'
+        END"""
+        return Checked(self._value, fault)
+
+    def money(self) -> Checked:
+        """Like :meth:`number`, rounded to cents from the written digits, halves away from zero.
+
+        The double settles the rounding unless it lies within its own error of half a cent.
+        """
+        size = f"abs({self._value})"
+        near_half = f"{size} < 2e13 AND abs({size} * 100 % 1 - 5e-1) <= {size} * 1e-13"
+        schema = MONEY
+        for step in reversed(self._path.split(".")):
+            schema = f"struct<{step}: {schema}>"
+        from_digits = f"from_json({self._source}, '{schema}').{self._path}"
+        cents = f"if({near_half}, {from_digits}, try_cast({self._value} AS {MONEY}))"
+        too_large = f"CASE WHEN {size} < 9e12 THEN NULL WHEN {cents} IS NULL THEN 'out_of_range' END"
+        return Checked(cents, f"coalesce({self.number().fault}, {too_large})")
+
+
+def _parse_sealed(text: str, *members: str) -> str:
+    """Parse ``text`` as the first of two array items.
+
+    The second item, a seal, is found in its place only if nothing was cut off and nothing trails.
     """
-    return F.explode(F.array(value))
+    sealed = f"""concat('{{"sealed_items":[', {text}, ',{{"end_of_text":true}}]}}')"""
+    item = ", ".join([*members, "end_of_text boolean"])
+    return f"from_json({sealed}, 'sealed_items array<struct<{item}>>, error string', {_STRICT})"
+
+
+def _is_flawless(parsed: str) -> str:
+    items = f"{parsed}.sealed_items"
+    is_sealed = f"array_size({items}) = 2 AND get({items}, 1).end_of_text"
+    return f"({parsed}.error IS NULL AND {is_sealed} AND get({items}, 0) IS NOT NULL) IS TRUE"

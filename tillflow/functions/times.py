@@ -23,7 +23,7 @@ def instant(value: datetime) -> Column:
 def floor_time(column: str | Column, unit: str) -> Column:
     """The start of the second, minute or hour that holds the time; null stays null.
 
-    Built on ``window``, which is integer arithmetic and about ten times faster than
+    Built on ``window``, which is integer arithmetic and more than twice as fast as
     ``date_trunc``. Spark allows one such expression per ``select`` or ``groupBy``.
     """
     value = F.col(column) if isinstance(column, str) else column
@@ -52,7 +52,9 @@ def millis_between(start: Column, end: Column) -> Column:
 
 def to_epoch_millis(value: Column) -> Column:
     """Milliseconds since 1970, rounded down."""
-    return millis_between(instant(EPOCH), floor_time(value, "millisecond"))
+    # Counted from the year 1, because the division would round times before 1970 upwards.
+    epoch = (EPOCH - datetime.min) // timedelta(milliseconds=1)
+    return millis_between(instant(datetime.min), value) - epoch
 
 
 def from_epoch_millis(millis: Column) -> Column:
@@ -65,10 +67,13 @@ def current_second() -> Column:
     return from_epoch_millis(F.unix_seconds(F.current_timestamp()) * 1000)
 
 
+def time_span() -> list[Column]:
+    """Aggregates ``first_time`` and ``last_time`` over sales."""
+    return [F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")]
+
+
 # ISO 8601 date and time with an optional fraction and an optional UTC offset.
-_ISO_TIME = (
-    r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
-)
+_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 
 
 def iso_to_epoch_millis(text: Column) -> Column:
@@ -109,6 +114,17 @@ class Period:
         today = (now + utc_offset).date()
         return cls.dates(today - timedelta(days=days - 1), today, utc_offset)
 
+    @classmethod
+    def months(cls, first: int, last: int) -> "Period":
+        """The whole UTC months from ``first`` to ``last``, each given as ``year * 100 + month``."""
+        in_next_month = datetime(*divmod(last, 100), 1) + timedelta(days=31)
+        return cls(datetime(*divmod(first, 100), 1), in_next_month.replace(day=1))
+
+    def overlaps(self, other: "Period") -> bool:
+        """Whether an instant lies in both periods."""
+        start = max(self.start or datetime.min, other.start or datetime.min)
+        return start < min(self.end or datetime.max, other.end or datetime.max)
+
     @property
     def on_whole_hours(self) -> bool:
         """Whether hourly totals are enough to answer a question about this period."""
@@ -125,6 +141,8 @@ class Period:
         return inside
 
 
+ALL_TIME = Period()
+
 # Partition columns derived from a table's time, and how to get their value for an instant.
 _TIME_PARTITIONS = {"event_month": month_number_of, "event_date": datetime.date}
 

@@ -1,0 +1,69 @@
+"""Joins of a large table with a lookup side that stay balanced when one key holds many rows."""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A key with more than this share of the rows is spread over all tasks.
+HOT_KEY_SHARE = 0.002
+
+_SAMPLE_FRACTION = 0.02
+_SALT = "join_salt"
+
+
+class Lookup:
+    """Rows with few repeats of their ``keys``, ready to be joined to tables of any size and skew.
+
+    The rows are measured once. If they fit ``spark.sql.autoBroadcastJoinThreshold`` they are
+    broadcast and the large side is not shuffled at all. Otherwise both sides are shuffled, with
+    the large side's hot keys salted. Pass rows that are cheap to read again, such as staged ones.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.rows = rows
+        self.keys = list(keys)
+        size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        self.is_small = size <= _broadcast_limit(rows.sparkSession)
+
+    def matching(self, large: DataFrame) -> DataFrame:
+        """The rows of ``large`` whose keys are in the lookup."""
+        return self.join(large, "left_semi")
+
+    def unmatched(self, large: DataFrame) -> DataFrame:
+        """The rows of ``large`` whose keys are not in the lookup, null keys included."""
+        return self.join(large, "left_anti")
+
+    def keys_in(self, large: DataFrame) -> DataFrame:
+        """The keys that occur on both sides, once each."""
+        keys = large.select(self.keys)
+        if self.is_small:
+            return self.matching(keys).distinct()
+        return keys.distinct().join(self.rows.hint("merge"), self.keys, "left_semi")
+
+    def join(self, large: DataFrame, how: str = "inner") -> DataFrame:
+        """``large`` joined with the lookup; ``how`` is ``inner`` or one of the left joins."""
+        if self.is_small:
+            return large.join(F.broadcast(self.rows), self.keys, how)
+        salts = 4 * int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hot = F.xxhash64(*self.keys).isin(self._hot_key_hashes(large))
+        # The partition id parts exact copies. Unlike a random salt it is the same on a retry.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *large.columns), F.lit(salts))
+        salted = large.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
+        # Equal values hash alike only if they are of one type.
+        same_types = {key: F.col(key).try_cast(large.schema[key].dataType) for key in self.keys}
+        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+        copies = self.rows.withColumns(same_types).withColumn(_SALT, F.explode(every_salt))
+        return salted.join(copies.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
+
+    def _hot_key_hashes(self, large: DataFrame) -> list[int]:
+        """At most ``1 / HOT_KEY_SHARE`` hashes. They steer the salting, never the result."""
+        sample = large.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*self.keys).alias("key"))
+        return sample.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

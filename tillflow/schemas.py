@@ -28,6 +28,7 @@ REGIONS = ("HN", "HCM", "DN", "CT", "HP", "BD")
 STORE_TYPES = ("supermarket", "convenience", "wet_market", "mini_mart")
 VOCABULARIES = {"category": CATEGORIES, "region": REGIONS, "store_type": STORE_TYPES}
 
+INT32 = (-(2**31), 2**31 - 1)
 MONEY = "decimal(15,2)"
 MONEY_TOTAL = "decimal(20,2)"
 

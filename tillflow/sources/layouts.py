@@ -1,7 +1,7 @@
 """Columns and partitioning of the stored sales tables."""
 
 from tillflow.schemas import COLD_SALE, HOT_ROW, MESSAGE, MESSAGE_POSITION
-from tillflow.sources.table import Layout
+from tillflow.sources.manifest import Layout
 
 
 def by_month(column: str) -> dict[str, str]:
@@ -14,41 +14,47 @@ def by_date(column: str) -> dict[str, str]:
     return {"event_date": f"CAST({column} AS date)"}
 
 
-def folder_key(text_sql: str) -> str:
+def folder_key(column: str) -> str:
     """SQL for the folder that rows with a given text go to.
 
     Text is not safe as a folder name: null and empty text would become one value, and long or
     non-ASCII text fails the write. So the true value stays in the files and only decides on a
     folder: its own if it is a short plain word, else the shared folder ``-``.
     """
-    return f"CASE WHEN {text_sql} RLIKE r'\\A\\w{{1,64}}\\z' THEN lower({text_sql}) ELSE '-' END"
+    return f"CASE WHEN {column} RLIKE r'\\A\\w{{1,64}}\\z' THEN lower({column}) ELSE '-' END"
 
 
+# Messages on their way to the topic. Where a broker takes them, it assigns position and time.
+OUTBOX = Layout(
+    columns=f"message_key string, {MESSAGE}",
+    optional=("message_key", "topic_partition", "topic_offset", "broker_time"),
+)
+
 # Sorted so that a filter on region or product skips most of each file.
 HOT = Layout(
     columns=f"{MESSAGE_POSITION}, {HOT_ROW}, event_month int",
     partition_by=by_month("timestamp"),
     sort_by=("region", "product_id", "timestamp"),
-    added_columns=("topic_partition", "topic_offset"),
+    optional=("topic_partition", "topic_offset"),
 )
 
-QUARANTINE = Layout(
-    columns=f"{MESSAGE}, field string, reason string", partition_by={"reason": "reason"}
-)
+QUARANTINE = Layout(columns=f"{MESSAGE}, reason string, field string")
 
 # Folders year=YYYY/month=MM/day=dd/hour=HH by the UTC time of the sale.
 LANDING = Layout(
     columns=f"{COLD_SALE}, year string, month string, day string, hour string",
     partition_by={
-        "year": "date_format(CAST(timestamp AS date), 'yyyy')",
+        "year": "lpad(year(timestamp), 4, '0')",
         "month": "lpad(month(timestamp), 2, '0')",
         "day": "lpad(day(timestamp), 2, '0')",
         "hour": "lpad(hour(timestamp), 2, '0')",
     },
+    shuffle="rebalance",
 )
 
 HISTORY = Layout(
     columns=f"{COLD_SALE}, region_key string, category_key string",
     partition_by={"region_key": folder_key("region"), "category_key": folder_key("category")},
     sort_by=("timestamp",),
+    shuffle="rebalance",
 )

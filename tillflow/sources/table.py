@@ -1,109 +1,53 @@
 """Partitioned Parquet folders whose writes become visible all at once.
 
 Spark's own overwrite deletes a partition before it moves the new files in, so a reader can see it
-half gone and a stop can lose it. Here every write goes to new ``<partition>/batch=<id>`` folders
-and is then published by one small numbered manifest that lists the folders to read. The manifest
-also records how far each input has been consumed, which makes a replayed write a no-op.
+half gone and a stop can lose it. The jobs here write first and publish afterwards: each write goes
+to new ``<partition>/batch=<id>`` folders, and a manifest then names the folders to read. It also
+records how far each input has been consumed, which makes a replayed write a no-op.
 
 Spark does all reading, writing and partition pruning. Several writers may share a table where
-rename refuses an existing target, as on HDFS; elsewhere run one writer per table at a time.
+renaming a folder is atomic, as on HDFS or POSIX; on object stores run one per table at a time.
 """
 
-import json
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillflow.sources.files import Files
+from tillflow.sources.manifest import Layout, Manifest, ManifestLog, Progress, folder_values
 
 BATCH = "batch"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How long a reader may take before the folders that it started on can be gone.
+READER_GRACE = timedelta(hours=1)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed what this write was based on. Nothing was published; run it again."""
 
 
-class Progress(NamedTuple):
-    """How far an input has been consumed. Positions of one source only ever grow."""
-
-    source: str
-    position: int
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns and how its rows are arranged in files.
-
-    ``columns`` is a DDL list that includes the partition columns; ``partition_by`` gives the SQL
-    expression that fills each of those. ``added_columns`` are those that writers may leave out.
-    Set ``small_partitions`` if no partition can outgrow one task, as with daily aggregates.
-    """
-
-    columns: str
-    partition_by: Mapping[str, str] = field(default_factory=dict)
-    sort_by: Collection[str] = ()
-    added_columns: Collection[str] = ()
-    small_partitions: bool = False
-    file_format: str = "parquet"
-
-
-@dataclass(frozen=True)
-class Manifest:
-    """One published state of a table, with what its write ``appended`` or ``retired``."""
-
-    version: int
-    layout: Layout
-    folders: Collection[str] = ()
-    progress: Mapping[str, int] = field(default_factory=dict)
-    appended: Collection[str] = ()
-    retired: Collection[str] = ()
-
-    def includes(self, progress: Progress | None) -> bool:
-        if progress is None or progress.source not in self.progress:
-            return False
-        return self.progress[progress.source] >= progress.position
-
-    def folders_where(self, column: str, wanted: Callable[[str], bool]) -> list[str]:
-        """The folders whose value of a partition column, as text, passes ``wanted``."""
-        return [folder for folder in self.folders if wanted(folder_values(folder)[column])]
-
-
-def folder_values(folder: str) -> dict[str, str]:
-    """``a=1/batch=x`` as ``{"a": "1", "batch": "x"}``."""
-    return dict(level.split("=", 1) for level in folder.split("/"))
-
-
-def partition_of(folder: str) -> str:
-    """``a=1/b=2/batch=x`` as ``a=1/b=2``."""
-    return folder.rpartition("/")[0]
-
-
 class Table:
     """A handle on the table at ``location``.
 
     Replaced folders stay on disk for readers that are still on an older manifest. A handle removes
-    those that it wrote itself once they have been retired for ``keep_retired``. It never deletes
-    anything else: :meth:`retired_folders` lists what an operator can remove.
+    those that it wrote itself after :data:`READER_GRACE`. It never deletes anything else:
+    :meth:`retired_paths` lists what an operator can remove.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, keep_retired: timedelta = timedelta(hours=1)
-    ):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._files = Files(spark, location)
         self.location = self._files.absolute(location)
-        self._keep_retired = keep_retired
-        self._known_version = 0
+        self._log = ManifestLog(self._files, f"{self.location}/_manifests")
         self._own_folders: set[str] = set()
         self._own_retired_at: dict[str, float] = {}
 
@@ -111,21 +55,16 @@ class Table:
     def create(cls, spark: SparkSession, location: str, layout: Layout) -> "Table":
         """Open the table, creating it if it is missing. An existing table keeps its own layout."""
         table = cls(spark, location)
-        if not table._latest_version():
-            table._try_publish(Manifest(1, layout))
+        if not table._log.latest_version():
+            table._log.try_add(Manifest(1, layout))
         return table
 
     def manifest(self, version: int | None = None) -> Manifest:
         """The current manifest, or an earlier one."""
-        version = version or self._latest_version()
+        version = version or self._log.latest_version()
         if not version:
             raise FileNotFoundError(f"there is no table at {self.location}")
-        stored = json.loads(self._files.read_text(self._manifest_path(version)))
-        return Manifest(**{**stored, "layout": Layout(**stored["layout"])})
-
-    def manifests(self, after: int, through: int) -> Iterator[Manifest]:
-        """The manifests with versions above ``after`` and up to ``through``, oldest first."""
-        return map(self.manifest, range(after + 1, through + 1))
+        return self._log.read(version)
 
     def paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.location}/{folder}" for folder in folders]
@@ -143,19 +82,27 @@ class Table:
         for folder in manifest.folders if folders is None else folders:
             by_scheme[tuple(folder_values(folder))].append(folder)
         if not by_scheme:
-            nothing = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(nothing).limit(0)
+            return self.spark.range(1).selectExpr(*_cast_to(schema, lambda name: "NULL")).limit(0)
         scans = (self._scan(manifest.layout, schema, *group) for group in by_scheme.items())
         return reduce(DataFrame.unionByName, scans)
 
     def append(
-        self, rows: DataFrame, progress: Progress | None = None, *, rows_per_file: int = 0
+        self,
+        rows: DataFrame,
+        progress: Progress | None = None,
+        *,
+        based_on: Manifest | None = None,
+        rows_per_file: int = 0,
     ) -> None:
-        """Add rows, unless the table already includes ``progress``. 0 means no limit per file."""
+        """Add rows, unless the table already includes ``progress``.
+
+        With ``based_on`` the write fails if the table has moved on from that manifest.
+        ``rows_per_file`` of 0 sets no limit.
+        """
         manifest = self.manifest()
         if not manifest.includes(progress):
             written = self._write(rows, manifest.layout, rows_per_file)
-            self._publish(written, (), progress, is_append=True)
+            self._publish(written, set(), progress, based_on, is_append=True)
 
     def replace(
         self,
@@ -167,48 +114,39 @@ class Table:
     ) -> None:
         """Swap ``folders`` for ``rows`` in one step, unless the table includes ``progress``.
 
-        Appends by other writers are kept. Pass ``based_on`` if they would make ``rows`` wrong; the
-        write then fails if the table has moved on from that manifest.
+        Appends by other writers are kept. Pass ``based_on`` if they would make ``rows`` wrong.
         """
         manifest = self.manifest()
         if not manifest.includes(progress):
-            self._publish(self._write(rows, manifest.layout), folders, progress, based_on=based_on)
+            self._publish(self._write(rows, manifest.layout), set(folders), progress, based_on)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Swap everything in the table for ``rows``."""
         manifest = self.manifest()
         self.replace(manifest.folders, rows, based_on=manifest)
 
-    def change_layout(self, change: Callable[[Layout], Layout]) -> None:
-        """Publish ``change(layout)`` as the layout of later writes. No data file is touched."""
-        while True:
-            current = self.manifest()
-            layout = change(current.layout)
-            changed = Manifest(current.version + 1, layout, current.folders, current.progress)
-            if layout == current.layout or self._try_publish(changed):
-                return
+    def change_layout(self, **changes) -> None:
+        """Change fields of the layout for later writes. No data file is touched."""
+        current = self.manifest()
+        layout = replace(current.layout, **changes)
+        changed = Manifest(current.version + 1, layout, current.folders, current.progress)
+        if layout != current.layout and not self._log.try_add(changed):
+            raise ConcurrentWriteError(f"{self.location} changed during this layout change")
 
     def add_column(self, name: str, data_type: str) -> None:
         """Add a column if the table lacks it. Files from before read as null in it."""
-
-        def widened(layout: Layout) -> Layout:
-            if name in StructType.fromDDL(layout.columns).names:
-                return layout
-            return replace(
-                layout,
-                columns=f"{layout.columns}, {name} {data_type}",
-                added_columns=[*layout.added_columns, name],
-            )
-
-        self.change_layout(widened)
-
-    def retired_folders(self, after_version: int = 0) -> list[str]:
-        """The paths of replaced folders that are still on disk."""
-        manifests = self.manifests(after_version, self._latest_version())
-        retired = self.paths(folder for manifest in manifests for folder in manifest.retired)
-        return [path for path in retired if self._files.exists(path)]
-
-    def remove_own_retired(self, older_than: timedelta = timedelta(0)) -> None:
+        layout = self.manifest().layout
+        if name not in StructType.fromDDL(layout.columns).names:
+            columns = f"{layout.columns}, {name} {data_type}"
+            self.change_layout(columns=columns, optional=[*layout.optional, name])
+
+    def retired_paths(self, after_version: int = 0) -> list[str]:
+        """The replaced folders that are still on disk."""
+        versions = range(after_version + 1, self._log.latest_version() + 1)
+        retired = (folder for version in versions for folder in self.manifest(version).retired)
+        return [path for path in self.paths(retired) if self._files.exists(path)]
+
+    def remove_own_retired(self, older_than: timedelta = READER_GRACE) -> None:
         """Delete the folders that this handle wrote and has since replaced."""
         for folder, retired_at in list(self._own_retired_at.items()):
             if time.monotonic() - retired_at >= older_than.total_seconds():
@@ -224,33 +162,17 @@ class Table:
         stored += [StructField(name, StringType()) for name in levels if name not in schema.names]
         reader = self.spark.read.schema(StructType(stored)).option("basePath", self.location)
         rows = reader.load(self.paths(folders), format=layout.file_format)
-        return rows.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in schema.names))
+        return rows.selectExpr(*_cast_to(schema, lambda name: derived.get(name, name)))
 
     def _write(self, rows: DataFrame, layout: Layout, rows_per_file: int = 0) -> list[str]:
         """Write ``rows`` to new folders that no reader knows of yet."""
         keys = list(layout.partition_by)
-        absent = dict.fromkeys(set(layout.added_columns) - set(rows.columns), "NULL")
-        source = {**absent, **layout.partition_by}
-        rows = rows.selectExpr(
-            *(
-                f"CAST({source.get(c.name, c.name)} AS {c.dataType.simpleString()}) AS {c.name}"
-                for c in StructType.fromDDL(layout.columns)
-            )
-        )
-        if keys and layout.small_partitions:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *keys)
-        elif keys:
-            # Gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *keys)
-        if keys or layout.sort_by:
-            rows = rows.sortWithinPartitions(*keys, *layout.sort_by)
-
         write_id = uuid.uuid4().hex[:16]
         staging = f"{self.location}/_staging/{write_id}"
+        folders = []
         try:
-            writer = rows.write.partitionBy(*keys).option("maxRecordsPerFile", rows_per_file)
-            writer.save(staging, format=layout.file_format)
-            folders = []
+            writer = _arrange(rows, layout).write.option("maxRecordsPerFile", rows_per_file)
+            writer.partitionBy(*keys).save(staging, format=layout.file_format)
             for number, path in enumerate(self._files.glob(staging + "/*=*" * len(keys))):
                 partition = path.partition(write_id)[2]
                 folders.append(f"{partition}/{BATCH}={write_id}-{number}".lstrip("/"))
@@ -263,17 +185,13 @@ class Table:
     def _publish(
         self,
         written: list[str],
-        retire: Collection[str],
+        retired: set[str],
         progress: Progress | None,
+        based_on: Manifest | None,
         *,
         is_append: bool = False,
-        based_on: Manifest | None = None,
     ) -> None:
-        retired = set(retire)
-        while True:
-            current = self.manifest()
-            if current.includes(progress):
-                return
+        while not (current := self.manifest()).includes(progress):
             if not retired.issubset(current.folders) or (based_on and based_on != current):
                 raise ConcurrentWriteError(f"{self.location} changed during this write")
             manifest = Manifest(
@@ -284,34 +202,33 @@ class Table:
                 appended=written if is_append else [],
                 retired=sorted(retired),
             )
-            if self._try_publish(manifest):
-                break
-        self._own_retired_at.update(dict.fromkeys(retired & self._own_folders, time.monotonic()))
-        self._own_folders -= retired
-        self.remove_own_retired(self._keep_retired)
-
-    def _try_publish(self, manifest: Manifest) -> bool:
-        """Make ``manifest`` current; false if another writer took its version number first."""
-        draft = f"{self.location}/_manifests/draft-{uuid.uuid4().hex}"
-        self._files.write_text(draft, json.dumps(asdict(manifest)))
-        published = self._files.move_if_absent(draft, self._manifest_path(manifest.version))
-        if not published:
-            self._files.remove_own(draft)
-        return published
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the newest without listing them all."""
-        step = 1
-        while step:
-            if self._files.exists(self._manifest_path(self._known_version + step)):
-                self._known_version += step
-                step *= 2
-            else:
-                step //= 2
-        return self._known_version
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.location}/_manifests/{version:012d}.json"
+            if self._log.try_add(manifest):
+                self._own_retired_at |= dict.fromkeys(retired & self._own_folders, time.monotonic())
+                self._own_folders -= retired
+                self.remove_own_retired()
+                return
+
+
+def _cast_to(schema: StructType, source_of: Callable[[str], str]) -> list[str]:
+    return [
+        f"CAST({source_of(column.name)} AS {column.dataType.simpleString()}) AS {column.name}"
+        for column in schema
+    ]
+
+
+def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
+    """``rows`` with the layout's columns, spread and sorted as it asks."""
+    keys = list(layout.partition_by)
+    filled = dict.fromkeys(set(layout.optional) - set(rows.columns), "NULL")
+    filled.update(layout.partition_by)
+    schema = StructType.fromDDL(layout.columns)
+    rows = rows.selectExpr(*_cast_to(schema, lambda name: filled.get(name, name)))
+    if layout.shuffle == "rebalance":
+        rows = rows.hint("rebalance", *keys)
+    elif layout.shuffle == "by_partition":
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    order = [*keys, *layout.sort_by]
+    return rows.sortWithinPartitions(*order) if order else rows
 
 
 def publish(
@@ -327,8 +244,7 @@ def publish(
     partition_by = dict(partition_by or {})
     schema = rows.withColumns({name: F.expr(sql) for name, sql in partition_by.items()}).schema
     columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in schema)
-    table = Table.create(
-        rows.sparkSession, location, Layout(columns, partition_by, file_format=file_format)
-    )
+    layout = Layout(columns, partition_by, file_format=file_format)
+    table = Table.create(rows.sparkSession, location, layout)
     table.overwrite(rows)
     return table.read().select(rows.columns)

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.query import SourceProgress
+from pyspark.sql.streaming.listener import SourceProgress
 
 from tillflow.functions.times import from_epoch_millis
 from tillflow.schemas import MESSAGE
-from tillflow.sources.table import Progress
+from tillflow.sources.manifest import Progress
+from tillflow.sources.table import Table
 
 # A long backlog is worked off in batches of this size, so a stop loses a bounded amount of work.
 MAX_BYTES_PER_BATCH = 128 * 1024**3
@@ -88,6 +89,8 @@ class KafkaTopic:
 
 
 Topic = FolderTopic | KafkaTopic
+# A table with the outbox layout can in turn be read as a folder topic.
+MessageSink = Table | KafkaTopic
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
