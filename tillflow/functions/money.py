@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from tillflow.schemas import MONEY_TOTAL
 
 
-def exact_sum(amount: str | Column) -> Column:
-    """The sum of ``decimal(15,2)`` amounts, exact to the cent; null over no rows.
+def exact_sum(amount: str) -> str:
+    """SQL for the sum of ``decimal(15,2)`` amounts, exact to the cent; null over no rows.
 
     Spark adds such decimals as ``BigDecimal`` objects. Adding whole units and cents apart, as two
     64-bit integers, is about twice as fast and holds every total that ``decimal(20,2)`` can.
     Fifteen digits pass through a double unharmed; wider decimals need a plain ``sum``.
     """
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    cents = F.rint(amount.cast("double") * 100).cast("long")
-    units = F.sum(F.call_function("div", cents, F.lit(100))).cast("decimal(19,0)")
-    return (units + F.sum(cents % 100).cast("decimal(19,0)") / 100).cast(MONEY_TOTAL)
+    cents = f"bigint(rint(double({amount}) * 100))"
+    units = f"CAST(sum({cents} div 100) AS decimal(19,0))"
+    rest = f"CAST(sum({cents} % 100) AS decimal(19,0))"
+    return f"CAST({units} + {rest} * 0.01 AS {MONEY_TOTAL})"
 
 
 def or_zero(value: str | Column) -> Column:
@@ -24,26 +24,12 @@ def or_zero(value: str | Column) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def exact_totals() -> list[Column]:
-    """Aggregates ``revenue``, ``units_sold`` and ``tx_count`` over sales with decimal amounts."""
-    return [exact_sum("total_amount").alias("revenue"), *_volumes()]
-
-
-def float_totals() -> list[Column]:
-    """Aggregates ``revenue``, ``units_sold`` and ``tx_count`` over sales with double amounts."""
-    return [F.sum("total_amount").alias("revenue"), *_volumes()]
-
-
-def _volumes() -> list[Column]:
-    return [F.sum("quantity").alias("units_sold"), F.count("*").alias("tx_count")]
-
-
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double; null where ``whole`` is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
-def whole_mean(total: Column, count: Column) -> Column:
+def whole_mean(total: str | Column, count: str | Column) -> Column:
     """``total / count`` to a whole number, halves to even; null where ``count`` is 0.
 
     The division stays in decimals, so a mean that is exactly on a half is seen as one.

@@ -5,19 +5,37 @@ instants inside a daylight-saving gap. Nothing here does, so results hold in any
 """
 
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta, tzinfo
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 TICK = timedelta(microseconds=1)
-UTC = timedelta(0)
 
 
 def instant(value: datetime) -> Column:
     """A naive UTC datetime as a ``timestamp_ntz`` literal."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
+
+
+def as_utc(value: datetime, zone: tzinfo = UTC) -> datetime:
+    """A datetime as naive UTC. One without a zone of its own is read on the clock of ``zone``."""
+    return value.replace(tzinfo=value.tzinfo or zone).astimezone(UTC).replace(tzinfo=None)
+
+
+def zone_named(name: str) -> tzinfo:
+    """A time zone from a name such as ``Asia/Ho_Chi_Minh`` or a fixed offset such as ``+07:00``."""
+    return datetime.strptime(name, "%z").tzinfo if name.startswith(("+", "-")) else ZoneInfo(name)
+
+
+def local_time(column: str, zone: tzinfo) -> Column:
+    """What the clocks of ``zone`` show at a UTC time."""
+    offset = zone.utcoffset(None)
+    if offset is None:
+        return F.convert_timezone(F.lit("UTC"), F.lit(str(zone)), column)
+    return F.col(column) + F.lit(offset) if offset else F.col(column)
 
 
 def floor_time(column: str | Column, unit: str) -> Column:
@@ -103,16 +121,16 @@ class Period:
         return cls(start, end + TICK)
 
     @classmethod
-    def dates(cls, first: date, last: date, utc_offset: timedelta = UTC) -> "Period":
-        """The whole days from ``first`` to ``last`` on a clock that is ``utc_offset`` ahead."""
-        start = datetime.combine(first, time.min) - utc_offset
-        return cls(start, start + (last - first) + timedelta(days=1))
+    def dates(cls, first: date, last: date, zone: tzinfo = UTC) -> "Period":
+        """The whole days from ``first`` to ``last`` on the calendar of ``zone``."""
+        days = (first, last + timedelta(days=1))
+        return cls(*(as_utc(datetime.combine(day, time.min), zone) for day in days))
 
     @classmethod
-    def last_days(cls, now: datetime, days: int, utc_offset: timedelta = UTC) -> "Period":
+    def last_days(cls, now: datetime, days: int, zone: tzinfo = UTC) -> "Period":
         """The ``days`` whole days that end with the day of ``now``."""
-        today = (now + utc_offset).date()
-        return cls.dates(today - timedelta(days=days - 1), today, utc_offset)
+        today = now.replace(tzinfo=UTC).astimezone(zone).date()
+        return cls.dates(today - timedelta(days=days - 1), today, zone)
 
     @classmethod
     def months(cls, first: int, last: int) -> "Period":
@@ -125,11 +143,16 @@ class Period:
         start = max(self.start or datetime.min, other.start or datetime.min)
         return start < min(self.end or datetime.max, other.end or datetime.max)
 
+    def whole_hours(self) -> "Period":
+        """The period without the part of an hour that it may have at either end."""
+        hour = timedelta(hours=1)
+        start = self.start and self.start + (EPOCH - self.start) % hour
+        return Period(start, self.end and self.end - (self.end - EPOCH) % hour)
+
     @property
     def on_whole_hours(self) -> bool:
         """Whether hourly totals are enough to answer a question about this period."""
-        ends = (bound for bound in (self.start, self.end) if bound is not None)
-        return all((bound - EPOCH) % timedelta(hours=1) == timedelta(0) for bound in ends)
+        return self == self.whole_hours()
 
     def covers(self, column: str) -> Column:
         """Whether a time lies in the period, as plain comparisons that reach the scan."""
@@ -154,7 +177,7 @@ def during(rows: DataFrame, period: Period, column: str = "timestamp") -> DataFr
     one, the matching partition filter is added and folders outside the period stay unread.
     """
     keep = period.covers(column)
-    for partition in _TIME_PARTITIONS.keys() & set(rows.columns):
+    for partition in sorted(_TIME_PARTITIONS.keys() & set(rows.columns)):
         value_of = _TIME_PARTITIONS[partition]
         if period.start is not None:
             keep &= F.col(partition) >= value_of(period.start)

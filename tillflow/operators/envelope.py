@@ -7,10 +7,21 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.strict_json import Checked, Member, is_json_object, with_document
 from tillflow.functions.times import to_epoch_millis
-from tillflow.schemas import AMOUNT_FIELDS, INT32, MONEY, SALE_FIELDS, TEXT_FIELDS, sale_columns
+from tillflow.schemas import (
+    AMOUNT_FIELDS,
+    COLD_SALE,
+    INT32,
+    MONEY,
+    SALE_FIELDS,
+    TEXT_FIELDS,
+    sale_columns,
+)
+from tillflow.sources.layouts import Layout
 from tillflow.sources.table import Table
 from tillflow.sources.topic import MessageSink
 
+INCOMPLETE_SALES = Layout(COLD_SALE)
+
 HOT_QUANTITIES = (0, 255)
 # Epoch milliseconds from 1970 to the start of 2100. Times sent in microseconds lie beyond.
 SALE_TIMES = (0, 4_102_444_800_000)
@@ -35,6 +46,8 @@ STANDARD_SCHEMA = {
     "name": "pos_transaction",
 }
 
+USUAL_FIELDS = "usual"
+
 _STANDARD_OPENING = f'{{"schema": {json.dumps(STANDARD_SCHEMA)}, "payload": '
 
 # Two thirds of a usual message are this known text, which needs no parsing.
@@ -61,15 +74,22 @@ def wrap(timestamp_ms: Column) -> Column:
 
 
 def unwrap(messages: DataFrame, *keep: str | Column) -> DataFrame:
-    """The payloads of messages known to be sound, such as those from :func:`wrap`.
-
-    The ``keep`` columns come first and may refer to the parsed ``schema``.
-    """
+    """The ``keep`` columns and payloads of messages known to be sound, as those of :func:`wrap`."""
     payload = sale_columns(quantity="int", amount="double", timestamp="bigint")
-    schema = "name string, fields array<struct<field string>>"
-    envelope = F.from_json("raw", f"schema struct<{schema}>, payload struct<{payload}>")
-    parsed = messages.select("*", F.inline(F.array(envelope)))
-    return parsed.select(*keep, "payload.*").withColumnRenamed("timestamp", "timestamp_ms")
+    parsed = F.from_json(F.expr(_WITHOUT_STANDARD_SCHEMA), f"payload struct<{payload}>")
+    sales = messages.select("*", F.inline(F.array(parsed))).select(*keep, "payload.*")
+    return sales.withColumnRenamed("timestamp", "timestamp_ms")
+
+
+def schema_summary() -> list[Column]:
+    """A sound message's ``schema_name``, and its ``schema_fields`` joined by commas."""
+    members = "schema struct<name string, fields array<struct<field string>>>"
+    schema = F.from_json("raw", members)["schema"]
+    is_usual = F.col("raw").startswith(_STANDARD_OPENING)
+    name = F.when(is_usual, STANDARD_SCHEMA["name"]).otherwise(schema["name"])
+    declared = F.array_join(schema["fields"]["field"], ",")
+    fields = F.when(is_usual, ",".join(SALE_FIELDS)).otherwise(declared)
+    return [name.alias("schema_name"), fields.alias("schema_fields")]
 
 
 def replay_sales(sales: DataFrame, topic: MessageSink, set_aside: Table) -> None:
@@ -138,10 +158,12 @@ def is_parseable() -> Column:
 
 
 def declared_fields() -> Column:
-    """The JSON text of a parseable message's ``schema.fields``; null if there is none."""
+    """The JSON text of a parseable message's ``schema.fields``; null if there is none.
+
+    Messages that open exactly as :func:`wrap` writes them get :data:`USUAL_FIELDS` unparsed.
+    """
     found = F.to_json(F.try_variant_get(F.try_parse_json("raw"), "$.schema.fields", "variant"))
-    standard = json.dumps(STANDARD_SCHEMA["fields"])
-    return F.when(F.col("raw").startswith(_STANDARD_OPENING), standard).otherwise(found)
+    return F.when(F.col("raw").startswith(_STANDARD_OPENING), USUAL_FIELDS).otherwise(found)
 
 
 def _payload_fields(quantities: tuple[int, int]) -> dict[str, Checked]:

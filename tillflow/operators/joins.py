@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +15,26 @@ _SALT = "join_salt"
 
 
 class Lookup:
-    """Rows with few repeats of their ``keys``, ready to be joined to tables of any size and skew.
+    """Rows with one entry per value of ``keys``, to be joined to tables of any size and skew.
 
     The rows are measured once. If they fit ``spark.sql.autoBroadcastJoinThreshold`` they are
     broadcast and the large side is not shuffled at all. Otherwise both sides are shuffled, with
-    the large side's hot keys salted. Pass rows that are cheap to read again, such as staged ones.
+    the large side's hot keys salted. Pass rows that are cheap to read again, such as cached ones,
+    and a large side that comes straight from files.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.rows = rows
         self.keys = list(keys)
-        size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        self.is_small = size <= _broadcast_limit(rows.sparkSession)
+
+    @cached_property
+    def is_small(self) -> bool:
+        sizes = (
+            f"8 + coalesce(octet_length({name}), 0)" if kind == "string" else "16"
+            for name, kind in self.rows.dtypes
+        )
+        size = self.rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+        return size <= _broadcast_limit(self.rows.sparkSession)
 
     def matching(self, large: DataFrame) -> DataFrame:
         """The rows of ``large`` whose keys are in the lookup."""
@@ -35,32 +44,37 @@ class Lookup:
         """The rows of ``large`` whose keys are not in the lookup, null keys included."""
         return self.join(large, "left_anti")
 
-    def keys_in(self, large: DataFrame) -> DataFrame:
-        """The keys that occur on both sides, once each."""
-        keys = large.select(self.keys)
-        if self.is_small:
-            return self.matching(keys).distinct()
-        return keys.distinct().join(self.rows.hint("merge"), self.keys, "left_semi")
-
     def join(self, large: DataFrame, how: str = "inner") -> DataFrame:
         """``large`` joined with the lookup; ``how`` is ``inner`` or one of the left joins."""
         if self.is_small:
             return large.join(F.broadcast(self.rows), self.keys, how)
         salts = 4 * int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = F.xxhash64(*self.keys).isin(self._hot_key_hashes(large))
-        # The partition id parts exact copies. Unlike a random salt it is the same on a retry.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *large.columns), F.lit(salts))
-        salted = large.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
         # Equal values hash alike only if they are of one type.
-        same_types = {key: F.col(key).try_cast(large.schema[key].dataType) for key in self.keys}
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        copies = self.rows.withColumns(same_types).withColumn(_SALT, F.explode(every_salt))
-        return salted.join(copies.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
-
-    def _hot_key_hashes(self, large: DataFrame) -> list[int]:
-        """At most ``1 / HOT_KEY_SHARE`` hashes. They steer the salting, never the result."""
-        sample = large.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*self.keys).alias("key"))
-        return sample.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+        types = dict(large.dtypes)
+        key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in self.keys)})"
+        is_hot = f"{key_hash} IN ({', '.join(map(str, _hot_hashes(large, key_hash)))})"
+        # The input split parts exact copies too. Unlike a random salt it is the same on a retry.
+        salt = F.expr(f"if({is_hot}, pmod(spark_partition_id(), {salts}), 0)")
+        every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
+        copies = self.rows.withColumn(_SALT, every_salt).hint("merge")
+        return large.withColumn(_SALT, salt).join(copies, [*self.keys, _SALT], how).drop(_SALT)
+
+
+def narrow(large: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``large`` without most rows that are not in ``wanted``, if that is possible without a shuffle.
+
+    Both have the same columns and types. Only hashes are broadcast, and only if they are few.
+    """
+    hashes = Lookup(wanted.select(F.xxhash64("*").alias("row_hash")), ["row_hash"])
+    if not hashes.is_small:
+        return large
+    return hashes.matching(large.withColumn("row_hash", F.xxhash64("*"))).drop("row_hash")
+
+
+def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
+    """At most ``1 / HOT_KEY_SHARE`` hashes. They steer the salting, never the result."""
+    sample = rows.sample(_SAMPLE_FRACTION, seed=0).selectExpr(f"{key_hash} AS key_hash")
+    return sample.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0] or [0]
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

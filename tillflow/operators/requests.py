@@ -7,11 +7,24 @@ from tillflow.functions.strict_json import Member, with_document
 from tillflow.functions.times import iso_to_epoch_millis
 from tillflow.operators import envelope
 from tillflow.schemas import AMOUNT_FIELDS, INT32, REQUEST, SALE_FIELDS, VOCABULARIES, sale_columns
-from tillflow.sources.manifest import Layout
+from tillflow.session import cached
+from tillflow.sources.layouts import Layout
+from tillflow.sources.manifest import Progress
+from tillflow.sources.table import Table
+from tillflow.sources.topic import MessageSink
 
 REFUSED = Layout(f"{REQUEST}, faults array<struct<field: string, reason: string>>")
 
 
+def admit(
+    requests: DataFrame, topic: MessageSink, refusals: Table, progress: Progress | None = None
+) -> None:
+    """Publish the valid requests to ``topic`` and keep the others, with reasons, in ``refusals``."""
+    with cached(validate(requests)) as validated:
+        refusals.append(refused(validated), progress)
+        topic.append(to_messages(validated), progress)
+
+
 def validate(requests: DataFrame) -> DataFrame:
     """Each request's sale fields and its ``faults``, one ``(field, reason)`` per faulty field.
 

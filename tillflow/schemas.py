@@ -53,6 +53,10 @@ UPLOADED_SALE = sale_columns(quantity="int", amount=MONEY)
 HOT_ROW = f"{HOT_SALE}, insert_time timestamp_ntz"
 MESSAGE_POSITION = "topic_partition bigint, topic_offset bigint"
 MESSAGE = f"{MESSAGE_POSITION}, broker_time timestamp_ntz, raw string"
+LANDED_ROW = (
+    "file_id bigint, row_no bigint, landed_at timestamp_ntz, schema_version int, "
+    f"{COLD_SALE}, promo_code string"
+)
 REQUEST = "request_id bigint, received_at timestamp_ntz, body string"
 UPLOAD = f"upload_row_id bigint, upload_id bigint, uploaded_at timestamp_ntz, {UPLOADED_SALE}"
 CHANGE = (

@@ -18,10 +18,7 @@ SCHEMAS = {
     "pos_messages": schemas.MESSAGE,
     "pos_transactions": schemas.HOT_ROW,
     "pos_hot_bytes": schemas.sale_columns(quantity="smallint", amount=schemas.MONEY, text="binary"),
-    "pos_landing": (
-        "file_id bigint, row_no bigint, landed_at timestamp_ntz, schema_version int, "
-        f"{schemas.COLD_SALE}, promo_code string"
-    ),
+    "pos_landing": schemas.LANDED_ROW,
     "pos_history": schemas.COLD_SALE,
     "pos_uploads": schemas.UPLOAD,
     "pos_changes": schemas.CHANGE,
@@ -64,5 +61,25 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "pos_history")
 
 
+def landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the cold path's files, each with its file and the time that file was closed."""
+    return read(spark, data_dir, "pos_landing")
+
+
+def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's backlog as a table."""
+    return read(spark, data_dir, "pos_messages")
+
+
+def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that shops handed in as sheets."""
+    return read(spark, data_dir, "pos_uploads")
+
+
+def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products on offer, one row each."""
+    return read(spark, data_dir, "product_catalog")
+
+
 def _path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

@@ -1,13 +1,20 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class FolderSize(NamedTuple):
+    files: int
+    bytes: int
+
+
 class Files:
     """The file system that holds ``location``, set up as the session's own readers see it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(hadoop_conf)
 
@@ -21,6 +28,12 @@ class Files:
         found = self._fs.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
 
+    def size(self, folder: str) -> FolderSize:
+        """The number and bytes of a folder's files, leaving out Spark's success marker."""
+        summary = self._fs.getContentSummary(self._path(folder))
+        markers = int(self.exists(f"{folder}/_SUCCESS"))
+        return FolderSize(summary.getFileCount() - markers, summary.getLength())
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -29,6 +42,7 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a new file; an existing one is an error."""
         stream = self._fs.create(self._path(path), False)
         try:
             stream.write(bytearray(text.encode()))
@@ -40,8 +54,7 @@ class Files:
         destination = self._path(target)
         if self._fs.exists(destination):
             return False
-        if not self._fs.exists(destination.getParent()):
-            self._fs.mkdirs(destination.getParent())
+        self._fs.mkdirs(destination.getParent())
         if self._fs.rename(self._path(source), destination):
             return True
         if self._fs.exists(destination):

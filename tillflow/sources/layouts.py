@@ -1,7 +1,35 @@
 """Columns and partitioning of the stored sales tables."""
 
-from tillflow.schemas import COLD_SALE, HOT_ROW, MESSAGE, MESSAGE_POSITION
-from tillflow.sources.manifest import Layout
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from tillflow.schemas import COLD_SALE, HOT_ROW, MESSAGE, MESSAGE_POSITION, VOCABULARIES
+
+OTHER_FOLDER = "other"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table's columns and how its rows are arranged in files.
+
+    Attributes:
+        columns: A DDL list that includes the partition columns.
+        partition_by: The SQL expression that fills each partition column.
+        sort_by: The order of the rows within a file.
+        optional: Columns that a writer may leave out.
+        rebalance: Shuffle before writing, which gathers each small partition into one file and
+            splits large ones over many tasks. Without it each task writes what it holds.
+        partitions_on_top: Nest folders as ``<partition>/batch=<id>``, not the other way round.
+            This takes a rename per folder, which object stores do by copying.
+    """
+
+    columns: str
+    partition_by: Mapping[str, str] = field(default_factory=dict)
+    sort_by: Sequence[str] = ()
+    optional: Sequence[str] = ()
+    rebalance: bool = False
+    partitions_on_top: bool = False
+    file_format: str = "parquet"
 
 
 def by_month(column: str) -> dict[str, str]:
@@ -14,14 +42,14 @@ def by_date(column: str) -> dict[str, str]:
     return {"event_date": f"CAST({column} AS date)"}
 
 
-def folder_key(column: str) -> str:
-    """SQL for the folder that rows with a given text go to.
+def by_vocabulary(column: str) -> dict[str, str]:
+    """Partitioning by ``<column>_key``: a folder per known value, and one for all others.
 
-    Text is not safe as a folder name: null and empty text would become one value, and long or
-    non-ASCII text fails the write. So the true value stays in the files and only decides on a
-    folder: its own if it is a short plain word, else the shared folder ``-``.
+    Free text is not safe as a folder name. Null and empty text would become one value, long text
+    fails the write, and junk makes ever more folders. So the true value stays in the files.
     """
-    return f"CASE WHEN {column} RLIKE r'\\A\\w{{1,64}}\\z' THEN lower({column}) ELSE '-' END"
+    words = ", ".join(f"'{word}'" for word in VOCABULARIES[column])
+    return {f"{column}_key": f"if({column} IN ({words}), {column}, '{OTHER_FOLDER}')"}
 
 
 # Messages on their way to the topic. Where a broker takes them, it assigns position and time.
@@ -49,12 +77,13 @@ LANDING = Layout(
         "day": "lpad(day(timestamp), 2, '0')",
         "hour": "lpad(hour(timestamp), 2, '0')",
     },
-    shuffle="rebalance",
+    rebalance=True,
+    partitions_on_top=True,
 )
 
 HISTORY = Layout(
     columns=f"{COLD_SALE}, region_key string, category_key string",
-    partition_by={"region_key": folder_key("region"), "category_key": folder_key("category")},
+    partition_by=by_vocabulary("region") | by_vocabulary("category"),
     sort_by=("timestamp",),
-    shuffle="rebalance",
+    rebalance=True,
 )

@@ -1,12 +1,13 @@
-"""The numbered JSON files that say which folders of a table are to be read."""
+"""The small JSON file that says which folders of a table are to be read."""
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from tillflow.sources.files import Files
+from tillflow.sources.layouts import Layout
 
 
 class Progress(NamedTuple):
@@ -16,36 +17,17 @@ class Progress(NamedTuple):
     position: int
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns and how its rows are arranged in files.
-
-    ``columns`` is a DDL list that includes the partition columns; ``partition_by`` gives the SQL
-    expression that fills each of those. Writers may leave out the ``optional`` columns.
-
-    ``shuffle`` says how rows reach their files. With ``none`` each task writes what it holds, which
-    suits few partitions. ``rebalance`` gathers small partitions into one file and splits large ones
-    over many tasks. ``by_partition`` is for aggregates, whose partitions cannot outgrow one task.
-    """
-
-    columns: str
-    partition_by: Mapping[str, str] = field(default_factory=dict)
-    sort_by: Collection[str] = ()
-    optional: Collection[str] = ()
-    shuffle: Literal["none", "rebalance", "by_partition"] = "none"
-    file_format: str = "parquet"
-
-
 @dataclass(frozen=True)
 class Manifest:
-    """One published state of a table, with what its write ``appended`` or ``retired``."""
+    """One published state of a table, with the folders that its write appended or retired."""
 
-    version: int
     layout: Layout
-    folders: Collection[str] = ()
+    table_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    version: int = 0
+    folders: Sequence[str] = ()
     progress: Mapping[str, int] = field(default_factory=dict)
-    appended: Collection[str] = ()
-    retired: Collection[str] = ()
+    appended: Sequence[str] = ()
+    retired: Sequence[str] = ()
 
     def includes(self, progress: Progress | None) -> bool:
         """Whether the input has been consumed up to that position."""
@@ -53,40 +35,28 @@ class Manifest:
             return False
         return self.progress[progress.source] >= progress.position
 
-    def folders_where(self, column: str, wanted: Callable[[str], bool]) -> list[str]:
-        """The folders whose value of a partition column, as text, passes ``wanted``."""
-        return [folder for folder in self.folders if wanted(folder_values(folder)[column])]
-
-
-def folder_values(folder: str) -> dict[str, str]:
-    """``a=1/batch=x`` as ``{"a": "1", "batch": "x"}``."""
-    return dict(level.split("=", 1) for level in folder.split("/"))
-
-
-def partition_of(folder: str) -> str:
-    """``a=1/b=2/batch=x`` as ``a=1/b=2``."""
-    return folder.rpartition("/")[0]
-
 
-class ManifestLog:
-    """The manifests in one folder, numbered from 1 without gaps."""
+class Manifests:
+    """The manifests of one table, numbered from 1 without gaps."""
 
     def __init__(self, files: Files, location: str):
         self._files = files
         self._location = location
-        self._known_version = 0
+        self._latest: Manifest | None = None
 
-    def latest_version(self) -> int:
-        """The newest version, found with a few probes instead of a listing; 0 if there is none."""
-        version, step = self._known_version, 1
+    def latest(self) -> Manifest | None:
+        """The newest manifest, found with a few probes instead of a listing."""
+        known = self._latest.version if self._latest else 0
+        version, step = known, 1
         while step:
             if self._files.exists(self._folder(version + step)):
                 version += step
                 step *= 2
             else:
                 step //= 2
-        self._known_version = version
-        return version
+        if version > known:
+            self._latest = self.read(version)
+        return self._latest
 
     def read(self, version: int) -> Manifest:
         stored = json.loads(self._files.read_text(f"{self._folder(version)}/manifest.json"))

@@ -2,8 +2,8 @@
 
 Spark's own overwrite deletes a partition before it moves the new files in, so a reader can see it
 half gone and a stop can lose it. The jobs here write first and publish afterwards: each write goes
-to new ``<partition>/batch=<id>`` folders, and a manifest then names the folders to read. It also
-records how far each input has been consumed, which makes a replayed write a no-op.
+to a new ``batch=<id>`` folder, and a manifest then names the folders to read. It also records how
+far each input has been consumed, which makes a replayed write a no-op.
 
 Spark does all reading, writing and partition pruning. Several writers may share a table where
 renaming a folder is atomic, as on HDFS or POSIX; on object stores run one per table at a time.
@@ -12,7 +12,7 @@ renaming a folder is atomic, as on HDFS or POSIX; on object stores run one per t
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Container, Iterable, Mapping
 from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
@@ -21,15 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillflow.sources.files import Files
-from tillflow.sources.manifest import Layout, Manifest, ManifestLog, Progress, folder_values
+from tillflow.sources.files import Files, FolderSize
+from tillflow.sources.layouts import Layout
+from tillflow.sources.manifest import Manifest, Manifests, Progress
 
-BATCH = "batch"
+# How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# How long a reader may take before the folders that it started on can be gone.
-READER_GRACE = timedelta(hours=1)
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed what this write was based on. Nothing was published; run it again."""
@@ -38,54 +36,76 @@ class ConcurrentWriteError(RuntimeError):
 class Table:
     """A handle on the table at ``location``.
 
-    Replaced folders stay on disk for readers that are still on an older manifest. A handle removes
-    those that it wrote itself after :data:`READER_GRACE`. It never deletes anything else:
+    A missing table reads as empty and gets ``layout`` with its first write; without a layout it is
+    an error. An existing table keeps its own layout.
+
+    Replaced folders stay on disk for readers that are still at work on them. A handle removes those
+    that it wrote itself once ``reader_grace`` has passed. It never deletes anything else:
     :meth:`retired_paths` lists what an operator can remove.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        layout: Layout | None = None,
+        reader_grace: timedelta = timedelta(hours=1),
+    ):
         self.spark = spark
-        self._files = Files(spark, location)
-        self.location = self._files.absolute(location)
-        self._log = ManifestLog(self._files, f"{self.location}/_manifests")
+        self._files = Files(spark, str(location))
+        self.location = self._files.absolute(str(location))
+        self._manifests = Manifests(self._files, f"{self.location}/_manifests")
+        self._when_missing = layout and Manifest(layout)
+        self._reader_grace = reader_grace
         self._own_folders: set[str] = set()
         self._own_retired_at: dict[str, float] = {}
 
-    @classmethod
-    def create(cls, spark: SparkSession, location: str, layout: Layout) -> "Table":
-        """Open the table, creating it if it is missing. An existing table keeps its own layout."""
-        table = cls(spark, location)
-        if not table._log.latest_version():
-            table._log.try_add(Manifest(1, layout))
-        return table
-
-    def manifest(self, version: int | None = None) -> Manifest:
-        """The current manifest, or an earlier one."""
-        version = version or self._log.latest_version()
-        if not version:
+    def manifest(self) -> Manifest:
+        """What the table holds now."""
+        manifest = self._manifests.latest() or self._when_missing
+        if not manifest:
             raise FileNotFoundError(f"there is no table at {self.location}")
-        return self._log.read(version)
+        return manifest
+
+    def is_at(self, location: str) -> bool:
+        return self._files.absolute(location) == self.location
 
-    def paths(self, folders: Iterable[str]) -> list[str]:
-        return [f"{self.location}/{folder}" for folder in folders]
+    def path(self, folder: str) -> str:
+        return f"{self.location}/{folder}"
 
-    def read(self, folders: Iterable[str] | None = None, *, with_batch: bool = False) -> DataFrame:
+    def size(self, folder: str) -> FolderSize:
+        return self._files.size(self.path(folder))
+
+    def read(self, folders: Iterable[str] | None = None, *, with_folder: bool = False) -> DataFrame:
         """The rows of the table, or of some of its folders, as they are at the time of the call.
 
-        ``with_batch`` adds the column ``batch``, which identifies the folder of each row.
+        ``with_folder`` adds the column ``folder``, for :func:`folders_of`.
         """
         manifest = self.manifest()
         schema = StructType.fromDDL(manifest.layout.columns)
-        if with_batch:
-            schema.add(BATCH, StringType())
+        if with_folder:
+            schema.add("folder", StringType())
         by_scheme = defaultdict(list)
         for folder in manifest.folders if folders is None else folders:
-            by_scheme[tuple(folder_values(folder))].append(folder)
+            by_scheme[tuple(levels_of(folder))].append(folder)
         if not by_scheme:
-            return self.spark.range(1).selectExpr(*_cast_to(schema, lambda name: "NULL")).limit(0)
+            return no_rows(self.spark, schema)
         scans = (self._scan(manifest.layout, schema, *group) for group in by_scheme.items())
         return reduce(DataFrame.unionByName, scans)
 
+    def news_for(self, follower: "Table") -> tuple[list[str], Progress]:
+        """The folders appended since ``follower`` last took rows from here; at first all folders.
+
+        The follower is to record the returned progress with what it writes.
+        """
+        manifest = self.manifest()
+        progress = Progress(manifest.table_id, manifest.version)
+        seen = follower.manifest().progress.get(manifest.table_id)
+        if seen is None:
+            return list(manifest.folders), progress
+        later = map(self._manifests.read, range(seen + 1, manifest.version + 1))
+        return [folder for step in later for folder in step.appended], progress
+
     def append(
         self,
         rows: DataFrame,
@@ -111,74 +131,75 @@ class Table:
         progress: Progress | None = None,
         *,
         based_on: Manifest | None = None,
+        rebalance: bool = False,
     ) -> None:
         """Swap ``folders`` for ``rows`` in one step, unless the table includes ``progress``.
 
         Appends by other writers are kept. Pass ``based_on`` if they would make ``rows`` wrong.
+        ``rebalance`` asks for few, large files even if the layout does not.
         """
         manifest = self.manifest()
         if not manifest.includes(progress):
-            self._publish(self._write(rows, manifest.layout), set(folders), progress, based_on)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Swap everything in the table for ``rows``."""
-        manifest = self.manifest()
-        self.replace(manifest.folders, rows, based_on=manifest)
-
-    def change_layout(self, **changes) -> None:
-        """Change fields of the layout for later writes. No data file is touched."""
-        current = self.manifest()
-        layout = replace(current.layout, **changes)
-        changed = Manifest(current.version + 1, layout, current.folders, current.progress)
-        if layout != current.layout and not self._log.try_add(changed):
-            raise ConcurrentWriteError(f"{self.location} changed during this layout change")
+            layout = replace(manifest.layout, rebalance=rebalance or manifest.layout.rebalance)
+            written = self._write(rows, layout)
+            self._publish(written, set(folders), progress, based_on, is_append=False)
 
     def add_column(self, name: str, data_type: str) -> None:
         """Add a column if the table lacks it. Files from before read as null in it."""
         layout = self.manifest().layout
         if name not in StructType.fromDDL(layout.columns).names:
             columns = f"{layout.columns}, {name} {data_type}"
-            self.change_layout(columns=columns, optional=[*layout.optional, name])
+            self._change_layout(columns=columns, optional=[*layout.optional, name])
+
+    def change_partitioning(self, partition_by: Mapping[str, str]) -> None:
+        """Partition later writes in another way. No data file is touched."""
+        before = self.manifest().layout.partition_by
+        if list(before.items()) != list(partition_by.items()):
+            rows = self.read([]).drop(*(name for name, sql in before.items() if sql != name))
+            self._change_layout(columns=_columns(rows, partition_by), partition_by=partition_by)
 
     def retired_paths(self, after_version: int = 0) -> list[str]:
         """The replaced folders that are still on disk."""
-        versions = range(after_version + 1, self._log.latest_version() + 1)
-        retired = (folder for version in versions for folder in self.manifest(version).retired)
-        return [path for path in self.paths(retired) if self._files.exists(path)]
+        steps = map(self._manifests.read, range(after_version + 1, self.manifest().version + 1))
+        paths = (self.path(folder) for step in steps for folder in step.retired)
+        return [path for path in paths if self._files.exists(path)]
 
-    def remove_own_retired(self, older_than: timedelta = READER_GRACE) -> None:
-        """Delete the folders that this handle wrote and has since replaced."""
-        for folder, retired_at in list(self._own_retired_at.items()):
-            if time.monotonic() - retired_at >= older_than.total_seconds():
-                self._files.remove_own(f"{self.location}/{folder}")
-                del self._own_retired_at[folder]
+    def _change_layout(self, **changes) -> None:
+        current = self.manifest()
+        layout, version = replace(current.layout, **changes), current.version + 1
+        changed = Manifest(layout, current.table_id, version, current.folders, current.progress)
+        if not self._manifests.try_add(changed):
+            raise ConcurrentWriteError(f"{self.location} changed during this layout change")
 
     def _scan(
         self, layout: Layout, schema: StructType, levels: tuple[str, ...], folders: list[str]
     ) -> DataFrame:
         """Read folders of one partition scheme, which need not be the table's current one."""
         derived = {name: sql for name, sql in layout.partition_by.items() if name not in levels}
+        steps = (f"'{name}=' || coalesce(string({name}), '{NULL_PARTITION}')" for name in levels)
+        derived["folder"] = " || '/' || ".join(steps)
         stored = [column for column in schema if column.name not in derived]
         stored += [StructField(name, StringType()) for name in levels if name not in schema.names]
         reader = self.spark.read.schema(StructType(stored)).option("basePath", self.location)
-        rows = reader.load(self.paths(folders), format=layout.file_format)
-        return rows.selectExpr(*_cast_to(schema, lambda name: derived.get(name, name)))
+        rows = reader.load([self.path(folder) for folder in folders], format=layout.file_format)
+        return rows.selectExpr(*_cast_to(schema, derived))
 
     def _write(self, rows: DataFrame, layout: Layout, rows_per_file: int = 0) -> list[str]:
         """Write ``rows`` to new folders that no reader knows of yet."""
+        batch = f"batch={uuid.uuid4().hex[:16]}"
         keys = list(layout.partition_by)
-        write_id = uuid.uuid4().hex[:16]
-        staging = f"{self.location}/_staging/{write_id}"
+        writer = _arrange(rows, layout).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy(*keys).save(self.path(batch), format=layout.file_format)
         folders = []
-        try:
-            writer = _arrange(rows, layout).write.option("maxRecordsPerFile", rows_per_file)
-            writer.partitionBy(*keys).save(staging, format=layout.file_format)
-            for number, path in enumerate(self._files.glob(staging + "/*=*" * len(keys))):
-                partition = path.partition(write_id)[2]
-                folders.append(f"{partition}/{BATCH}={write_id}-{number}".lstrip("/"))
-                self._files.move_if_absent(path, f"{self.location}/{folders[-1]}")
-        finally:
-            self._files.remove_own(staging)
+        for path in self._files.glob(self.path(batch) + "/*=*" * len(keys)):
+            partition = path.partition(batch)[2]
+            if layout.partitions_on_top:
+                folders.append(f"{partition[1:]}/{batch}")
+                self._files.move_if_absent(path, self.path(folders[-1]))
+            else:
+                folders.append(batch + partition)
+        if layout.partitions_on_top or not folders:
+            self._files.remove_own(self.path(batch))
         self._own_folders.update(folders)
         return folders
 
@@ -189,46 +210,37 @@ class Table:
         progress: Progress | None,
         based_on: Manifest | None,
         *,
-        is_append: bool = False,
+        is_append: bool,
     ) -> None:
         while not (current := self.manifest()).includes(progress):
-            if not retired.issubset(current.folders) or (based_on and based_on != current):
+            has_moved_on = based_on is not None and based_on.version != current.version
+            if has_moved_on or not retired.issubset(current.folders):
+                self._remove_own(written)
                 raise ConcurrentWriteError(f"{self.location} changed during this write")
-            manifest = Manifest(
+            manifest = replace(
+                current,
                 version=current.version + 1,
-                layout=current.layout,
                 folders=[folder for folder in current.folders if folder not in retired] + written,
                 progress={**current.progress, **dict([progress] if progress else [])},
                 appended=written if is_append else [],
                 retired=sorted(retired),
             )
-            if self._log.try_add(manifest):
-                self._own_retired_at |= dict.fromkeys(retired & self._own_folders, time.monotonic())
-                self._own_folders -= retired
-                self.remove_own_retired()
+            if self._manifests.try_add(manifest):
+                self._retire(retired)
                 return
+        self._remove_own(written)
 
+    def _retire(self, folders: set[str]) -> None:
+        now = time.monotonic()
+        self._own_retired_at |= dict.fromkeys(folders & self._own_folders, now)
+        latest = now - self._reader_grace.total_seconds()
+        self._remove_own([name for name, when in self._own_retired_at.items() if when <= latest])
 
-def _cast_to(schema: StructType, source_of: Callable[[str], str]) -> list[str]:
-    return [
-        f"CAST({source_of(column.name)} AS {column.dataType.simpleString()}) AS {column.name}"
-        for column in schema
-    ]
-
-
-def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
-    """``rows`` with the layout's columns, spread and sorted as it asks."""
-    keys = list(layout.partition_by)
-    filled = dict.fromkeys(set(layout.optional) - set(rows.columns), "NULL")
-    filled.update(layout.partition_by)
-    schema = StructType.fromDDL(layout.columns)
-    rows = rows.selectExpr(*_cast_to(schema, lambda name: filled.get(name, name)))
-    if layout.shuffle == "rebalance":
-        rows = rows.hint("rebalance", *keys)
-    elif layout.shuffle == "by_partition":
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    order = [*keys, *layout.sort_by]
-    return rows.sortWithinPartitions(*order) if order else rows
+    def _remove_own(self, folders: list[str]) -> None:
+        for folder in self._own_folders.intersection(folders):
+            self._files.remove_own(self.path(folder))
+            self._own_folders.remove(folder)
+            self._own_retired_at.pop(folder, None)
 
 
 def publish(
@@ -242,9 +254,69 @@ def publish(
     For reports and other tables that are rebuilt in full, and so take their columns from the rows.
     """
     partition_by = dict(partition_by or {})
-    schema = rows.withColumns({name: F.expr(sql) for name, sql in partition_by.items()}).schema
-    columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in schema)
+    columns = _columns(rows, partition_by)
     layout = Layout(columns, partition_by, file_format=file_format)
-    table = Table.create(rows.sparkSession, location, layout)
-    table.overwrite(rows)
+    table = Table(rows.sparkSession, location, layout)
+    manifest = table.manifest()
+    if manifest.layout.columns != columns:
+        raise ValueError(f"{location} holds a table with other columns: {manifest.layout.columns}")
+    table.replace(manifest.folders, rows, based_on=manifest)
     return table.read().select(rows.columns)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that Catalyst knows to be empty, so joins with it cost nothing."""
+    nulls = dict.fromkeys(schema.names, "NULL")
+    return spark.range(1).selectExpr(*_cast_to(schema, nulls)).where("false")
+
+
+def levels_of(folder: str) -> dict[str, str]:
+    """``batch=x/a=1`` as ``{"batch": "x", "a": "1"}``."""
+    return dict(level.split("=", 1) for level in folder.split("/"))
+
+
+def partition_of(folder: str) -> dict[str, str]:
+    """``batch=x/a=1/b=2`` as ``{"a": "1", "b": "2"}``."""
+    return {name: value for name, value in levels_of(folder).items() if name != "batch"}
+
+
+def month_of(folder: str) -> int:
+    """The ``event_month`` of a folder; 0 for that of rows without a time."""
+    month = partition_of(folder)["event_month"]
+    return 0 if month == NULL_PARTITION else int(month)
+
+
+def folders_in(manifest: Manifest, months: Container[int]) -> list[str]:
+    """The folders of some months of a table that is partitioned by ``event_month``."""
+    return [folder for folder in manifest.folders if month_of(folder) in months]
+
+
+def folders_of(rows: DataFrame) -> list[str]:
+    """The folders that rows read ``with_folder`` came from. Only their names are collected."""
+    return [row.folder for row in rows.select("folder").distinct().collect()]
+
+
+def _columns(rows: DataFrame, partition_by: Mapping[str, str]) -> str:
+    """The columns of ``rows`` and of their partitioning as a DDL list."""
+    complete = rows.withColumns({name: F.expr(sql) for name, sql in partition_by.items()})
+    return ", ".join(f"{name} {data_type}" for name, data_type in complete.dtypes)
+
+
+def _cast_to(schema: StructType, derived: Mapping[str, str]) -> list[str]:
+    """SQL for the columns of ``schema``, each from ``derived`` or else from its namesake."""
+    return [
+        f"CAST({derived.get(column.name, column.name)} AS {column.dataType.simpleString()})"
+        f" AS {column.name}"
+        for column in schema
+    ]
+
+
+def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
+    """``rows`` with the layout's columns, spread and sorted as it asks."""
+    absent = dict.fromkeys(set(layout.optional) - set(rows.columns), "NULL")
+    schema = StructType.fromDDL(layout.columns)
+    rows = rows.selectExpr(*_cast_to(schema, {**absent, **layout.partition_by}))
+    if layout.rebalance:
+        rows = rows.hint("rebalance", *layout.partition_by)
+    order = [*layout.partition_by, *layout.sort_by]
+    return rows.sortWithinPartitions(*order) if order else rows

@@ -30,7 +30,8 @@ def parquet_stream(
         reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # The file source takes a single file only if it is named by a glob.
     parent, separator, name = location.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}" if name.endswith(".parquet") else location)
+    is_file = name.endswith(".parquet")
+    return reader.parquet(f"{parent}{separator}{{{name}}}" if is_file else location)
 
 
 @dataclass(frozen=True)
@@ -43,9 +44,9 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return parquet_stream(spark, self.location, MESSAGE, self.max_files_per_batch)
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
-        """How many messages wait, counted from the files' footers."""
-        files = spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.location)
+    def backlog(self, spark: SparkSession, source: SourceProgress | None, consumed: int) -> int:
+        """How many messages wait: those in the files' footers less those ``consumed`` so far."""
+        files = spark.read.schema(MESSAGE).parquet(self.location, recursiveFileLookup=True)
         return max(files.count() - consumed, 0)
 
 
@@ -81,8 +82,10 @@ class KafkaTopic:
             .save()
         )
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
-        """How many messages wait, from the offsets that the source reports."""
+    def backlog(self, spark: SparkSession, source: SourceProgress | None, consumed: int) -> int:
+        """How many messages wait, from the offsets that the ``source`` last reported."""
+        if source is None:
+            return 0
         latest = json.loads(source.latestOffset)[self.name]
         read = json.loads(source.endOffset)[self.name]
         return sum(max(offset - read.get(partition, 0), 0) for partition, offset in latest.items())
