@@ -9,6 +9,7 @@ Expressions are SQL text. A decoder has hundreds of them, and building each as a
 call into the JVM, which adds up to seconds.
 """
 
+import secrets
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ _STRICT = (
     "'columnNameOfCorruptRecord', 'error')"
 )
 
+# No sender can know this number, so none can forge the end of a text.
+_SEAL = secrets.randbits(48)
+
 # How from_json spells an object, array, boolean or number that it puts into a text column.
 _SPELLED_NON_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.]*+(?:[eE][+-]?\d++)?)\z)'
 
@@ -61,12 +65,15 @@ class Member:
         self._path = path
         self._value = f"document.{path}"
         as_variant = f"try_variant_get(try_parse_json({source}), '$.{path}')"
-        self._kind = f"coalesce(schema_of_variant({as_variant}), 'VOID')"
+        kind = f"coalesce(schema_of_variant({as_variant}), 'VOID')"
+        # A broken text is not parsed again for each of its members.
+        self._kind = f"if({self._value.rpartition('.')[0]} IS NULL, 'VOID', {kind})"
 
     def text(self) -> Checked:
         """A member declared as ``string``, which has to be a JSON string."""
         fault = f"""CASE
             WHEN {self._value} IS NULL THEN 'missing'
+            WHEN {self._value} >= 'A' AND {self._value} < '[' THEN NULL
             WHEN {self._value} NOT RLIKE r'{_SPELLED_NON_STRING}' THEN NULL
             WHEN {self._kind} != 'STRING' THEN 'wrong_type'
         END"""
@@ -97,14 +104,16 @@ class Member:
 
         The double settles the rounding unless it lies within its own error of half a cent.
         """
-        size = f"abs({self._value})"
-        near_half = f"{size} < 2e13 AND abs({size} * 100 % 1 - 5e-1) <= {size} * 1e-13"
+        size, scaled = f"abs({self._value})", f"{self._value} * 100"
         schema = MONEY
         for step in reversed(self._path.split(".")):
             schema = f"struct<{step}: {schema}>"
-        from_digits = f"from_json({self._source}, '{schema}').{self._path}"
-        cents = f"if({near_half}, {from_digits}, try_cast({self._value} AS {MONEY}))"
-        too_large = f"CASE WHEN {size} < 9e12 THEN NULL WHEN {cents} IS NULL THEN 'out_of_range' END"
+        cents = f"""CASE
+            WHEN abs({scaled} - rint({scaled})) + {size} * 1e-13 < 5e-1
+                THEN CAST(bigint(rint({scaled})) * 0.01 AS {MONEY})
+            WHEN {size} < 2e13 THEN from_json({self._source}, '{schema}').{self._path}
+        END"""
+        too_large = f"if({size} >= 9e12 AND {cents} IS NULL, 'out_of_range', NULL)"
         return Checked(cents, f"coalesce({self.number().fault}, {too_large})")
 
 
@@ -113,12 +122,12 @@ def _parse_sealed(text: str, *members: str) -> str:
 
     The second item, a seal, is found in its place only if nothing was cut off and nothing trails.
     """
-    sealed = f"""concat('{{"sealed_items":[', {text}, ',{{"end_of_text":true}}]}}')"""
-    item = ", ".join([*members, "end_of_text boolean"])
+    sealed = f"""concat('{{"sealed_items":[', {text}, ',{{"end_of_text":{_SEAL}}}]}}')"""
+    item = ", ".join([*members, "end_of_text bigint"])
     return f"from_json({sealed}, 'sealed_items array<struct<{item}>>, error string', {_STRICT})"
 
 
 def _is_flawless(parsed: str) -> str:
     items = f"{parsed}.sealed_items"
-    is_sealed = f"array_size({items}) = 2 AND get({items}, 1).end_of_text"
+    is_sealed = f"array_size({items}) = 2 AND get({items}, 1).end_of_text = {_SEAL}"
     return f"({parsed}.error IS NULL AND {is_sealed} AND get({items}, 0) IS NOT NULL) IS TRUE"

@@ -16,6 +16,7 @@ from tillflow.schemas import (
     TEXT_FIELDS,
     sale_columns,
 )
+from tillflow.session import run_together
 from tillflow.sources.layouts import Layout
 from tillflow.sources.table import Table
 from tillflow.sources.topic import MessageSink
@@ -99,8 +100,12 @@ def replay_sales(sales: DataFrame, topic: MessageSink, set_aside: Table) -> None
     """
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SALE_FIELDS))
     raw = wrap(to_epoch_millis(F.col("timestamp"))).alias("raw")
-    set_aside.append(sales.where(~is_complete))
-    topic.append(sales.where(is_complete).select(F.col("region").alias("message_key"), raw))
+    messages = sales.where(is_complete).select(F.col("region").alias("message_key"), raw)
+    run_together(
+        sales.sparkSession,
+        lambda: topic.append(messages),
+        lambda: set_aside.append(sales.where(~is_complete)),
+    )
 
 
 def decode_hot(messages: DataFrame) -> DataFrame:

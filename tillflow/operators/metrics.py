@@ -42,15 +42,17 @@ class SalesModel:
         has_dimensions = named.intersection(DIMENSIONS).issubset(self.hourly.columns)
         return "rollup" if has_dimensions and _needs_only_whole_hours(request) else "raw"
 
+    def rows_for(self, request: Request) -> DataFrame:
+        return self.hourly if self.source_for(request) == "rollup" else self.sales
+
     def load(self, request: Request) -> DataFrame:
         """The answer to a request: one scan and one aggregation, whichever the source."""
-        if self.source_for(request) == "rollup":
-            return answer(request, self.hourly, time="hour")
-        return answer(request, self.sales)
+        return answer(request, self.rows_for(request))
 
 
-def answer(request: Request, rows: DataFrame, time: str = "timestamp") -> DataFrame:
-    """Answer from sales or finer totals that have the request's dimensions and column ``time``."""
+def answer(request: Request, rows: DataFrame) -> DataFrame:
+    """Answer from sales, or from totals that are fine enough for the request."""
+    time = "hour" if "hour" in rows.columns and "timestamp" not in rows.columns else "timestamp"
     rows = during(rows, request.period, time)
     for each in request.filters:
         if each.member in DIMENSIONS:

@@ -17,7 +17,7 @@ REFUSED = Layout(f"{REQUEST}, faults array<struct<field: string, reason: string>
 
 
 def admit(
-    requests: DataFrame, topic: MessageSink, refusals: Table, progress: Progress | None = None
+    requests: DataFrame, progress: Progress | None = None, *, topic: MessageSink, refusals: Table
 ) -> None:
     """Publish the valid requests to ``topic`` and keep the others, with reasons, in ``refusals``."""
     with cached(validate(requests)) as validated:
@@ -61,7 +61,8 @@ def refused(validated: DataFrame) -> DataFrame:
 
 def explain_faults(validated: DataFrame) -> DataFrame:
     """One row per request and faulty field."""
-    return validated.select("request_id", F.inline("faults"))
+    # With a plain inline, Catalyst would validate twice: once to skip the requests without faults.
+    return validated.select("request_id", F.inline_outer("faults")).where("field IS NOT NULL")
 
 
 def to_messages(validated: DataFrame) -> DataFrame:

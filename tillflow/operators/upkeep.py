@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from tillflow.functions.times import EPOCH, TICK, Period, during, month_number_of
 from tillflow.operators.rollups import Rollup
-from tillflow.sources.manifest import Progress
+from tillflow.sources.manifest import Manifest, Progress
 from tillflow.sources.table import (
     ConcurrentWriteError,
     Table,
@@ -45,6 +45,11 @@ def expire(hot: Table, now: datetime, days: int = RETENTION_DAYS) -> None:
         hot.replace(expired, survivors, None if manifest.includes(progress) else progress)
 
 
+def has_expired(hot: Manifest, moment: datetime) -> bool:
+    """Whether :func:`expire` has been past ``moment``, so that sales of that time may be gone."""
+    return hot.includes(Progress(_RETENTION, (moment - EPOCH) // TICK + 1))
+
+
 def compact_files(table: Table, folders: Iterable[str] | None = None) -> None:
     """Rewrite the small files of each partition as few large ones, without changing any row.
 
@@ -67,8 +72,7 @@ def backfill(rollup: Rollup, hot: Table, first_month: int, last_month: int) -> N
     Months that retention has cut into are refused: the rollup is the only record of their totals.
     """
     totals, sales = rollup.table.manifest(), hot.manifest()
-    start = Period.months(first_month, last_month).start
-    if sales.includes(Progress(_RETENTION, (start - EPOCH) // TICK + 1)):
+    if has_expired(sales, Period.months(first_month, last_month).start):
         raise ValueError(f"sales of month {first_month} have expired from {hot.location}")
     for source in totals.progress.keys() & sales.progress.keys():
         if totals.progress[source] != sales.progress[source]:

@@ -4,3 +4,32 @@ A plan wires the tables of an export (see :mod:`tillflow.sources.exports`) to op
 a DataFrame. Plans that store something do so in a fresh folder under ``spark.checkpoint.dir``.
 The ``*_sql`` module beside each plan module states the same results in DuckDB SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillflow.plans import (
+    dashboard,
+    federated,
+    intake,
+    marts,
+    quality,
+    semantic,
+    storage,
+    streams,
+    topic,
+)
+
+_MODULES = (intake, topic, streams, storage, dashboard, federated, semantic, quality, marts)
+
+
+def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan by its name."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

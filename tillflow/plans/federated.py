@@ -17,20 +17,15 @@ UNIFIED_VIEW = "unified_sales"
 HOT_TEXT_VIEW = "pos_transactions_view"
 
 
-def both_stores(spark: SparkSession, data_dir: str) -> Stores:
-    """The hot and the historical sales of an export, with their overlap."""
-    return Stores(exports.hot(spark, data_dir), exports.history(spark, data_dir))
-
-
 def federated_hot_cold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot and historical revenue per region and category; a sale in both stores counts twice."""
-    report = both_stores(spark, data_dir).side_by_side("region", "category")
+    report = _stores(spark, data_dir).side_by_side("region", "category")
     return report.orderBy(F.desc("total_revenue"))
 
 
 def federated_cutoff(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Hot revenue of the last day beside historical revenue before it, per region and category."""
-    return both_stores(spark, data_dir).split_at(now - HOT_SPAN).side_by_side("region", "category")
+    return _stores(spark, data_dir).split_at(now - HOT_SPAN).side_by_side("region", "category")
 
 
 def federated_bytes_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +39,7 @@ def federated_recent_by_region(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """30 days of revenue and sales per region: the last day from hot rows, the rest from history."""
-    recent = both_stores(spark, data_dir).during(Period(now - timedelta(days=TREND_DAYS)))
+    recent = _stores(spark, data_dir).during(Period(now - timedelta(days=TREND_DAYS)))
     return (
         totals(recent.split_at(now - HOT_SPAN).union(), "region")
         .selectExpr("region", "revenue AS total_revenue", "tx_count AS total_transactions")
@@ -54,7 +49,7 @@ def federated_recent_by_region(
 
 def daily_trend_30d(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Revenue, units and sales on each of the last 30 days, without the stores' overlap."""
-    stores = both_stores(spark, data_dir).split_at(now - HOT_SPAN)
+    stores = _stores(spark, data_dir).split_at(now - HOT_SPAN)
     return federation.daily_trend(stores, now.date() - timedelta(days=TREND_DAYS - 1), now.date())
 
 
@@ -62,7 +57,7 @@ def region_revenue_growth(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Each region's revenue of the last day against its daily mean of the 29 days before."""
-    stores = both_stores(spark, data_dir)
+    stores = _stores(spark, data_dir)
     return federation.revenue_growth(stores, now - HOT_SPAN, TREND_DAYS - 1, "region")
 
 
@@ -70,7 +65,7 @@ def unified_sales_view(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_NOW - HOT_SPAN
 ) -> DataFrame:
     """The view ``unified_sales``: hot rows from ``cutoff`` on and historical rows before it."""
-    return _as_view(both_stores(spark, data_dir).split_at(cutoff).union(), UNIFIED_VIEW)
+    return _as_view(_stores(spark, data_dir).split_at(cutoff).union(), UNIFIED_VIEW)
 
 
 def hot_text_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +75,16 @@ def hot_text_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_cold_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, which sales are in one store or both, and where their amounts disagree."""
-    return federation.overlap_audit(both_stores(spark, data_dir))
+    return federation.overlap_audit(_stores(spark, data_dir))
 
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct sales and active terminals per month, across the overlapping stores."""
-    return federation.distinct_counts(both_stores(spark, data_dir))
+    return federation.distinct_counts(_stores(spark, data_dir))
+
+
+def _stores(spark: SparkSession, data_dir: str) -> Stores:
+    return Stores(exports.hot(spark, data_dir), exports.history(spark, data_dir))
 
 
 def _as_view(rows: DataFrame, name: str) -> DataFrame:

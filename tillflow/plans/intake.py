@@ -1,5 +1,7 @@
 """From submitted sales to topic messages, and from messages back to typed sales."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tillflow.operators import envelope, requests
 from tillflow.sources import exports, layouts
 from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.table import Table
+from tillflow.streaming import runner
 
 
 def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +17,8 @@ def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "intake")
     outbox = Table(spark, f"{folder}/outbox", layouts.OUTBOX)
     refusals = Table(spark, f"{folder}/refusals", requests.REFUSED)
-    requests.admit(exports.read(spark, data_dir, "pos_requests"), outbox, refusals)
+    admit = partial(requests.admit, topic=outbox, refusals=refusals)
+    runner.drain(exports.stream(spark, data_dir, "pos_requests"), admit, f"{folder}/checkpoint")
     return envelope.unwrap(outbox.read(), F.col("topic_offset").alias("request_id"))
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import TICK
 from tillflow.operators import metrics
+from tillflow.operators.federation import Stores
 from tillflow.operators.metric_requests import Filter, Request
 from tillflow.operators.metrics import PREAGGREGATE, SalesModel
 from tillflow.operators.panels import Clock
 from tillflow.operators.rollups import HOURLY, Rollup
-from tillflow.plans.federated import both_stores
 from tillflow.sources import exports
 from tillflow.sources.exports import DEFAULT_NOW
 from tillflow.sources.manifest import Progress
@@ -36,14 +36,14 @@ def semantic_load_request(
     spark: SparkSession, data_dir: str, request: Mapping[str, Any] = BIG_CITIES_BY_DAY
 ) -> DataFrame:
     """Answer a request in its JSON form over all hot and historical sales."""
-    model = SalesModel(both_stores(spark, data_dir).union())
+    model = SalesModel(_all_sales(spark, data_dir))
     return model.load(Request.from_dict(request)).withColumnRenamed("period_start", "date")
 
 
 def semantic_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four measures by month and by every other dimension."""
     request = Request(dimensions=["region", "category", "store_type", "product_name"], grain="month")
-    answer = SalesModel(both_stores(spark, data_dir).union()).load(request)
+    answer = SalesModel(_all_sales(spark, data_dir)).load(request)
     return answer.withColumnRenamed("period_start", "month")
 
 
@@ -51,12 +51,12 @@ def semantic_local_time_grains(
     spark: SparkSession, data_dir: str, zone: tzinfo = DASHBOARD_ZONE
 ) -> DataFrame:
     """All four measures by day, week and month on the dashboard's local calendar."""
-    return metrics.by_calendar(both_stores(spark, data_dir).union(), ["day", "week", "month"], zone)
+    return metrics.by_calendar(_all_sales(spark, data_dir), ["day", "week", "month"], zone)
 
 
 def semantic_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six standard panels over all hot and historical sales, and return their values."""
-    sales = both_stores(spark, data_dir).union()
+    sales = _all_sales(spark, data_dir)
     return metrics.refresh_dashboard(sales, scratch_folder(spark, "metrics"))
 
 
@@ -64,13 +64,13 @@ def semantic_preaggregate_refresh(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Build the hourly pre-aggregate as of last midnight, then refresh it with the later inserts."""
-    stores = both_stores(spark, data_dir)
+    hot = exports.hot(spark, data_dir)
     preaggregate = Rollup(spark, scratch_folder(spark, "preaggregate"), PREAGGREGATE)
-    preaggregate.add(stores.cold, Progress("history", 0))
-    preaggregate.add_inserted(stores.hot, before=datetime.combine(now, time.min))
+    preaggregate.add(exports.history(spark, data_dir), Progress("history", 0))
+    preaggregate.add_inserted(hot, before=datetime.combine(now, time.min))
 
-    last_insert = stores.hot.agg(F.max("insert_time")).first()[0] or now
-    preaggregate.add_inserted(stores.hot, before=last_insert + TICK)
+    last_insert = hot.agg(F.max("insert_time")).first()[0] or now
+    preaggregate.add_inserted(hot, before=last_insert + TICK)
     return metrics.with_measures(preaggregate.read())
 
 
@@ -98,3 +98,7 @@ def semantic_rollup_routing(
         for name, request in requests.items()
     )
     return reduce(DataFrame.unionByName, answers)
+
+
+def _all_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Stores(exports.hot(spark, data_dir), exports.history(spark, data_dir)).union()

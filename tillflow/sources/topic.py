@@ -96,6 +96,14 @@ Topic = FolderTopic | KafkaTopic
 MessageSink = Table | KafkaTopic
 
 
+def topic_at(address: str) -> Topic:
+    """The topic at ``kafka://host:port,.../name``, or else the folder of that name."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(servers, name) if name else KafkaTopic(servers)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as topic messages."""
     return records.select(

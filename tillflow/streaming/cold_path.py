@@ -2,15 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators import envelope
-from tillflow.session import cached
-from tillflow.sources.manifest import Progress
 from tillflow.sources.table import Table
 from tillflow.sources.topic import Topic
 from tillflow.streaming import runner
+from tillflow.streaming.delivery import deliver
 
 ROWS_PER_FILE = 1_000
 CLOSE_FILES_EVERY = "60 seconds"
@@ -42,11 +40,5 @@ def start_into(
     every: str | None = None,
 ) -> StreamingQuery:
     """Hand the sales of well-formed messages to ``handle`` and put the others into ``set_aside``."""
-
-    def store(batch: DataFrame, progress: Progress) -> None:
-        with cached(batch):
-            set_aside.append(envelope.refused(batch), progress)
-            handle(envelope.accepted(batch), progress)
-
     decoded = envelope.decode_cold(topic.stream(set_aside.spark))
-    return runner.start(decoded, store, checkpoint, every)
+    return runner.start(decoded, partial(deliver, [handle], set_aside, None), checkpoint, every)

@@ -3,27 +3,22 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import current_second, to_epoch_millis
 from tillflow.operators import envelope
 from tillflow.operators.dedup import without_recent_repeats
-from tillflow.session import cached, run_together
-from tillflow.sources.manifest import Progress
 from tillflow.sources.table import Table
 from tillflow.sources.topic import Topic
 from tillflow.streaming import runner
+from tillflow.streaming.delivery import deliver
 
+BATCH_EVERY = "2 seconds"
 # The name under which the job's progress reports carry ``refused`` and ``oldest_ms``.
 METRICS = "messages"
 
 
-class TooManyBrokenMessages(RuntimeError):
-    """A batch has more unparseable messages than are tolerated. Nothing of it was stored."""
-
-
 def start(
     topic: Topic,
     hot: Table,
@@ -31,7 +26,7 @@ def start(
     checkpoint: str,
     *,
     followers: Sequence[runner.BatchHandler] = (),
-    every: str | None = "2 seconds",
+    every: str | None = BATCH_EVERY,
     broken_limit: int | None = None,
     lenient: bool = False,
     dedup_within: str | None = None,
@@ -57,20 +52,6 @@ def start(
     )
     if dedup_within:
         decoded = without_recent_repeats(decoded, dedup_within)
-
-    def store(batch: DataFrame, progress: Progress) -> None:
-        with cached(batch):
-            if broken_limit is not None:
-                _check_broken(batch, broken_limit)
-            quarantine.append(envelope.refused(batch), progress)
-            sales = envelope.accepted(batch)
-            writes = (partial(write, sales, progress) for write in (hot.append, *followers))
-            run_together(hot.spark, *writes)
-
-    return runner.start(decoded.withColumn("insert_time", current_second()), store, checkpoint, every)
-
-
-def _check_broken(batch: DataFrame, limit: int) -> None:
-    broken = batch.where("reason = 'unparseable'").count()
-    if broken > limit:
-        raise TooManyBrokenMessages(f"{broken} broken messages in a batch; {limit} are tolerated")
+    stamped = decoded.withColumn("insert_time", current_second())
+    store = partial(deliver, [hot.append, *followers], quarantine, broken_limit)
+    return runner.start(stamped, store, checkpoint, every)

@@ -22,6 +22,8 @@ def start(
     """
 
     def with_progress(rows: DataFrame, batch_id: int) -> None:
+        # The job's own copy of the session. A batch is cached too briefly to be worth compressing.
+        rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         # The id lives in the checkpoint. So a fresh checkpoint's batch 0 is not taken for a replay.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, Progress(query_id or checkpoint, batch_id))

@@ -5,11 +5,13 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.operators import history
+from tillflow.functions.times import Period
+from tillflow.operators import history, upkeep
 from tillflow.operators.federation import Stores
-from tillflow.operators.metrics import PREAGGREGATE
+from tillflow.operators.metrics import PREAGGREGATE, SalesModel
 from tillflow.operators.rollups import HOURLY, PRODUCT_DAILY, Rollup
 from tillflow.schemas import SALE_FIELDS
 from tillflow.session import run_together
@@ -70,13 +72,39 @@ class Warehouse:
         return Table(self.spark, self.path("historical"), layouts.HISTORY)
 
     @cached_property
-    def preaggregate(self) -> Rollup:
-        """Hourly totals of everything that ever entered the hot or the historical table."""
-        return Rollup(self.spark, self.path("preaggregate"), PREAGGREGATE)
+    def historical_hourly(self) -> Rollup:
+        """Totals of the historical table per hour, region and category."""
+        return Rollup(self.spark, self.path("historical_hourly"), PREAGGREGATE)
 
     def stores(self) -> Stores:
         return Stores(self.hot.read(), self.historical.read())
 
+    def model(self, cutoff: datetime | None = None) -> SalesModel:
+        """The sales model over hot sales from ``cutoff`` on and historical ones before it.
+
+        Without a cutoff it covers both stores in full, overlap included. A cutoff on a whole hour
+        lets it use hourly totals; those of the history are first brought up to date.
+        """
+        if cutoff is None:
+            return SalesModel(self.stores().union())
+        sales, recent = self.stores().split_at(cutoff).union(), Period(start=cutoff)
+        if not recent.on_whole_hours or upkeep.has_expired(self.hot.manifest(), cutoff):
+            return SalesModel(sales)
+        self.historical_hourly.follow(self.historical)
+        hot = self.hourly.parts(recent).withColumn("priced_count", F.col("tx_count"))
+        return SalesModel(sales, hot.unionByName(self.historical_hourly.parts(Period(end=cutoff))))
+
+    def create_temp_views(self) -> None:
+        """Offer the stores to this session's SQL, as they are at the time of the call."""
+        views = {
+            "pos_transactions": self.hot.read(),
+            "pos_hourly_agg": self.hourly.read(),
+            "pos_product_agg": self.product.read(),
+            "pos_transactions_historical": self.historical.read(),
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
     def bootstrap(self, database: str) -> None:
         """Create ``database`` with its four tables and the sales view, as far as they are missing.
 
@@ -123,11 +151,6 @@ class Warehouse:
         checkpoint = self.path("checkpoints/cold_path")
         return cold_path.start(topic, self.landing, self.not_landed, checkpoint, **options)
 
-    def refresh_preaggregate(self) -> None:
-        """Count in what the hot and the historical table have gained since the last refresh."""
-        self.preaggregate.follow(self.historical)
-        self.preaggregate.follow(self.hot)
-
     def catch_up(self, topic: Topic, cutoff: datetime) -> DataFrame:
         """Work off the topic on both paths, load the history, and report across both stores.
 
