@@ -1,0 +1,47 @@
+"""Lookups give what a plain join gives, and do not leave a hot key to one task."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.compare import assert_rows
+from tillflow.operators.joins import Lookup, narrow
+
+
+@pytest.fixture
+def large(spark):
+    """A third of the rows have key 0 and another third have none."""
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END"
+    return spark.range(9_000, numPartitions=16).selectExpr(f"int({key}) AS key", "id")
+
+
+@pytest.fixture
+def entries(spark):
+    return spark.range(0, 12_000, 4).selectExpr("id AS key", "string(id) AS label")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_equals_a_plain_join(large, entries, either_join, how):
+    assert_rows(Lookup(entries, ["key"]).join(large, how), large.join(entries, "key", how))
+
+
+def test_hot_and_null_keys_are_spread_over_tasks(spark, large, entries, without_broadcasts):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = Lookup(entries, ["key"]).join(large, "left")
+        sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(row["count"] for row in sizes) < 9_000 / 4
+
+
+def test_size_check_counts_bytes_not_rows(spark):
+    def texts(length: int):
+        return spark.range(100).selectExpr(f"rpad(string(id), {length}, 'x') AS key")
+
+    assert Lookup(texts(10), ["key"]).is_small
+    assert not Lookup(texts(200_000), ["key"]).is_small
+
+
+def test_narrowing_loses_no_wanted_row(spark, either_join):
+    kept = narrow(spark.range(1_000), spark.range(990, 1_010))
+    assert {row.id for row in kept.collect()} >= set(range(990, 1_000))

@@ -22,8 +22,8 @@ _STRICT = (
     "'columnNameOfCorruptRecord', 'error')"
 )
 
-# No sender can know this number, so none can forge the end of a text.
-_SEAL = secrets.randbits(48)
+# No sender can know this key, so none can forge the end of a text.
+_SEAL = f"end_{secrets.token_hex(6)}"
 
 # How from_json spells an object, array, boolean or number that it puts into a text column.
 _SPELLED_NON_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.]*+(?:[eE][+-]?\d++)?)\z)'
@@ -122,12 +122,12 @@ def _parse_sealed(text: str, *members: str) -> str:
 
     The second item, a seal, is found in its place only if nothing was cut off and nothing trails.
     """
-    sealed = f"""concat('{{"sealed_items":[', {text}, ',{{"end_of_text":{_SEAL}}}]}}')"""
-    item = ", ".join([*members, "end_of_text bigint"])
+    sealed = f"""concat('{{"sealed_items":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
+    item = ", ".join([*members, f"{_SEAL} boolean"])
     return f"from_json({sealed}, 'sealed_items array<struct<{item}>>, error string', {_STRICT})"
 
 
 def _is_flawless(parsed: str) -> str:
     items = f"{parsed}.sealed_items"
-    is_sealed = f"array_size({items}) = 2 AND get({items}, 1).end_of_text = {_SEAL}"
+    is_sealed = f"array_size({items}) = 2 AND get({items}, 1).{_SEAL}"
     return f"({parsed}.error IS NULL AND {is_sealed} AND get({items}, 0) IS NOT NULL) IS TRUE"
