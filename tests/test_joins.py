@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tillflow.operators.joins import Lookup, narrow
+from tillflow.operators import joins
+from tillflow.operators.joins import Lookup, possible_repeats
 
 
 @pytest.fixture
@@ -43,5 +44,17 @@ def test_size_check_counts_bytes_not_rows(spark):
 
 
 def test_narrowing_loses_no_wanted_row(spark, either_join):
-    kept = narrow(spark.range(1_000), spark.range(990, 1_010))
+    kept = Lookup(spark.range(990, 1_010), ["id"]).narrow(spark.range(1_000))
     assert {row.id for row in kept.collect()} >= set(range(990, 1_000))
+
+
+def test_narrowing_keeps_few_other_rows(spark):
+    kept = Lookup(spark.range(0, 400_000, 20), ["id"]).narrow(spark.range(400_000))
+    assert 20_000 <= kept.count() < 21_000
+
+
+def test_search_for_repeats_loses_none(large, monkeypatch):
+    monkeypatch.setattr(joins, "SEARCH_REPEATS_FROM", 0)
+    found = possible_repeats(large, ["key"])
+    assert found.where("key IS NULL OR key = 0").count() == 6_000
+    assert found.count() < 6_100

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql
+from tillflow.operators import joins
 from tillflow.plans import all_plans
 
 PLANS = all_plans()
@@ -54,6 +55,12 @@ def test_plan_needs_no_broadcast(spark, odd_dir, without_broadcasts, name):
     assert_matches_sql(PLANS[name](spark, odd_dir), sql_of(name), odd_dir)
 
 
+def test_search_for_repeats_changes_no_result(spark, odd_dir, monkeypatch):
+    name = "redelivery_report"
+    monkeypatch.setattr(joins, "SEARCH_REPEATS_FROM", 0)
+    assert_matches_sql(PLANS[name](spark, odd_dir), sql_of(name), odd_dir)
+
+
 @pytest.mark.parametrize(
     ("name", "column", "highest_first"),
     [

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests import odd_export
 from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import NOW, add_file, change, frame, hot_sale, message, sale
+from tillflow.operators import topic_health
 from tillflow.operators.changes import CorrectedSales
 from tillflow.operators.dedup import FirstDeliveries
 from tillflow.operators.rollups import HOURLY, PRODUCT_DAILY, Rollup
@@ -196,3 +197,28 @@ def test_monitor_tracks_the_backlog_across_a_restart(spark, tmp_path, caplog):
         [(0, 2, 1, 6, True), (1, 2, 1, 4, False), (2, 2, 1, 2, False), (3, 2, 1, 2, False)],
     )
     assert "6 messages waited" in caplog.text
+
+
+def test_settled_minutes_come_once_and_a_fast_clock_closes_none(spark, tmp_path):
+    def stored_at(minutes: int, sold_at: int) -> dict:
+        times = {"insert_time": minutes, "timestamp": sold_at}
+        return hot_sale(**{name: NOW + timedelta(minutes=at) for name, at in times.items()})
+
+    batches = [[stored_at(0, 0), stored_at(0, 600)], [stored_at(10, 0)], [stored_at(12, 12)]]
+    output, settled = str(tmp_path / "out"), []
+    for batch in batches:
+        inserts = parquet_stream(spark, add_file(tmp_path / "in", batch, HOT_ROW), HOT_ROW)
+        minutes = live.settled_minutes(inserts)
+        writer = minutes.writeStream.trigger(availableNow=True)
+        runner.finish(writer.start(output, checkpointLocation=str(tmp_path / "checkpoint")))
+        rows = spark.read.schema(minutes.schema).parquet(output).select("minute", "tx_count")
+        settled.append(rows.collect())
+    assert settled == [[], [], [(NOW, 2)]]
+
+
+def test_audit_finds_lost_and_doubled_messages(spark):
+    def at(*offsets: int):
+        return frame(spark, [message(offset, None) for offset in offsets], MESSAGE)
+
+    audit = topic_health.delivery_audit(at(1, 2, 3, 4, 5), hot=at(0, 1, 2, 2, 3), quarantine=at(3, 4))
+    assert_rows(audit, [(0, 5, 4, 2, 1, 2)])

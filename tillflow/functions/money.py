@@ -3,20 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillflow.schemas import MONEY_TOTAL
+from tillflow.schemas import MONEY, MONEY_TOTAL
 
 
 def exact_sum(amount: str) -> str:
     """SQL for the sum of ``decimal(15,2)`` amounts, exact to the cent; null over no rows.
 
-    Spark adds such decimals as ``BigDecimal`` objects. Adding whole units and cents apart, as two
-    64-bit integers, is about twice as fast and holds every total that ``decimal(20,2)`` can.
-    Fifteen digits pass through a double unharmed; wider decimals need a plain ``sum``.
+    Spark adds such decimals as ``BigDecimal`` objects. Whole units and the cents that are left over
+    it adds as 64-bit integers, which is faster and holds any total of ``decimal(20,2)``.
     """
-    cents = f"bigint(rint(double({amount}) * 100))"
-    units = f"CAST(sum({cents} div 100) AS decimal(19,0))"
-    rest = f"CAST(sum({cents} % 100) AS decimal(19,0))"
-    return f"CAST({units} + {rest} * 0.01 AS {MONEY_TOTAL})"
+    units = f"bigint({amount})"
+    cents = f"CAST({amount} - CAST({units} AS {MONEY}) AS decimal(8,2))"
+    return f"CAST(sum({units}) + sum({cents}) AS {MONEY_TOTAL})"
 
 
 def or_zero(value: str | Column) -> Column:

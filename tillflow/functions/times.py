@@ -80,6 +80,11 @@ def from_epoch_millis(millis: Column) -> Column:
     return F.timestamp_add("MILLISECOND", millis, instant(EPOCH))
 
 
+def as_event_time(column: str) -> Column:
+    """A zoneless UTC time as the ``timestamp`` type that Spark's watermarks insist on."""
+    return F.timestamp_millis(to_epoch_millis(F.col(column)))
+
+
 def current_second() -> Column:
     """The current UTC second. In a stream this is the batch's time, the same on a replay."""
     return from_epoch_millis(F.unix_seconds(F.current_timestamp()) * 1000)

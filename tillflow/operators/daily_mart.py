@@ -14,7 +14,7 @@ from tillflow.operators.changes import deciding
 from tillflow.operators.joins import Lookup
 from tillflow.operators.totals import totals
 from tillflow.schemas import CHANGE
-from tillflow.session import cached
+from tillflow.session import cached, cores
 from tillflow.sources.layouts import Layout
 from tillflow.sources.table import NULL_PARTITION, Table, no_rows, partition_of
 
@@ -79,8 +79,8 @@ class DailyMart:
                 sales = _on_dates(sales, stale)
             figures = totals(sales, day_of("timestamp").alias("day"), "region")
             rows = figures.join(dates, F.col("day").eqNullSafe(F.col("date")))
-            writers = self.table.spark.sparkContext.defaultParallelism
-            self.table.replace(outdated, rows.repartition(writers, "date"), based_on=manifest)
+            by_date = rows.repartition(cores(self.table.spark), "date")
+            self.table.replace(outdated, by_date, based_on=manifest)
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import names_a_sale
+from tillflow.functions.times import as_event_time
 from tillflow.operators.upserts import first_per, upsert_versions
 from tillflow.schemas import COLD_SALE, MESSAGE_POSITION
 from tillflow.sources.layouts import Layout
@@ -47,7 +48,7 @@ def without_recent_repeats(decoded: DataFrame, within: str) -> DataFrame:
     """
     return (
         _with_sale_key(decoded, names_a_sale() & F.col("reason").isNull())
-        .withColumn("received", F.col("broker_time").cast("timestamp"))
+        .withColumn("received", as_event_time("broker_time"))
         .withWatermark("received", within)
         .dropDuplicatesWithinWatermark(["sale_key"])
         .drop("sale_key", "received")

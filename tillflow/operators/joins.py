@@ -1,74 +1,119 @@
-"""Joins of a large table with a lookup side that stay balanced when one key holds many rows."""
+"""Joins that shuffle as little as they can, and stay balanced when one key holds many rows.
+
+Nothing here broadcasts more than ``spark.sql.autoBroadcastJoinThreshold`` allows.
+"""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # A key with more than this share of the rows is spread over all tasks.
 HOT_KEY_SHARE = 0.002
+# Below this many rows a shuffle of everything is faster than a search for the repeated keys.
+SEARCH_REPEATS_FROM = 500_000
 
 _SAMPLE_FRACTION = 0.02
 _SALT = "join_salt"
 
 
+class KeyFilter:
+    """Rules out most rows whose keys are not among some wanted ones, without shuffling them.
+
+    A blocked Bloom filter (Putze, Sanders and Singler, 2007), held as a table: each key hash sets
+    three bits in one 64-bit word. The number of words is fixed, so the table can be broadcast.
+    """
+
+    def __init__(self, hashes: DataFrame):
+        self._words = _broadcast_limit(hashes.sparkSession) // 16
+        marks = hashes.toDF("key_hash").withColumns(self._place("key_hash"))
+        self._bits = F.broadcast(marks.groupBy("word").agg(F.bit_or("mask").alias("bits")))
+
+    @staticmethod
+    def capacity(spark: SparkSession) -> int:
+        """How many keys a filter can take and still rule out nine in ten of the other rows."""
+        return _broadcast_limit(spark) // 16 * 12
+
+    def keep(self, rows: DataFrame, key_hash: str) -> DataFrame:
+        """Every row with a wanted key, and few of the others."""
+        probed = rows.withColumns(self._place(key_hash)).join(self._bits, "word")
+        return probed.where("(bits & mask) = mask").select(rows.columns)
+
+    def _place(self, key_hash: str) -> dict[str, Column]:
+        bits = (f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (0, 6, 12))
+        word = f"pmod(shiftright({key_hash}, 18), {self._words})"
+        return {"word": F.expr(word), "mask": F.expr(" | ".join(bits))}
+
+
 class Lookup:
     """Rows with one entry per value of ``keys``, to be joined to tables of any size and skew.
 
-    The rows are measured once. If they fit ``spark.sql.autoBroadcastJoinThreshold`` they are
-    broadcast and the large side is not shuffled at all. Otherwise both sides are shuffled, with
-    the large side's hot keys salted. Pass rows that are cheap to read again, such as cached ones,
-    and a large side that comes straight from files.
+    The rows are measured once. If they are few they are broadcast and the large side is not
+    shuffled at all. Otherwise both sides are shuffled, with the large side's hot keys salted. Pass
+    rows that are cheap to read again, such as cached ones, and a large side that comes from files.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.rows = rows
         self.keys = list(keys)
 
-    @cached_property
+    @property
     def is_small(self) -> bool:
-        sizes = (
-            f"8 + coalesce(octet_length({name}), 0)" if kind == "string" else "16"
-            for name, kind in self.rows.dtypes
-        )
-        size = self.rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
-        return size <= _broadcast_limit(self.rows.sparkSession)
+        return self._size.bytes <= _broadcast_limit(self.rows.sparkSession)
 
-    def matching(self, large: DataFrame) -> DataFrame:
-        """The rows of ``large`` whose keys are in the lookup."""
-        return self.join(large, "left_semi")
+    def narrow(self, large: DataFrame) -> DataFrame:
+        """``large`` without most rows that match nothing, where that is possible without a shuffle.
 
-    def unmatched(self, large: DataFrame) -> DataFrame:
-        """The rows of ``large`` whose keys are not in the lookup, null keys included."""
-        return self.join(large, "left_anti")
+        For this alone the lookup may repeat its keys.
+        """
+        if self._size.entries >= KeyFilter.capacity(large.sparkSession):
+            return large
+        key_hash = _hash_of(self.keys, dict(large.dtypes))
+        return KeyFilter(self.rows.selectExpr(key_hash)).keep(large, key_hash)
 
     def join(self, large: DataFrame, how: str = "inner") -> DataFrame:
         """``large`` joined with the lookup; ``how`` is ``inner`` or one of the left joins."""
         if self.is_small:
             return large.join(F.broadcast(self.rows), self.keys, how)
         salts = 4 * int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Equal values hash alike only if they are of one type.
-        types = dict(large.dtypes)
-        key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in self.keys)})"
+        key_hash = _hash_of(self.keys, dict(large.dtypes))
         is_hot = f"{key_hash} IN ({', '.join(map(str, _hot_hashes(large, key_hash)))})"
+        if how in ("inner", "left_semi"):
+            large = self.narrow(large)
         # The input split parts exact copies too. Unlike a random salt it is the same on a retry.
         salt = F.expr(f"if({is_hot}, pmod(spark_partition_id(), {salts}), 0)")
         every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
         copies = self.rows.withColumn(_SALT, every_salt).hint("merge")
         return large.withColumn(_SALT, salt).join(copies, [*self.keys, _SALT], how).drop(_SALT)
 
+    @cached_property
+    def _size(self) -> Row:
+        sizes = (
+            f"8 + coalesce(octet_length({name}), 0)" if kind == "string" else "12"
+            for name, kind in self.rows.dtypes
+        )
+        total = f"coalesce(sum({' + '.join(sizes)}), 0) AS bytes"
+        return self.rows.selectExpr("count(*) AS entries", total).first()
+
 
-def narrow(large: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``large`` without most rows that are not in ``wanted``, if that is possible without a shuffle.
+def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur more than once, and some of the others.
 
-    Both have the same columns and types. Only hashes are broadcast, and only if they are few.
+    Where repeats are rare, this leaves little to a costly grouping, and nothing but a hash per row
+    is shuffled to find it. Tables too small or too large to gain by that come back whole.
     """
-    hashes = Lookup(wanted.select(F.xxhash64("*").alias("row_hash")), ["row_hash"])
-    if not hashes.is_small:
-        return large
-    return hashes.matching(large.withColumn("row_hash", F.xxhash64("*"))).drop("row_hash")
+    if not SEARCH_REPEATS_FROM <= rows.count() < 20 * KeyFilter.capacity(rows.sparkSession):
+        return rows
+    key_hash = _hash_of(keys, dict(rows.dtypes))
+    repeated = rows.groupBy(F.expr(key_hash)).count().where("count > 1").drop("count")
+    return KeyFilter(repeated).keep(rows, key_hash)
+
+
+def _hash_of(keys: Sequence[str], types: Mapping[str, str]) -> str:
+    """SQL for a hash of the keys. They are cast because only values of one type hash alike."""
+    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
 
 
 def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:

@@ -103,22 +103,23 @@ def refresh_dashboard(rows: DataFrame, location: str) -> DataFrame:
     """
     with cached(summarize(rows, "region", "category")) as summary:
 
-        def panel(measure: str, dimension: str | None = None) -> DataFrame:
+        def panel(name: str, measure: str, dimension: str | None = None) -> DataFrame:
             request = Request([measure], [dimension] if dimension else [])
             return answer(request, summary).selectExpr(
+                f"'{name}' AS panel",
                 f"string({dimension or 'NULL'}) AS label",
                 f"double({measure}) AS value",
                 "double(NULL) AS share",
             )
 
-        panels = {
-            "revenue": panel("revenue"),
-            "transactions": panel("tx_count"),
-            "units": panel("units_sold"),
-            "avg_basket": panel("avg_basket"),
-            "revenue_by_category": with_shares(panel("revenue", "category"), {"share": "value"}),
-            "revenue_by_region": panel("revenue", "region"),
-        }
+        panels = [
+            panel("revenue", "revenue"),
+            panel("transactions", "tx_count"),
+            panel("units", "units_sold"),
+            panel("avg_basket", "avg_basket"),
+            with_shares(panel("revenue_by_category", "revenue", "category"), {"share": "value"}),
+            panel("revenue_by_region", "revenue", "region"),
+        ]
         return publish_panels(panels, location)
 
 

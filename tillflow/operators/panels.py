@@ -3,7 +3,7 @@
 Each panel takes the rows of its time span, either raw sales or totals at a finer grain.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta, tzinfo
 from functools import reduce
@@ -140,29 +140,32 @@ def refresh(hot: DataFrame, hourly: DataFrame, clock: Clock, location: str) -> D
         cached(totals(during(hot, clock.today), "category", "product_name")) as today,
         cached(minute_totals(during(hot, clock.charted))) as minutes,
     ):
-        figures = tiles(today)
-        panels = {
-            "revenue_today": _values(revenue_since_midnight(hourly, clock), "revenue"),
-            "transactions_today": _values(figures, "tx_count"),
-            "units_today": _values(figures, "units_sold"),
-            "avg_basket_today": _values(figures, "avg_basket"),
-            "category_revenue": _values(totals(today, "category"), "revenue", label="category"),
-            "top_products": _values(top_products(today), "revenue", label="product_name"),
-            "region_minute_revenue": _values(minutes, "revenue", minute="minute", label="region"),
-            "minute_transactions": _values(totals(minutes, "minute"), "tx_count", minute="minute"),
-        }
+        figures = tiles(today).selectExpr(
+            "tx_count AS transactions_today",
+            "units_sold AS units_today",
+            "avg_basket AS avg_basket_today",
+        )
+        panels = [
+            _values("panel", figures.unpivot([], figures.columns, "panel", "figure"), "figure"),
+            _values("'revenue_today'", revenue_since_midnight(hourly, clock), "revenue"),
+            _values("'category_revenue'", totals(today, "category"), "revenue", "category"),
+            _values("'top_products'", top_products(today), "revenue", "product_name"),
+            _values("'region_minute_revenue'", minutes, "revenue", "region"),
+            _values("'minute_transactions'", totals(minutes, "minute"), "tx_count"),
+        ]
         return publish_panels(panels, location)
 
 
-def publish_panels(panels: Mapping[str, DataFrame], location: str) -> DataFrame:
-    """Write panels with the same columns as JSON lines, a folder each. All change at one moment."""
-    named = (rows.select(F.lit(name).alias("panel"), "*") for name, rows in panels.items())
-    return publish(reduce(DataFrame.unionByName, named), location, {"panel": "panel"}, "json")
+def publish_panels(panels: Iterable[DataFrame], location: str) -> DataFrame:
+    """Write rows as JSON lines, in a folder per value of ``panel``. All change at one moment."""
+    return publish(reduce(DataFrame.unionByName, panels), location, {"panel": "panel"}, "json")
 
 
-def _values(panel: DataFrame, value: str, minute: str = "NULL", label: str = "NULL") -> DataFrame:
-    return panel.selectExpr(
-        f"CAST({minute} AS timestamp_ntz) AS minute",
+def _values(panel: str, rows: DataFrame, value: str, label: str = "NULL") -> DataFrame:
+    """``rows`` in the published form; the other arguments are SQL for its columns."""
+    return rows.selectExpr(
+        f"{panel} AS panel",
+        "minute" if "minute" in rows.columns else "CAST(NULL AS timestamp_ntz) AS minute",
         f"CAST({label} AS string) AS label",
         f"CAST({value} AS {MONEY_TOTAL}) AS value",
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import nearest_step, or_zero
 from tillflow.functions.text import names_a_sale
+from tillflow.operators.joins import possible_repeats
 from tillflow.schemas import MONEY_TOTAL, SALE_FIELDS, VOCABULARIES
 
 # Shelf prices are multiples of this many dong.
@@ -52,7 +53,8 @@ def redeliveries(sales: DataFrame) -> DataFrame:
     ``versions`` counts the different contents among an id's rows.
     """
     versions = (
-        sales.where(names_a_sale())
+        possible_repeats(sales, ["transaction_id"])
+        .where(names_a_sale())
         .groupBy(*SALE_FIELDS)
         .agg(
             F.count("*").alias("copies"),

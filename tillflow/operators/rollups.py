@@ -28,11 +28,16 @@ MAX_PARTS_PER_MONTH = 16
 
 @dataclass(frozen=True)
 class Summary:
-    """Which totals a rollup keeps: ``measures`` per ``grain`` of ``time`` and ``dimensions``."""
+    """Which totals a rollup keeps: ``measures`` per ``grain`` of ``time`` and ``dimensions``.
+
+    ``labels`` are texts that describe a key without being part of it. Where a key's sales differ in
+    one, the greatest is shown, which no order of arrival changes.
+    """
 
     grain: Literal["minute", "hour", "date"]
     dimensions: tuple[str, ...]
     measures: tuple[Measure, ...] = (EXACT_REVENUE, UNITS_SOLD, TX_COUNT)
+    labels: tuple[str, ...] = ()
     time: str = "timestamp"
 
     @property
@@ -43,30 +48,35 @@ class Summary:
     def layout(self) -> Layout:
         columns = [
             f"{self.grain} {'date' if self.grain == 'date' else 'timestamp_ntz'}",
-            *(f"{name} string" for name in self.dimensions),
+            *(f"{name} string" for name in (*self.dimensions, *self.labels)),
             *(f"{measure.name} {measure.data_type}" for measure in self.measures),
             "event_month int",
         ]
         return Layout(", ".join(columns), by_month(self.grain), sort_by=[self.grain])
 
-    def of(self, sales: DataFrame, *split_by: str) -> DataFrame:
-        """The totals of ``sales``, one row per key and value of any ``split_by`` columns."""
+    def parts_of(self, sales: DataFrame, *split_by: str) -> DataFrame:
+        """Partial sums of ``sales``: one row per key, label and value of any ``split_by`` columns.
+
+        Grouping by the labels keeps the aggregation hash-based; their maximum would need a sort.
+        """
         start = day_of(self.time) if self.grain == "date" else floor_time(self.time, self.grain)
-        groups = sales.withColumn(self.grain, start).groupBy(*self.keys, *split_by)
+        groups = sales.withColumn(self.grain, start).groupBy(*self.keys, *self.labels, *split_by)
         return groups.agg(*(measure.over_sales() for measure in self.measures))
 
     def merge(self, parts: DataFrame) -> DataFrame:
         """Partial sums as one row per key."""
-        return parts.groupBy(self.keys).agg(*(measure.over_parts() for measure in self.measures))
+        return parts.groupBy(self.keys).agg(
+            *(F.max(label).alias(label) for label in self.labels),
+            *(measure.over_parts() for measure in self.measures),
+        )
 
+    def of(self, sales: DataFrame) -> DataFrame:
+        """The totals of ``sales``, one row per key."""
+        return self.merge(self.parts_of(sales)) if self.labels else self.parts_of(sales)
 
-HOURLY = Summary("hour", ("region", "category"))
 
-# Of a product's names on one day the greatest is kept, which no order of arrival changes.
-_PRODUCT_NAME = Measure("product_name", "string", "max(product_name)", combine="max")
-PRODUCT_DAILY = Summary(
-    "date", ("category", "product_id"), (_PRODUCT_NAME, EXACT_REVENUE, UNITS_SOLD, TX_COUNT)
-)
+HOURLY = Summary("hour", ("region", "category"))
+PRODUCT_DAILY = Summary("date", ("category", "product_id"), labels=("product_name",))
 
 
 class Rollup:
@@ -88,7 +98,7 @@ class Rollup:
         self, sales: DataFrame, progress: Progress | None = None, based_on: Manifest | None = None
     ) -> None:
         """Count ``sales`` in, unless the rollup already includes ``progress``."""
-        self.table.append(self.summary.of(sales), progress, based_on=based_on)
+        self.table.append(self.summary.parts_of(sales), progress, based_on=based_on)
         parts = Counter(map(month_of, self.table.manifest().folders))
         # Losing the race against a compaction of the same months leaves nothing to do.
         with suppress(ConcurrentWriteError):

@@ -1,16 +1,20 @@
 """How fast sales get from the till into the stores, measured against the service targets."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import canonical_terminal_id
-from tillflow.functions.times import day_of, floor_time, millis_between
+from tillflow.functions.times import Period, day_of, during, floor_time, millis_between
 
 # A sale should be in the hot table in under 5 seconds and in a landed file in under 60.
 INGEST_TARGET_MS = 5_000
 LANDING_TARGET_MS = 60_000
 # No reader of the topic should be more than this many messages behind.
 BACKLOG_LIMIT = 10_000
+# A question should be answered in under this time, depending on where it is asked.
+QUERY_TARGETS_MS = {"raw": 1_000, "rollup": 100, "federated": 5_000}
 
 _PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -75,6 +79,51 @@ def landing_lag(landed: DataFrame, target_ms: int = LANDING_TARGET_MS) -> DataFr
     )
 
 
+def landing_completeness(hot: DataFrame, landed: DataFrame, period: Period) -> DataFrame:
+    """Per hour of sale, the rows that only one of the two paths has stored.
+
+    Both paths read the same topic, so a row that is still ``not_landed`` when the hot table expires
+    it is lost for good. Rows are matched by id and time, each copy on its own.
+    """
+    sale = ["transaction_id", "timestamp"]
+    rows = during(hot, period).select(*sale, F.lit(True).alias("is_hot"))
+    copies = (
+        rows.union(during(landed, period).select(*sale, F.lit(False)))
+        .groupBy(sale)
+        .agg(F.count_if("is_hot").alias("hot"), F.count_if(~F.col("is_hot")).alias("landed"))
+    )
+    return (
+        copies.withColumn("hour", floor_time("timestamp", "hour"))
+        .groupBy("hour")
+        .agg(
+            F.sum("hot").alias("hot_rows"),
+            F.sum("landed").alias("landed_rows"),
+            F.expr("sum(greatest(hot - landed, 0)) AS not_landed"),
+            F.expr("sum(greatest(landed - hot, 0)) AS not_in_hot"),
+        )
+    )
+
+
+def query_latency(timings: DataFrame, targets_ms: Mapping[str, int] = QUERY_TARGETS_MS) -> DataFrame:
+    """Per question and path with a target, the share of attempts that answered in under it.
+
+    Warm-ups do not count, and a failed attempt counts as a miss.
+    """
+    path = F.col("store_path")
+    target = F.coalesce(*(F.when(path == name, limit) for name, limit in targets_ms.items()))
+    return (
+        timings.withColumn("target_ms", target)
+        .where("attempt > 0 AND target_ms IS NOT NULL")
+        .groupBy("query_name", "store_path", "target_ms")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("elapsed_ms").isNull()).alias("failures"),
+            F.max("elapsed_ms").alias("max_ms"),
+            F.expr("count_if(elapsed_ms < target_ms) / count(*) AS share_in_time"),
+        )
+    )
+
+
 def consumer_lag(samples: DataFrame, limit: int = BACKLOG_LIMIT) -> DataFrame:
     """Each reader's backlog per hour, by the last sample of every partition in that hour."""
     lag = F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0))

@@ -1,5 +1,7 @@
 """Reports on the topic itself: its load, its gaps, its broken messages and declared schemas."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,6 +118,30 @@ def broken_budget(messages: DataFrame, limit: int = BROKEN_LIMIT) -> DataFrame:
     return blocks.withColumn("over_limit", F.col("broken") > limit).join(stops, block, "full_outer")
 
 
+def delivery_audit(messages: DataFrame, hot: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per partition, where the given messages ended up, and how many are ``lost`` or ``doubled``.
+
+    A message is lost if neither table has it, which is also true of one that still waits or whose
+    sale has expired. Stored rows of other messages are ignored.
+    """
+    position = ["topic_partition", "topic_offset"]
+    tables = {"messages": messages, "stored": hot, "quarantined": quarantine}
+    marked = (rows.select(*position, F.lit(name).alias("place")) for name, rows in tables.items())
+    kept = F.col("stored") + F.col("quarantined")
+    return (
+        reduce(DataFrame.union, marked)
+        .groupBy(position)
+        .agg(*(F.count_if(F.col("place") == name).alias(name) for name in tables))
+        .where("messages > 0")
+        .groupBy("topic_partition")
+        .agg(
+            *(F.sum(name).alias(name) for name in tables),
+            F.count_if(kept == 0).alias("lost"),
+            F.count_if(kept > 1).alias("doubled"),
+        )
+    )
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The schemas that messages declare, as ``field:type,...``, and when each was seen.
 
@@ -123,13 +149,14 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     declaration, not once per message.
     """
     declarations = (
-        messages.where(envelope.is_parseable())
+        messages.withColumn("seen", F.when(envelope.is_parseable(), F.col("broker_time")))
         .groupBy(envelope.declared_fields().alias("declared"))
         .agg(
-            F.count("*").alias("messages"),
-            F.min("broker_time").alias("first_seen"),
-            F.max("broker_time").alias("last_seen"),
+            F.count("seen").alias("messages"),
+            F.min("seen").alias("first_seen"),
+            F.max("seen").alias("last_seen"),
         )
+        .where("messages > 0")
     )
 
     def text_of(member: str) -> str:

@@ -1,7 +1,7 @@
 """Scheduled care of stored tables: retention, merging of small files and rollup backfills."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from tillflow.functions.times import EPOCH, TICK, Period, during, month_number_of
@@ -36,7 +36,7 @@ def expire(hot: Table, now: datetime, days: int = RETENTION_DAYS) -> None:
     retained = retained_period(now, days)
     edge = month_number_of(retained.start)
     manifest = hot.manifest()
-    edge_rows = hot.read(folders_in(manifest, [edge]), with_folder=True)
+    edge_rows = hot.read(folders_in(manifest, [edge]), with_origin=True)
     mixed = folders_of(during(edge_rows, Period(end=retained.start)))
     expired = [*folders_in(manifest, range(edge)), *mixed]
     if expired:
@@ -50,15 +50,14 @@ def has_expired(hot: Manifest, moment: datetime) -> bool:
     return hot.includes(Progress(_RETENTION, (moment - EPOCH) // TICK + 1))
 
 
-def compact_files(table: Table, folders: Iterable[str] | None = None) -> None:
+def compact_files(table: Table, folders: Collection[str] | None = None) -> None:
     """Rewrite the small files of each partition as few large ones, without changing any row.
 
     ``folders`` narrows the search, say to recent hours. Large files stay where they are, so
     repeated runs cost only as much as has arrived in between.
     """
     small = defaultdict(dict)
-    for folder in table.manifest().folders if folders is None else folders:
-        size = table.size(folder)
+    for folder, size in table.sizes(table.manifest().folders if folders is None else folders).items():
         if size.bytes < size.files * SMALL_FILE_BYTES:
             small[tuple(partition_of(folder).items())][folder] = size.files
     crowded = [folder for files in small.values() if sum(files.values()) > 1 for folder in files]

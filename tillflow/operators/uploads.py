@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators.joins import Lookup, narrow
+from tillflow.operators.joins import Lookup
 from tillflow.schemas import SALE_FIELDS, UPLOAD
 from tillflow.session import cached
 from tillflow.sources.layouts import Layout
@@ -112,6 +112,6 @@ def one_row_per_sale(online: DataFrame, uploads: DataFrame) -> DataFrame:
 def _with_online_flag(groups: DataFrame, uploads: DataFrame, online: DataFrame) -> DataFrame:
     """Add ``is_online`` to groups of ``uploads``: true if an online row has their keys, else null."""
     keys = [f"int({key}) AS {key}" if key == "quantity" else key for key in BUSINESS_KEYS]
-    known = narrow(online.selectExpr(*keys), uploads.selectExpr(*keys)).distinct()
-    flagged = known.withColumn("is_online", F.lit(True)).hint("merge")
+    known = Lookup(uploads.selectExpr(*keys), BUSINESS_KEYS).narrow(online.selectExpr(*keys))
+    flagged = known.distinct().withColumn("is_online", F.lit(True))
     return groups.join(flagged, list(BUSINESS_KEYS), "left")

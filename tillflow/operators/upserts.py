@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.money import or_zero
 from tillflow.operators.joins import Lookup
 from tillflow.session import cached
-from tillflow.sources.manifest import Progress
-from tillflow.sources.table import Table, folders_of
+from tillflow.sources.manifest import Manifest, Progress
+from tillflow.sources.table import ORIGIN, Table, folders_of
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -25,20 +26,15 @@ def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     return _pick(rows, keys, F.max_by, order)
 
 
-def upsert(table: Table, rows: DataFrame, key: str, progress: Progress | None = None) -> None:
+def upsert(table: Table, rows: DataFrame, key: str) -> None:
     """Put ``rows``, one per ``key``, in the place of all stored rows with the same key.
 
-    One scan of the key column finds the folders that hold such rows; only those are rewritten.
+    One scan of the key column finds those rows; only the folders that hold them are rewritten.
     """
     manifest = table.manifest()
-    if manifest.includes(progress):
-        return
     with cached(rows):
-        keys = Lookup(rows.select(key), [key])
-        stored = table.read(manifest.folders, with_folder=True)
-        touched = folders_of(keys.matching(stored.select(key, "folder")))
-        merged = keys.unmatched(table.read(touched)).unionByName(rows, allowMissingColumns=True)
-        table.replace(touched, merged, progress, based_on=manifest)
+        stored = table.read(manifest.folders, with_origin=True)
+        _swap(table, Lookup(rows.select(key), [key]).join(stored), rows, None, manifest)
 
 
 def upsert_versions(
@@ -60,17 +56,31 @@ def upsert_versions(
         return
     with cached(rows):
         offers = Lookup(rows.select(key, version.alias("offered")), [key])
-        gives_way = F.col("offered").isNotNull() & (
-            version.isNull() | beats(F.col("offered"), version)
-        )
-        stored = table.read(manifest.folders, with_folder=True)
-        clashes = offers.join(stored).select(key, "folder", gives_way.alias("gives_way"))
-        with cached(clashes.distinct()) as clashes:
-            touched = folders_of(clashes.where("gives_way"))
+        stored = table.read(manifest.folders, with_origin=True)
+        gives_way = (version.isNull() | beats(F.col("offered"), version)).alias("gives_way")
+        with cached(offers.join(stored).select(key, *ORIGIN, gives_way)) as clashes:
             winners = rows.join(clashes.where("NOT gives_way"), key, "left_anti")
-            kept = offers.join(table.read(touched), "left").where(~gives_way)
-            merged = kept.unionByName(winners, allowMissingColumns=True)
-            table.replace(touched, merged, progress, based_on=manifest)
+            _swap(table, clashes.where("gives_way"), winners, progress, manifest)
+
+
+def _swap(
+    table: Table, old: DataFrame, new: DataFrame, progress: Progress | None, based_on: Manifest
+) -> None:
+    """Rewrite the folders that the ``old`` rows came from, with the ``new`` rows in their stead.
+
+    Old rows are marked by their place, in bitmaps of 64 rows. These are far smaller than their
+    keys and have no hot key, so the rows that stay can mostly be copied without a shuffle.
+    """
+    block = F.shiftright("row_index", 6)
+    bit = F.expr("shiftleft(1L, int(row_index & 63))")
+    blocks = old.withColumn("block", block).groupBy("folder", "file_key", "block")
+    with cached(blocks.agg(F.bit_or(bit).alias("leaving"))) as bitmaps:
+        touched = folders_of(bitmaps)
+        marks = Lookup(bitmaps.drop("folder"), ["file_key", "block"])
+        stored = table.read(touched, with_origin=True).withColumn("block", block)
+        kept = marks.join(stored, "left").where(or_zero("leaving").bitwiseAND(bit) == 0)
+        merged = kept.unionByName(new.hint("rebalance"), allowMissingColumns=True)
+        table.replace(touched, merged, progress, based_on=based_on, rebalance=not marks.is_small)
 
 
 def _pick(

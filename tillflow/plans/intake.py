@@ -18,13 +18,13 @@ def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     outbox = Table(spark, f"{folder}/outbox", layouts.OUTBOX)
     refusals = Table(spark, f"{folder}/refusals", requests.REFUSED)
     admit = partial(requests.admit, topic=outbox, refusals=refusals)
-    runner.drain(exports.stream(spark, data_dir, "pos_requests"), admit, f"{folder}/checkpoint")
+    runner.drain(exports.requests(spark, data_dir, as_stream=True), admit, f"{folder}/checkpoint")
     return envelope.unwrap(outbox.read(), F.col("topic_offset").alias("request_id"))
 
 
 def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why submitted sales fail validation, field by field."""
-    return requests.explain_faults(requests.validate(exports.read(spark, data_dir, "pos_requests")))
+    return requests.explain_faults(requests.validate(exports.requests(spark, data_dir)))
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Checks of the stored sales and of how fast they arrive."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.functions.times import Period
 from tillflow.operators import quality, service_levels
 from tillflow.sources import exports
+from tillflow.sources.exports import DEFAULT_NOW
 from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.table import publish
 
@@ -44,6 +48,19 @@ def landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_levels.landing_lag(exports.landed(spark, data_dir))
 
 
+def landing_completeness(
+    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, days: int = 3
+) -> DataFrame:
+    """Per hour of the last days, the rows that only the hot or only the cold path has stored."""
+    hot, landed = exports.hot(spark, data_dir), exports.landed(spark, data_dir)
+    return service_levels.landing_completeness(hot, landed, Period.last_days(now, days))
+
+
+def query_latency_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the recorded questions met the response time set for their path."""
+    return service_levels.query_latency(exports.read(spark, data_dir, "query_timings"))
+
+
 def terminal_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each terminal's last sale time and last known amount and region."""
     return service_levels.terminal_last_seen(exports.landed(spark, data_dir))

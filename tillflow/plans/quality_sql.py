@@ -61,6 +61,30 @@ SELECT date_trunc('hour', landed_at) AS hour, count(DISTINCT file_id) AS files,
 FROM (SELECT *, epoch_ms(landed_at) - epoch_ms(timestamp) AS lag FROM pos_landing) GROUP BY 1
 """
 
+LANDING_COMPLETENESS = """
+WITH hot AS (SELECT transaction_id, timestamp FROM pos_transactions),
+landed AS (SELECT transaction_id, timestamp FROM pos_landing),
+marked AS (
+    SELECT *, 'hot' AS kind FROM hot
+    UNION ALL SELECT *, 'landed' FROM landed
+    UNION ALL SELECT *, 'not_landed' FROM (FROM hot EXCEPT ALL FROM landed)
+    UNION ALL SELECT *, 'not_in_hot' FROM (FROM landed EXCEPT ALL FROM hot)
+)
+SELECT date_trunc('hour', timestamp) AS hour, count(*) FILTER (kind = 'hot') AS hot_rows,
+    count(*) FILTER (kind = 'landed') AS landed_rows,
+    count(*) FILTER (kind = 'not_landed') AS not_landed,
+    count(*) FILTER (kind = 'not_in_hot') AS not_in_hot
+FROM marked WHERE timestamp::DATE BETWEEN '2025-03-16' AND '2025-03-18' GROUP BY 1
+"""
+
+QUERY_LATENCY_TARGETS = """
+WITH targets(store_path, target_ms) AS (VALUES ('raw', 1000), ('rollup', 100), ('federated', 5000))
+SELECT query_name, store_path, target_ms, count(*) AS attempts,
+    count(*) - count(elapsed_ms) AS failures, max(elapsed_ms) AS max_ms,
+    count(*) FILTER (elapsed_ms < target_ms) / count(*) AS share_in_time
+FROM query_timings JOIN targets USING (store_path) WHERE attempt > 0 GROUP BY 1, 2, 3
+"""
+
 TERMINAL_LAST_SEEN = """
 WITH respelled AS (
     SELECT ltrim(pos_id[5:], '0') AS digits,

@@ -143,7 +143,7 @@ def history_partition_evolution(
     this_month = Period.dates(date(now.year, now.month, 1), now.date())
     is_new = F.col("folder").contains("event_date=")
     return (
-        during(table.read(with_folder=True), this_month)
+        during(table.read(with_origin=True), this_month)
         .groupBy("region", day_of("timestamp").alias("date"))
         .agg(
             F.count_if(~is_new).alias("old_rows"),

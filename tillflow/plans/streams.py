@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import time_span, to_epoch_millis
-from tillflow.operators import landing
+from tillflow.operators import landing, topic_health
 from tillflow.operators.changes import CorrectedSales
 from tillflow.operators.dedup import FirstDeliveries
 from tillflow.operators.federation import HOT_SPAN
@@ -21,16 +21,19 @@ from tillflow.warehouse import Warehouse
 
 def hot_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into the hot table, with broken messages quarantined; return that table."""
-    stores = Warehouse(spark, scratch_folder(spark, "hot-ingest"))
-    topic, checkpoint = exports.topic(data_dir), stores.path("checkpoint")
-    runner.finish(hot_path.start(topic, stores.hot, stores.quarantine, checkpoint, every=None))
-    return stores.hot.read().drop("insert_time")
+    return _ingest(spark, data_dir).hot.read().drop("insert_time")
+
+
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hot path, then check per partition that each message was kept exactly once."""
+    stores, messages = _ingest(spark, data_dir), exports.read(spark, data_dir, "pos_messages")
+    return topic_health.delivery_audit(messages, stores.hot.read(), stores.quarantine.read())
 
 
 def landing_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic in folders by the hour of the sale; return the totals of each folder."""
     stores = Warehouse(spark, scratch_folder(spark, "landing"))
-    runner.finish(stores.start_cold_path(exports.topic(data_dir), every=None))
+    runner.finish(stores.start_cold_path(exports.topic(spark, data_dir), every=None))
     landed = stores.landing.read()
     hours = landed.groupBy(*landing.HOUR_LEVELS).agg(*total_columns(landed), *time_span())
     return hours.select(landing.hour_folder().alias("folder"), "*").drop(*landing.HOUR_LEVELS)
@@ -41,7 +44,7 @@ def dual_path_end_to_end(
 ) -> DataFrame:
     """Feed the topic to the hot and the cold path, then report across both without overlap."""
     stores = Warehouse(spark, scratch_folder(spark, "dual-path"))
-    report = stores.catch_up(exports.topic(data_dir), cutoff=now - HOT_SPAN)
+    report = stores.catch_up(exports.topic(spark, data_dir), cutoff=now - HOT_SPAN)
     return report.withColumnsRenamed(
         {"revenue_realtime": "hot_revenue", "revenue_historical": "cold_revenue"}
     )
@@ -51,7 +54,7 @@ def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store only the first message of each sale in the topic; return those messages."""
     stores = Warehouse(spark, scratch_folder(spark, "dedup"))
     firsts = FirstDeliveries(spark, stores.path("first_deliveries"))
-    topic, checkpoint = exports.topic(data_dir), stores.path("checkpoint")
+    topic, checkpoint = exports.topic(spark, data_dir), stores.path("checkpoint")
     runner.finish(cold_path.start_into(topic, firsts.add, stores.not_landed, checkpoint))
     with_millis = firsts.read().withColumn("timestamp_ms", to_epoch_millis(F.col("timestamp")))
     return with_millis.drop("broker_time", "timestamp")
@@ -91,6 +94,22 @@ def freshness_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow_inserts(spark, data_dir, live.FreshnessAlerts)
 
 
+def settled_minutes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each minute's revenue per region to a folder once the watermark has closed it."""
+    folder = scratch_folder(spark, "settled")
+    minutes = live.settled_minutes(exports.stream(spark, data_dir, "pos_transactions"))
+    writer = minutes.writeStream.trigger(availableNow=True).format("parquet")
+    runner.finish(writer.start(f"{folder}/minutes", checkpointLocation=f"{folder}/checkpoint"))
+    return spark.read.schema(minutes.schema).parquet(f"{folder}/minutes")
+
+
+def _ingest(spark: SparkSession, data_dir: str) -> Warehouse:
+    stores = Warehouse(spark, scratch_folder(spark, "hot-ingest"))
+    topic, checkpoint = exports.topic(spark, data_dir), stores.path("checkpoint")
+    runner.finish(hot_path.start(topic, stores.hot, stores.quarantine, checkpoint, every=None))
+    return stores
+
+
 def _follow_inserts(spark: SparkSession, data_dir: str, view_type: type, *settings) -> DataFrame:
     folder = scratch_folder(spark, "view")
     view = view_type(spark, f"{folder}/view", *settings)

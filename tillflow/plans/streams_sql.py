@@ -79,3 +79,20 @@ SELECT date_trunc('minute', insert_time) AS minute, region,
     count(*) FILTER (lag > 30000) AS breaches, count(*) AS tx_count, max(lag) AS max_lag_ms
 FROM lags GROUP BY 1, 2 HAVING breaches > 0
 """
+
+SETTLED_MINUTES_STREAM = f"""
+WITH on_time AS (
+    FROM pos_transactions
+    WHERE timestamp BETWEEN insert_time - INTERVAL 10 MINUTE AND insert_time + INTERVAL 1 MINUTE
+)
+SELECT date_trunc('minute', timestamp) AS minute, region, {REVENUE} AS revenue, count(*) AS tx_count
+FROM on_time
+WHERE minute + INTERVAL 1 MINUTE <= (SELECT max(timestamp) - INTERVAL 11 MINUTE FROM on_time)
+GROUP BY 1, 2
+"""
+
+DELIVERY_AUDIT = f"""
+SELECT topic_partition, count(*) AS messages, count(doc) AS stored,
+    count(*) - count(doc) AS quarantined, 0::BIGINT AS lost, 0::BIGINT AS doubled
+FROM pos_messages LEFT JOIN {HOT_MESSAGES} USING (topic_partition, topic_offset) GROUP BY 1
+"""

@@ -18,12 +18,12 @@ def envelope_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's load per minute, with its busiest second and a running total."""
-    return topic_health.throughput(exports.messages(spark, data_dir))
+    return topic_health.throughput(exports.read(spark, data_dir, "pos_messages"))
 
 
 def topic_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly the partitions share the load, and which offsets they miss."""
-    return topic_health.partition_balance(exports.messages(spark, data_dir))
+    return topic_health.partition_balance(exports.read(spark, data_dir, "pos_messages"))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs, and two helpers for running work."""
+"""A Spark session with the settings that suit these jobs, and helpers for running work."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,12 +8,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results depend on none of these; they size files and state and keep skewed joins split.
+# Results depend on none of these; they keep skewed joins split and state off the heap.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -21,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+LITTLE_BYTES = 8 * 1024**2
+
 
 def build_session(
     app_name: str = "tillflow",
@@ -34,6 +37,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at a time."""
+    return spark.sparkContext.defaultParallelism
+
+
+def is_little(rows: DataFrame) -> bool:
+    """Whether Catalyst expects so few bytes that one task could take them all."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= LITTLE_BYTES
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within the block. Spark recomputes any part that is lost."""

@@ -1,9 +1,14 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
+from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_SEPARATOR = "\r\n"
+_PARALLEL_CALLS = 8
+
 
 class FolderSize(NamedTuple):
     files: int
@@ -14,7 +19,8 @@ class Files:
     """The file system that holds ``location``, set up as the session's own readers see it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(hadoop_conf)
 
@@ -25,8 +31,13 @@ class Files:
         return self._fs.exists(self._path(path))
 
     def glob(self, pattern: str) -> list[str]:
-        found = self._fs.globStatus(self._path(pattern)) or []
-        return [status.getPath().toString() for status in found]
+        found = self._fs.globStatus(self._path(pattern))
+        if not found:
+            return []
+        # Joined inside the JVM, because fetching each path takes several calls into it.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR)
+        return joined.split(_SEPARATOR)
 
     def size(self, folder: str) -> FolderSize:
         """The number and bytes of a folder's files, leaving out Spark's success marker."""
@@ -34,6 +45,10 @@ class Files:
         markers = int(self.exists(f"{folder}/_SUCCESS"))
         return FolderSize(summary.getFileCount() - markers, summary.getLength())
 
+    def sizes(self, folders: Iterable[str]) -> list[FolderSize]:
+        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+            return list(pool.map(self.size, folders))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -61,6 +76,12 @@ class Files:
             return False
         raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Rename each source to its target, several at a time. No target may exist."""
+        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+            if not all(list(pool.map(self.move_if_absent, targets, targets.values()))):
+                raise FileExistsError(f"one of {list(targets.values())} exists")
+
     def remove_own(self, path: str) -> None:
         """Delete a file or folder. Only for paths that the caller itself created in this run."""
         self._fs.delete(self._path(path), True)

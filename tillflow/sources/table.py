@@ -19,8 +19,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tillflow.session import cores, is_little
 from tillflow.sources.files import Files, FolderSize
 from tillflow.sources.layouts import Layout
 from tillflow.sources.manifest import Manifest, Manifests, Progress
@@ -28,6 +29,8 @@ from tillflow.sources.manifest import Manifest, Manifests, Progress
 # How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+ORIGIN = {"folder": StringType(), "file_key": LongType(), "row_index": LongType()}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed what this write was based on. Nothing was published; run it again."""
@@ -73,18 +76,18 @@ class Table:
     def path(self, folder: str) -> str:
         return f"{self.location}/{folder}"
 
-    def size(self, folder: str) -> FolderSize:
-        return self._files.size(self.path(folder))
+    def sizes(self, folders: Collection[str]) -> dict[str, FolderSize]:
+        return dict(zip(folders, self._files.sizes(map(self.path, folders)), strict=True))
 
-    def read(self, folders: Iterable[str] | None = None, *, with_folder: bool = False) -> DataFrame:
+    def read(self, folders: Iterable[str] | None = None, *, with_origin: bool = False) -> DataFrame:
         """The rows of the table, or of some of its folders, as they are at the time of the call.
 
-        ``with_folder`` adds the column ``folder``, for :func:`folders_of`.
+        ``with_origin`` adds each row's ``folder``, a ``file_key`` and its ``row_index`` there.
         """
         manifest = self.manifest()
         schema = StructType.fromDDL(manifest.layout.columns)
-        if with_folder:
-            schema.add("folder", StringType())
+        if with_origin:
+            schema = StructType([*schema, *(StructField(*column) for column in ORIGIN.items())])
         by_scheme = defaultdict(list)
         for folder in manifest.folders if folders is None else folders:
             by_scheme[tuple(levels_of(folder))].append(folder)
@@ -131,16 +134,18 @@ class Table:
         progress: Progress | None = None,
         *,
         based_on: Manifest | None = None,
-        rebalance: bool = False,
+        rebalance: bool | None = None,
     ) -> None:
         """Swap ``folders`` for ``rows`` in one step, unless the table includes ``progress``.
 
         Appends by other writers are kept. Pass ``based_on`` if they would make ``rows`` wrong.
-        ``rebalance`` asks for few, large files even if the layout does not.
+        ``rebalance`` overrides the layout's choice for this write.
         """
         manifest = self.manifest()
         if not manifest.includes(progress):
-            layout = replace(manifest.layout, rebalance=rebalance or manifest.layout.rebalance)
+            layout = manifest.layout
+            if rebalance is not None:
+                layout = replace(layout, rebalance=rebalance)
             written = self._write(rows, layout)
             self._publish(written, set(folders), progress, based_on, is_append=False)
 
@@ -178,6 +183,7 @@ class Table:
         derived = {name: sql for name, sql in layout.partition_by.items() if name not in levels}
         steps = (f"'{name}=' || coalesce(string({name}), '{NULL_PARTITION}')" for name in levels)
         derived["folder"] = " || '/' || ".join(steps)
+        derived |= {"file_key": "xxhash64(_metadata.file_path)", "row_index": "_metadata.row_index"}
         stored = [column for column in schema if column.name not in derived]
         stored += [StructField(name, StringType()) for name in levels if name not in schema.names]
         reader = self.spark.read.schema(StructType(stored)).option("basePath", self.location)
@@ -190,14 +196,13 @@ class Table:
         keys = list(layout.partition_by)
         writer = _arrange(rows, layout).write.option("maxRecordsPerFile", rows_per_file)
         writer.partitionBy(*keys).save(self.path(batch), format=layout.file_format)
-        folders = []
-        for path in self._files.glob(self.path(batch) + "/*=*" * len(keys)):
-            partition = path.partition(batch)[2]
-            if layout.partitions_on_top:
-                folders.append(f"{partition[1:]}/{batch}")
-                self._files.move_if_absent(path, self.path(folders[-1]))
-            else:
-                folders.append(batch + partition)
+        paths = self._files.glob(self.path(batch) + "/*=*" * len(keys))
+        partitions = [path.partition(batch)[2] for path in paths]
+        if layout.partitions_on_top:
+            folders = [f"{partition[1:]}/{batch}" for partition in partitions]
+            self._files.move_all(dict(zip(paths, map(self.path, folders), strict=True)))
+        else:
+            folders = [batch + partition for partition in partitions]
         if layout.partitions_on_top or not folders:
             self._files.remove_own(self.path(batch))
         self._own_folders.update(folders)
@@ -292,7 +297,7 @@ def folders_in(manifest: Manifest, months: Container[int]) -> list[str]:
 
 
 def folders_of(rows: DataFrame) -> list[str]:
-    """The folders that rows read ``with_folder`` came from. Only their names are collected."""
+    """The folders that rows read ``with_origin`` came from. Only their names are collected."""
     return [row.folder for row in rows.select("folder").distinct().collect()]
 
 
@@ -316,7 +321,10 @@ def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
     absent = dict.fromkeys(set(layout.optional) - set(rows.columns), "NULL")
     schema = StructType.fromDDL(layout.columns)
     rows = rows.selectExpr(*_cast_to(schema, {**absent, **layout.partition_by}))
-    if layout.rebalance:
+    if layout.rebalance and layout.partition_by and is_little(rows):
+        # Rebalancing goes by bytes alone, and would leave all the little files to a single task.
+        rows = rows.repartition(cores(rows.sparkSession), *layout.partition_by)
+    elif layout.rebalance:
         rows = rows.hint("rebalance", *layout.partition_by)
     order = [*layout.partition_by, *layout.sort_by]
     return rows.sortWithinPartitions(*order) if order else rows

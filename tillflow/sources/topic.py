@@ -34,15 +34,25 @@ def parquet_stream(
     return reader.parquet(f"{parent}{separator}{{{name}}}" if is_file else location)
 
 
+def spread(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """The rows dealt evenly to ``tasks`` tasks, or left where they are for None."""
+    return rows.repartition(tasks) if tasks else rows
+
+
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages that arrive as new Parquet files in a folder."""
+    """Messages that arrive as new Parquet files in a folder.
+
+    Set ``tasks`` to have batches of few files decoded by that many tasks.
+    """
 
     location: str
     max_files_per_batch: int | None = None
+    tasks: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return parquet_stream(spark, self.location, MESSAGE, self.max_files_per_batch)
+        files = parquet_stream(spark, self.location, MESSAGE, self.max_files_per_batch)
+        return spread(files, self.tasks)
 
     def backlog(self, spark: SparkSession, source: SourceProgress | None, consumed: int) -> int:
         """How many messages wait: those in the files' footers less those ``consumed`` so far."""

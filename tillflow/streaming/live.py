@@ -1,8 +1,8 @@
 """Stored views that follow the hot table's inserts: minute revenue, leaderboard and alerts.
 
-Each has an ``add`` method that takes a batch of hot rows. Pass it to the hot path as a follower, or
-to :func:`tillflow.streaming.runner.start` with any stream of such rows. None uses a watermark,
-since a single terminal with a fast clock would then make everyone else's sales late.
+Each class has an ``add`` method that takes a batch of hot rows. Pass it to the hot path as a
+follower, or to :func:`tillflow.streaming.runner.start` with any stream of such rows. They need no
+watermark, so the order of the rows does not matter to them.
 """
 
 from collections.abc import Callable
@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.times import as_event_time, from_epoch_millis
 from tillflow.operators.panels import TOP_PRODUCTS
 from tillflow.operators.ranking import top_per
 from tillflow.operators.rollups import Rollup, Summary
@@ -23,6 +24,8 @@ from tillflow.sources.manifest import Progress
 from tillflow.sources.table import Table, folders_in, month_of
 
 MAX_LATENESS = timedelta(minutes=10)
+# A sale counts as future-dated if its terminal's clock is further ahead than this.
+MAX_CLOCK_LEAD = timedelta(minutes=1)
 MAX_LAG = timedelta(seconds=30)
 
 
@@ -92,6 +95,25 @@ class FreshnessAlerts:
         return self.alerts.read().drop("event_month")
 
 
+def settled_minutes(inserts: DataFrame, max_lateness: timedelta = MAX_LATENESS) -> DataFrame:
+    """A stream with each minute's revenue per region, given once and when it is final.
+
+    For consumers that cannot take corrections. Spark's state holds only the minutes that are still
+    open, so the inserts have to come in their order. Late sales are left out, and so are
+    future-dated ones: a single fast clock would otherwise close everyone else's minutes.
+    """
+    return (
+        with_lag(inserts)
+        .where(F.col("lag_ms").between(-_millis(MAX_CLOCK_LEAD), _millis(max_lateness)))
+        .withColumn("sold", as_event_time("timestamp"))
+        .withWatermark("sold", f"{_millis(max_lateness + MAX_CLOCK_LEAD)} milliseconds")
+        .groupBy(F.window("sold", "1 minute"), "region")
+        .agg(EXACT_REVENUE.over_sales(), TX_COUNT.over_sales())
+        .withColumn("minute", from_epoch_millis(F.unix_millis("window.start")))
+        .select("minute", "region", "revenue", "tx_count")
+    )
+
+
 def _refresh(view: Table, rollup: Rollup, derive: Callable[[DataFrame], DataFrame]) -> None:
     """Work out ``view`` again for the months whose totals have changed since its last refresh."""
     news, progress = rollup.table.news_for(view)
