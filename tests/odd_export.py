@@ -71,7 +71,11 @@ def tables() -> dict[str, list[dict]]:
         "pos_changes": _changes(rng),
         "offset_samples": _offset_samples(rng),
         "query_timings": _timings(rng),
-        "product_catalog": [_product("SKU_1", "dairy"), _product("SKU_2", ""), _product("SKU_3", "x")],
+        "product_catalog": [
+            _product("SKU_1", "dairy"),
+            _product("SKU_2", ""),
+            _product("SKU_3", "x"),
+        ],
     }
 
 
@@ -102,12 +106,13 @@ def _messages(rng: random.Random, sales: list[dict]) -> list[dict]:
     declared = [[], [{"field": 1, "type": "string"}, 5, {"field": "x"}], "[]", {"field": "a"}, None]
     texts = [envelope_text(row) for row in sales]
     texts += [envelope_text(sale(), {"fields": fields}) for fields in declared]
-    texts += [envelope_text(sale("q", quantity=quantity)) for quantity in (-1, 256, 2**31, "3", 3.0)]
+    texts += [envelope_text(sale("q", quantity=units)) for units in (-1, 256, 2**31, "3", 3.0)]
     texts += [envelope_text(sale("a", total_amount=amount)) for amount in (1.005, 1e13, None, "1")]
     texts += [None, "", "{}", "[]", '{"payload": 1}', whole + "x", *[whole[:-1]] * 350]
     rng.shuffle(texts)
     offsets = sorted(rng.sample(range(len(texts) + 30), len(texts)))
-    arrivals = [NOW, NOW, NOW + 999 * MILLISECOND, NOW + timedelta(minutes=1), datetime(2025, 3, 17)]
+    arrivals = [NOW, NOW, NOW + 999 * MILLISECOND, NOW + timedelta(minutes=1)]
+    arrivals.append(datetime(2025, 3, 17))
     return [
         message(offset, text, topic_partition=offset // 900, broker_time=rng.choice(arrivals))
         for offset, text in zip(offsets, texts, strict=True)
@@ -122,7 +127,8 @@ def _requests(rng: random.Random, sales: list[dict]) -> list[dict]:
     ]
     bodies += [None, "", "{}", "[]", bodies[0][:-1]]
     return [
-        {"request_id": number, "received_at": NOW, "body": body} for number, body in enumerate(bodies)
+        {"request_id": number, "received_at": NOW, "body": body}
+        for number, body in enumerate(bodies)
     ]
 
 

@@ -10,7 +10,8 @@ from tests.rows import NOW, add_file, change, sale, upload
 from tillflow.cli import main
 from tillflow.operators.changes import CorrectedSales
 from tillflow.operators.daily_mart import DailyMart
-from tillflow.schemas import CHANGE, REQUEST, UPLOAD
+from tillflow.schemas import CHANGE, LANDED_ROW, PRODUCT, REQUEST, UPLOAD
+from tillflow.sources.table import Table
 
 
 @pytest.fixture
@@ -29,7 +30,8 @@ def run(spark, tmp_path):
 def test_from_requests_to_reports(spark, run, tmp_path, capsys):
     store, topic, at_now = tmp_path / "store", tmp_path / "topic", ("--now", NOW.isoformat())
     ages = {"today": 0, "earlier": 5, "expired": 200}
-    bodies = [sale(name, timestamp=(NOW - timedelta(age)).isoformat()) for name, age in ages.items()]
+    times = {name: NOW - timedelta(days=age) for name, age in ages.items()}
+    bodies = [sale(name, timestamp=time.isoformat()) for name, time in times.items()]
     requests = [
         {"request_id": number, "received_at": NOW, "body": json.dumps(body)}
         for number, body in enumerate([*bodies, {}])
@@ -65,9 +67,22 @@ def test_from_requests_to_reports(spark, run, tmp_path, capsys):
     assert CorrectedSales(spark, str(store / "corrected")).read().count() == 2
     assert DailyMart(spark, str(store / "daily_mart")).read().count() == 2
 
+    catalog = add_file(tmp_path / "catalog", [{"product_id": "SKU_1", "category": "x"}], PRODUCT)
+    assert [row["tx_count"] for row in run("build-star", store, catalog)] == [2]
+    assert len(run("forecast-demand", store, catalog, *at_now)) == 14
+    landed = [sale("today", region="hn", file_id=1, row_no=1, landed_at=NOW)]
+    run("merge-history", store, add_file(tmp_path / "landed", landed, LANDED_ROW))
+    report = run("check-history", store, catalog)
+    assert [row["test_name"] for row in report if not row["passed"]] == ["accepted_region"]
+    run("replay-history", store, tmp_path / "replayed")
+    assert Table(spark, tmp_path / "replayed").read().count() == 3
+    run("published", store, "dashboards/live")
+    assert capsys.readouterr().out.count("panel=") == 8
+
 
 def test_plan_over_an_export(run, odd_dir):
-    assert len(run("plan", "daily_trend_30d", odd_dir)) == 30
+    days = run("plan", "daily_trend_30d", odd_dir, "--now", "2025-01-31T06:00+07:00")
+    assert sorted(row["date"] for row in days) == [f"2025-01-{day:02}" for day in range(1, 31)]
 
 
 def test_unknown_plan_is_refused(run, odd_dir):

@@ -32,7 +32,8 @@ def stored(spark):
 )
 def test_database_slices_hold_each_row_once(spark, stored, slices, period):
     sales, url = stored
-    assert_rows(DatabaseTable(url, "sales", slices=slices).read(spark, period), during(sales, period))
+    rows = DatabaseTable(url, "sales", slices=slices).read(spark, period)
+    assert_rows(rows, during(sales, period))
 
 
 def test_database_slices_share_the_period_evenly(spark, stored):
@@ -48,7 +49,8 @@ def test_kafka_records_map_to_messages_and_back(spark):
     )
     messages = topic.from_kafka_records(records)
     assert_rows(messages, [(3, 7, NOW, "{}")])
-    assert_rows(topic.to_kafka_records(messages.selectExpr("'HN' AS message_key", "raw")), [("HN", "{}")])
+    keyed = messages.selectExpr("'HN' AS message_key", "raw")
+    assert_rows(topic.to_kafka_records(keyed), [("HN", "{}")])
 
 
 def test_kafka_backlog_is_the_sum_over_partitions(spark):
@@ -76,7 +78,8 @@ def test_bootstrap_follows_the_stores_and_changes_no_data(spark, tmp_path):
 
 def test_bootstrap_leaves_a_foreign_table_of_the_same_name_alone(spark, tmp_path):
     spark.sql("CREATE DATABASE taken")
-    spark.range(3).selectExpr("id", "id AS batch").write.partitionBy("batch").saveAsTable("taken.hot")
+    rows = spark.range(3).selectExpr("id", "id AS batch")
+    rows.write.partitionBy("batch").saveAsTable("taken.hot")
     with pytest.raises(ValueError, match="not an external table"):
         Warehouse(spark, tmp_path).bootstrap("taken")
     assert spark.table("taken.hot").count() == 3

@@ -14,7 +14,8 @@ from tillflow.schemas import COLD_SALE
 EXPORTS = ["sample_dir", "odd_dir", "empty_dir"]
 
 EXACT_DISTINCT_COUNTS = f"""
-SELECT period, count(*), count(DISTINCT nullif(transaction_id, '')), count(DISTINCT nullif(pos_id, ''))
+SELECT period, count(*),
+    count(DISTINCT nullif(transaction_id, '')), count(DISTINCT nullif(pos_id, ''))
 FROM (SELECT *, unnest([strftime(timestamp, '%Y-%m'), 'all']) AS period FROM {BOTH_STORES})
 WHERE timestamp IS NOT NULL GROUP BY 1 ORDER BY 1
 """

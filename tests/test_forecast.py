@@ -42,14 +42,14 @@ def predicted(spark, sales: list[dict], products: tuple[str, ...] = ("SKU_1",))
 def test_forecast_beats_repeating_the_last_week(spark, request, export):
     data_dir = request.getfixturevalue(export)
     rows = marts.demand_forecast(spark, data_dir).collect()
-    last_week = {(product, day): units for product, day, units in query_export(data_dir, LAST_WEEK)[1]}
+    last_week = {row[:2]: row[2] for row in query_export(data_dir, LAST_WEEK)[1]}
     repeated = [last_week.get((row.product_id, row.date.isoweekday()), 0) for row in rows]
 
     def error(guesses) -> float:
         pairs = zip(guesses, rows, strict=True)
         return math.sqrt(fmean((guess - row.actual_units) ** 2 for guess, row in pairs))
 
-    products = [product for (product,) in query_export(data_dir, "SELECT #1 FROM product_catalog")[1]]
+    products = [row[0] for row in query_export(data_dir, "FROM product_catalog")[1]]
     days = [date(2025, 3, day) for day in range(3, 17)]
     assert_rows([row[:2] for row in rows], [(product, day) for product in products for day in days])
     assert all(0 <= row.forecast_units < math.inf for row in rows)

@@ -57,7 +57,8 @@ def records(timestamp: str) -> list[str]:
 
 def corruptions(text: str) -> list[str | None]:
     rng = random.Random(1)
-    texts = [None, "", " ", "null", "1", '"x"', "{}", f"[{text}]", f" \n{text}\r\t", f"\ufeff{text}"]
+    texts = [None, "", " ", "null", "1", '"x"', "{}"]
+    texts += [f"[{text}]", f" \n{text}\r\t", f"\ufeff{text}"]
     texts += [text + tail for tail in ("x", "}", "]", ",", ",{}", text, "//", "]}", "\0")]
     texts += [text + ',{"end_of_text":1}]}', text[:-1] + ",}", text.replace('"', "'"), text.upper()]
     texts += [json.dumps(json.loads(text), indent=1, sort_keys=True), text.replace("Milk", "a\tb")]
@@ -65,7 +66,8 @@ def corruptions(text: str) -> list[str | None]:
     texts += [text[:length] for length in range(len(text) - 40, len(text))]
     for _ in range(600):
         at = rng.randrange(max(len(text) - 300, 0), len(text))
-        texts.append(text[:at] + rng.choice(["", *'"\\{}[],:.-e0 ']) + text[at + rng.randrange(2) :])
+        inserted = rng.choice(["", *'"\\{}[],:.-e0 '])
+        texts.append(text[:at] + inserted + text[at + rng.randrange(2) :])
     return texts
 
 
@@ -159,7 +161,8 @@ def test_hot_decoding_keeps_or_refuses_each_message(messages, texts):
         else:
             sales.append((offset, *(value for value, _ in fields.values())))
     decoded = envelope.decode_hot(messages)
-    assert_rows(envelope.refused(decoded).select("topic_offset", "raw", "reason", "field"), refusals)
+    refused = envelope.refused(decoded)
+    assert_rows(refused.select("topic_offset", "raw", "reason", "field"), refusals)
     assert_rows(envelope.accepted(decoded).select("topic_offset", *SALE_FIELDS), sales)
 
 

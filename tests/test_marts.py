@@ -10,9 +10,10 @@ from tests.rows import NOW, change, frame, hot_sale, sale, upload
 from tillflow.operators import history, star_schema
 from tillflow.operators.daily_mart import DailyMart
 from tillflow.operators.uploads import Staging
-from tillflow.schemas import CHANGE, COLD_SALE, HOT_ROW, LANDED_ROW, UPLOAD
+from tillflow.schemas import CHANGE, COLD_SALE, HOT_ROW, UPLOAD
 from tillflow.sources import exports, layouts
-from tillflow.sources.table import Table, partition_of
+from tillflow.sources.folders import partition_of
+from tillflow.sources.table import Table
 
 DAYS = [NOW + timedelta(days=number) for number in range(4)]
 
@@ -30,7 +31,7 @@ def test_staging_takes_each_row_once_and_keeps_what_it_has(spark, tmp_path, eith
 
 def test_merging_again_changes_nothing(spark, tmp_path, odd_dir):
     table = Table(spark, tmp_path / "history", layouts.HISTORY)
-    set_aside = Table(spark, tmp_path / "aside", layouts.Layout(LANDED_ROW))
+    set_aside = Table(spark, tmp_path / "aside", history.WITHOUT_ID)
     landed = exports.landed(spark, odd_dir)
     table.append(exports.history(spark, odd_dir))
     history.merge(landed, table, set_aside)
@@ -51,7 +52,8 @@ def test_mart_rewrites_only_the_dates_that_changed(spark, tmp_path):
         mart.refresh(*inputs)
         rebuilt.refresh(*inputs, full=True)
         assert_rows(mart.read(), rebuilt.read())
-        changed = {partition_of(name)["date"] for name in before ^ set(mart.table.manifest().folders)}
+        after = set(mart.table.manifest().folders)
+        changed = {partition_of(folder)["date"] for folder in before ^ after}
         return [number for number, day in enumerate(DAYS) if str(day.date()) in changed]
 
     assert rewritten_days() == [0, 3]

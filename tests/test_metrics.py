@@ -55,7 +55,8 @@ def test_rollup_serves_just_what_it_can_answer_exactly(spark, odd_dir, asked, so
 def test_warehouse_model_joins_both_rollups_at_the_cutoff(spark, tmp_path, odd_dir):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.load(exports.hot(spark, odd_dir), exports.history(spark, odd_dir))
-    routed, asked = warehouse.model(datetime(2025, 3, 1)), Request(dimensions=["region"], grain="day")
+    routed = warehouse.model(datetime(2025, 3, 1))
+    asked = Request(dimensions=["region"], grain="day")
     assert routed.source_for(asked) == "rollup"
     assert_rows(routed.load(asked), SalesModel(routed.sales).load(asked))
     assert warehouse.model(NOW).source_for(asked) == "raw"

@@ -12,6 +12,7 @@ from tillflow.operators import panels
 from tillflow.operators.panels import Clock
 from tillflow.operators.rollups import HOURLY
 from tillflow.schemas import HOT_ROW
+from tillflow.sources.table import Table
 
 
 @pytest.mark.parametrize(
@@ -44,11 +45,13 @@ def test_today_follows_the_dashboard_zone():
 
 def test_refresh_writes_json_lines_and_replaces_the_previous_panels(spark, tmp_path):
     hot = frame(spark, [hot_sale()], HOT_ROW)
-    first = panels.refresh(hot, HOURLY.of(hot), Clock(NOW), str(tmp_path))
-    assert first.select("panel").distinct().count() == 8
+    output = Table(spark, tmp_path, panels.LIVE_PANELS, reader_grace=timedelta(0))
+    panels.refresh(hot, HOURLY.of(hot), Clock(NOW), output)
+    assert output.read().select("panel").distinct().count() == 8
     (path,) = tmp_path.glob("*/panel=top_products/*.json")
     assert json.loads(path.read_text()) == {"label": "Milk", "value": 1000}
 
-    second = panels.refresh(hot, HOURLY.of(hot), Clock(NOW + timedelta(days=1)), str(tmp_path))
+    panels.refresh(hot, HOURLY.of(hot), Clock(NOW + timedelta(days=1)), output)
+    assert not path.exists()
     zeros = [(name, 0) for name in ("revenue_today", "transactions_today", "units_today")]
-    assert_rows(second.select("panel", "value"), [*zeros, ("avg_basket_today", None)])
+    assert_rows(output.read().select("panel", "value"), [*zeros, ("avg_basket_today", None)])

@@ -11,10 +11,12 @@ from tillflow.functions.times import Period
 from tillflow.operators import rollups, upkeep
 from tillflow.operators.rollups import HOURLY, PRODUCT_DAILY, Rollup
 from tillflow.operators.totals import totals
+from tillflow.operators.upserts import upsert
 from tillflow.schemas import HOT_ROW
 from tillflow.sources import layouts
+from tillflow.sources.folders import folders_in
 from tillflow.sources.manifest import Progress
-from tillflow.sources.table import ConcurrentWriteError, Table, folders_in
+from tillflow.sources.table import ConcurrentWriteError, Table
 
 JANUARY = datetime(2025, 1, 31, 23, 59, 59)
 
@@ -73,6 +75,15 @@ def test_follower_counts_appends_but_not_rewrites(spark, tmp_path, sales):
     assert counts(rollup) == [3, 3]
 
 
+def test_follower_starts_over_after_an_upsert(spark, tmp_path, sales):
+    hot, rollup = Table(spark, tmp_path / "hot", layouts.HOT), Rollup(spark, tmp_path / "r", HOURLY)
+    hot.append(sales)
+    rollup.follow(hot)
+    upsert(hot, frame(spark, [hot_sale(total_amount=7)], HOT_ROW), "transaction_id")
+    rollup.follow(hot)
+    assert_rows(rollup.read().select("revenue"), [(7,)])
+
+
 def test_backfill_repairs_chosen_months_unless_that_would_lose_or_double(spark, tmp_path, sales):
     hot, rollup = Table(spark, tmp_path / "hot", layouts.HOT), Rollup(spark, tmp_path / "r", HOURLY)
     hot.append(sales, Progress("stream", 0))

@@ -59,8 +59,9 @@ def planned_stop():
 def test_view_survives_batch_cuts_and_a_replay(spark, tmp_path, odd_dir, view_type, settings, sql):
     inserts = parquet_stream(spark, in_three_files(tmp_path / "in", "pos_transactions"), HOT_ROW, 1)
     location, checkpoint = str(tmp_path / "view"), str(tmp_path / "checkpoint")
+    view = view_type(spark, location, *settings)
     with planned_stop():
-        runner.drain(inserts, failing_after(view_type(spark, location, *settings).add, 1), checkpoint)
+        runner.drain(inserts, failing_after(view.add, 1), checkpoint)
     restarted = view_type(spark, location, *settings)
     runner.drain(inserts, restarted.add, checkpoint)
     assert_matches_sql(restarted.read(), sql, odd_dir)
@@ -92,7 +93,8 @@ def test_hot_path_survives_a_stop_between_its_writes(spark, tmp_path, odd_dir):
 
 def test_too_many_broken_messages_stop_the_batch_before_any_write(spark, tmp_path):
     batch = [message(0, sale()), message(1, "{"), message(2, None), message(3, "{}")]
-    topic, stores = FolderTopic(add_file(tmp_path / "in", batch, MESSAGE)), Warehouse(spark, tmp_path)
+    topic = FolderTopic(add_file(tmp_path / "in", batch, MESSAGE))
+    stores = Warehouse(spark, tmp_path)
     with pytest.raises(StreamingQueryException, match="2 broken messages"):
         runner.finish(stores.start_hot_path(topic, every=None, broken_limit=1))
     assert stores.hot.read().isEmpty() and stores.quarantine.read().isEmpty()
@@ -129,7 +131,8 @@ def test_landing_caps_files_and_lands_each_message_once(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "in"))
     for offsets in (range(5), range(5, 6), ()):
         add_file(tmp_path / "in", [message(offset, sale()) for offset in offsets], MESSAGE)
-        runner.finish(Warehouse(spark, tmp_path).start_cold_path(topic, every=None, rows_per_file=2))
+        stores = Warehouse(spark, tmp_path)
+        runner.finish(stores.start_cold_path(topic, every=None, rows_per_file=2))
     files = (tmp_path / "landing/year=2025/month=03/day=18/hour=11").rglob("*.parquet")
     assert sorted(pq.read_metadata(path).num_rows for path in files) == [1, 1, 2, 2]
 
@@ -220,5 +223,6 @@ def test_audit_finds_lost_and_doubled_messages(spark):
     def at(*offsets: int):
         return frame(spark, [message(offset, None) for offset in offsets], MESSAGE)
 
-    audit = topic_health.delivery_audit(at(1, 2, 3, 4, 5), hot=at(0, 1, 2, 2, 3), quarantine=at(3, 4))
+    sent = at(1, 2, 3, 4, 5)
+    audit = topic_health.delivery_audit(sent, hot=at(0, 1, 2, 2, 3), quarantine=at(3, 4))
     assert_rows(audit, [(0, 5, 4, 2, 1, 2)])

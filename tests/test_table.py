@@ -1,4 +1,4 @@
-"""Stored tables: writes are all or nothing, replays change nothing, and nothing foreign is removed."""
+"""Writes are all or nothing, replays change nothing, and nothing foreign is removed."""
 
 from datetime import datetime, timedelta
 from functools import partial

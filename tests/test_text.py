@@ -10,7 +10,9 @@ from tests.rows import hot_sale, sale, write_export
 from tillflow.plans import federated
 
 # Made up for the test: cut-off, overlong, surrogate and too large sequences, and a true U+FFFD.
-SEQUENCES = "48ff49 e282 f09f8d c0af e080af eda080 edb080 f4908080 f8888080 efbfbd 80 c2 00 f09f8d8e"
+SEQUENCES = """
+    48ff49 e282 f09f8d c0af e080af eda080 edb080 f4908080 f8888080 efbfbd 80 c2 00 f09f8d8e
+"""
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +21,11 @@ def corrupted_dir(tmp_path_factory) -> str:
     values = parts + [b"".join(rng.choices(parts, k=3))[: rng.randrange(12)] for _ in range(400)]
     tables = {
         "pos_hot_bytes": [hot_sale(region=value) for value in values] + [hot_sale(pos_id=b"\xfe")],
-        "pos_history": [sale(region="\ufffd"), sale(region=None, total_amount=None), sale(region="")],
+        "pos_history": [
+            sale(region="\ufffd"),
+            sale(region=None, total_amount=None),
+            sale(region=""),
+        ],
     }
     return write_export(tmp_path_factory.mktemp("corrupted"), tables)
 

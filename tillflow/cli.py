@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import Literal, get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import commands
 from tillflow.functions.times import as_utc
 from tillflow.plans import all_plans
 from tillflow.session import build_session
+from tillflow.sources.exports import DEFAULT_NOW
 from tillflow.warehouse import Warehouse
 
 SHOWN_ROWS = 100
@@ -23,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command, output = options.pop("command"), options.pop("output")
     spark = SparkSession.getActiveSession() or build_session()
     if command is None:
-        result = all_plans()[options["name"]](spark, options["data_dir"])
+        result = _run_plan(spark, **options)
     else:
         result = command(Warehouse(spark, options.pop("warehouse")), **options)
     if result is not None and output:
@@ -40,6 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
     plan = subparsers.add_parser("plan", help="Run a ready-made job over an export folder.")
     plan.add_argument("name", choices=sorted(all_plans()))
     plan.add_argument("data_dir")
+    plan.add_argument("--now", type=_utc_time, default=DEFAULT_NOW, help="default: %(default)s")
     plan.set_defaults(command=None)
 
     for name, function in inspect.getmembers(commands, inspect.isfunction):
@@ -52,6 +54,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run_plan(spark: SparkSession, name: str, data_dir: str, now: datetime) -> DataFrame:
+    plan = all_plans()[name]
+    options = {"now": now} if "now" in inspect.signature(plan).parameters else {}
+    return plan(spark, data_dir, **options)
+
+
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """A positional argument for a parameter without a default, and otherwise an option."""
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
@@ -63,8 +71,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is inspect.Parameter.empty:
         parser.add_argument(parameter.name, **settings)
     else:
-        flag = f"--{parameter.name.replace('_', '-')}"
-        parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **settings)
+        settings |= {"default": parameter.default, "help": "default: %(default)s"}
+        parser.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
 
 
 def _utc_time(text: str) -> datetime:

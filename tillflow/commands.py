@@ -5,6 +5,7 @@ Times are UTC; without ``now`` a command uses the wall clock.
 """
 
 import json
+import time
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import Literal
@@ -13,15 +14,26 @@ from pyspark.sql import DataFrame
 
 from tillflow import schemas
 from tillflow.functions.times import Period, as_utc, month_number_of, zone_named
-from tillflow.operators import history, landing, metrics, panels, requests, rollups, upkeep
+from tillflow.operators import (
+    envelope,
+    forecast,
+    history,
+    landing,
+    metrics,
+    panels,
+    quality,
+    requests,
+    rollups,
+    star_schema,
+    upkeep,
+)
 from tillflow.operators.changes import CorrectedSales
 from tillflow.operators.daily_mart import DailyMart
 from tillflow.operators.federation import HOT_SPAN
 from tillflow.operators.metric_requests import Request
 from tillflow.operators.uploads import Staging
-from tillflow.sources import layouts
-from tillflow.sources.table import Table
-from tillflow.sources.topic import KafkaTopic, parquet_stream, topic_at
+from tillflow.sources.table import publish
+from tillflow.sources.topic import parquet_stream, sink_at, topic_at
 from tillflow.streaming import live, runner
 from tillflow.streaming.cold_path import CLOSE_FILES_EVERY, ROWS_PER_FILE
 from tillflow.streaming.hot_path import BATCH_EVERY
@@ -36,12 +48,9 @@ def bootstrap(warehouse: Warehouse, database: str = "sales") -> None:
 
 def intake(warehouse: Warehouse, submitted: str, topic: str, every: str | None = None) -> None:
     """Validate the request files that appear in a folder, and publish the accepted sales."""
-    spark, sink = warehouse.spark, topic_at(topic)
-    if not isinstance(sink, KafkaTopic):
-        sink = Table(spark, topic, layouts.OUTBOX)
-    refusals = Table(spark, warehouse.path("refused_requests"), requests.REFUSED)
-    stream = parquet_stream(spark, submitted, schemas.REQUEST)
-    admit = partial(requests.admit, topic=sink, refusals=refusals)
+    refusals = warehouse.table("refused_requests", requests.REFUSED)
+    admit = partial(requests.admit, topic=sink_at(warehouse.spark, topic), refusals=refusals)
+    stream = parquet_stream(warehouse.spark, submitted, schemas.REQUEST)
     runner.finish(runner.start(stream, admit, warehouse.path("checkpoints/intake"), every))
 
 
@@ -131,39 +140,68 @@ def reconcile(
     return compared.where("status != 'match'")
 
 
+def published(warehouse: Warehouse, table: str) -> None:
+    """Print the folders that make up a table now, for readers outside this library."""
+    stored = warehouse.table(table)
+    for folder in stored.manifest().folders:
+        print(stored.path(folder))
+
+
 def retired(warehouse: Warehouse, table: str, after_version: int = 0) -> None:
     """Print the folders that a table has replaced or expired and that are still on disk."""
-    for path in Table(warehouse.spark, warehouse.path(table)).retired_paths(after_version):
+    for path in warehouse.table(table).retired_paths(after_version):
         print(path)
 
 
 def dashboard(
-    warehouse: Warehouse, now: datetime | None = None, minutes: int = 60, zone: str = "+00:00"
+    warehouse: Warehouse,
+    now: datetime | None = None,
+    minutes: int = 60,
+    zone: str = "+00:00",
+    repeat_seconds: int | None = None,
 ) -> DataFrame:
-    """Refresh the eight panels of the live sales dashboard."""
-    clock = panels.Clock(_or_now(now), timedelta(minutes=minutes), zone_named(zone))
-    hot, hourly = warehouse.hot.read(), warehouse.hourly.parts()
-    return panels.refresh(hot, hourly, clock, warehouse.path("dashboards/live"))
+    """Refresh the eight panels of the live sales dashboard, once or until stopped."""
+    output = warehouse.table("dashboards/live", panels.LIVE_PANELS)
+    while True:
+        clock = panels.Clock(_or_now(now), timedelta(minutes=minutes), zone_named(zone))
+        panels.refresh(warehouse.hot.read(), warehouse.hourly.parts(), clock, output)
+        if repeat_seconds is None:
+            return output.read()
+        time.sleep(repeat_seconds)
 
 
 def metrics_dashboard(warehouse: Warehouse, cutoff: datetime | None = None) -> DataFrame:
-    """Refresh the six standard-metric panels. Without a cutoff a sale in both stores counts twice."""
+    """Refresh the six standard panels. Without a cutoff a sale in both stores counts twice."""
+    output = warehouse.table("dashboards/metrics", metrics.METRIC_PANELS)
     rows = warehouse.model(cutoff).rows_for(Request(dimensions=["region", "category"]))
-    return metrics.refresh_dashboard(rows, warehouse.path("dashboards/metrics"))
+    metrics.refresh_dashboard(rows, output)
+    return output.read()
 
 
 def load_metrics(warehouse: Warehouse, request: str, cutoff: datetime | None = None) -> DataFrame:
-    """Answer a metrics request given as JSON. Without a cutoff a sale in both stores counts twice."""
+    """Answer a JSON metrics request. Without a cutoff a sale in both stores counts twice."""
     return warehouse.model(cutoff).load(Request.from_dict(json.loads(request)))
 
 
 def stage_uploads(warehouse: Warehouse, uploads: str) -> DataFrame:
     """Admit the new rows of uploaded sheets to staging, and count all rows by their status."""
     staging = Staging(warehouse.spark, warehouse.path("staging"))
-    staging.admit(warehouse.spark.read.schema(schemas.UPLOAD).parquet(uploads), warehouse.hot.read())
+    staging.admit(_read(warehouse, uploads, schemas.UPLOAD), warehouse.hot.read())
     return staging.table.read().groupBy("status").count()
 
 
+def merge_history(warehouse: Warehouse, landed: str) -> None:
+    """Upsert reprocessed landed rows into the historical table by their transaction id."""
+    set_aside = warehouse.table("landed_without_id", history.WITHOUT_ID)
+    history.merge(_read(warehouse, landed, schemas.LANDED_ROW), warehouse.historical, set_aside)
+
+
+def replay_history(warehouse: Warehouse, topic: str) -> None:
+    """Send all complete historical sales to a topic again, keyed by region."""
+    set_aside = warehouse.table("not_replayed", envelope.INCOMPLETE_SALES)
+    envelope.replay_sales(warehouse.historical.read(), sink_at(warehouse.spark, topic), set_aside)
+
+
 def apply_changes(warehouse: Warehouse, changes: str, every: str | None = None) -> None:
     """Merge the change log's files, as they appear, into a corrected copy of the history."""
     corrected = CorrectedSales(warehouse.spark, warehouse.path("corrected"))
@@ -174,16 +212,41 @@ def apply_changes(warehouse: Warehouse, changes: str, every: str | None = None)
 
 def refresh_mart(warehouse: Warehouse, changes: str | None = None, full: bool = False) -> None:
     """Rebuild the dates of the daily mart that new history or corrections touch, or all of them."""
-    log = warehouse.spark.read.schema(schemas.CHANGE).parquet(changes) if changes else None
+    log = _read(warehouse, changes, schemas.CHANGE) if changes else None
     mart = DailyMart(warehouse.spark, warehouse.path("daily_mart"))
     mart.refresh(warehouse.historical.read(), log, full=full)
 
 
+def build_star(warehouse: Warehouse, catalog: str) -> DataFrame:
+    """Build the star schema and its monthly mart from the hot table and the product catalog."""
+    products = _read(warehouse, catalog, schemas.PRODUCT)
+    return star_schema.build(warehouse.hot.read(), products, warehouse.path("star"))
+
+
+def forecast_demand(
+    warehouse: Warehouse, catalog: str, now: datetime | None = None, weeks: int = 2
+) -> DataFrame:
+    """Store each catalog product's daily demand forecast from today on."""
+    sales, products = warehouse.historical.read(), _read(warehouse, catalog, schemas.PRODUCT)
+    return forecast.write(sales, products, _or_now(now).date(), weeks, warehouse.path("forecast"))
+
+
+def check_history(warehouse: Warehouse, catalog: str) -> DataFrame:
+    """Run the data tests on the historical table and store their report."""
+    products = _read(warehouse, catalog, schemas.PRODUCT)
+    report = quality.run_data_tests(warehouse.historical.read(), products)
+    return publish(report, warehouse.path("data_tests"))
+
+
 def sql(warehouse: Warehouse, query: str) -> DataFrame:
     """Run Spark SQL over the stores as they are now; the README lists the view names."""
     warehouse.create_temp_views()
     return warehouse.spark.sql(query)
 
 
+def _read(warehouse: Warehouse, path: str, columns: str) -> DataFrame:
+    return warehouse.spark.read.schema(columns).parquet(path)
+
+
 def _or_now(now: datetime | None) -> datetime:
     return now or as_utc(datetime.now(UTC))

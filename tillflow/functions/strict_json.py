@@ -49,12 +49,12 @@ def with_document(rows: DataFrame, text: str, members: str) -> DataFrame:
 
     Read the members through :class:`Member`.
     """
-    # Catalyst pushes no filter through an explode, so it cannot copy the parsing into later ones.
-    parsed = F.expr(f"explode(array({_parse_sealed(text, members)}))")
     # A mistyped member counts as a flaw too, so a flawed text gets a check of its syntax alone.
-    is_object = f"{_is_flawless('document')} OR {is_json_object(text)}"
-    content = F.expr(f"explode(array(if({is_object}, get(document.sealed_items, 0), NULL)))")
-    return rows.withColumn("document", parsed).withColumn("document", content)
+    is_object = f"{_is_flawless('parsed')} OR {is_json_object(text)}"
+    content = f"parsed -> if({is_object}, get(parsed.sealed_items, 0), NULL)"
+    # Catalyst pushes no filter through an explode, so it cannot copy the parsing into later ones.
+    document = f"explode(transform(array({_parse_sealed(text, members)}), {content}))"
+    return rows.withColumn("document", F.expr(document))
 
 
 class Member:

@@ -15,8 +15,9 @@ from tillflow.operators.joins import Lookup
 from tillflow.operators.totals import totals
 from tillflow.schemas import CHANGE
 from tillflow.session import cached, cores
+from tillflow.sources.folders import NULL_PARTITION, partition_of
 from tillflow.sources.layouts import Layout
-from tillflow.sources.table import NULL_PARTITION, Table, no_rows, partition_of
+from tillflow.sources.table import Table, no_rows
 
 # ``history_rows`` and ``corrections`` record what a date was built from: its number of historical
 # rows, and a checksum of the changes that remove or add a row on it (null if there are none).
@@ -85,20 +86,20 @@ class DailyMart:
 
 @contextmanager
 def _corrected(history: DataFrame, changes: DataFrame) -> Iterator[_Inputs]:
-    history = history.select(*_NEEDED)
+    history, day = history.select(*_NEEDED), day_of("timestamp").alias("date")
     with cached(deciding(changes).select(*_NEEDED, "change_seq", "is_deleted")) as decided:
-        added = decided.where("NOT is_deleted").withColumn("is_history", F.lit(False))
         changed_ids = Lookup(decided.select("transaction_id", "change_seq"), ["transaction_id"])
-        stored = changed_ids.join(history, "left").withColumn("is_history", F.lit(True))
-        rows = stored.unionByName(added.select(stored.columns))
-        dates = rows.groupBy(day_of("timestamp").alias("date")).agg(
-            F.count_if("is_history").alias("history_rows"),
-            F.expr(
-                "bit_xor(DISTINCT xxhash64(change_seq)) FILTER (WHERE change_seq IS NOT NULL)"
-            ).alias("corrections"),
+        added = decided.where("NOT is_deleted").drop("is_deleted")
+        touches = changed_ids.join(history).unionByName(added).select(day, "change_seq").distinct()
+        dates = (
+            touches.selectExpr("date", "0 AS count", "xxhash64(change_seq) AS mark")
+            .unionByName(history.groupBy(day).count(), allowMissingColumns=True)
+            .groupBy("date")
+            .agg(F.sum("count").alias("history_rows"), F.bit_xor("mark").alias("corrections"))
         )
+        sales = changed_ids.join(history, "left_anti").unionByName(added.drop("change_seq"))
         with cached(dates):
-            yield _Inputs(rows.where("change_seq IS NULL OR NOT is_history"), dates)
+            yield _Inputs(sales, dates)
 
 
 def _differing_dates(current: DataFrame, stored: DataFrame) -> set[date | None]:

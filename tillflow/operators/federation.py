@@ -87,9 +87,10 @@ def revenue_growth(stores: Stores, cutoff: datetime, baseline_days: int, *keys:
 
 
 def as_text(hot_bytes: DataFrame) -> DataFrame:
-    """Sales whose text a connector hands over as bytes, decoded; ``repaired`` marks invalid ones."""
+    """Sales whose text came as bytes, decoded; ``repaired`` marks invalid ones."""
     is_repaired = F.greatest(*map(has_invalid_utf8, TEXT_FIELDS))
-    fields = (decode_utf8(name).alias(name) if name in TEXT_FIELDS else name for name in SALE_FIELDS)
+    decoded = {name: decode_utf8(name).alias(name) for name in TEXT_FIELDS}
+    fields = (decoded.get(name, name) for name in SALE_FIELDS)
     return hot_bytes.select(*fields, is_repaired.alias("repaired"))
 
 

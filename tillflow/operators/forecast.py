@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import or_zero
 from tillflow.functions.times import Period, day_of, during
+from tillflow.session import cached
+from tillflow.sources.table import publish
 
 TRAINING_WEEKS = 26
 # Each week counts this much of the week after it.
@@ -25,6 +27,14 @@ PROFILE_PRIOR_UNITS = 20_000
 MAX_WEEKLY_GROWTH = 1.25
 
 
+def write(
+    sales: DataFrame, catalog: DataFrame, cutoff: date, weeks: int, location: str
+) -> DataFrame:
+    """Learn from the sales before ``cutoff``; store and return the forecasts from then on."""
+    with cached(training_days(sales, catalog, cutoff)) as training:
+        return publish(predict(training, cutoff, weeks), location)
+
+
 def daily_units(sales: DataFrame, catalog: DataFrame, first: date, last: date) -> DataFrame:
     """The ``units`` of every catalog product on each date from ``first`` to ``last``, or 0."""
     sold = (
@@ -97,7 +107,7 @@ def predict(training: DataFrame, cutoff: date, weeks: int = 2) -> DataFrame:
 
 
 def _weekly_growth(units_by_age: Mapping[int, int]) -> float:
-    """The median growth between weeks that lie half the history apart; an odd week cannot sway it."""
+    """The median growth between weeks half the history apart; an odd week cannot sway it."""
     ages = sorted(age for age, units in units_by_age.items() if units > 0)
     half = (len(ages) + 1) // 2
     rates = [

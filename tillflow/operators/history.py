@@ -10,10 +10,12 @@ from tillflow.functions.text import names_a_sale
 from tillflow.functions.times import instant
 from tillflow.operators.totals import Measure, total_columns
 from tillflow.operators.upserts import last_per, upsert
-from tillflow.schemas import SALE_FIELDS, VOCABULARIES
-from tillflow.sources.layouts import OTHER_FOLDER, by_date, by_vocabulary
+from tillflow.schemas import LANDED_ROW, SALE_FIELDS, VOCABULARIES
+from tillflow.sources.layouts import OTHER_FOLDER, Layout, by_date, by_vocabulary
 from tillflow.sources.table import Table
 
+WITHOUT_ID = Layout(LANDED_ROW)
+
 _NEWEST_SALE = Measure("newest_sale", "timestamp_ntz", "max(timestamp)", combine="max")
 
 
@@ -39,7 +41,7 @@ def merge(landed: DataFrame, history: Table, set_aside: Table) -> None:
     set_aside.append(landed.where(~names_a_sale()).join(set_aside.read(), position, "left_anti"))
     winners = last_per(landed.where(names_a_sale()), ["transaction_id"], ["landed_at", *position])
     history.add_column("origin", "string")
-    upsert(history, winners.select(*SALE_FIELDS, F.lit("landing").alias("origin")), "transaction_id")
+    upsert(history, winners.selectExpr(*SALE_FIELDS, "'landing' AS origin"), "transaction_id")
 
 
 def having(sales: DataFrame, **wanted: Collection[str]) -> DataFrame:

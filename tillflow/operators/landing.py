@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import Period, during
-from tillflow.sources.table import Table, partition_of
+from tillflow.sources.folders import partition_of
+from tillflow.sources.table import Table
 
 HOUR_LEVELS = ("year", "month", "day", "hour")
 

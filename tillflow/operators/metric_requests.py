@@ -45,7 +45,7 @@ _TESTS = {
 }
 _NEGATIONS = {"notEquals": "equals", "notContains": "contains"}
 _OPERATORS = (*_TESTS, *_NEGATIONS, "set", "notSet")
-_REQUEST_KEYS = ("measures", "dimensions", "timeDimensions", "filters", "timezone", "order", "limit")
+_JSON_KEYS = ("measures", "dimensions", "timeDimensions", "filters", "timezone", "order", "limit")
 
 
 class InvalidRequest(ValueError):
@@ -82,7 +82,7 @@ class Request:
     """Measures per combination of dimensions, over the sales of ``period`` that pass ``filters``.
 
     A ``grain`` adds the column ``period_start`` on the calendar of ``zone``: a date from ``day``
-    upwards, with weeks starting on Monday. ``order`` holds pairs of a column and ``asc`` or ``desc``.
+    upwards, with weeks starting on Monday. ``order`` pairs columns with ``asc`` or ``desc``.
     """
 
     measures: Sequence[str] = tuple(MEASURES)
@@ -106,7 +106,7 @@ class Request:
     @classmethod
     def from_dict(cls, request: Mapping[str, Any]) -> "Request":
         """A request from the JSON form that dashboards send; the README shows an example."""
-        _require("request key", request, _REQUEST_KEYS)
+        _require("request key", request, _JSON_KEYS)
         zone = zone_named(request.get("timezone", "+00:00"))
         time, *more = request.get("timeDimensions") or [{}]
         if more:

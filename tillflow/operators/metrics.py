@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta, tzinfo
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import during, floor_time, local_time
 from tillflow.operators.metric_requests import DIMENSIONS, MEASURES, TIME_GRAINS, Request
-from tillflow.operators.panels import publish_panels
 from tillflow.operators.ranking import with_shares
 from tillflow.operators.rollups import Summary
 from tillflow.operators.totals import (
@@ -20,12 +20,20 @@ from tillflow.operators.totals import (
     total_columns,
 )
 from tillflow.session import cached
+from tillflow.sources.layouts import Layout
+from tillflow.sources.table import Table
 
 # Hourly totals from which all measures follow, for hot and historical sales together.
 PREAGGREGATE = Summary(
     "hour", ("region", "category"), (FLOAT_REVENUE, UNITS_SOLD, TX_COUNT, PRICED_COUNT)
 )
 
+METRIC_PANELS = Layout(
+    "panel string, label string, value double, share double",
+    partition_by={"panel": "panel"},
+    file_format="json",
+)
+
 
 @dataclass(frozen=True)
 class SalesModel:
@@ -96,11 +104,8 @@ def with_measures(summary: DataFrame) -> DataFrame:
     return summary.withColumns(measures).drop("priced_count")
 
 
-def refresh_dashboard(rows: DataFrame, location: str) -> DataFrame:
-    """Publish the six standard panels at ``location``, from one scan of sales or hourly totals.
-
-    Returns the published values as rows of ``panel``, ``label``, ``value`` and ``share``.
-    """
+def refresh_dashboard(rows: DataFrame, output: Table) -> None:
+    """Make the six standard panels the content of ``output``, from one scan of sales or totals."""
     with cached(summarize(rows, "region", "category")) as summary:
 
         def panel(name: str, measure: str, dimension: str | None = None) -> DataFrame:
@@ -120,16 +125,15 @@ def refresh_dashboard(rows: DataFrame, location: str) -> DataFrame:
             with_shares(panel("revenue_by_category", "revenue", "category"), {"share": "value"}),
             panel("revenue_by_region", "revenue", "region"),
         ]
-        return publish_panels(panels, location)
+        output.overwrite(reduce(DataFrame.union, panels))
 
 
 def _needs_only_whole_hours(request: Request) -> bool:
-    if request.grain is None:
-        return request.period.on_whole_hours
+    if not request.period.on_whole_hours or request.grain in ("second", "minute"):
+        return False
     # A named zone has no single offset, and may have had one of part of an hour in the past.
     offset = request.zone.utcoffset(None)
-    is_aligned = offset is not None and not offset % timedelta(hours=1)
-    return is_aligned and request.grain not in ("second", "minute") and request.period.on_whole_hours
+    return request.grain is None or (offset is not None and not offset % timedelta(hours=1))
 
 
 def _period_start(request: Request, time: str) -> Column:

@@ -3,7 +3,6 @@
 Each panel takes the rows of its time span, either raw sales or totals at a finer grain.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta, tzinfo
 from functools import reduce
@@ -17,7 +16,15 @@ from tillflow.operators.ranking import top, with_shares
 from tillflow.operators.totals import totals
 from tillflow.schemas import MONEY_TOTAL, REGIONS, SALE_FIELDS
 from tillflow.session import cached
-from tillflow.sources.table import publish
+from tillflow.sources.layouts import Layout
+from tillflow.sources.table import Table
+
+# JSON lines, in a folder per panel.
+LIVE_PANELS = Layout(
+    f"panel string, minute timestamp_ntz, label string, value {MONEY_TOTAL}",
+    partition_by={"panel": "panel"},
+    file_format="json",
+)
 
 TOP_PRODUCTS = 10
 # The average basket from which its tile turns yellow and red.
@@ -130,11 +137,10 @@ def sales_rate(minutes: DataFrame) -> DataFrame:
     return counts.withColumn("tx_per_second", F.col("tx_count") / 60).orderBy("minute")
 
 
-def refresh(hot: DataFrame, hourly: DataFrame, clock: Clock, location: str) -> DataFrame:
-    """Work out all eight panels and publish them at ``location``, replacing the previous ones.
+def refresh(hot: DataFrame, hourly: DataFrame, clock: Clock, output: Table) -> None:
+    """Work out all eight panels and make them the content of ``output``, all at one moment.
 
-    The raw sales are read twice, for today and for the charted range, however many panels there
-    are. Returns the published values as rows of ``panel``, ``minute``, ``label`` and ``value``.
+    The raw sales are read twice, for today and for the charted range, not once per panel.
     """
     with (
         cached(totals(during(hot, clock.today), "category", "product_name")) as today,
@@ -153,12 +159,7 @@ def refresh(hot: DataFrame, hourly: DataFrame, clock: Clock, location: str) -> D
             _values("'region_minute_revenue'", minutes, "revenue", "region"),
             _values("'minute_transactions'", totals(minutes, "minute"), "tx_count"),
         ]
-        return publish_panels(panels, location)
-
-
-def publish_panels(panels: Iterable[DataFrame], location: str) -> DataFrame:
-    """Write rows as JSON lines, in a folder per value of ``panel``. All change at one moment."""
-    return publish(reduce(DataFrame.unionByName, panels), location, {"panel": "panel"}, "json")
+        output.overwrite(reduce(DataFrame.union, panels))
 
 
 def _values(panel: str, rows: DataFrame, value: str, label: str = "NULL") -> DataFrame:

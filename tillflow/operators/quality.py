@@ -83,7 +83,8 @@ def run_data_tests(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     Nulls fail only the not-null tests. All tests of single rows share one scan.
     """
     row_tests = {f"not_null_{name}": F.col(name).isNull() for name in SALE_FIELDS}
-    row_tests |= {f"accepted_{name}": ~F.col(name).isin(*known) for name, known in VOCABULARIES.items()}
+    for name, known in VOCABULARIES.items():
+        row_tests[f"accepted_{name}"] = ~F.col(name).isin(*known)
     counts = sales.agg(*(F.count_if(fails).alias(name) for name, fails in row_tests.items()))
     report = counts.unpivot([], list(row_tests), "test_name", "failing_rows")
     value_tests = {

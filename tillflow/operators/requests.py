@@ -19,7 +19,7 @@ REFUSED = Layout(f"{REQUEST}, faults array<struct<field: string, reason: string>
 def admit(
     requests: DataFrame, progress: Progress | None = None, *, topic: MessageSink, refusals: Table
 ) -> None:
-    """Publish the valid requests to ``topic`` and keep the others, with reasons, in ``refusals``."""
+    """Publish the valid requests to ``topic``; keep the others, with reasons, in ``refusals``."""
     with cached(validate(requests)) as validated:
         refusals.append(refused(validated), progress)
         topic.append(to_messages(validated), progress)

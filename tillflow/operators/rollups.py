@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import or_zero
 from tillflow.functions.times import ALL_TIME, EPOCH, TICK, Period, day_of, during, floor_time
 from tillflow.operators.totals import EXACT_REVENUE, TX_COUNT, UNITS_SOLD, Measure
+from tillflow.operators.upserts import last_upsert
 from tillflow.schemas import MONEY_TOTAL
+from tillflow.sources.folders import folders_in, month_of
 from tillflow.sources.layouts import Layout, by_month
 from tillflow.sources.manifest import Manifest, Progress
-from tillflow.sources.table import ConcurrentWriteError, Table, folders_in, month_of
+from tillflow.sources.table import ConcurrentWriteError, Table
 
 # A month is merged as soon as it has more batches of partial sums than this.
 MAX_PARTS_PER_MONTH = 16
@@ -116,8 +118,16 @@ class Rollup:
         self.add(hot.where(news.covers("insert_time")), progress, manifest)
 
     def follow(self, source: Table) -> None:
-        """Count in the rows appended to ``source`` since the last call; at first all its rows."""
-        manifest = self.table.manifest()
+        """Count in the rows appended to ``source`` since the last call.
+
+        The first call counts all its rows, and so does one after an upsert has changed any.
+        """
+        manifest, sales = self.table.manifest(), source.manifest()
+        if last_upsert(sales) > manifest.progress.get(sales.table_id, 0):
+            rebuilt = self.summary.of(source.read(sales.folders))
+            progress = Progress(sales.table_id, sales.version)
+            self.table.replace(manifest.folders, rebuilt, progress, based_on=manifest)
+            return
         folders, progress = source.news_for(self.table)
         if folders:
             self.add(source.read(folders), progress, manifest)

@@ -20,7 +20,7 @@ _PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
 def with_lag(sales: DataFrame, arrival: str = "insert_time") -> DataFrame:
-    """Add ``lag_ms``, from the time of the sale to its ``arrival``. Wrong clocks show as they are."""
+    """Add ``lag_ms``, from the time of the sale to its ``arrival``; it can be negative."""
     return sales.withColumn("lag_ms", millis_between(F.col("timestamp"), F.col(arrival)))
 
 
@@ -40,7 +40,7 @@ def ingest_lag(sales: DataFrame, target_ms: int = INGEST_TARGET_MS) -> DataFrame
     )
 
 
-def ingest_lag_percentiles(sales: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def ingest_lag_percentiles(sales: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """The median and tail of the lag per region, each off by at most ``rank_error`` of its rows.
 
     Tasks exchange bounded quantile summaries, so no region's lags are ever sorted in one place.
@@ -104,7 +104,9 @@ def landing_completeness(hot: DataFrame, landed: DataFrame, period: Period) -> D
     )
 
 
-def query_latency(timings: DataFrame, targets_ms: Mapping[str, int] = QUERY_TARGETS_MS) -> DataFrame:
+def query_latency(
+    timings: DataFrame, targets_ms: Mapping[str, int] = QUERY_TARGETS_MS
+) -> DataFrame:
     """Per question and path with a target, the share of attempts that answered in under it.
 
     Warm-ups do not count, and a failed attempt counts as a miss.
@@ -144,7 +146,7 @@ def consumer_lag(samples: DataFrame, limit: int = BACKLOG_LIMIT) -> DataFrame:
 
 
 def terminal_last_seen(landed: DataFrame) -> DataFrame:
-    """Each terminal's last sale time and last known amount and region, under one spelling of its id.
+    """Each terminal's last sale time, amount and region, under one spelling of its id.
 
     Rows are reduced per spelling first, so the respelling runs once per id and not once per sale.
     """

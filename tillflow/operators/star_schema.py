@@ -37,7 +37,7 @@ class Star:
 
 
 def build(sales: DataFrame, catalog: DataFrame, location: str) -> DataFrame:
-    """Write the dimensions and facts under ``location``, check them, and write and return the mart."""
+    """Write dimensions and facts under ``location``, check them, and write and return the mart."""
     writes = (
         partial(publish, rows, f"{location}/{name}", _partitioning(name))
         for name, rows in vars(model(sales, catalog)).items()

@@ -6,14 +6,9 @@ from datetime import datetime, timedelta
 
 from tillflow.functions.times import EPOCH, TICK, Period, during, month_number_of
 from tillflow.operators.rollups import Rollup
+from tillflow.sources.folders import folders_in, folders_of, partition_of
 from tillflow.sources.manifest import Manifest, Progress
-from tillflow.sources.table import (
-    ConcurrentWriteError,
-    Table,
-    folders_in,
-    folders_of,
-    partition_of,
-)
+from tillflow.sources.table import ConcurrentWriteError, Table
 
 RETENTION_DAYS = 90
 # Folders whose files are this large on average are not worth rewriting.
@@ -56,8 +51,9 @@ def compact_files(table: Table, folders: Collection[str] | None = None) -> None:
     ``folders`` narrows the search, say to recent hours. Large files stay where they are, so
     repeated runs cost only as much as has arrived in between.
     """
+    sizes = table.sizes(table.manifest().folders if folders is None else folders)
     small = defaultdict(dict)
-    for folder, size in table.sizes(table.manifest().folders if folders is None else folders).items():
+    for folder, size in sizes.items():
         if size.bytes < size.files * SMALL_FILE_BYTES:
             small[tuple(partition_of(folder).items())][folder] = size.files
     crowded = [folder for files in small.values() if sum(files.values()) > 1 for folder in files]

@@ -21,7 +21,7 @@ BUSINESS_KEYS = (
 )
 _DESCRIPTIONS = tuple(name for name in SALE_FIELDS if name not in BUSINESS_KEYS)
 
-JUDGED_UPLOADS = Layout(f"{UPLOAD}, status string", partition_by={"status": "status"})
+STAGING = Layout(f"{UPLOAD}, status string", partition_by={"status": "status"})
 
 
 def has_business_keys() -> Column:
@@ -36,14 +36,14 @@ class Staging:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = Table(spark, location, JUDGED_UPLOADS)
+        self.table = Table(spark, location, STAGING)
 
     def accepted(self) -> DataFrame:
         """The staged sales. No two share their business keys."""
         return self.table.read().where("status = 'accepted'").drop("status")
 
     def admit(self, uploads: DataFrame, online: DataFrame) -> None:
-        """Judge and store the upload rows that have not been seen. ``online`` is only read."""
+        """Classify and store the upload rows that have not been seen. ``online`` is only read."""
         manifest = self.table.manifest()
         new = uploads.join(self.table.read(), "upload_row_id", "left_anti")
         # What is staged keeps its place, even against a row that claims an earlier upload time.
@@ -64,8 +64,8 @@ class Staging:
                 .when(F.col("upload_row_id") != F.col("first_row"), "duplicate_upload")
                 .otherwise("accepted")
             )
-            judged = Lookup(verdicts, BUSINESS_KEYS).join(uploads, "left")
-            unseen = judged.join(self.table.read(), "upload_row_id", "left_anti")
+            marked = Lookup(verdicts, BUSINESS_KEYS).join(uploads, "left")
+            unseen = marked.join(self.table.read(), "upload_row_id", "left_anti")
             self.table.append(unseen.withColumn("status", status), based_on=manifest)
 
 
@@ -110,7 +110,7 @@ def one_row_per_sale(online: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def _with_online_flag(groups: DataFrame, uploads: DataFrame, online: DataFrame) -> DataFrame:
-    """Add ``is_online`` to groups of ``uploads``: true if an online row has their keys, else null."""
+    """Add ``is_online`` to groups of ``uploads``: true if their keys are online, else null."""
     keys = [f"int({key}) AS {key}" if key == "quantity" else key for key in BUSINESS_KEYS]
     known = Lookup(uploads.selectExpr(*keys), BUSINESS_KEYS).narrow(online.selectExpr(*keys))
     flagged = known.distinct().withColumn("is_online", F.lit(True))

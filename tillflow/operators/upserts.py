@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import or_zero
 from tillflow.operators.joins import Lookup
 from tillflow.session import cached
+from tillflow.sources.folders import folders_of
 from tillflow.sources.manifest import Manifest, Progress
-from tillflow.sources.table import ORIGIN, Table, folders_of
+from tillflow.sources.table import ORIGIN, Table
+
+_UPSERT = "upsert"
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -34,7 +37,13 @@ def upsert(table: Table, rows: DataFrame, key: str) -> None:
     manifest = table.manifest()
     with cached(rows):
         stored = table.read(manifest.folders, with_origin=True)
-        _swap(table, Lookup(rows.select(key), [key]).join(stored), rows, None, manifest)
+        replaced = Lookup(rows.select(key), [key]).join(stored)
+        _swap(table, replaced, rows, Progress(_UPSERT, manifest.version + 1), manifest)
+
+
+def last_upsert(manifest: Manifest) -> int:
+    """The table version that the latest :func:`upsert` made, or 0 if there has been none."""
+    return manifest.progress.get(_UPSERT, 0)
 
 
 def upsert_versions(

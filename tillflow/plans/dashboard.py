@@ -12,6 +12,7 @@ from tillflow.operators.rollups import HOURLY, PRODUCT_DAILY, Rollup, Summary
 from tillflow.sources import exports
 from tillflow.sources.exports import DEFAULT_NOW
 from tillflow.sources.scratch import scratch_folder
+from tillflow.sources.table import Table
 
 
 def realtime_dashboard_refresh(
@@ -19,13 +20,15 @@ def realtime_dashboard_refresh(
 ) -> DataFrame:
     """Publish all eight panels as JSON lines, and return their values."""
     hourly = _stored_rollup(spark, data_dir, HOURLY).parts()
-    output = scratch_folder(spark, "dashboard")
-    return panels.refresh(exports.hot(spark, data_dir), hourly, Clock(now), output)
+    output = Table(spark, scratch_folder(spark, "dashboard"), panels.LIVE_PANELS)
+    panels.refresh(exports.hot(spark, data_dir), hourly, Clock(now), output)
+    return output.read()
 
 
 def rt_revenue_today(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The revenue since midnight, answered from the hourly rollup."""
-    return panels.revenue_since_midnight(_stored_rollup(spark, data_dir, HOURLY).parts(), Clock(now))
+    hourly = _stored_rollup(spark, data_dir, HOURLY)
+    return panels.revenue_since_midnight(hourly.parts(), Clock(now))
 
 
 def rt_today_tiles(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:

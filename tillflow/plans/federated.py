@@ -38,7 +38,7 @@ def federated_bytes_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def federated_recent_by_region(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """30 days of revenue and sales per region: the last day from hot rows, the rest from history."""
+    """30 days of sales per region: the last day from the hot table, the rest from history."""
     recent = _stores(spark, data_dir).during(Period(now - timedelta(days=TREND_DAYS)))
     return (
         totals(recent.split_at(now - HOT_SPAN).union(), "region")
@@ -70,7 +70,8 @@ def unified_sales_view(
 
 def hot_text_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``pos_transactions_view``: hot rows with their bytes decoded and repaired."""
-    return _as_view(federation.as_text(exports.read(spark, data_dir, "pos_hot_bytes")), HOT_TEXT_VIEW)
+    hot_bytes = exports.read(spark, data_dir, "pos_hot_bytes")
+    return _as_view(federation.as_text(hot_bytes), HOT_TEXT_VIEW)
 
 
 def hot_cold_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ def _request_fault(name: str) -> str:
     elif name == "timestamp":
         clock = r"([01]\d|2[0-3]):[0-5]\d"
         shape = rf"\d{{4}}-\d\d-\d\dT{clock}:[0-5]\d(\.\d+)?(Z|[+-]{clock})?"
-        is_allowed = f"regexp_full_match({text}, '{shape}') AND TRY_CAST({text}[:10] AS DATE) NOTNULL"
+        is_real_date = f"TRY_CAST({text}[:10] AS DATE) IS NOT NULL"
+        is_allowed = f"regexp_full_match({text}, '{shape}') AND {is_real_date}"
     elif name in VOCABULARIES:
         is_allowed = f"{text} IN {VOCABULARIES[name]}"
     return _fault(f"$.{name}", kind, is_allowed, "bad_value")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import forecast, star_schema, uploads
 from tillflow.operators.daily_mart import DailyMart
-from tillflow.session import cached
 from tillflow.sources import exports
 from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.table import publish
@@ -40,19 +39,18 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily mart of the history, then refresh the dates that corrections touch."""
-    history, changes = exports.history(spark, data_dir), exports.read(spark, data_dir, "pos_changes")
+    history = exports.history(spark, data_dir)
     mart = DailyMart(spark, scratch_folder(spark, "daily-mart"))
     mart.refresh(history, full=True)
-    mart.refresh(history, changes)
+    mart.refresh(history, exports.read(spark, data_dir, "pos_changes"))
     return mart.read()
 
 
 def demand_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = _FORECAST_FROM, weeks: int = 2
 ) -> DataFrame:
-    """Learn from the history before ``cutoff``, store daily forecasts, and set the actuals beside."""
+    """Store daily forecasts learned before ``cutoff``, and set the actual units beside them."""
     sales, catalog = exports.history(spark, data_dir), exports.catalog(spark, data_dir)
-    with cached(forecast.training_days(sales, catalog, cutoff)) as training:
-        stored = publish(forecast.predict(training, cutoff, weeks), scratch_folder(spark, "demand"))
+    stored = forecast.write(sales, catalog, cutoff, weeks, scratch_folder(spark, "demand"))
     actual = forecast.daily_units(sales, catalog, cutoff, cutoff + timedelta(weeks=weeks, days=-1))
     return actual.withColumnRenamed("units", "actual_units").join(stored, ["product_id", "date"])

@@ -19,6 +19,7 @@ from tillflow.sources import exports
 from tillflow.sources.exports import DEFAULT_NOW
 from tillflow.sources.manifest import Progress
 from tillflow.sources.scratch import scratch_folder
+from tillflow.sources.table import Table
 
 DASHBOARD_ZONE = timezone(timedelta(hours=7))
 
@@ -42,7 +43,8 @@ def semantic_load_request(
 
 def semantic_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four measures by month and by every other dimension."""
-    request = Request(dimensions=["region", "category", "store_type", "product_name"], grain="month")
+    dimensions = ["region", "category", "store_type", "product_name"]
+    request = Request(dimensions=dimensions, grain="month")
     answer = SalesModel(_all_sales(spark, data_dir)).load(request)
     return answer.withColumnRenamed("period_start", "month")
 
@@ -55,15 +57,16 @@ def semantic_local_time_grains(
 
 
 def semantic_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the six standard panels over all hot and historical sales, and return their values."""
-    sales = _all_sales(spark, data_dir)
-    return metrics.refresh_dashboard(sales, scratch_folder(spark, "metrics"))
+    """Publish the six standard panels over all hot and historical sales; return their values."""
+    output = Table(spark, scratch_folder(spark, "metrics"), metrics.METRIC_PANELS)
+    metrics.refresh_dashboard(_all_sales(spark, data_dir), output)
+    return output.read()
 
 
 def semantic_preaggregate_refresh(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Build the hourly pre-aggregate as of last midnight, then refresh it with the later inserts."""
+    """Build the hourly pre-aggregate as of last midnight, then refresh it with later inserts."""
     hot = exports.hot(spark, data_dir)
     preaggregate = Rollup(spark, scratch_folder(spark, "preaggregate"), PREAGGREGATE)
     preaggregate.add(exports.history(spark, data_dir), Progress("history", 0))

@@ -13,7 +13,7 @@ from tillflow.functions.times import Period, day_of, during, month_number
 from tillflow.operators import history, landing, upkeep
 from tillflow.operators.rollups import HOURLY, PRODUCT_DAILY, Rollup
 from tillflow.operators.totals import totals
-from tillflow.schemas import COLD_SALE, LANDED_ROW, SALE_FIELDS
+from tillflow.schemas import COLD_SALE, SALE_FIELDS
 from tillflow.session import run_together
 from tillflow.sources import exports, layouts
 from tillflow.sources.exports import DEFAULT_NOW
@@ -37,7 +37,8 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     stores.bootstrap(database)
 
     def census(name: str, rows: DataFrame, units: str, *partition: str) -> DataFrame:
-        parts = rows.groupBy(*partition).agg(F.count("*").alias("rows"), F.sum(units).alias("units"))
+        sizes = F.count("*").alias("rows"), F.sum(units).alias("units")
+        parts = rows.groupBy(*partition).agg(*sizes)
         return parts.selectExpr(
             f"'{name}' AS table_name",
             "coalesce(sum(rows), 0) AS row_count",
@@ -45,9 +46,10 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
             "coalesce(sum(units), 0) AS units_sold",
         )
 
+    hot, historical = spark.table(f"{database}.hot"), spark.table(f"{database}.historical")
     counts = [
-        census("hot", spark.table(f"{database}.hot"), "quantity", "event_month"),
-        census("historical", spark.table(f"{database}.historical"), "quantity", "region", "category"),
+        census("hot", hot, "quantity", "event_month"),
+        census("historical", historical, "quantity", "region", "category"),
     ]
     for name, summary in (("hourly", HOURLY), ("product", PRODUCT_DAILY)):
         keys = totals(spark.table(f"{database}.{name}"), "event_month", *summary.keys)
@@ -113,7 +115,7 @@ def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "merge")
     table = Table(spark, f"{folder}/history", layouts.HISTORY, reader_grace=_NO_READERS)
     table.append(exports.history(spark, data_dir))
-    set_aside = Table(spark, f"{folder}/without_id", layouts.Layout(LANDED_ROW))
+    set_aside = Table(spark, f"{folder}/without_id", history.WITHOUT_ID)
     history.merge(exports.landed(spark, data_dir), table, set_aside)
     return table.read().select(*SALE_FIELDS, "origin").fillna({"origin": "history"})
 

@@ -18,6 +18,8 @@ from tillflow.sources.scratch import scratch_folder
 from tillflow.streaming import cold_path, hot_path, live, runner
 from tillflow.warehouse import Warehouse
 
+_SUMMED = ("timestamp", "quantity", "total_amount")
+
 
 def hot_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into the hot table, with broken messages quarantined; return that table."""
@@ -71,27 +73,37 @@ def change_apply_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep totals per hour, region and category current from the hot table's inserts."""
-    return _follow_inserts(spark, data_dir, Rollup, HOURLY)
+    hourly = Rollup(spark, scratch_folder(spark, "hourly"), HOURLY)
+    _follow_inserts(spark, data_dir, hourly.add, *HOURLY.dimensions, *_SUMMED)
+    return hourly.read()
 
 
 def product_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep totals per date, category and product current from the hot table's inserts."""
-    return _follow_inserts(spark, data_dir, Rollup, PRODUCT_DAILY)
+    daily = Rollup(spark, scratch_folder(spark, "product"), PRODUCT_DAILY)
+    _follow_inserts(spark, data_dir, daily.add, *PRODUCT_DAILY.dimensions, "product_name", *_SUMMED)
+    return daily.read()
 
 
 def live_minute_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue per minute and region current, with sales over ten minutes late set aside."""
-    return _follow_inserts(spark, data_dir, live.MinuteRevenue)
+    minutes = live.MinuteRevenue(spark, scratch_folder(spark, "minutes"))
+    _follow_inserts(spark, data_dir, minutes.add, "*")
+    return minutes.read()
 
 
 def live_top_products_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day's ten best-selling product names current."""
-    return _follow_inserts(spark, data_dir, live.Leaderboard)
+    board = live.Leaderboard(spark, scratch_folder(spark, "leaderboard"))
+    _follow_inserts(spark, data_dir, board.add, "timestamp", "product_name", "total_amount")
+    return board.read()
 
 
 def freshness_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an alert for each minute and region with sales stored over 30 seconds late."""
-    return _follow_inserts(spark, data_dir, live.FreshnessAlerts)
+    alerts = live.FreshnessAlerts(spark, scratch_folder(spark, "freshness"))
+    _follow_inserts(spark, data_dir, alerts.add, "timestamp", "insert_time", "region")
+    return alerts.read()
 
 
 def settled_minutes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +122,9 @@ def _ingest(spark: SparkSession, data_dir: str) -> Warehouse:
     return stores
 
 
-def _follow_inserts(spark: SparkSession, data_dir: str, view_type: type, *settings) -> DataFrame:
-    folder = scratch_folder(spark, "view")
-    view = view_type(spark, f"{folder}/view", *settings)
-    inserts = exports.stream(spark, data_dir, "pos_transactions")
-    runner.drain(inserts, view.add, f"{folder}/checkpoint")
-    return view.read()
+def _follow_inserts(
+    spark: SparkSession, data_dir: str, handle: runner.BatchHandler, *columns: str
+) -> None:
+    # Spark cannot see which columns a batch handler uses, and would read them all.
+    inserts = exports.stream(spark, data_dir, "pos_transactions").select(*columns)
+    runner.drain(inserts, handle, scratch_folder(spark, "checkpoint"))

@@ -63,3 +63,6 @@ CHANGE = (
     "change_seq bigint, op string, change_time timestamp_ntz, transaction_id string, "
     f"after_row struct<{sale_columns(quantity='int', amount='double', fields=SALE_FIELDS[1:])}>"
 )
+PRODUCT = (
+    f"product_id string, product_name string, category string, min_price {MONEY}, max_price {MONEY}"
+)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from tillflow.sources.table import Table, levels_of
+from tillflow.sources.folders import levels_of
+from tillflow.sources.table import Table
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:

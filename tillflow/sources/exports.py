@@ -33,10 +33,7 @@ SCHEMAS = {
     "query_timings": (
         "run_id bigint, query_name string, store_path string, attempt bigint, elapsed_ms double"
     ),
-    "product_catalog": (
-        "product_id string, product_name string, category string, "
-        f"min_price {schemas.MONEY}, max_price {schemas.MONEY}"
-    ),
+    "product_catalog": schemas.PRODUCT,
 }
 
 

@@ -1,0 +1,36 @@
+"""What the name of a table's folder, such as ``batch=x/event_month=202503``, says about it."""
+
+from collections.abc import Container
+
+from pyspark.sql import DataFrame
+
+from tillflow.sources.manifest import Manifest
+
+# How Spark names the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def levels_of(folder: str) -> dict[str, str]:
+    """``batch=x/a=1`` as ``{"batch": "x", "a": "1"}``."""
+    return dict(level.split("=", 1) for level in folder.split("/"))
+
+
+def partition_of(folder: str) -> dict[str, str]:
+    """``batch=x/a=1/b=2`` as ``{"a": "1", "b": "2"}``."""
+    return {name: value for name, value in levels_of(folder).items() if name != "batch"}
+
+
+def month_of(folder: str) -> int:
+    """The ``event_month`` of a folder; 0 for that of rows without a time."""
+    month = partition_of(folder)["event_month"]
+    return 0 if month == NULL_PARTITION else int(month)
+
+
+def folders_in(manifest: Manifest, months: Container[int]) -> list[str]:
+    """The folders of some months of a table that is partitioned by ``event_month``."""
+    return [folder for folder in manifest.folders if month_of(folder) in months]
+
+
+def folders_of(rows: DataFrame) -> list[str]:
+    """The folders that rows read ``with_origin`` came from. Only their names are collected."""
+    return [row.folder for row in rows.select("folder").distinct().collect()]

@@ -12,7 +12,7 @@ renaming a folder is atomic, as on HDFS or POSIX; on object stores run one per t
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Container, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
@@ -23,12 +23,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillflow.session import cores, is_little
 from tillflow.sources.files import Files, FolderSize
+from tillflow.sources.folders import NULL_PARTITION, levels_of
 from tillflow.sources.layouts import Layout
 from tillflow.sources.manifest import Manifest, Manifests, Progress
 
-# How Spark names the folder of a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
+# The columns that say where a row is stored.
 ORIGIN = {"folder": StringType(), "file_key": LongType(), "row_index": LongType()}
 
 
@@ -149,6 +148,11 @@ class Table:
             written = self._write(rows, layout)
             self._publish(written, set(folders), progress, based_on, is_append=False)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Swap everything in the table for ``rows``."""
+        manifest = self.manifest()
+        self.replace(manifest.folders, rows, based_on=manifest)
+
     def add_column(self, name: str, data_type: str) -> None:
         """Add a column if the table lacks it. Files from before read as null in it."""
         layout = self.manifest().layout
@@ -249,10 +253,7 @@ class Table:
 
 
 def publish(
-    rows: DataFrame,
-    location: str,
-    partition_by: Mapping[str, str] | None = None,
-    file_format: str = "parquet",
+    rows: DataFrame, location: str, partition_by: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``location`` and return them as stored.
 
@@ -260,12 +261,10 @@ def publish(
     """
     partition_by = dict(partition_by or {})
     columns = _columns(rows, partition_by)
-    layout = Layout(columns, partition_by, file_format=file_format)
-    table = Table(rows.sparkSession, location, layout)
-    manifest = table.manifest()
-    if manifest.layout.columns != columns:
-        raise ValueError(f"{location} holds a table with other columns: {manifest.layout.columns}")
-    table.replace(manifest.folders, rows, based_on=manifest)
+    table = Table(rows.sparkSession, location, Layout(columns, partition_by))
+    if (stored := table.manifest().layout.columns) != columns:
+        raise ValueError(f"{location} holds a table with other columns: {stored}")
+    table.overwrite(rows)
     return table.read().select(rows.columns)
 
 
@@ -275,32 +274,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*_cast_to(schema, nulls)).where("false")
 
 
-def levels_of(folder: str) -> dict[str, str]:
-    """``batch=x/a=1`` as ``{"batch": "x", "a": "1"}``."""
-    return dict(level.split("=", 1) for level in folder.split("/"))
-
-
-def partition_of(folder: str) -> dict[str, str]:
-    """``batch=x/a=1/b=2`` as ``{"a": "1", "b": "2"}``."""
-    return {name: value for name, value in levels_of(folder).items() if name != "batch"}
-
-
-def month_of(folder: str) -> int:
-    """The ``event_month`` of a folder; 0 for that of rows without a time."""
-    month = partition_of(folder)["event_month"]
-    return 0 if month == NULL_PARTITION else int(month)
-
-
-def folders_in(manifest: Manifest, months: Container[int]) -> list[str]:
-    """The folders of some months of a table that is partitioned by ``event_month``."""
-    return [folder for folder in manifest.folders if month_of(folder) in months]
-
-
-def folders_of(rows: DataFrame) -> list[str]:
-    """The folders that rows read ``with_origin`` came from. Only their names are collected."""
-    return [row.folder for row in rows.select("folder").distinct().collect()]
-
-
 def _columns(rows: DataFrame, partition_by: Mapping[str, str]) -> str:
     """The columns of ``rows`` and of their partitioning as a DDL list."""
     complete = rows.withColumns({name: F.expr(sql) for name, sql in partition_by.items()})

@@ -12,6 +12,7 @@ from pyspark.sql.streaming.listener import SourceProgress
 
 from tillflow.functions.times import from_epoch_millis
 from tillflow.schemas import MESSAGE
+from tillflow.sources.layouts import OUTBOX
 from tillflow.sources.manifest import Progress
 from tillflow.sources.table import Table
 
@@ -81,7 +82,7 @@ class KafkaTopic:
         )
 
     def append(self, messages: DataFrame, progress: Progress | None = None) -> None:
-        """Send rows of ``message_key`` and ``raw``. Kafka delivers at least once, also on replay."""
+        """Send rows of ``message_key`` and ``raw``. A replayed batch is sent again."""
         (
             to_kafka_records(messages)
             .write.format("kafka")
@@ -114,6 +115,12 @@ def topic_at(address: str) -> Topic:
     return KafkaTopic(servers, name) if name else KafkaTopic(servers)
 
 
+def sink_at(spark: SparkSession, address: str) -> MessageSink:
+    """Where to send messages so that :func:`topic_at` with the same address reads them."""
+    topic = topic_at(address)
+    return topic if isinstance(topic, KafkaTopic) else Table(spark, address, OUTBOX)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as topic messages."""
     return records.select(

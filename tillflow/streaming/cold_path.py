@@ -39,6 +39,6 @@ def start_into(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand the sales of well-formed messages to ``handle`` and put the others into ``set_aside``."""
+    """Hand the sales of well-formed messages to ``handle``; the others go to ``set_aside``."""
     decoded = envelope.decode_cold(topic.stream(set_aside.spark))
     return runner.start(decoded, partial(deliver, [handle], set_aside, None), checkpoint, every)

@@ -29,7 +29,8 @@ def deliver(
     first, and Spark's own state and metrics see a repeated batch even if no table needs it.
     """
     with cached(batch):
-        refused, broken = batch.selectExpr("count(reason)", "count_if(reason = 'unparseable')").first()
+        counts = batch.selectExpr("count(reason)", "count_if(reason = 'unparseable')")
+        refused, broken = counts.first()
         if broken_limit is not None and broken > broken_limit:
             raise TooManyBrokenMessages(f"{broken} broken messages; {broken_limit} are tolerated")
         sales = envelope.accepted(batch)

@@ -19,9 +19,10 @@ from tillflow.operators.service_levels import with_lag
 from tillflow.operators.totals import EXACT_REVENUE, TX_COUNT, Measure
 from tillflow.schemas import HOT_ROW, MONEY_TOTAL
 from tillflow.session import run_together
+from tillflow.sources.folders import folders_in, month_of
 from tillflow.sources.layouts import Layout, by_month
 from tillflow.sources.manifest import Progress
-from tillflow.sources.table import Table, folders_in, month_of
+from tillflow.sources.table import Table
 
 MAX_LATENESS = timedelta(minutes=10)
 # A sale counts as future-dated if its terminal's clock is further ahead than this.

@@ -10,6 +10,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillflow.functions.times import EPOCH, as_utc
 from tillflow.operators.service_levels import BACKLOG_LIMIT
+from tillflow.operators.upkeep import compact_files
 from tillflow.sources.layouts import Layout
 from tillflow.sources.table import Table
 from tillflow.sources.topic import Topic
@@ -19,20 +20,26 @@ log = logging.getLogger(__name__)
 
 SAMPLES = Layout(
     "job_id string, batch_id bigint, sampled_at timestamp_ntz, messages bigint, refused bigint, "
-    "duration_ms bigint, per_second double, delay_ms bigint, backlog bigint, alert boolean"
+    "duration_ms bigint, per_second double, delay_ms bigint, backlog bigint, alert boolean",
+    rebalance=True,
 )
+_MAX_SAMPLE_FOLDERS = 100
 
 
 class IngestMonitor:
     """Stores a sample for each batch of a hot path job, and logs a warning with each alert.
 
     ``backlog`` is the batch's own messages plus all that waited behind it, and ``alert`` says that
-    it is above ``limit``. ``delay_ms`` is how long the batch's oldest message had been at the broker
-    when it was stored. A look that finds no finished batch gives a sample without ``batch_id``, so
-    a stalled job raises alerts too.
+    it is above ``limit``. ``delay_ms`` is how long the batch's oldest message had been at the
+    broker when it was stored. A look that finds no finished batch gives a sample without
+    ``batch_id``, so a stalled job raises alerts too.
+
+    A folder topic's backlog is counted down by the stored samples, so watch its job from the start.
     """
 
-    def __init__(self, spark: SparkSession, location: str, topic: Topic, limit: int = BACKLOG_LIMIT):
+    def __init__(
+        self, spark: SparkSession, location: str, topic: Topic, limit: int = BACKLOG_LIMIT
+    ):
         self.samples = Table(spark, location, SAMPLES)
         self._topic = topic
         self._limit = limit
@@ -42,34 +49,39 @@ class IngestMonitor:
     def watch(self, job: StreamingQuery, every: timedelta = timedelta(seconds=15)) -> None:
         """Look at the job's progress reports at intervals, until it ends or fails."""
         earlier = self.read().where(F.col("job_id") == job.id)
-        consumed, last_batch = earlier.agg(F.sum("messages"), F.max("batch_id")).first()
-        self._consumed, self._last_batch = consumed or 0, -1 if last_batch is None else last_batch
+        so_far = earlier.selectExpr("coalesce(sum(messages), 0)", "coalesce(max(batch_id), -1)")
+        self._consumed, self._last_batch = so_far.first()
         has_ended = False
         while not has_ended:
             try:
                 has_ended = job.awaitTermination(every.total_seconds())
             finally:
-                self._look_at(job)
+                self._store(self._look_at(job))
 
     def read(self) -> DataFrame:
         return self.samples.read()
 
-    def _look_at(self, job: StreamingQuery) -> None:
-        spark, reports = self.samples.spark, job.recentProgress
-        batches = [each for each in reports if each.batchId > self._last_batch and each.numInputRows]
-        samples = [_describe(batch) for batch in batches]
+    def _look_at(self, job: StreamingQuery) -> list[dict]:
+        reports = job.recentProgress
+        new = [each for each in reports if each.batchId > self._last_batch and each.numInputRows]
+        samples = [_describe(batch) for batch in new]
         samples = samples or [{"sampled_at": as_utc(datetime.now(UTC)), "messages": 0}]
         self._consumed += sum(sample["messages"] for sample in samples)
-        self._last_batch = batches[-1].batchId if batches else self._last_batch
+        self._last_batch = new[-1].batchId if new else self._last_batch
 
         source = reports[-1].sources[0] if reports else None
-        backlog = self._topic.backlog(spark, source, self._consumed)
+        backlog = self._topic.backlog(self.samples.spark, source, self._consumed)
         for sample in reversed(samples):
             backlog += sample["messages"]
             sample.update(job_id=job.id, backlog=backlog, alert=backlog > self._limit)
         if backlog > self._limit:
-            log.warning("%d messages waited for the hot path; the limit is %d", backlog, self._limit)
-        self.samples.append(spark.createDataFrame(samples, SAMPLES.columns).repartition(1))
+            log.warning("%d messages waited in the topic; the limit is %d", backlog, self._limit)
+        return samples
+
+    def _store(self, samples: list[dict]) -> None:
+        self.samples.append(self.samples.spark.createDataFrame(samples, SAMPLES.columns))
+        if len(self.samples.manifest().folders) > _MAX_SAMPLE_FOLDERS:
+            compact_files(self.samples)
 
 
 def _describe(batch: StreamingQueryProgress) -> dict:

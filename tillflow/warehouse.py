@@ -36,10 +36,13 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def table(self, name: str, layout: layouts.Layout | None = None) -> Table:
+        return Table(self.spark, self.path(name), layout)
+
     @cached_property
     def hot(self) -> Table:
         """Recent sales with exact amounts."""
-        return Table(self.spark, self.path("hot"), layouts.HOT)
+        return self.table("hot", layouts.HOT)
 
     @cached_property
     def hourly(self) -> Rollup:
@@ -54,22 +57,22 @@ class Warehouse:
     @cached_property
     def quarantine(self) -> Table:
         """The messages that the hot path refused."""
-        return Table(self.spark, self.path("quarantine"), layouts.QUARANTINE)
+        return self.table("quarantine", layouts.QUARANTINE)
 
     @cached_property
     def landing(self) -> Table:
         """The cold path's files, by the hour of the sale."""
-        return Table(self.spark, self.path("landing"), layouts.LANDING)
+        return self.table("landing", layouts.LANDING)
 
     @cached_property
     def not_landed(self) -> Table:
         """The messages that the cold path refused."""
-        return Table(self.spark, self.path("not_landed"), layouts.QUARANTINE)
+        return self.table("not_landed", layouts.QUARANTINE)
 
     @cached_property
     def historical(self) -> Table:
         """All loaded sales, by region and category."""
-        return Table(self.spark, self.path("historical"), layouts.HISTORY)
+        return self.table("historical", layouts.HISTORY)
 
     @cached_property
     def historical_hourly(self) -> Rollup:
