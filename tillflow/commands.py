@@ -13,6 +13,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from tillflow import schemas
+from tillflow.functions import sql_functions
 from tillflow.functions.times import Period, as_utc, month_number_of, zone_named
 from tillflow.operators import (
     envelope,
@@ -238,8 +239,9 @@ def check_history(warehouse: Warehouse, catalog: str) -> DataFrame:
     return publish(report, warehouse.path("data_tests"))
 
 
-def sql(warehouse: Warehouse, query: str) -> DataFrame:
-    """Run Spark SQL over the stores as they are now; the README lists the view names."""
+def sql(warehouse: Warehouse, query: str, now: datetime | None = None) -> DataFrame:
+    """Run Spark SQL over the current stores; the README lists their views and extra functions."""
+    sql_functions.register(warehouse.spark, _or_now(now))
     warehouse.create_temp_views()
     return warehouse.spark.sql(query)
 

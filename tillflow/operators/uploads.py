@@ -7,10 +7,11 @@ from tillflow.operators.joins import Lookup
 from tillflow.schemas import SALE_FIELDS, UPLOAD
 from tillflow.session import cached
 from tillflow.sources.layouts import Layout
+from tillflow.sources.scratch import materialize
 from tillflow.sources.table import Table
 
 # Rows that agree in all of these are one sale.
-BUSINESS_KEYS = (
+BUSINESS_KEYS = [
     "transaction_id",
     "pos_id",
     "product_id",
@@ -18,7 +19,7 @@ BUSINESS_KEYS = (
     "unit_price",
     "total_amount",
     "timestamp",
-)
+]
 _DESCRIPTIONS = tuple(name for name in SALE_FIELDS if name not in BUSINESS_KEYS)
 
 STAGING = Layout(f"{UPLOAD}, status string", partition_by={"status": "status"})
@@ -57,7 +58,7 @@ class Staging:
             .agg(F.min(arrival)["upload_row_id"].alias("first_row"), F.max("is_new").alias("asked"))
             .where("asked")
         )
-        with cached(_with_online_flag(firsts, uploads, online)) as verdicts:
+        with cached(firsts.join(_online_keys(online, uploads), BUSINESS_KEYS, "left")) as verdicts:
             status = (
                 F.when(~has_business_keys(), "invalid")
                 .when(F.col("is_online"), "duplicate_online")
@@ -71,14 +72,15 @@ class Staging:
 
 def dedup_rate(uploads: DataFrame, online: DataFrame) -> DataFrame:
     """Per sheet, the share of its rows that the online channel already has."""
-    sales = _with_online_flag(uploads.groupBy("upload_id", *BUSINESS_KEYS).count(), uploads, online)
-    rows = F.col("count")
+    shared = uploads.select(BUSINESS_KEYS).distinct().join(_online_keys(online, uploads), BUSINESS_KEYS)
     return (
-        sales.groupBy("upload_id")
+        Lookup(materialize(shared, "shared-sales"), BUSINESS_KEYS)
+        .join(uploads, "left")
+        .groupBy("upload_id")
         .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(has_business_keys(), 0).otherwise(rows)).alias("invalid_rows"),
-            F.sum(F.when(F.col("is_online"), rows).otherwise(0)).alias("online_duplicates"),
+            F.count("*").alias("row_count"),
+            F.count_if(~has_business_keys()).alias("invalid_rows"),
+            F.count("is_online").alias("online_duplicates"),
         )
         .withColumn("dedup_rate", F.col("online_duplicates") / F.col("row_count"))
     )
@@ -109,9 +111,8 @@ def one_row_per_sale(online: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
-def _with_online_flag(groups: DataFrame, uploads: DataFrame, online: DataFrame) -> DataFrame:
-    """Add ``is_online`` to groups of ``uploads``: true if their keys are online, else null."""
+def _online_keys(online: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The online business keys that ``uploads`` may have, once each and marked ``is_online``."""
     keys = [f"int({key}) AS {key}" if key == "quantity" else key for key in BUSINESS_KEYS]
     known = Lookup(uploads.selectExpr(*keys), BUSINESS_KEYS).narrow(online.selectExpr(*keys))
-    flagged = known.distinct().withColumn("is_online", F.lit(True))
-    return groups.join(flagged, list(BUSINESS_KEYS), "left")
+    return known.distinct().withColumn("is_online", F.lit(True))

@@ -87,7 +87,8 @@ def _swap(
         touched = folders_of(bitmaps)
         marks = Lookup(bitmaps.drop("folder"), ["file_key", "block"])
         stored = table.read(touched, with_origin=True).withColumn("block", block)
-        kept = marks.join(stored, "left").where(or_zero("leaving").bitwiseAND(bit) == 0)
+        stays = or_zero("leaving").bitwiseAND(bit) == 0
+        kept = marks.join(stored, "left", may_skew=False).where(stays)
         merged = kept.unionByName(new.hint("rebalance"), allowMissingColumns=True)
         table.replace(touched, merged, progress, based_on=based_on, rebalance=not marks.is_small)
 
