@@ -11,9 +11,17 @@ from tillflow.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    # Short runs over few rows end before Java's slower, better compiler would pay off.
+    java_options = [
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
+        "-Duser.timezone=UTC",
+        f"-Dderby.stream.error.file={folder / 'derby.log'}",
+    ]
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.driver.memory": "4g",
         # A zone whose clocks jump on 2025-03-09, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -1,5 +1,6 @@
 """Every plan against its DuckDB SQL, and against the rules that keep it fit for large data."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -30,14 +31,27 @@ def physical_plan(result: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name", sorted(PLANS.keys() - TESTED_ELSEWHERE.keys()))
-@pytest.mark.parametrize("export", ["sample_dir", "odd_dir", "empty_dir"])
-def test_plan_matches_its_sql(spark, request, capsys, export, name):
-    data_dir = request.getfixturevalue(export)
+def check(spark, data_dir: str, name: str) -> None:
     result = PLANS[name](spark, data_dir)
     assert_matches_sql(result, sql_of(name), data_dir)
-    plan = physical_plan(result, capsys)
-    assert not [step for step in ("Cartesian", "NestedLoop", "EvalPython") if step in plan]
+    steps = result._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in ("Cartesian", "NestedLoop", "EvalPython") if step in steps]
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def checks(request, spark) -> dict[str, Future]:
+    """The finished checks of the selected plans on one export. Several ran at a time, for speed."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = request.session.items
+    tests = [item.callspec.params for item in selected if "checks" in item.fixturenames]
+    names = [test["name"] for test in tests if test["checks"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, data_dir, name) for name in names}
+
+
+@pytest.mark.parametrize("name", sorted(PLANS.keys() - TESTED_ELSEWHERE.keys()))
+def test_plan_matches_its_sql(checks, name):
+    checks[name].result()
 
 
 @pytest.mark.parametrize(

@@ -74,6 +74,15 @@ def test_follower_counts_appends_but_not_rewrites(spark, tmp_path, sales):
     rollup.follow(hot)
     assert counts(rollup) == [3, 3]
 
+    hot.append(sales)
+    with pytest.raises(ConcurrentWriteError):
+        upkeep.backfill(rollup, hot, 202501, 202501)
+    rollup.follow(hot)
+    upkeep.compact_files(hot)
+    rollup.follow(hot)
+    upkeep.backfill(rollup, hot, 202501, 202501)
+    assert counts(rollup) == [4, 4]
+
 
 def test_follower_starts_over_after_an_upsert(spark, tmp_path, sales):
     hot, rollup = Table(spark, tmp_path / "hot", layouts.HOT), Rollup(spark, tmp_path / "r", HOURLY)

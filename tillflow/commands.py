@@ -115,9 +115,9 @@ def expire(
 def compact(warehouse: Warehouse, now: datetime | None = None, landing_days: int = 7) -> None:
     """Merge the small files of the stores, and the partial sums of the rollups' closed months."""
     now = _or_now(now)
-    # The history load reads the files as they were landed, so it has to come first.
-    load_history(warehouse)
     recent = landing.folders_during(warehouse.landing, Period(now - timedelta(days=landing_days)))
+    # The history load reads the files as they were landed, so only loaded ones may be retired.
+    load_history(warehouse)
     upkeep.compact_files(warehouse.landing, recent)
     for table in (warehouse.hot, warehouse.historical, warehouse.quarantine, warehouse.not_landed):
         upkeep.compact_files(table)

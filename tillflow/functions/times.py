@@ -143,6 +143,9 @@ class Period:
         in_next_month = datetime(*divmod(last, 100), 1) + timedelta(days=31)
         return cls(datetime(*divmod(first, 100), 1), in_next_month.replace(day=1))
 
+    def __contains__(self, moment: datetime) -> bool:
+        return (self.start or datetime.min) <= moment < (self.end or datetime.max)
+
     def overlaps(self, other: "Period") -> bool:
         """Whether an instant lies in both periods."""
         start = max(self.start or datetime.min, other.start or datetime.min)

@@ -14,9 +14,10 @@ from tillflow.operators.changes import deciding
 from tillflow.operators.joins import Lookup
 from tillflow.operators.totals import totals
 from tillflow.schemas import CHANGE
-from tillflow.session import cached, cores
+from tillflow.session import cores
 from tillflow.sources.folders import NULL_PARTITION, partition_of
 from tillflow.sources.layouts import Layout
+from tillflow.sources.scratch import staged
 from tillflow.sources.table import Table, no_rows
 
 # ``history_rows`` and ``corrections`` record what a date was built from: its number of historical
@@ -87,7 +88,7 @@ class DailyMart:
 @contextmanager
 def _corrected(history: DataFrame, changes: DataFrame) -> Iterator[_Inputs]:
     history, day = history.select(*_NEEDED), day_of("timestamp").alias("date")
-    with cached(deciding(changes).select(*_NEEDED, "change_seq", "is_deleted")) as decided:
+    with staged(deciding(changes).select(*_NEEDED, "change_seq", "is_deleted")) as decided:
         changed_ids = Lookup(decided.select("transaction_id", "change_seq"), ["transaction_id"])
         added = decided.where("NOT is_deleted").drop("is_deleted")
         touches = changed_ids.join(history).unionByName(added).select(day, "change_seq").distinct()
@@ -98,7 +99,7 @@ def _corrected(history: DataFrame, changes: DataFrame) -> Iterator[_Inputs]:
             .agg(F.sum("count").alias("history_rows"), F.bit_xor("mark").alias("corrections"))
         )
         sales = changed_ids.join(history, "left_anti").unionByName(added.drop("change_seq"))
-        with cached(dates):
+        with staged(dates) as dates:
             yield _Inputs(sales, dates)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.strict_json import Checked, Member, is_json_object, with_document
-from tillflow.functions.times import to_epoch_millis
+from tillflow.functions.times import current_second, to_epoch_millis
 from tillflow.schemas import (
     AMOUNT_FIELDS,
     COLD_SALE,
@@ -99,8 +99,13 @@ def replay_sales(sales: DataFrame, topic: MessageSink, set_aside: Table) -> None
     The schema allows no nulls, so a sale with one goes to ``set_aside`` instead.
     """
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SALE_FIELDS))
-    raw = wrap(to_epoch_millis(F.col("timestamp"))).alias("raw")
-    messages = sales.where(is_complete).select(F.col("region").alias("message_key"), raw)
+    messages = sales.where(is_complete).select(
+        F.col("region").alias("message_key"),
+        F.lit(0).alias("topic_partition"),
+        F.monotonically_increasing_id().alias("topic_offset"),
+        current_second().alias("broker_time"),
+        wrap(to_epoch_millis(F.col("timestamp"))).alias("raw"),
+    )
     run_together(
         sales.sparkSession,
         lambda: topic.append(messages),

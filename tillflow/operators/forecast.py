@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import or_zero
 from tillflow.functions.times import Period, day_of, during
-from tillflow.session import cached
+from tillflow.sources.scratch import staged
 from tillflow.sources.table import publish
 
 TRAINING_WEEKS = 26
@@ -31,7 +31,7 @@ def write(
     sales: DataFrame, catalog: DataFrame, cutoff: date, weeks: int, location: str
 ) -> DataFrame:
     """Learn from the sales before ``cutoff``; store and return the forecasts from then on."""
-    with cached(training_days(sales, catalog, cutoff)) as training:
+    with staged(training_days(sales, catalog, cutoff)) as training:
         return publish(predict(training, cutoff, weeks), location)
 
 

@@ -52,7 +52,7 @@ class Lookup:
 
     The rows are measured once. If they are few they are broadcast and the large side is not
     shuffled at all. Otherwise both sides are shuffled, with the large side's hot keys salted. Pass
-    rows that are cheap to read again, such as cached ones, and a large side that comes from files.
+    rows that are cheap to read again, such as staged ones, and a large side that comes from files.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):

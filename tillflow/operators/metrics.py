@@ -19,8 +19,8 @@ from tillflow.operators.totals import (
     UNITS_SOLD,
     total_columns,
 )
-from tillflow.session import cached
 from tillflow.sources.layouts import Layout
+from tillflow.sources.scratch import staged
 from tillflow.sources.table import Table
 
 # Hourly totals from which all measures follow, for hot and historical sales together.
@@ -106,7 +106,7 @@ def with_measures(summary: DataFrame) -> DataFrame:
 
 def refresh_dashboard(rows: DataFrame, output: Table) -> None:
     """Make the six standard panels the content of ``output``, from one scan of sales or totals."""
-    with cached(summarize(rows, "region", "category")) as summary:
+    with staged(summarize(rows, "region", "category")) as summary:
 
         def panel(name: str, measure: str, dimension: str | None = None) -> DataFrame:
             request = Request([measure], [dimension] if dimension else [])

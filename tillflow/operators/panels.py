@@ -15,7 +15,6 @@ from tillflow.functions.times import Period, during, floor_time, instant
 from tillflow.operators.ranking import top, with_shares
 from tillflow.operators.totals import totals
 from tillflow.schemas import MONEY_TOTAL, REGIONS, SALE_FIELDS
-from tillflow.session import cached
 from tillflow.sources.layouts import Layout
 from tillflow.sources.table import Table
 
@@ -140,26 +139,25 @@ def sales_rate(minutes: DataFrame) -> DataFrame:
 def refresh(hot: DataFrame, hourly: DataFrame, clock: Clock, output: Table) -> None:
     """Work out all eight panels and make them the content of ``output``, all at one moment.
 
-    The raw sales are read twice, for today and for the charted range, not once per panel.
+    They make a single Spark query. The three tiles share a scan, and so do the two rankings.
     """
-    with (
-        cached(totals(during(hot, clock.today), "category", "product_name")) as today,
-        cached(minute_totals(during(hot, clock.charted))) as minutes,
-    ):
-        figures = tiles(today).selectExpr(
-            "tx_count AS transactions_today",
-            "units_sold AS units_today",
-            "avg_basket AS avg_basket_today",
-        )
-        panels = [
-            _values("panel", figures.unpivot([], figures.columns, "panel", "figure"), "figure"),
-            _values("'revenue_today'", revenue_since_midnight(hourly, clock), "revenue"),
-            _values("'category_revenue'", totals(today, "category"), "revenue", "category"),
-            _values("'top_products'", top_products(today), "revenue", "product_name"),
-            _values("'region_minute_revenue'", minutes, "revenue", "region"),
-            _values("'minute_transactions'", totals(minutes, "minute"), "tx_count"),
-        ]
-        output.overwrite(reduce(DataFrame.union, panels))
+    today = during(hot, clock.today)
+    products = totals(today, "category", "product_name")
+    minutes = minute_totals(during(hot, clock.charted))
+    figures = tiles(today).selectExpr(
+        "tx_count AS transactions_today",
+        "units_sold AS units_today",
+        "avg_basket AS avg_basket_today",
+    )
+    panels = [
+        _values("panel", figures.unpivot([], figures.columns, "panel", "figure"), "figure"),
+        _values("'revenue_today'", revenue_since_midnight(hourly, clock), "revenue"),
+        _values("'category_revenue'", totals(products, "category"), "revenue", "category"),
+        _values("'top_products'", top_products(products), "revenue", "product_name"),
+        _values("'region_minute_revenue'", minutes, "revenue", "region"),
+        _values("'minute_transactions'", totals(minutes, "minute"), "tx_count"),
+    ]
+    output.overwrite(reduce(DataFrame.union, panels))
 
 
 def _values(panel: str, rows: DataFrame, value: str, label: str = "NULL") -> DataFrame:

@@ -129,7 +129,7 @@ class Rollup:
             self.table.replace(manifest.folders, rebuilt, progress, based_on=manifest)
             return
         folders, progress = source.news_for(self.table)
-        if folders:
+        if progress.position:
             self.add(source.read(folders), progress, manifest)
 
     def backfill(

@@ -69,7 +69,7 @@ def backfill(rollup: Rollup, hot: Table, first_month: int, last_month: int) -> N
     totals, sales = rollup.table.manifest(), hot.manifest()
     if has_expired(sales, Period.months(first_month, last_month).start):
         raise ValueError(f"sales of month {first_month} have expired from {hot.location}")
-    for source in totals.progress.keys() & sales.progress.keys():
-        if totals.progress[source] != sales.progress[source]:
-            raise ConcurrentWriteError("a batch has reached only one of the hot table and rollup")
+    reached = {**sales.progress, sales.table_id: sales.version}
+    if any(reached.get(source) != position for source, position in totals.progress.items()):
+        raise ConcurrentWriteError("a batch has reached only one of the hot table and the rollup")
     rollup.backfill(hot.read(sales.folders), first_month, last_month, as_of=totals)

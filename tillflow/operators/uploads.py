@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.joins import Lookup
 from tillflow.schemas import SALE_FIELDS, UPLOAD
-from tillflow.session import cached
 from tillflow.sources.layouts import Layout
-from tillflow.sources.scratch import materialize
+from tillflow.sources.scratch import materialize, staged
 from tillflow.sources.table import Table
 
 # Rows that agree in all of these are one sale.
@@ -58,7 +57,7 @@ class Staging:
             .agg(F.min(arrival)["upload_row_id"].alias("first_row"), F.max("is_new").alias("asked"))
             .where("asked")
         )
-        with cached(firsts.join(_online_keys(online, uploads), BUSINESS_KEYS, "left")) as verdicts:
+        with staged(firsts.join(_online_keys(online, uploads), BUSINESS_KEYS, "left")) as verdicts:
             status = (
                 F.when(~has_business_keys(), "invalid")
                 .when(F.col("is_online"), "duplicate_online")
@@ -72,9 +71,10 @@ class Staging:
 
 def dedup_rate(uploads: DataFrame, online: DataFrame) -> DataFrame:
     """Per sheet, the share of its rows that the online channel already has."""
-    shared = uploads.select(BUSINESS_KEYS).distinct().join(_online_keys(online, uploads), BUSINESS_KEYS)
+    uploaded = uploads.select(BUSINESS_KEYS).distinct()
+    shared = uploaded.join(_online_keys(online, uploads), BUSINESS_KEYS)
     return (
-        Lookup(materialize(shared, "shared-sales"), BUSINESS_KEYS)
+        Lookup(materialize(shared), BUSINESS_KEYS)
         .join(uploads, "left")
         .groupBy("upload_id")
         .agg(

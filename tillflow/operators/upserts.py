@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import or_zero
 from tillflow.operators.joins import Lookup
-from tillflow.session import cached
 from tillflow.sources.folders import folders_of
 from tillflow.sources.manifest import Manifest, Progress
+from tillflow.sources.scratch import staged
 from tillflow.sources.table import ORIGIN, Table
 
 _UPSERT = "upsert"
@@ -35,7 +35,7 @@ def upsert(table: Table, rows: DataFrame, key: str) -> None:
     One scan of the key column finds those rows; only the folders that hold them are rewritten.
     """
     manifest = table.manifest()
-    with cached(rows):
+    with staged(rows) as rows:
         stored = table.read(manifest.folders, with_origin=True)
         replaced = Lookup(rows.select(key), [key]).join(stored)
         _swap(table, replaced, rows, Progress(_UPSERT, manifest.version + 1), manifest)
@@ -63,11 +63,11 @@ def upsert_versions(
     if not manifest.folders or manifest.includes(progress):
         table.append(rows, progress, based_on=manifest)
         return
-    with cached(rows):
+    with staged(rows) as rows:
         offers = Lookup(rows.select(key, version.alias("offered")), [key])
         stored = table.read(manifest.folders, with_origin=True)
         gives_way = (version.isNull() | beats(F.col("offered"), version)).alias("gives_way")
-        with cached(offers.join(stored).select(key, *ORIGIN, gives_way)) as clashes:
+        with staged(offers.join(stored).select(key, *ORIGIN, gives_way)) as clashes:
             winners = rows.join(clashes.where("NOT gives_way"), key, "left_anti")
             _swap(table, clashes.where("gives_way"), winners, progress, manifest)
 
@@ -83,7 +83,7 @@ def _swap(
     block = F.shiftright("row_index", 6)
     bit = F.expr("shiftleft(1L, int(row_index & 63))")
     blocks = old.withColumn("block", block).groupBy("folder", "file_key", "block")
-    with cached(blocks.agg(F.bit_or(bit).alias("leaving"))) as bitmaps:
+    with staged(blocks.agg(F.bit_or(bit).alias("leaving"))) as bitmaps:
         touched = folders_of(bitmaps)
         marks = Lookup(bitmaps.drop("folder"), ["file_key", "block"])
         stored = table.read(touched, with_origin=True).withColumn("block", block)

@@ -52,11 +52,8 @@ def by_vocabulary(column: str) -> dict[str, str]:
     return {f"{column}_key": f"if({column} IN ({words}), {column}, '{OTHER_FOLDER}')"}
 
 
-# Messages on their way to the topic. Where a broker takes them, it assigns position and time.
-OUTBOX = Layout(
-    columns=f"message_key string, {MESSAGE}",
-    optional=("message_key", "topic_partition", "topic_offset", "broker_time"),
-)
+# Messages on their way to the topic. A broker that takes them assigns its own position and time.
+OUTBOX = Layout(columns=f"message_key string, {MESSAGE}")
 
 # Sorted so that a filter on region or product skips most of each file.
 HOT = Layout(

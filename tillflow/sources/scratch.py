@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.sources.files import Files
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path under the folder that ``spark.checkpoint.dir`` names.
@@ -22,8 +26,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` written to a scratch folder and read back: they outlive any executor."""
-    folder = scratch_folder(rows.sparkSession, label)
+def materialize(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a scratch folder and read back.
+
+    Unlike cached rows they outlive any executor, carry no lineage, and come in as few tasks as
+    their size calls for.
+    """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the new scratch folder is removed when the block ends."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        Files(rows.sparkSession, folder).remove_own(folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

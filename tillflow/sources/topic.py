@@ -97,10 +97,13 @@ class KafkaTopic:
         """How many messages wait, from the offsets that the ``source`` last reported."""
         if source is None:
             return 0
-        latest = json.loads(source.latestOffset)[self.name]
-        read = json.loads(source.endOffset)[self.name]
+        latest, read = self._offsets(source.latestOffset), self._offsets(source.endOffset)
         return sum(max(offset - read.get(partition, 0), 0) for partition, offset in latest.items())
 
+    def _offsets(self, reported: str) -> dict[str, int]:
+        """The offset per partition. Before it has any, Spark reports the text ``None``."""
+        return json.loads(reported).get(self.name, {}) if reported.startswith("{") else {}
+
 
 Topic = FolderTopic | KafkaTopic
 # A table with the outbox layout can in turn be read as a folder topic.

@@ -112,7 +112,8 @@ class Warehouse:
         """Create ``database`` with its four tables and the sales view, as far as they are missing.
 
         No data changes. The catalog lists the folders that are published at the time of the call,
-        so call it again whenever users of SQL are to see newer rows.
+        so call it again whenever users of SQL are to see newer rows. The two rollup tables hold
+        partial sums: query them with ``sum``.
         """
         tables = {
             "hot": self.hot,
