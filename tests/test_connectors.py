@@ -59,7 +59,7 @@ def test_kafka_backlog_is_the_sum_over_partitions(spark):
 
 
 def test_bootstrap_follows_the_stores_and_changes_no_data(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path)
+    warehouse = Warehouse(spark, tmp_path / "shop's sales")
     hot = frame(spark, [hot_sale("new"), hot_sale("old", timestamp=NOW - timedelta(200))], HOT_ROW)
     warehouse.bootstrap("shop")
     assert spark.table("shop.hot").isEmpty()

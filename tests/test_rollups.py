@@ -21,6 +21,12 @@ from tillflow.sources.table import ConcurrentWriteError, Table
 JANUARY = datetime(2025, 1, 31, 23, 59, 59)
 
 
+@pytest.fixture(autouse=True)
+def no_running_stream(monkeypatch):
+    """Nothing here would ever finish a half-delivered batch, so a backfill need not wait for it."""
+    monkeypatch.setattr(upkeep, "BATCH_WAIT_SECONDS", 0)
+
+
 @pytest.fixture
 def sales(spark):
     return frame(spark, [hot_sale(timestamp=JANUARY), hot_sale(product_name="Renamed")], HOT_ROW)
@@ -53,11 +59,17 @@ def test_compaction_leaves_open_months_and_all_totals(spark, tmp_path, sales):
     rollup.add(sales)
     before, open_folders = rollup.read(), folders_in(rollup.table.manifest(), [202503])
     rollup.compact_before(202503)
+    compacted = rollup.table.manifest()
     rollup.compact_before(202503)
+    assert rollup.table.manifest() == compacted
     assert_rows(rollup.read(), before)
     assert rollup.parts().count() == 3
     assert folders_in(rollup.table.manifest(), [202503]) == open_folders
 
+    rollup.add(sales)
+    rollup.compact_before(202503)
+    assert (counts(rollup), rollup.parts().count()) == ([3, 3], 4)
+
 
 def test_inserts_are_counted_once_whatever_the_refresh_times(spark, tmp_path, sales):
     for before in (JANUARY, NOW, NOW, JANUARY, NOW + timedelta(seconds=1), NOW + timedelta(days=1)):
@@ -99,6 +111,7 @@ def test_backfill_repairs_chosen_months_unless_that_would_lose_or_double(spark,
     hot.append(sales, Progress("stream", 1))
     rollup.add(sales, Progress("stream", 1))
     upkeep.backfill(rollup, hot, 202412, 202502)
+    rollup.compact_before(202503)
     upkeep.backfill(rollup, hot, 202412, 202502)
     assert counts(rollup) == [2, 1]
 

@@ -61,7 +61,7 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        return self._size.bytes <= _broadcast_limit(self.rows.sparkSession)
+        return self._size.bytes <= max(_broadcast_limit(self.rows.sparkSession), 0)
 
     def narrow(self, large: DataFrame) -> DataFrame:
         """``large`` without most rows that match nothing, where that is possible without a shuffle.

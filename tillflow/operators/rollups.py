@@ -26,6 +26,8 @@ from tillflow.sources.table import ConcurrentWriteError, Table
 
 # A month is merged as soon as it has more batches of partial sums than this.
 MAX_PARTS_PER_MONTH = 16
+# The one entry of a rollup's progress that is not about an input.
+COMPACTED_BEFORE = "compacted_before"
 
 
 @dataclass(frozen=True)
@@ -143,15 +145,22 @@ class Rollup:
         rebuilt = self.summary.of(during(sales, Period.months(first_month, last_month)))
         self.table.replace(folders, rebuilt)
 
-    def compact(self, months: Container[int]) -> None:
+    def compact(self, months: Container[int], progress: Progress | None = None) -> None:
         """Store ``months`` as one row per key. Readers get the same totals throughout."""
         folders = folders_in(self.table.manifest(), months)
         if folders:
-            self.table.replace(folders, self.summary.merge(self.table.read(folders)))
+            self.table.replace(folders, self.summary.merge(self.table.read(folders)), progress)
 
     def compact_before(self, open_month: int) -> None:
-        """Compact the closed months, those before ``open_month``."""
-        self.compact(range(open_month))
+        """Compact the closed months, those before ``open_month``.
+
+        A month that an earlier call has compacted is rewritten only if it has gained late sales.
+        """
+        manifest, progress = self.table.manifest(), Progress(COMPACTED_BEFORE, open_month)
+        done_before = manifest.progress.get(progress.source, 0)
+        parts = Counter(map(month_of, folders_in(manifest, range(open_month))))
+        months = {month for month, count in parts.items() if count > 1 or month >= done_before}
+        self.compact(months, None if manifest.includes(progress) else progress)
 
 
 def reconcile(hourly: DataFrame, sales: DataFrame, period: Period) -> DataFrame:

@@ -1,11 +1,12 @@
 """Scheduled care of stored tables: retention, merging of small files and rollup backfills."""
 
+import time
 from collections import defaultdict
 from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from tillflow.functions.times import EPOCH, TICK, Period, during, month_number_of
-from tillflow.operators.rollups import Rollup
+from tillflow.operators.rollups import COMPACTED_BEFORE, Rollup
 from tillflow.sources.folders import folders_in, folders_of, partition_of
 from tillflow.sources.manifest import Manifest, Progress
 from tillflow.sources.table import ConcurrentWriteError, Table
@@ -13,6 +14,8 @@ from tillflow.sources.table import ConcurrentWriteError, Table
 RETENTION_DAYS = 90
 # Folders whose files are this large on average are not worth rewriting.
 SMALL_FILE_BYTES = 16 * 1024**2
+# How long a backfill waits for a running batch to reach all of its tables.
+BATCH_WAIT_SECONDS = 30
 
 _RETENTION = "retention"
 
@@ -66,10 +69,21 @@ def backfill(rollup: Rollup, hot: Table, first_month: int, last_month: int) -> N
 
     Months that retention has cut into are refused: the rollup is the only record of their totals.
     """
-    totals, sales = rollup.table.manifest(), hot.manifest()
-    if has_expired(sales, Period.months(first_month, last_month).start):
-        raise ValueError(f"sales of month {first_month} have expired from {hot.location}")
-    reached = {**sales.progress, sales.table_id: sales.version}
-    if any(reached.get(source) != position for source, position in totals.progress.items()):
-        raise ConcurrentWriteError("a batch has reached only one of the hot table and the rollup")
+    totals, sales = _usable_states(rollup.table, hot, Period.months(first_month, last_month).start)
     rollup.backfill(hot.read(sales.folders), first_month, last_month, as_of=totals)
+
+
+def _usable_states(rollup: Table, hot: Table, start: datetime) -> tuple[Manifest, Manifest]:
+    """Both tables at a moment when each of the rollup's batches has reached both or neither."""
+    deadline = time.monotonic() + BATCH_WAIT_SECONDS
+    while True:
+        totals, sales = rollup.manifest(), hot.manifest()
+        if has_expired(sales, start):
+            raise ValueError(f"sales of {start:%Y-%m} have expired from {hot.location}")
+        reached = {**sales.progress, sales.table_id: sales.version}
+        inputs = totals.progress.keys() - {COMPACTED_BEFORE}
+        if all(reached.get(source) == totals.progress[source] for source in inputs):
+            return totals, sales
+        if time.monotonic() >= deadline:
+            raise ConcurrentWriteError(f"{rollup.location} is not in step with {hot.location}")
+        time.sleep(0.1)
