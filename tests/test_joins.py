@@ -25,10 +25,11 @@ def test_lookup_equals_a_plain_join(large, entries, either_join, how):
     assert_rows(Lookup(entries, ["key"]).join(large, how), large.join(entries, "key", how))
 
 
-def test_hot_and_null_keys_are_spread_over_tasks(spark, large, entries, without_broadcasts):
+@pytest.mark.parametrize(("splits", "salting"), [(16, {}), (1, {"salt_by": "id"})])
+def test_hot_and_null_keys_are_spread(spark, large, entries, without_broadcasts, splits, salting):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = Lookup(entries, ["key"]).join(large, "left")
+        joined = Lookup(entries, ["key"]).join(large.coalesce(splits), "left", **salting)
         sizes = joined.groupBy(F.spark_partition_id()).count().collect()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")

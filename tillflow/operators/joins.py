@@ -73,21 +73,24 @@ class Lookup:
         key_hash = _hash_of(self.keys, dict(large.dtypes))
         return KeyFilter(self.rows.selectExpr(key_hash)).keep(large, key_hash)
 
-    def join(self, large: DataFrame, how: str = "inner", *, may_skew: bool = True) -> DataFrame:
+    def join(
+        self, large: DataFrame, how: str = "inner", *, salt_by: str | None = "spark_partition_id()"
+    ) -> DataFrame:
         """``large`` joined with the lookup; ``how`` is ``inner`` or one of the left joins.
 
-        Where no key can be hot, clear ``may_skew`` to save the scan that looks for such keys.
+        ``salt_by`` is SQL for a number that parts the rows of a hot key, exact copies included.
+        Unlike a random number it has to be the same on a retry. Where no key can be hot, None saves
+        the scan that looks for such keys.
         """
         if self.is_small:
             return large.join(F.broadcast(self.rows), self.keys, how)
         candidates = self.narrow(large) if how in ("inner", "left_semi") else large
-        if not may_skew:
+        if salt_by is None:
             return candidates.join(self.rows.hint("merge"), self.keys, how)
         salts = 4 * int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         key_hash = _hash_of(self.keys, dict(large.dtypes))
         is_hot = f"{key_hash} IN ({', '.join(map(str, _hot_hashes(large, key_hash)))})"
-        # The input split parts exact copies too. Unlike a random salt it is the same on a retry.
-        salt = F.expr(f"if({is_hot}, pmod(spark_partition_id(), {salts}), 0)")
+        salt = F.expr(f"if({is_hot}, pmod({salt_by}, {salts}), 0)")
         every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
         copies = self.rows.withColumn(_SALT, every_salt).hint("merge")
         return candidates.withColumn(_SALT, salt).join(copies, [*self.keys, _SALT], how).drop(_SALT)

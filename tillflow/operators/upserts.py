@@ -37,7 +37,7 @@ def upsert(table: Table, rows: DataFrame, key: str) -> None:
     manifest = table.manifest()
     with staged(rows) as rows:
         stored = table.read(manifest.folders, with_origin=True)
-        replaced = Lookup(rows.select(key), [key]).join(stored)
+        replaced = Lookup(rows.select(key), [key]).join(stored, salt_by="row_index")
         _swap(table, replaced, rows, Progress(_UPSERT, manifest.version + 1), manifest)
 
 
@@ -67,7 +67,8 @@ def upsert_versions(
         offers = Lookup(rows.select(key, version.alias("offered")), [key])
         stored = table.read(manifest.folders, with_origin=True)
         gives_way = (version.isNull() | beats(F.col("offered"), version)).alias("gives_way")
-        with staged(offers.join(stored).select(key, *ORIGIN, gives_way)) as clashes:
+        matches = offers.join(stored, salt_by="row_index")
+        with staged(matches.select(key, *ORIGIN, gives_way)) as clashes:
             winners = rows.join(clashes.where("NOT gives_way"), key, "left_anti")
             _swap(table, clashes.where("gives_way"), winners, progress, manifest)
 
@@ -88,7 +89,7 @@ def _swap(
         marks = Lookup(bitmaps.drop("folder"), ["file_key", "block"])
         stored = table.read(touched, with_origin=True).withColumn("block", block)
         stays = or_zero("leaving").bitwiseAND(bit) == 0
-        kept = marks.join(stored, "left", may_skew=False).where(stays)
+        kept = marks.join(stored, "left", salt_by=None).where(stays)
         merged = kept.unionByName(new.hint("rebalance"), allowMissingColumns=True)
         table.replace(touched, merged, progress, based_on=based_on, rebalance=not marks.is_small)
 
