@@ -73,8 +73,8 @@ def benchmark_matches(
     is found only as a whole document. Null and empty texts and rows without an id match nothing.
     Rows that share an id are one document or item. Other columns are ignored.
     """
-    # The lower-case form, which has no names, finds the copies that have lost their case.
-    forms = F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text")
+    # A copy in lower or upper case seems to have no names, and one in title case nothing else.
+    forms = F.explode(F.array("text", F.lower("text"), F.initcap("text"))).alias("text")
     items = materialize(
         _windows(benchmark.select("item_id", forms), "item_id", window)
         .withColumnsRenamed({"at": "item_at", "words": "item_words", "length": "item_length"})
@@ -85,13 +85,10 @@ def benchmark_matches(
         F.broadcast(announced), _announcement() == F.col("announced"), "left_semi"
     )
     is_slot = F.col("shape").startswith("<")
-    literals = F.size(F.filter("shapes", lambda shape: ~shape.startswith("<")))
-    is_verbatim = F.lower(F.array_join("words", " ")) == F.lower(F.array_join("item_words", " "))
     aligned = F.arrays_zip(F.col("shapes").alias("shape"), "item_words", "words")
     covered = (
-        likely.select("doc_id", "hash", "at", "words")
-        .join(items.withColumn("is_telling", 2 * literals >= F.size("shapes")), "hash")
-        .where(F.col("is_telling") | is_verbatim)
+        likely.select("doc_id", "at", "words", _join_key("words"))
+        .join(items.select("*", _join_key("item_words")), "key")
         .select("*", F.posexplode(aligned).alias("step", "pair"))
         .select("*", "pair.shape")
         .select(
@@ -162,6 +159,13 @@ def _announcement() -> Column:
     return F.shiftrightunsigned("hash", 64 - _ANNOUNCED_BITS)
 
 
+def _join_key(words: str) -> Column:
+    """A window's template, and also its words if it is mostly placeholders, as in any table."""
+    literals = F.size(F.filter("shapes", lambda shape: ~shape.startswith("<")))
+    wording = F.when(2 * literals < F.size("shapes"), F.lower(F.array_join(words, " ")))
+    return F.xxhash64("hash", wording).alias("key")
+
+
 def _occurrences(covered: DataFrame) -> DataFrame:
     """Length and slot consistency per document, item and shift; each is as small as an item."""
     occurrence = ["doc_id", "item_id", "item_length", "shift"]
