@@ -29,7 +29,12 @@ _FURNITURE_WORDS = set(
 )
 # Elements that frame a page's content, whatever their class says about the layout around them.
 _FRAMES = {"article", "body", "html", "main"}
+# Class names and ids that mark an article where no element does.
+_ARTICLE_NAME = re.compile(r"(article|entry|post|story)([-_]*(body|content|text))?")
+# Class names that describe a layout, as in "with-sidebar", or an article's own heading.
+_NO_FURNITURE_NAME = re.compile(r"(has|no|with|without)[-_].*|(article|entry|post)[-_]*header")
 _WORD = re.compile(r"[a-z]+")
+_CUT_OFF_TAG = re.compile(r"</?[A-Za-z][^<>]*\Z")
 
 
 class Line(NamedTuple):
@@ -55,7 +60,7 @@ def page_lines(html: str) -> list[Line]:
     """The visible lines in page order. Unclosed, stray and cut-off tags are tolerated."""
     reader = _LineReader()
     # The parser refuses marked sections that it does not know; browsers read them as comments.
-    reader.feed(html.replace("<![", "<! ["))
+    reader.feed(_CUT_OFF_TAG.sub("", html).replace("<![", "<! ["))
     reader.close()
     reader.end_line()
     return reader.lines
@@ -117,13 +122,16 @@ class _LineReader(HTMLParser):
 
     def _describe(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         outer = self._open[-1]
+        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).lower().split()
         marks = {tag} & _FURNITURE_TAGS
-        if attrs and tag not in _FRAMES:
-            names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-            marks |= _FURNITURE_WORDS.intersection(_WORD.findall(names.lower()))
+        for name in names:
+            if tag not in _FRAMES and not _NO_FURNITURE_NAME.fullmatch(name):
+                marks |= _FURNITURE_WORDS.intersection(_WORD.findall(name))
         if outer.in_article:
             marks.discard("header")
-        is_article = tag == "article" or attrs.get("role") == "article"
+        is_article = tag == "article" or (
+            tag not in _FRAMES and any(map(_ARTICLE_NAME.fullmatch, names))
+        )
         return _Element(
             tag,
             self._elements,
