@@ -79,3 +79,20 @@ def test_new_returned_and_unsold_products(spark):
 def test_rows_from_the_cutoff_on_change_nothing(spark):
     past = sold(range(-60, 0))
     assert_rows(predicted(spark, past + sold(range(14), quantity=9)), predicted(spark, past))
+
+
+def test_sale_of_any_age_counts_but_hardly_matters(spark):
+    past = sold(range(-300, 0))
+    usual = [row.forecast_units for row in predicted(spark, past)]
+    for day in (-280, -20_000):
+        units = [row.forecast_units for row in predicted(spark, past + sold([day], quantity=50))]
+        assert units != usual and units == pytest.approx(usual, rel=0.01)
+
+
+def test_guards_against_peaks_and_fast_growth_can_be_switched_off(spark):
+    doubling = [row for day in range(-84, 0) for row in sold([day], quantity=2 ** (12 + day // 7))]
+    sales = frame(spark, doubling, COLD_SALE)
+    catalog = frame(spark, [{"product_id": "SKU_1"}], "product_id string")
+    training = forecast.training_days(sales, catalog, CUTOFF.date(), max_peak=None)
+    rows = forecast.predict(training, CUTOFF.date(), weeks=1, max_growth=None).collect()
+    assert [row.forecast_units for row in rows] == pytest.approx([2**12] * 7, rel=0.01)

@@ -10,66 +10,80 @@ from collections.abc import Mapping
 from datetime import date, timedelta
 from statistics import median
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import or_zero
 from tillflow.functions.times import Period, day_of, during
-from tillflow.sources.scratch import staged
+from tillflow.sources.scratch import materialize, staged
 from tillflow.sources.table import publish
 
-TRAINING_WEEKS = 26
 # Each week counts this much of the week after it.
 WEEKLY_DISCOUNT = 0.85
 # With this many discounted units, a product's own weekday profile and the usual one count alike.
 PROFILE_PRIOR_UNITS = 20_000
-# Faster weekly growth or decline than this factor is not carried forward.
+# By default, faster weekly growth or decline than this factor is not carried forward.
 MAX_WEEKLY_GROWTH = 1.25
+# By default, a day counts at most about this many times as much as one of the product's good days.
+MAX_PEAK = 2.0
 
 
 def write(
-    sales: DataFrame, catalog: DataFrame, cutoff: date, weeks: int, location: str
+    sales: DataFrame,
+    catalog: DataFrame,
+    cutoff: date,
+    weeks: int,
+    location: str,
+    *,
+    max_peak: float | None = MAX_PEAK,
+    max_growth: float | None = MAX_WEEKLY_GROWTH,
 ) -> DataFrame:
-    """Learn from the sales before ``cutoff``; store and return the forecasts from then on."""
-    with staged(training_days(sales, catalog, cutoff)) as training:
-        return publish(predict(training, cutoff, weeks), location)
+    """Learn from all sales before ``cutoff``; store and return the forecasts from then on.
+
+    ``max_peak`` and ``max_growth`` guard against freak days and weeks; None switches either off.
+    """
+    with staged(training_days(sales, catalog, cutoff, max_peak)) as training:
+        return publish(predict(training, cutoff, weeks, max_growth), location)
 
 
 def daily_units(sales: DataFrame, catalog: DataFrame, first: date, last: date) -> DataFrame:
     """The ``units`` of every catalog product on each date from ``first`` to ``last``, or 0."""
-    sold = (
-        during(sales, Period.dates(first, last))
-        .groupBy("product_id", day_of("timestamp").alias("date"))
-        .agg(F.sum("quantity").alias("units"))
-    )
-    days = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date")
-    return catalog.select("product_id", days).join(sold, ["product_id", "date"], "left").fillna(0)
+    sold = _units_sold(during(sales, Period.dates(first, last)))
+    return _on_every(F.sequence(F.lit(first), F.lit(last)), catalog, sold)
 
 
-def training_days(sales: DataFrame, catalog: DataFrame, cutoff: date) -> DataFrame:
-    """Daily units of the weeks before ``cutoff``, with one-off peaks cut back.
+def training_days(
+    sales: DataFrame, catalog: DataFrame, cutoff: date, max_peak: float | None = MAX_PEAK
+) -> DataFrame:
+    """Daily units of the last week before ``cutoff``, and of every earlier one that has sales.
 
-    ``age`` is 0 in the last of those weeks; ``weekday`` is 0 on that of ``cutoff``. A bulk order or
-    a flood of redeliveries says nothing about next week, so a day counts at most about twice as
-    much as one of the product's good days.
+    ``age`` counts the weeks back from 0; ``weekday`` is 0 on that of ``cutoff``. A bulk order or a
+    flood of redeliveries says nothing about next week, so unless ``max_peak`` is None, a day counts
+    at most about that many times as much as one of the product's good days.
     """
-    first, last = cutoff - timedelta(weeks=TRAINING_WEEKS), cutoff - timedelta(days=1)
+    last = cutoff - timedelta(days=1)
+    age = (F.datediff(F.lit(last), "date") / 7).cast("int").alias("age")
+    sold = materialize(_units_sold(during(sales, Period(end=Period.dates(last, last).end))))
+    ages = {0, *(row.age for row in sold.select(age).distinct().collect())}
+    weeks = F.transform(F.lit(sorted(ages)), lambda week: F.sequence(week * 7, week * 7 + 6))
+    dates = F.transform(F.flatten(weeks), lambda back: F.date_sub(F.lit(last), back))
+
     product = Window.partitionBy("product_id")
     launch = F.min(F.when(F.col("units") != 0, F.col("date"))).over(product)
-    days = daily_units(sales, catalog, first, last).withColumn("on_sale", F.col("date") >= launch)
-    # Over a week at least, so that a product's very first day cannot be its own yardstick.
-    is_typical = F.col("on_sale") | (F.col("date") > F.lit(last - timedelta(days=7)))
-    good_day = F.percentile_approx(F.when(is_typical, F.abs("units")), 0.85).over(product)
-    return days.withColumn("ceiling", 2 * good_day + 10).select(
-        "product_id",
-        "on_sale",
-        (F.datediff(F.lit(last), "date") / 7).cast("int").alias("age"),
-        F.pmod(F.datediff("date", F.lit(cutoff)), F.lit(7)).alias("weekday"),
-        F.greatest(F.least("units", "ceiling"), -F.col("ceiling")).alias("units"),
-    )
-
-
-def predict(training: DataFrame, cutoff: date, weeks: int = 2) -> DataFrame:
+    days = _on_every(dates, catalog, sold).withColumn("on_sale", F.col("date") >= launch)
+    if max_peak is not None:
+        # Over a week at least, so that a product's very first day cannot be its own yardstick.
+        is_typical = F.col("on_sale") | (F.col("date") > F.lit(last - timedelta(days=7)))
+        good_day = F.percentile_approx(F.when(is_typical, F.abs("units")), 0.85).over(product)
+        ceiling = F.ceil(max_peak * good_day) + 10
+        days = days.withColumn("units", F.greatest(F.least("units", ceiling), -ceiling))
+    weekday = F.pmod(F.datediff("date", F.lit(cutoff)), F.lit(7)).alias("weekday")
+    return days.select("product_id", "on_sale", age, weekday, "units")
+
+
+def predict(
+    training: DataFrame, cutoff: date, weeks: int = 2, max_growth: float | None = MAX_WEEKLY_GROWTH
+) -> DataFrame:
     """``forecast_units`` per product and date for ``weeks`` from ``cutoff`` on.
 
     ``training`` comes from :func:`training_days` and is read twice. Only the totals of all
@@ -80,12 +94,15 @@ def predict(training: DataFrame, cutoff: date, weeks: int = 2) -> DataFrame:
         by_week[age] += units
         by_weekday[weekday] += max(units, 0)
     growth = _weekly_growth(by_week)
+    if max_growth is not None:
+        growth = min(max(growth, 1 / max_growth), max_growth)
     profile = F.lit([(by_weekday[day] + 1) / (by_weekday.total() + 7) for day in range(7)])
 
-    weight = F.pow(F.lit(WEEKLY_DISCOUNT), "age")
+    # In a decline the larger old weeks are discounted that much more, so that they still fade.
+    discount = WEEKLY_DISCOUNT * min(growth, 1)
     weekdays = training.groupBy("product_id", "weekday").agg(
-        F.sum(weight * F.col("units")).alias("units"),
-        F.sum(F.when(F.col("on_sale"), weight / F.pow(F.lit(growth), "age"))).alias("weeks"),
+        F.sum(F.pow(F.lit(discount), "age") * F.col("units")).alias("units"),
+        F.sum(F.when(F.col("on_sale"), F.pow(F.lit(discount / growth), "age"))).alias("weeks"),
     )
     product = Window.partitionBy("product_id")
     usual_share = profile[F.col("weekday")]
@@ -106,6 +123,16 @@ def predict(training: DataFrame, cutoff: date, weeks: int = 2) -> DataFrame:
     )
 
 
+def _units_sold(sales: DataFrame) -> DataFrame:
+    days = sales.groupBy("product_id", day_of("timestamp").alias("date"))
+    return days.agg(F.sum("quantity").alias("units"))
+
+
+def _on_every(dates: Column, catalog: DataFrame, sold: DataFrame) -> DataFrame:
+    days = catalog.select("product_id", F.explode(dates).alias("date"))
+    return days.join(sold, ["product_id", "date"], "left").fillna(0)
+
+
 def _weekly_growth(units_by_age: Mapping[int, int]) -> float:
     """The median growth between weeks half the history apart; an odd week cannot sway it."""
     ages = sorted(age for age, units in units_by_age.items() if units > 0)
@@ -114,5 +141,4 @@ def _weekly_growth(units_by_age: Mapping[int, int]) -> float:
         math.log(units_by_age[newer] / units_by_age[older]) / (older - newer)
         for newer, older in zip(ages, ages[half:])
     ]
-    growth = math.exp(median(rates)) if len(rates) > 2 else 1.0
-    return min(max(growth, 1 / MAX_WEEKLY_GROWTH), MAX_WEEKLY_GROWTH)
+    return math.exp(median(rates)) if len(rates) > 2 else 1.0
