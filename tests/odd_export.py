@@ -9,7 +9,17 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from tests.rows import MILLISECOND, NOW, change, envelope_text, hot_sale, message, sale, upload
+from tests.rows import (
+    MILLISECOND,
+    NOW,
+    change,
+    envelope_text,
+    hot_sale,
+    message,
+    sale,
+    upload,
+    with_fields,
+)
 from tillflow.functions.times import EPOCH
 from tillflow.schemas import SALE_FIELDS, TEXT_FIELDS
 
@@ -71,6 +81,9 @@ def tables() -> dict[str, list[dict]]:
         "pos_changes": _changes(rng),
         "offset_samples": _offset_samples(rng),
         "query_timings": _timings(rng),
+        "run_messages": [message(offset, None) for offset in range(2**33, 2**33 + 40)],
+        "run_hot_rows": [message(2**33 + rng.randrange(50), None) | hot[0] for _ in range(40)],
+        "run_quarantine": [message(2**33 + rng.randrange(50), "{") for _ in range(9)],
         "product_catalog": [
             _product("SKU_1", "dairy"),
             _product("SKU_2", ""),
@@ -108,6 +121,11 @@ def _messages(rng: random.Random, sales: list[dict]) -> list[dict]:
     texts += [envelope_text(sale(), {"fields": fields}) for fields in declared]
     texts += [envelope_text(sale("q", quantity=units)) for units in (-1, 256, 2**31, "3", 3.0)]
     texts += [envelope_text(sale("a", total_amount=amount)) for amount in (1.005, 1e13, None, "1")]
+    texts += [
+        envelope_text(sale("p", promo_code=code), with_fields(**declared))
+        for code in ("SPRING", "", None, 7)
+        for declared in ({}, {"promo_code": "string"}, {"promo_code": "int32"}, {"Promo_code": "x"})
+    ]
     texts += [None, "", "{}", "[]", '{"payload": 1}', whole + "x", *[whole[:-1]] * 350]
     rng.shuffle(texts)
     offsets = sorted(rng.sample(range(len(texts) + 30), len(texts)))
@@ -158,8 +176,8 @@ def _offset_samples(rng: random.Random) -> list[dict]:
             "topic_partition": partition,
             "consumer_group": group,
             "sample_time": NOW + timedelta(minutes=20 * step),
-            "end_offset": 5000,
-            "committed_offset": rng.choice([None, 0, 0, 4999, 6000]),
+            "end_offset": rng.choice([5000, 5000, 4999, 6500]),
+            "committed_offset": rng.choice([None, 0, 0, 4999, 5000, 6000]),
         }
         for partition in range(4)
         for group in ("hot_path", "Hot_path")

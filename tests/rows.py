@@ -55,6 +55,12 @@ def envelope_text(row: Mapping, schema: Mapping | None = STANDARD_SCHEMA) -> str
     return json.dumps({"schema": schema, "payload": payload})
 
 
+def with_fields(**types: str) -> dict:
+    """The standard schema with further fields."""
+    added = [{"field": name, "type": kind, "optional": True} for name, kind in types.items()]
+    return {**STANDARD_SCHEMA, "fields": [*STANDARD_SCHEMA["fields"], *added]}
+
+
 def message(offset: int, content: Mapping | str | None, **changes) -> dict:
     """A topic message that holds a sale or the given text."""
     raw = envelope_text(content) if isinstance(content, Mapping) else content

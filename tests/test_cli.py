@@ -8,10 +8,8 @@ import pytest
 
 from tests.rows import NOW, add_file, change, sale, upload
 from tillflow.cli import main
-from tillflow.operators.changes import CorrectedSales
-from tillflow.operators.daily_mart import DailyMart
 from tillflow.schemas import CHANGE, LANDED_ROW, PRODUCT, REQUEST, UPLOAD
-from tillflow.sources.table import Table
+from tillflow.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -43,7 +41,9 @@ def test_from_requests_to_reports(spark, run, tmp_path, capsys):
     (report,) = run("catch-up", store, topic, *at_now)
     assert (report["revenue_realtime"], report["revenue_historical"]) == (1000, 2000)
 
-    run("expire", store, *at_now)
+    (left,) = run("expire", store, *at_now)
+    assert left["path"].endswith("event_month=202408")
+    run("repair-history", store)
     run("compact", store, *at_now)
     run("backfill", store, "hourly", 202503, 202503)
     run("bootstrap", store, "--database", "from_cli")
@@ -54,6 +54,8 @@ def test_from_requests_to_reports(spark, run, tmp_path, capsys):
     assert run("sql", store, "SELECT sum(tx_count) AS n FROM pos_hourly_agg") == [{"n": 3}]
 
     assert len(run("dashboard", store, *at_now, "--zone", "Asia/Ho_Chi_Minh")) == 8
+    assert len(run("dashboard", store, *at_now)) == spark.table("from_cli.live_panels").count()
+    assert len(run("sql-dashboard", store, *at_now)) == 14
     assert len(run("metrics-dashboard", store, "--cutoff", "2025-03-17")) == 6
     asked = json.dumps({"measures": ["transactionCount"]})
     assert run("load-metrics", store, asked) == [{"tx_count": 5}]
@@ -64,22 +66,28 @@ def test_from_requests_to_reports(spark, run, tmp_path, capsys):
     log = add_file(tmp_path / "log", [change(1, "d", "earlier")], CHANGE)
     run("apply-changes", store, log)
     run("refresh-mart", store, "--changes", log)
-    assert CorrectedSales(spark, str(store / "corrected")).read().count() == 2
-    assert DailyMart(spark, str(store / "daily_mart")).read().count() == 2
+    assert Warehouse(spark, store).corrected.read().count() == 2
+    assert Warehouse(spark, store).daily_mart.read().count() == 2
 
     catalog = add_file(tmp_path / "catalog", [{"product_id": "SKU_1", "category": "x"}], PRODUCT)
     assert [row["tx_count"] for row in run("build-star", store, catalog)] == [2]
     assert len(run("forecast-demand", store, catalog, *at_now)) == 14
     landed = [sale("today", region="hn", file_id=1, row_no=1, landed_at=NOW)]
     run("merge-history", store, add_file(tmp_path / "landed", landed, LANDED_ROW))
+    assert spark.table("from_cli.historical").where("region = 'hn'").count() == 1
     report = run("check-history", store, catalog)
     assert [row["test_name"] for row in report if not row["passed"]] == ["accepted_region"]
     run("replay-history", store, tmp_path / "replayed")
-    assert Table(spark, tmp_path / "replayed").read().count() == 3
+    assert spark.read.parquet(str(tmp_path / "replayed")).count() == 3
     run("published", store, "dashboards/live")
     assert capsys.readouterr().out.count("panel=") == 8
 
 
+def test_delays_from_a_folder_of_samples(run, tmp_path, odd_dir):
+    alerts = run("watch-delays", tmp_path, f"{odd_dir}/offset_samples.parquet")
+    assert alerts and all(row["delay_ms"] > 30_000 for row in alerts)
+
+
 def test_plan_over_an_export(run, odd_dir):
     days = run("plan", "daily_trend_30d", odd_dir, "--now", "2025-01-31T06:00+07:00")
     assert sorted(row["date"] for row in days) == [f"2025-01-{day:02}" for day in range(1, 31)]

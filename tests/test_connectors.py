@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.rows import MILLISECOND, NOW, frame, hot_sale, sale
+from tillflow import commands
 from tillflow.functions.times import Period, during
 from tillflow.operators import upkeep
 from tillflow.schemas import COLD_SALE, HOT_ROW, SALE_FIELDS
@@ -42,6 +43,22 @@ def test_database_slices_share_the_period_evenly(spark, stored):
     assert_rows(sizes, [(0, 9), (1, 9), (2, 9)])
 
 
+def test_busy_hour_is_shared_among_the_slices(spark, stored):
+    times = [NOW - timedelta(days=days) for days in (100, 20_000)]
+    times += [NOW + timedelta(seconds=second) for second in range(398)]
+    frame(spark, [sale(timestamp=time) for time in times], COLD_SALE).write.jdbc(stored[1], "busy")
+    rows = DatabaseTable(stored[1], "busy", slices=4).read(spark)
+    sizes = rows.selectExpr("spark_partition_id() AS slice").groupBy("slice").count().collect()
+    assert [size["count"] for size in sizes] == pytest.approx([100] * 4, abs=2)
+
+
+def test_database_is_joined_to_the_history(spark, tmp_path, stored):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.historical.table.append(frame(spark, [sale(), sale(region=None)], COLD_SALE))
+    report = commands.federate(warehouse, stored[1], "sales").select("region", "total_transactions")
+    assert_rows(report, [("HN", 21), ("HN ", 20), ("", 20), (None, 1)])
+
+
 def test_kafka_records_map_to_messages_and_back(spark):
     records = spark.sql(
         "SELECT 3 AS partition, 7L AS offset, binary('{}') AS value, "
@@ -53,9 +70,10 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert_rows(topic.to_kafka_records(keyed), [("HN", "{}")])
 
 
-def test_kafka_backlog_is_the_sum_over_partitions(spark):
+def test_kafka_backlog_is_known_per_partition(spark):
     source = SimpleNamespace(latestOffset='{"s": {"0": 9, "1": 4}}', endOffset='{"s": {"0": 7}}')
-    assert topic.topic_at("kafka://broker:9092/s").backlog(spark, source, consumed=0) == 6
+    offsets = topic.topic_at("kafka://broker:9092/s").offsets(spark, source, consumed=0)
+    assert {partition: each.backlog for partition, each in offsets.items()} == {0: 2, 1: 4}
 
 
 def test_bootstrap_follows_the_stores_and_changes_no_data(spark, tmp_path):
@@ -65,11 +83,13 @@ def test_bootstrap_follows_the_stores_and_changes_no_data(spark, tmp_path):
     assert spark.table("shop.hot").isEmpty()
     for _ in range(2):
         warehouse.load(hot, frame(spark, [sale(region=None), sale(region="")], COLD_SALE))
+        assert spark.table("shop.hot").count() == spark.table("shop.hourly").count() == 2
         warehouse.bootstrap("shop")
     assert_rows(spark.table("shop.hot_sales"), hot.select(*SALE_FIELDS))
     assert_rows(spark.table("shop.historical").select("region"), [(None,), ("",)])
 
-    upkeep.expire(warehouse.hot, NOW)
+    upkeep.expire(Warehouse(spark, warehouse.location).hot, NOW)
+    assert spark.table("shop.hot").count() == 1
     files = set(tmp_path.rglob("*.parquet"))
     warehouse.bootstrap("shop")
     assert_rows(spark.table("shop.hot_sales").select("transaction_id"), [("new",)])
@@ -80,6 +100,6 @@ def test_bootstrap_leaves_a_foreign_table_of_the_same_name_alone(spark, tmp_path
     spark.sql("CREATE DATABASE taken")
     rows = spark.range(3).selectExpr("id", "id AS batch")
     rows.write.partitionBy("batch").saveAsTable("taken.hot")
-    with pytest.raises(ValueError, match="not an external table"):
+    with pytest.raises(ValueError, match="does not stand for"):
         Warehouse(spark, tmp_path).bootstrap("taken")
     assert spark.table("taken.hot").count() == 3

@@ -216,3 +216,11 @@ def test_published_message_declares_the_standard_schema(spark):
     submitted = frame(spark, [{"request_id": 1, "received_at": NOW, "body": body}], REQUEST)
     sent = json.loads(requests.to_messages(requests.validate(submitted)).first().raw)
     assert sent == {"schema": envelope.STANDARD_SCHEMA, "payload": sale(timestamp=1742297400000)}
+
+
+def test_amount_beyond_a_double_is_published_with_its_written_digits(spark):
+    body = record('"2025-03-18T11:30:00"', unit_price="1.5e999", total_amount="-2E+400")
+    rows = frame(spark, [{"request_id": 1, "received_at": NOW, "body": body}], REQUEST)
+    raw = requests.to_messages(requests.validate(rows)).first().raw
+    payload = json.loads(raw, parse_float=str)["payload"]
+    assert (payload["unit_price"], payload["total_amount"]) == ("1.5e999", "-2E+400")

@@ -6,14 +6,19 @@ from datetime import timedelta
 import pytest
 
 from tests.compare import assert_rows
-from tests.rows import NOW, change, frame, hot_sale, sale, upload
+from tests.rows import NOW, change, frame, hot_sale, message, sale, upload
+from tests.work import measured
 from tillflow.operators import history, star_schema
 from tillflow.operators.daily_mart import DailyMart
+from tillflow.operators.dedup import FirstDeliveries
 from tillflow.operators.uploads import Staging
-from tillflow.schemas import CHANGE, COLD_SALE, HOT_ROW, UPLOAD
-from tillflow.sources import exports, layouts
-from tillflow.sources.folders import partition_of
+from tillflow.operators.upserts import KeyedTable
+from tillflow.schemas import CHANGE, COLD_SALE, HOT_ROW, LANDED_ROW, MESSAGE, UPLOAD
+from tillflow.sources import exports
+from tillflow.sources.layouts import Layout
+from tillflow.sources.scratch import materialize
 from tillflow.sources.table import Table
+from tillflow.warehouse import Warehouse
 
 DAYS = [NOW + timedelta(days=number) for number in range(4)]
 
@@ -29,44 +34,123 @@ def test_staging_takes_each_row_once_and_keeps_what_it_has(spark, tmp_path, eith
     assert_rows(staging.accepted().select("transaction_id"), [("a",), ("A",)])
 
 
-def test_merging_again_changes_nothing(spark, tmp_path, odd_dir):
-    table = Table(spark, tmp_path / "history", layouts.HISTORY)
-    set_aside = Table(spark, tmp_path / "aside", history.WITHOUT_ID)
+def merge(stores: Warehouse, *sales: dict) -> None:
+    landed = [{"file_id": 1, "row_no": n, "landed_at": NOW, **row} for n, row in enumerate(sales)]
+    set_aside = stores.table("aside", history.LANDED_WITHOUT_ID)
+    stores.historical.merge(frame(stores.spark, landed, LANDED_ROW), set_aside)
+
+
+def test_merging_again_and_folding_change_nothing(spark, tmp_path, odd_dir):
+    stored = Warehouse(spark, tmp_path).historical
+    set_aside = Table(spark, tmp_path / "aside", history.LANDED_WITHOUT_ID)
     landed = exports.landed(spark, odd_dir)
-    table.append(exports.history(spark, odd_dir))
-    history.merge(landed, table, set_aside)
-    once = table.read()
-    history.merge(landed, table, set_aside)
-    assert_rows(table.read(), once)
+    stored.table.append(exports.history(spark, odd_dir))
+    stored.merge(landed, set_aside)
+    once = stored.read([history.ORIGIN]).collect()
+    for step in (lambda: stored.merge(landed, set_aside), stored.fold) * 2:
+        step()
+        assert_rows(stored.read([history.ORIGIN]), once)
+    assert_rows(stored.table.read(extra=[history.ORIGIN]), once)
     assert_rows(set_aside.read(), landed.where("coalesce(transaction_id, '') = ''"))
 
 
+@pytest.mark.parametrize("folds_between", [False, True])
+def test_merge_replaces_only_the_rows_stored_before_it(spark, tmp_path, folds_between):
+    stores = Warehouse(spark, tmp_path)
+    stores.historical.table.append(frame(spark, [sale(quantity=1)], COLD_SALE))
+    merge(stores, sale(quantity=2))
+    merge(stores, sale(quantity=3, region="DN"))
+    if folds_between:
+        stores.historical.fold()
+    stores.historical.table.append(frame(spark, [sale(quantity=4)], COLD_SALE))
+    assert_rows(stores.historical.read().select("quantity"), [(3,), (4,)])
+    stores.historical.compact()
+    assert_rows(stores.historical.table.read().select("quantity"), [(3,), (4,)])
+
+
+def test_one_row_batch_costs_the_same_in_a_ten_times_larger_table(spark, tmp_path):
+    columns = f"{MESSAGE}, {COLD_SALE}"
+    one = materialize(frame(spark, [message(0, None) | sale("7")], columns))
+    costs = []
+    for size in (300, 3_000):
+        stores = Warehouse(spark, tmp_path / str(size))
+        ids = f"explode(transform(sequence(1, {size}), n -> string(n))) AS transaction_id"
+        sales = one.drop("transaction_id").selectExpr("*", ids)
+        firsts = FirstDeliveries(spark, stores.path("firsts"))
+        firsts.add(sales)
+        stores.historical.table.append(sales)
+        stores.corrected.corrections.add(sales.selectExpr("*", "1 change_seq", "false is_deleted"))
+        with measured(spark) as work:
+            firsts.add(one)
+            merge(stores, sale("7"))
+            stores.corrected.add(frame(spark, [change(2, "u", "7")], CHANGE))
+        costs.append(work)
+    assert costs[0] == costs[1] and costs[0].rows_written == 3
+
+
+def test_keyed_table_folds_its_recent_batches(spark, tmp_path):
+    table = Table(spark, tmp_path, Layout("key bigint, version bigint"))
+    keyed = KeyedTable(table, ["key"], ["version"], fold_every=2)
+    for version in (3, 1, 5, 2, 4):
+        keyed.add(spark.createDataFrame([(0, version), (version, version)], table.layout.columns))
+    assert [(each.first, each.last) for each in table.listing().folders] == [(1, 2), (3, 4), (5, 5)]
+    keyed.fold()
+    assert_rows(table.read(), [(0, 5), *((n, n) for n in range(1, 6))])
+
+
+def test_gap_repair_adds_missing_sales_once(spark, tmp_path):
+    stores, old = Warehouse(spark, tmp_path), {"timestamp": NOW - timedelta(days=2)}
+    stores.historical.table.append(frame(spark, [sale("known")], COLD_SALE))
+    hot = [hot_sale(name, **old) for name in ("known", "lost", "lost", "", "")] + [hot_sale("new")]
+    set_aside = stores.table("aside", history.HOT_WITHOUT_ID)
+    for _ in range(2):
+        stores.historical.repair(frame(spark, hot, HOT_ROW), NOW, set_aside)
+    assert_rows(stores.historical.read().select("transaction_id"), [("known",), *[("lost",)] * 2])
+    assert set_aside.read().count() == 2
+
+
 def test_mart_rewrites_only_the_dates_that_changed(spark, tmp_path):
-    mart, rebuilt = DailyMart(spark, str(tmp_path / "a")), DailyMart(spark, str(tmp_path / "b"))
-    sales = [sale("moved", timestamp=DAYS[0]), sale("stays", timestamp=DAYS[3])]
-    log = []
+    stores, rebuilt = Warehouse(spark, tmp_path), DailyMart(spark, str(tmp_path / "rebuilt"))
+    mart = stores.daily_mart
 
-    def rewritten_days() -> list[int]:
-        before = set(mart.table.manifest().folders)
-        inputs = frame(spark, sales, COLD_SALE), frame(spark, log, CHANGE)
-        mart.refresh(*inputs)
-        rebuilt.refresh(*inputs, full=True)
+    def rewritten_days(*log: dict) -> list[int]:
+        before = set(mart.table.listing().folders)
+        if log:
+            stores.corrected.add(frame(spark, log, CHANGE))
+        mart.refresh(stores.corrected)
+        rebuilt.refresh(stores.corrected, full=True)
         assert_rows(mart.read(), rebuilt.read())
-        after = set(mart.table.manifest().folders)
-        changed = {partition_of(folder)["date"] for folder in before ^ after}
+        changed = {folder.values["date"] for folder in before ^ set(mart.table.listing().folders)}
         return [number for number, day in enumerate(DAYS) if str(day.date()) in changed]
 
+    sales = [sale("moved", timestamp=DAYS[0]), sale("stays", timestamp=DAYS[3])]
+    stores.historical.table.append(frame(spark, sales, COLD_SALE))
     assert rewritten_days() == [0, 3]
-    log.append(change(2, "u", "moved", timestamp=DAYS[1]))
-    assert rewritten_days() == [0, 1]
-    log.append(change(1, "u", "moved", timestamp=DAYS[3]))
-    assert rewritten_days() == []
-    log.append(change(3, "u", "moved", timestamp=DAYS[2]))
-    assert rewritten_days() == [1, 2]
-    sales.append(sale("loaded later", timestamp=DAYS[3]))
+    assert rewritten_days(change(2, "u", "moved", timestamp=DAYS[1])) == [0, 1]
+    assert rewritten_days(change(1, "u", "moved", timestamp=DAYS[3])) == []
+    assert rewritten_days(change(3, "u", "moved", timestamp=DAYS[2])) == [1, 2]
+    stores.historical.table.append(frame(spark, [sale("later", timestamp=DAYS[3])], COLD_SALE))
     assert rewritten_days() == [3]
     assert_rows(mart.read().select("tx_count", "refreshed"), [(1, True), (2, False)])
 
+    merge(stores, sale("stays", timestamp=DAYS[3], total_amount=999.0))
+    assert rewritten_days() == [3]
+    merge(stores, sale("stays", timestamp=DAYS[1], total_amount=5.0))
+    stores.compact(NOW)
+    assert rewritten_days() == [1, 3]
+    assert_rows(mart.read().select("revenue"), [(5.0,), (1000.0,), (1000.0,)])
+
+
+def test_mart_refresh_after_a_load_reads_only_its_date(spark, tmp_path):
+    stores = Warehouse(spark, tmp_path)
+    stores.historical.table.append(frame(spark, [sale(timestamp=DAYS[0])] * 500, COLD_SALE))
+    stores.daily_mart.refresh(stores.corrected)
+    stores.historical.table.append(frame(spark, [sale(timestamp=DAYS[2])], COLD_SALE))
+    with measured(spark) as work:
+        stores.daily_mart.refresh(stores.corrected)
+    assert work.rows_read < 10
+    assert_rows(stores.daily_mart.read().select("tx_count"), [(500,), (1,)])
+
 
 @pytest.mark.parametrize("dimension", ["dim_date", "dim_product", "dim_outlet"])
 def test_missing_and_repeated_dimension_rows_are_found(spark, odd_dir, dimension):

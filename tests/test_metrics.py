@@ -7,6 +7,8 @@ import pytest
 from tests.compare import assert_rows
 from tests.rows import NOW, frame, sale
 from tillflow.functions.times import Period, zone_named
+from tillflow.operators import upkeep
+from tillflow.operators.history import LANDED_WITHOUT_ID
 from tillflow.operators.metric_requests import Filter, InvalidRequest, Request
 from tillflow.operators.metrics import PREAGGREGATE, SalesModel
 from tillflow.schemas import COLD_SALE
@@ -62,6 +64,26 @@ def test_warehouse_model_joins_both_rollups_at_the_cutoff(spark, tmp_path, odd_d
     assert warehouse.model(NOW).source_for(asked) == "raw"
 
 
+def test_default_model_is_served_from_totals_that_follow_every_change(spark, tmp_path, odd_dir):
+    hot, landed = exports.hot(spark, odd_dir), exports.landed(spark, odd_dir)
+    changes = [
+        lambda stores: None,
+        lambda stores: stores.load(hot, exports.history(spark, odd_dir)),
+        lambda stores: stores.expire(NOW),
+        lambda stores: (stores.hot.append(hot), stores.historical.table.append(landed)),
+        lambda stores: upkeep.expire(stores.hot, NOW),
+        lambda stores: stores.historical.merge(landed, stores.table("aside", LANDED_WITHOUT_ID)),
+        lambda stores: (stores.hot.append(hot), stores.compact(NOW)),
+        lambda stores: (stores.hot.append(hot), upkeep.compact_files(stores.hot)),
+    ]
+    asked = Request(dimensions=["region", "category"], grain="hour")
+    for change in changes:
+        change(Warehouse(spark, tmp_path))
+        model = Warehouse(spark, tmp_path).model()
+        assert all("/preaggregate/" in path for path in model.load(asked).inputFiles())
+        assert_rows(model.load(asked), SalesModel(model.sales).load(asked))
+
+
 @pytest.mark.parametrize(
     ("condition", "regions"),
     [

@@ -7,12 +7,14 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.rows import NOW, frame, hot_sale
+from tillflow import commands
 from tillflow.functions.times import Period, zone_named
 from tillflow.operators import panels
 from tillflow.operators.panels import Clock
 from tillflow.operators.rollups import HOURLY
 from tillflow.schemas import HOT_ROW
-from tillflow.sources.table import Table
+from tillflow.sources import exports
+from tillflow.warehouse import Warehouse
 
 
 @pytest.mark.parametrize(
@@ -45,13 +47,28 @@ def test_today_follows_the_dashboard_zone():
 
 def test_refresh_writes_json_lines_and_replaces_the_previous_panels(spark, tmp_path):
     hot = frame(spark, [hot_sale()], HOT_ROW)
-    output = Table(spark, tmp_path, panels.LIVE_PANELS, reader_grace=timedelta(0))
-    panels.refresh(hot, HOURLY.of(hot), Clock(NOW), output)
-    assert output.read().select("panel").distinct().count() == 8
-    (path,) = tmp_path.glob("*/panel=top_products/*.json")
+    Warehouse(spark, tmp_path).load(hot, hot)
+    commands.bootstrap(Warehouse(spark, tmp_path), "refreshed")
+    for _ in range(2):
+        commands.dashboard(Warehouse(spark, tmp_path), NOW)
+    assert spark.table("refreshed.live_panels").count() == 8
+    (path,) = tmp_path.glob("dashboards/live/*/rewrite=2/*/panel=top_products/*.json")
     assert json.loads(path.read_text()) == {"label": "Milk", "value": 1000}
 
-    panels.refresh(hot, HOURLY.of(hot), Clock(NOW + timedelta(days=1)), output)
-    assert not path.exists()
+    shown = commands.dashboard(Warehouse(spark, tmp_path), NOW + timedelta(days=1))
     zeros = [(name, 0) for name in ("revenue_today", "transactions_today", "units_today")]
-    assert_rows(output.read().select("panel", "value"), [*zeros, ("avg_basket_today", None)])
+    for rows in (shown, spark.table("refreshed.live_panels")):
+        assert_rows(rows.select("panel", "value"), [*zeros, ("avg_basket_today", None)])
+
+
+def test_refresh_scans_the_hot_table_once(spark, odd_dir):
+    hourly = HOURLY.of(frame(spark, [hot_sale()], HOT_ROW))
+    rows = panels.all_panels(exports.hot(spark, odd_dir), hourly, Clock(NOW))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_chart_can_reach_back_before_midnight(spark):
+    midnight = datetime(2025, 3, 18)
+    hot = frame(spark, [hot_sale(timestamp=midnight - timedelta(minutes=5))], HOT_ROW)
+    shown = panels.all_panels(hot, HOURLY.of(hot), Clock(midnight)).where("value > 0")
+    assert_rows(shown.select("panel"), [("region_minute_revenue",), ("minute_transactions",)])

@@ -6,9 +6,9 @@ from importlib import import_module
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.compare import assert_matches_sql
-from tillflow.operators import joins
+from tests.compare import assert_matches_sql, assert_rows
 from tillflow.plans import all_plans
+from tillflow.sources import exports
 
 PLANS = all_plans()
 
@@ -69,10 +69,11 @@ def test_plan_needs_no_broadcast(spark, odd_dir, without_broadcasts, name):
     assert_matches_sql(PLANS[name](spark, odd_dir), sql_of(name), odd_dir)
 
 
-def test_search_for_repeats_changes_no_result(spark, odd_dir, monkeypatch):
-    name = "redelivery_report"
-    monkeypatch.setattr(joins, "SEARCH_REPEATS_FROM", 0)
-    assert_matches_sql(PLANS[name](spark, odd_dir), sql_of(name), odd_dir)
+def test_completeness_covers_every_row_of_both_paths(spark, sample_dir):
+    hours = PLANS["landing_completeness"](spark, sample_dir)
+    totals = hours.groupBy().sum("hot_rows", "landed_rows")
+    tables = exports.hot(spark, sample_dir), exports.landed(spark, sample_dir)
+    assert_rows(totals, [[rows.count() for rows in tables]])
 
 
 @pytest.mark.parametrize(

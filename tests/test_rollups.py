@@ -11,12 +11,10 @@ from tillflow.functions.times import Period
 from tillflow.operators import rollups, upkeep
 from tillflow.operators.rollups import HOURLY, PRODUCT_DAILY, Rollup
 from tillflow.operators.totals import totals
-from tillflow.operators.upserts import upsert
 from tillflow.schemas import HOT_ROW
 from tillflow.sources import layouts
-from tillflow.sources.folders import folders_in
-from tillflow.sources.manifest import Progress
-from tillflow.sources.table import ConcurrentWriteError, Table
+from tillflow.sources.batches import Progress
+from tillflow.sources.table import Table
 
 JANUARY = datetime(2025, 1, 31, 23, 59, 59)
 
@@ -57,14 +55,14 @@ def test_compaction_leaves_open_months_and_all_totals(spark, tmp_path, sales):
     rollup = Rollup(spark, tmp_path, PRODUCT_DAILY)
     rollup.add(sales)
     rollup.add(sales)
-    before, open_folders = rollup.read(), folders_in(rollup.table.manifest(), [202503])
+    before, open_folders = rollup.read(), rollup.table.listing().in_months([202503])
     rollup.compact_before(202503)
-    compacted = rollup.table.manifest()
+    compacted = rollup.table.listing()
     rollup.compact_before(202503)
-    assert rollup.table.manifest() == compacted
+    assert rollup.table.listing() == compacted
     assert_rows(rollup.read(), before)
     assert rollup.parts().count() == 3
-    assert folders_in(rollup.table.manifest(), [202503]) == open_folders
+    assert rollup.table.listing().in_months([202503]) == open_folders
 
     rollup.add(sales)
     rollup.compact_before(202503)
@@ -87,7 +85,7 @@ def test_follower_counts_appends_but_not_rewrites(spark, tmp_path, sales):
     assert counts(rollup) == [3, 3]
 
     hot.append(sales)
-    with pytest.raises(ConcurrentWriteError):
+    with pytest.raises(TimeoutError):
         upkeep.backfill(rollup, hot, 202501, 202501)
     rollup.follow(hot)
     upkeep.compact_files(hot)
@@ -96,15 +94,6 @@ def test_follower_counts_appends_but_not_rewrites(spark, tmp_path, sales):
     assert counts(rollup) == [4, 4]
 
 
-def test_follower_starts_over_after_an_upsert(spark, tmp_path, sales):
-    hot, rollup = Table(spark, tmp_path / "hot", layouts.HOT), Rollup(spark, tmp_path / "r", HOURLY)
-    hot.append(sales)
-    rollup.follow(hot)
-    upsert(hot, frame(spark, [hot_sale(total_amount=7)], HOT_ROW), "transaction_id")
-    rollup.follow(hot)
-    assert_rows(rollup.read().select("revenue"), [(7,)])
-
-
 def test_backfill_repairs_chosen_months_unless_that_would_lose_or_double(spark, tmp_path, sales):
     hot, rollup = Table(spark, tmp_path / "hot", layouts.HOT), Rollup(spark, tmp_path / "r", HOURLY)
     hot.append(sales, Progress("stream", 0))
@@ -116,7 +105,7 @@ def test_backfill_repairs_chosen_months_unless_that_would_lose_or_double(spark,
     assert counts(rollup) == [2, 1]
 
     hot.append(sales, Progress("stream", 2))
-    with pytest.raises(ConcurrentWriteError):
+    with pytest.raises(TimeoutError):
         upkeep.backfill(rollup, hot, 202503, 202503)
     upkeep.expire(hot, NOW, days=30)
     with pytest.raises(ValueError, match="expired"):

@@ -8,7 +8,7 @@ from tests.compare import assert_rows
 from tests.rows import NOW
 from tillflow import commands
 from tillflow.functions import sql_functions
-from tillflow.plans import dashboard
+from tillflow.plans import dashboard, semantic
 from tillflow.sources import exports
 from tillflow.warehouse import Warehouse
 
@@ -33,6 +33,12 @@ def session(spark):
         (f"toDate({MOMENT})", date(2025, 3, 9)),
         ("toStartOfHour(NULL)", None),
         ("toYYYYMM(today())", 202503),
+        ("now()", NOW),
+        ("CURRENT_TIMESTAMP /* it's fixed */", NOW),
+        ("'now()'", "now()"),
+        ("current_date()", NOW.date()),
+        ("timeFilter(rangeStart())", True),
+        ("timeFilter(rangeStart() - INTERVAL 1 SECOND)", False),
         ("fromUnixTimestamp64Milli(1700000000123)", datetime(2023, 11, 14, 22, 13, 20, 123000)),
         ("from_utf8(X'48FF49')", "H�I"),
         ("from_utf8('HN')", "HN"),
@@ -43,7 +49,7 @@ def session(spark):
     ],
 )
 def test_function(session, call, expected):
-    assert_rows(session.sql(f"SELECT {call}"), [(expected,)])
+    assert_rows(sql_functions.run(session, f"SELECT {call}"), [(expected,)])
 
 
 def test_sql_gives_the_same_panel_from_raw_rows_and_from_the_rollup(spark, tmp_path, odd_dir):
@@ -56,3 +62,15 @@ def test_sql_gives_the_same_panel_from_raw_rows_and_from_the_rollup(spark, tmp_p
     ):
         query = f"SELECT from_utf8(category), {source} GROUP BY from_utf8(category)"
         assert_rows(commands.sql(warehouse, query, NOW), panel)
+
+
+def test_all_panels_in_sql_equal_the_dataframe_answers(spark, tmp_path, odd_dir):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.load(exports.hot(spark, odd_dir), exports.history(spark, odd_dir))
+    live = dashboard.realtime_dashboard_refresh(spark, odd_dir)
+    standard = semantic.semantic_dashboard_refresh(spark, odd_dir)
+    time = f"if(contains(panel, '_by_'), NULL, TIMESTAMP_NTZ '{NOW}')"
+    expected = live.selectExpr("panel", "minute", "label", "double(value)").union(
+        standard.selectExpr("panel", time, "label", "value")
+    )
+    assert_rows(commands.sql_dashboard(warehouse, NOW), expected)

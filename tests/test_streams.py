@@ -1,6 +1,7 @@
 """Streams end in the same state whatever their batch cuts, order, stops and replays."""
 
 from datetime import timedelta
+from itertools import permutations
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,14 +12,15 @@ from tests import odd_export
 from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import NOW, add_file, change, frame, hot_sale, message, sale
 from tillflow.operators import topic_health
-from tillflow.operators.changes import CorrectedSales
 from tillflow.operators.dedup import FirstDeliveries
 from tillflow.operators.rollups import HOURLY, PRODUCT_DAILY, Rollup
 from tillflow.plans import streams_sql
-from tillflow.schemas import CHANGE, COLD_SALE, HOT_ROW, MESSAGE
+from tillflow.schemas import CHANGE, COLD_SALE, HOT_ROW, MESSAGE, OFFSET_SAMPLE
 from tillflow.sources import exports
+from tillflow.sources.batches import Progress
 from tillflow.sources.topic import FolderTopic, parquet_stream
 from tillflow.streaming import cold_path, hot_path, live, runner
+from tillflow.streaming.delays import DelayAlerts
 from tillflow.streaming.monitor import IngestMonitor
 from tillflow.warehouse import Warehouse
 
@@ -79,7 +81,8 @@ def test_hot_path_survives_a_stop_between_its_writes(spark, tmp_path, odd_dir):
     stores = Warehouse(spark, tmp_path)
     runner.finish(stores.start_hot_path(topic, every=None))
     hot = stores.hot.read()
-    assert_matches_sql(hot.drop("insert_time"), streams_sql.HOT_INGEST_STREAM, odd_dir)
+    stored = hot.drop("insert_time", "event_date")
+    assert_matches_sql(stored, streams_sql.HOT_INGEST_STREAM, odd_dir)
     assert_rows(stores.hourly.read(), HOURLY.of(hot))
     assert_rows(stores.product.read(), PRODUCT_DAILY.of(hot))
     assert hot.where("insert_time IS NULL").isEmpty()
@@ -114,6 +117,26 @@ def test_hot_path_can_drop_recent_repeats_across_a_replay_and_restarts(spark, tm
     assert_rows(stores.hot.read().select("transaction_id"), [("a",), ("",), ("",), ("b",)])
 
 
+def test_dropping_repeats_loses_no_old_first_delivery_or_broken_message(spark, tmp_path):
+    stores, old = Warehouse(spark, tmp_path), {"broker_time": NOW - timedelta(days=2)}
+    batches = [[message(0, sale("new"))], [message(1, sale("old"), **old), message(2, "{", **old)]]
+    for batch in batches:
+        topic = FolderTopic(add_file(tmp_path / "in", batch, MESSAGE))
+        runner.finish(stores.start_hot_path(topic, every=None, dedup_within="1 hour"))
+    assert_rows(stores.hot.read().select("transaction_id"), [("new",), ("old",)])
+    assert_rows(stores.quarantine.read().select("raw"), [("{",)])
+
+
+@pytest.mark.parametrize(("files", "tasks"), [(4, None), (1, 4)])
+def test_topic_is_consumed_by_several_tasks(spark, tmp_path, files, tasks):
+    for first in range(files):
+        add_file(tmp_path / "in", [message(n, sale()) for n in range(first, 40, files)], MESSAGE)
+    stores = Warehouse(spark, tmp_path)
+    runner.finish(stores.start_hot_path(FolderTopic(str(tmp_path / "in"), tasks=tasks), every=None))
+    assert len(stores.hot.read().inputFiles()) == 4
+    assert_rows(stores.hot.read().select("topic_offset"), [(n,) for n in range(40)])
+
+
 def test_running_job_takes_up_files_as_they_appear(spark, tmp_path):
     stores = Warehouse(spark, tmp_path)
     topic = FolderTopic(add_file(tmp_path / "in", [message(0, sale())], MESSAGE))
@@ -127,16 +150,6 @@ def test_running_job_takes_up_files_as_they_appear(spark, tmp_path):
     assert_rows(stores.hourly.read().select("tx_count"), [(2,)])
 
 
-def test_landing_caps_files_and_lands_each_message_once(spark, tmp_path):
-    topic = FolderTopic(str(tmp_path / "in"))
-    for offsets in (range(5), range(5, 6), ()):
-        add_file(tmp_path / "in", [message(offset, sale()) for offset in offsets], MESSAGE)
-        stores = Warehouse(spark, tmp_path)
-        runner.finish(stores.start_cold_path(topic, every=None, rows_per_file=2))
-    files = (tmp_path / "landing/year=2025/month=03/day=18/hour=11").rglob("*.parquet")
-    assert sorted(pq.read_metadata(path).num_rows for path in files) == [1, 1, 2, 2]
-
-
 def test_first_delivery_wins_whichever_batch_brings_it(spark, tmp_path, odd_dir, either_join):
     topic = FolderTopic(in_three_files(tmp_path / "topic", "pos_messages"), max_files_per_batch=1)
     firsts = FirstDeliveries(spark, str(tmp_path / "firsts"))
@@ -151,26 +164,28 @@ def test_first_delivery_wins_whichever_batch_brings_it(spark, tmp_path, odd_dir,
 
 def test_changes_give_the_same_table_in_any_batches(spark, tmp_path, odd_dir, either_join):
     changes = parquet_stream(spark, in_three_files(tmp_path / "log", "pos_changes"), CHANGE, 1)
-    corrected, checkpoint = CorrectedSales(spark, str(tmp_path / "t")), str(tmp_path / "checkpoint")
-    corrected.start_from(exports.history(spark, odd_dir))
+    corrected, checkpoint = Warehouse(spark, tmp_path).corrected, str(tmp_path / "checkpoint")
+    corrected.history.table.append(exports.history(spark, odd_dir))
     with planned_stop():
         runner.drain(changes, failing_after(corrected.add, 1), checkpoint)
-    corrected.start_from(exports.history(spark, odd_dir))
+    corrected.corrections.fold()
     runner.drain(changes, corrected.add, checkpoint)
     assert_matches_sql(corrected.read(), streams_sql.CHANGE_APPLY_STREAM, odd_dir)
 
 
-def test_older_change_revives_nothing_and_other_months_stay_in_place(spark, tmp_path):
-    corrected = CorrectedSales(spark, str(tmp_path))
-    stored = [sale("a"), sale("a"), sale("b", timestamp=NOW - timedelta(days=60))]
-    corrected.start_from(frame(spark, stored, COLD_SALE))
-    january = [folder for folder in corrected.table.manifest().folders if "=202501" in folder]
+def test_older_change_revives_nothing_and_later_loads_are_corrected_too(spark, tmp_path):
+    corrected = Warehouse(spark, tmp_path).corrected
+    corrected.history.table.append(frame(spark, [sale("a"), sale("a"), sale("b")], COLD_SALE))
+    stored = corrected.history.table.listing()
     for entry in (change(5, "d", "a"), change(4, "u", "a"), change(5, "d", "a")):
         corrected.add(frame(spark, [entry], CHANGE))
     assert_rows(corrected.read().select("transaction_id"), [("b",)])
     corrected.add(frame(spark, [change(6, "c", "a")], CHANGE))
-    assert_rows(corrected.read().select("transaction_id", "change_seq"), [("a", 6), ("b", None)])
-    assert january and set(january) < set(corrected.table.manifest().folders)
+    assert corrected.history.table.listing() == stored
+
+    corrected.history.table.append(frame(spark, [sale("a"), sale("c")], COLD_SALE))
+    sales = corrected.read().select("transaction_id", "change_seq")
+    assert_rows(sales, [("a", 6), ("b", None), ("c", None)])
 
 
 def test_name_returns_to_the_leaderboard_with_its_full_total(spark, tmp_path):
@@ -202,21 +217,59 @@ def test_monitor_tracks_the_backlog_across_a_restart(spark, tmp_path, caplog):
     assert "6 messages waited" in caplog.text
 
 
+def stored_at(minutes: int, sold_at: int) -> dict:
+    times = {"insert_time": minutes, "timestamp": sold_at}
+    return hot_sale(**{name: NOW + timedelta(minutes=at) for name, at in times.items()})
+
+
 def test_settled_minutes_come_once_and_a_fast_clock_closes_none(spark, tmp_path):
-    def stored_at(minutes: int, sold_at: int) -> dict:
-        times = {"insert_time": minutes, "timestamp": sold_at}
-        return hot_sale(**{name: NOW + timedelta(minutes=at) for name, at in times.items()})
+    batches = [[stored_at(0, 0), stored_at(0, 600)], [stored_at(10, 0)], [stored_at(11, 11)]]
+    settled = []
+    for number, batch in enumerate([*batches, [stored_at(700, 700)]]):
+        for _ in range(2):
+            minutes = live.SettledMinutes(spark, str(tmp_path))
+            minutes.add(frame(spark, batch, HOT_ROW), Progress("stream", number))
+        rows = minutes.read().select("minute", "tx_count").collect()
+        settled.append(sorted(((minute - NOW).seconds // 60, count) for minute, count in rows))
+    assert settled == [[], [], [(0, 2)], [(0, 2), (11, 1), (600, 1)]]
+
+
+@pytest.mark.parametrize("order", list(permutations(range(3)))[::2] + [(2, 1, 0)])
+def test_settled_open_and_late_sales_add_up_in_any_order(spark, tmp_path, order):
+    batches = [[stored_at(at, at + lead) for lead in (0, -11, 5)] for at in (0, 20, 40)]
+    minutes = live.SettledMinutes(spark, str(tmp_path))
+    for number in order:
+        minutes.add(frame(spark, batches[number], HOT_ROW))
+    counted = minutes.read().union(minutes.still_open()).collect()
+    assert len({row.minute for row in counted}) == len(counted)
+    assert sum(row.tx_count for row in counted) + minutes.late.read().count() == 9
+
+
+def test_delay_alerts_survive_batch_cuts_and_a_replay(spark, tmp_path, odd_dir):
+    folder = in_three_files(tmp_path / "in", "offset_samples")
+    samples, checkpoint = parquet_stream(spark, folder, OFFSET_SAMPLE, 1), str(tmp_path / "done")
+    with planned_stop():
+        runner.drain(samples, failing_after(DelayAlerts(spark, str(tmp_path)).add, 1), checkpoint)
+    delays = DelayAlerts(spark, str(tmp_path))
+    runner.drain(samples, delays.add, checkpoint)
+    assert_matches_sql(delays.read(), streams_sql.TOPIC_DELAY_ALERT_STREAM, odd_dir)
 
-    batches = [[stored_at(0, 0), stored_at(0, 600)], [stored_at(10, 0)], [stored_at(12, 12)]]
-    output, settled = str(tmp_path / "out"), []
-    for batch in batches:
-        inserts = parquet_stream(spark, add_file(tmp_path / "in", batch, HOT_ROW), HOT_ROW)
-        minutes = live.settled_minutes(inserts)
-        writer = minutes.writeStream.trigger(availableNow=True)
-        runner.finish(writer.start(output, checkpointLocation=str(tmp_path / "checkpoint")))
-        rows = spark.read.schema(minutes.schema).parquet(output).select("minute", "tx_count")
-        settled.append(rows.collect())
-    assert settled == [[], [], [(NOW, 2)]]
+
+def test_monitor_warns_when_a_message_waits_for_the_cold_path(spark, tmp_path, caplog):
+    topic = FolderTopic(add_file(tmp_path / "in", [message(0, sale())], MESSAGE))
+    delays = DelayAlerts(spark, str(tmp_path / "delays"), max_delay=timedelta(milliseconds=1))
+    monitor = IngestMonitor(spark, str(tmp_path / "seen"), topic, delays=delays, group="cold_path")
+
+    def watch_after_a_stall(*jobs) -> None:
+        runner.finish(*jobs)
+        add_file(tmp_path / "in", [message(1, sale())], MESSAGE)
+        monitor.watch(*jobs)
+        monitor.watch(*jobs)
+
+    Warehouse(spark, tmp_path).run_cold_path(topic, every=None, wait=watch_after_a_stall)
+    found = delays.read().select("consumer_group", "backlog", "alert")
+    assert_rows(found, [("cold_path", 1, False), ("cold_path", 1, True)])
+    assert "in the topic for cold_path" in caplog.text
 
 
 def test_audit_finds_lost_and_doubled_messages(spark):

@@ -1,24 +1,40 @@
-"""Writes are all or nothing, replays change nothing, and nothing foreign is removed."""
+"""Writes are all or nothing, replays change nothing, and no reader meets a row twice."""
 
+import shutil
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows
 from tests.rows import NOW, frame, hot_sale, sale
+from tests.work import measured
 from tillflow.functions.times import Period, during
-from tillflow.operators import history, landing, upkeep
-from tillflow.schemas import COLD_SALE, HOT_ROW, SALE_FIELDS
+from tillflow.operators import history, upkeep
+from tillflow.operators.evolution import CatalogTable
+from tillflow.schemas import COLD_SALE, HOT_ROW
 from tillflow.session import run_together
 from tillflow.sources import layouts
+from tillflow.sources.batches import Progress
+from tillflow.sources.files import Files
 from tillflow.sources.layouts import Layout
-from tillflow.sources.manifest import Progress
-from tillflow.sources.scratch import scratch_folder
-from tillflow.sources.table import ConcurrentWriteError, Table, publish
+from tillflow.sources.scratch import scratch_database, scratch_folder
+from tillflow.sources.table import Table, folders_at, publish
 
 NUMBERS = Layout("id bigint")
-AT_ONCE = timedelta(0)
+
+
+@pytest.fixture
+def numbers(spark, tmp_path):
+    """Gives a fresh handle on one table, as each run of a job would have."""
+    return partial(Table, spark, tmp_path, NUMBERS)
+
+
+@pytest.fixture
+def hot(spark, tmp_path):
+    return partial(Table, spark, tmp_path, layouts.HOT)
 
 
 def parquet_files(folder) -> set:
@@ -29,78 +45,102 @@ def ids(table: Table, column: str = "id") -> list:
     return sorted(row[column] for row in table.read().collect())
 
 
-def test_missing_table_is_empty_only_if_its_layout_is_known(spark, tmp_path):
-    assert ids(Table(spark, tmp_path, NUMBERS)) == []
-    with pytest.raises(FileNotFoundError):
-        Table(spark, tmp_path).read()
+def delete(paths) -> None:
+    """What an operator does with the paths that a job reports."""
+    for path in (Path(each.removeprefix("file:")) for each in paths):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+
+
+def test_missing_table_is_empty(numbers):
+    assert ids(numbers()) == []
+
+
+def test_replayed_write_is_skipped(spark, numbers):
+    for source, position in [("a", 0), ("a", 1), ("a", 1), ("a", 0), ("b", 0), ("a", 1)]:
+        numbers().append(spark.range(1), Progress(source, position))
+    assert ids(numbers()) == [0, 0, 0]
+
 
+def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path, numbers):
+    numbers().append(spark.range(2))
+    seen, files = numbers().listing(), parquet_files(tmp_path)
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id").coalesce(1)
+    for write in (partial(numbers().replace, seen, seen.folders), numbers().append):
+        with pytest.raises(Exception, match="lost"):
+            write(failing, Progress("a", 0))
+    assert ids(numbers()) == [0, 1]
+    assert (numbers().listing(), parquet_files(tmp_path)) == (seen, files)
 
-def test_replayed_write_is_skipped(spark, tmp_path):
-    for source, position in [("a", 0), ("a", 1), ("a", 1), ("a", 0), ("b", 0)]:
-        Table(spark, tmp_path, NUMBERS).append(spark.range(1), Progress(source, position))
-    assert ids(Table(spark, tmp_path)) == [0, 0, 0]
 
+def test_writers_at_the_same_time_lose_nothing(spark, numbers):
+    run_together(spark, *(partial(numbers().append, spark.range(n, n + 1)) for n in range(6)))
+    assert ids(numbers()) == list(range(6))
 
-def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = Table(spark, tmp_path, NUMBERS)
-    table.append(spark.range(2))
-    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
-    with pytest.raises(Exception, match="lost"):
-        table.replace(table.manifest().folders, failing, Progress("a", 0))
-    assert ids(table) == [0, 1]
-    assert not table.manifest().includes(Progress("a", 0))
 
+def test_append_costs_the_same_at_any_age(spark, numbers, monkeypatch):
+    calls = []
+    for name in ("glob", "exists", "read_text", "write_text"):
 
-def test_writers_at_the_same_time_lose_nothing(spark, tmp_path):
-    handles = [Table(spark, tmp_path, NUMBERS) for _ in range(6)]
-    appends = (partial(each.append, spark.range(n, n + 1)) for n, each in enumerate(handles))
-    run_together(spark, *appends)
-    assert ids(handles[0]) == list(range(6))
+        def counted(files, *arguments, call=getattr(Files, name)):
+            result = call(files, *arguments)
+            calls.append(len(result) if isinstance(result, list | str) else 0)
+            return result
 
+        monkeypatch.setattr(Files, name, counted)
+    table, costs = numbers(), []
+    table.declare(scratch_database(spark, "aging")[0], "numbers")
+    for batch in range(10, 22):
+        calls.clear()
+        table.append(spark.range(1).coalesce(1), Progress("stream", batch))
+        costs.append(list(calls))
+    assert costs[1] == costs[-1]
 
-def test_replace_keeps_later_appends_and_refuses_a_stale_base(spark, tmp_path):
-    table = Table(spark, tmp_path, NUMBERS)
-    table.append(spark.range(1))
-    seen = table.manifest()
-    table.append(spark.range(1, 2))
-    with pytest.raises(ConcurrentWriteError):
-        table.replace(seen.folders, spark.range(7, 8), based_on=seen)
-    table.replace(seen.folders, spark.range(8, 9))
-    with pytest.raises(ConcurrentWriteError):
-        table.replace(seen.folders, spark.range(9, 10))
-    assert ids(table) == [1, 8]
 
+def test_replace_keeps_later_appends_and_refuses_a_stale_listing(spark, numbers):
+    numbers().append(spark.range(1))
+    seen = numbers().listing()
+    numbers().append(spark.range(1, 2))
+    with pytest.raises(FileExistsError):
+        numbers().append(spark.range(7, 8), after=seen)
+    numbers().replace(seen, seen.folders, spark.range(8, 9))
+    with pytest.raises(FileExistsError):
+        numbers().replace(seen, seen.folders, spark.range(9, 10))
+    assert ids(numbers()) == [1, 8]
 
-def test_only_folders_of_the_same_handle_are_removed(spark, tmp_path):
-    Table(spark, tmp_path, NUMBERS).append(spark.range(1))
-    foreign = parquet_files(tmp_path)
-    table = Table(spark, tmp_path, reader_grace=AT_ONCE)
-    table.append(spark.range(1))
-    own = parquet_files(tmp_path) - foreign
-    table.replace(table.manifest().folders, spark.range(5, 6))
-    assert foreign <= parquet_files(tmp_path) and not own & parquet_files(tmp_path)
-    assert table.retired_paths() == [f"file:{next(iter(foreign)).parent}"]
+
+def test_replaced_paths_are_reported_and_can_go_without_harm(spark, tmp_path, numbers):
+    for batch in range(3):
+        numbers().append(spark.range(batch, batch + 1), Progress("stream", batch))
+        before = parquet_files(tmp_path)
+        reported = upkeep.compact_files(numbers())
+        assert before <= parquet_files(tmp_path)
+    assert reported == folders_at(spark, str(tmp_path)).replaced_paths()
+    delete(reported)
+    assert len(parquet_files(tmp_path)) == 1 and numbers().replaced_paths() == []
+    for batch in (2, 3):
+        numbers().append(spark.range(batch, batch + 1), Progress("stream", batch))
+    assert ids(numbers()) == [0, 1, 2, 3]
 
 
 def test_publishing_replaces_the_content_but_not_under_a_reader(spark, tmp_path):
     earlier = publish(spark.range(3), tmp_path)
     assert_rows(publish(spark.range(1), tmp_path), [(0,)])
     assert earlier.count() == 3
-    with pytest.raises(ValueError, match="other columns"):
-        publish(spark.range(1).toDF("number"), tmp_path)
 
 
 def test_new_column_and_new_partitioning_rewrite_nothing(spark, tmp_path):
-    table = Table(spark, tmp_path, layouts.HISTORY)
-    table.append(frame(spark, [sale("old")], COLD_SALE))
+    database, _ = scratch_database(spark, "evolving")
+    table = CatalogTable(spark, f"{database}.old", layouts.HISTORY).create(str(tmp_path / "old"))
+    table.insert(frame(spark, [sale("old")], COLD_SALE))
     before = {path: path.stat().st_mtime_ns for path in parquet_files(tmp_path)}
+    by_day = layouts.by_vocabulary("region") | layouts.by_date("timestamp")
     for _ in range(2):
-        table.add_column("promo_code", "string")
-        history.partition_by_region_and_day(table)
+        wider = table.with_column("promo_code", "string")
+        new = wider.continued_as(f"{database}.new", by_day, f"{tmp_path}/new", f"{database}.all")
     later = [sale("new", promo_code="X"), sale("past", timestamp=datetime(2025, 1, 1))]
-    Table(spark, tmp_path).append(frame(spark, later, f"{COLD_SALE}, promo_code string"))
+    new.insert(frame(spark, later, f"{COLD_SALE}, promo_code string"))
 
-    today = during(table.read(), Period.last_days(NOW, 1))
+    today = during(spark.table(f"{database}.all"), Period.last_days(NOW, 1))
     assert_rows(today.select("transaction_id", "promo_code"), [("old", None), ("new", "X")])
     assert all(path.stat().st_mtime_ns == modified for path, modified in before.items())
     assert list(tmp_path.glob("*/region_key=HN/event_date=2025-03-18"))
@@ -116,50 +156,62 @@ def test_history_filter_leaves_other_partitions_unread(spark, tmp_path):
     assert_rows(found.select("region"), [("HN",), ("",)])
 
 
-def test_landing_scan_opens_only_the_hours_of_the_period(spark, tmp_path):
-    zone = Table(spark, tmp_path, layouts.LANDING)
-    times = [datetime(2024, 12, 31, 22, 30) + timedelta(minutes=30 * step) for step in range(6)]
-    zone.append(frame(spark, [sale(timestamp=time) for time in times], COLD_SALE))
-    found = landing.scan(zone, Period(times[2], times[5]))
-    assert_rows(found.select("timestamp"), [(time,) for time in times[2:5]])
-    assert len(found.inputFiles()) == 2
-
-
-def test_compaction_changes_files_but_no_rows_and_is_not_loaded_again(spark, tmp_path):
-    zone = Table(spark, tmp_path / "landing", layouts.LANDING)
-    table = Table(spark, tmp_path / "history", layouts.HISTORY)
-    sales = frame(spark, [sale(None)] * 5 + [sale(timestamp=datetime(2025, 1, 1))], COLD_SALE)
-    zone.append(sales, rows_per_file=2)
-    history.load(zone, table)
-    zone.append(sales, rows_per_file=2)
-    reader = zone.read()
-    upkeep.compact_files(zone)
-    compacted = zone.manifest()
-    upkeep.compact_files(zone)
-    history.load(zone, table)
-    history.load(zone, table)
-
-    assert (len(reader.inputFiles()), len(zone.read().inputFiles())) == (8, 2)
-    assert zone.manifest() == compacted
-    assert_rows(zone.read(), reader)
-    assert_rows(table.read().select(*SALE_FIELDS), sales.union(sales))
-
-
-def test_expiry_removes_old_rows_from_storage_once(spark, tmp_path):
+def test_hot_compaction_sorts_and_every_kind_of_reader_sees_each_row_once(spark, tmp_path, hot):
+    database, _ = scratch_database(spark, "compacted")
+    hot().declare(database, "hot")
+    regions = ["HN", "DN", "HCM", "BD"]
+    for region in regions[:3]:
+        hot().append(frame(spark, [hot_sale(region=region)], HOT_ROW))
+    started_before = [hot().read(), spark.table(f"{database}.hot")]
+    assert len(upkeep.compact_files(hot())) == 3
+    hot().append(frame(spark, [hot_sale(region=regions[3])], HOT_ROW))
+
+    assert [reader.count() for reader in started_before] == [3, 3]
+    for reader in (hot().read(), spark.table(f"{database}.hot"), spark.read.parquet(str(tmp_path))):
+        assert_rows(reader.select("region"), [(region,) for region in regions])
+    assert len(hot().read().inputFiles()) == len(spark.table(f"{database}.hot").inputFiles()) == 2
+    (merged,) = parquet_files(tmp_path / "_rewritten")
+    assert pq.ParquetFile(merged).read()["region"].to_pylist() == sorted(regions[:3])
+
+
+def test_compaction_leaves_large_files_and_merges_around_them(spark, numbers, monkeypatch):
+    monkeypatch.setattr(upkeep, "SMALL_FILE_BYTES", 5_000)
+    for rows in (1, 1, 50_000, 1, 1):
+        numbers().append(spark.range(rows).coalesce(1))
+    upkeep.compact_files(numbers())
+    spans = [(folder.first, folder.last, folder.rewrite) for folder in numbers().listing().folders]
+    assert spans == [(1, 2, 1), (3, 3, 0), (4, 5, 2)]
+    assert numbers().read().count() == 50_004
+
+
+def test_expiry_by_a_later_run_reports_all_that_holds_old_rows(spark, tmp_path, hot):
     edge = NOW - timedelta(days=90)
     times = {"gone": edge - timedelta(milliseconds=1), "edge": edge, "1970": datetime(1970, 1, 1)}
     times["future"] = NOW + timedelta(days=40)
-    hot = Table(spark, tmp_path, layouts.HOT, reader_grace=AT_ONCE)
-    hot.append(frame(spark, [hot_sale(name, timestamp=at) for name, at in times.items()], HOT_ROW))
-    upkeep.expire(hot, NOW)
-    expired = hot.manifest()
-    upkeep.expire(hot, NOW)
+    sales = [hot_sale(name, timestamp=at) for name, at in times.items()]
+    hot().append(frame(spark, sales, HOT_ROW))
+    hot().append(frame(spark, [hot_sale("untouched", timestamp=edge)], HOT_ROW))
+    left = upkeep.expire(hot(), NOW)
+    expired = hot().listing()
 
-    assert ids(hot, "transaction_id") == ["edge", "future"]
-    assert hot.manifest() == expired
-    assert spark.read.parquet(*map(str, parquet_files(tmp_path))).count() == 2
+    assert upkeep.expire(hot(), NOW) == left and hot().listing() == expired
+    assert "batch=2/event_month=202412" in [folder.name for folder in expired.folders]
+    assert spark.read.parquet(str(tmp_path)).count() == 5
+    delete(left)
+    assert ids(hot(), "transaction_id") == ["edge", "future", "untouched"]
+    assert sum(pq.read_metadata(path).num_rows for path in parquet_files(tmp_path)) == 3
 
 
 def test_scratch_folders_are_new_and_on_the_shared_storage(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+@pytest.mark.parametrize("layout", [layouts.HOT, layouts.HISTORY])
+def test_period_skips_the_files_of_other_days_of_its_month(spark, tmp_path, layout):
+    table = Table(spark, tmp_path, layout)
+    for days in (0, 1):
+        table.append(frame(spark, [hot_sale(timestamp=NOW - timedelta(days))] * 50, HOT_ROW))
+    with measured(spark) as work:
+        assert during(table.read(), Period.last_days(NOW, 1)).count() == 50
+    assert work.rows_read == 50

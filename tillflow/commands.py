@@ -8,42 +8,44 @@ import json
 import time
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from pathlib import Path
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions import sql_functions
-from tillflow.functions.times import Period, as_utc, month_number_of, zone_named
+from tillflow.functions.times import as_utc, zone_named
 from tillflow.operators import (
     envelope,
     forecast,
     history,
-    landing,
     metrics,
     panels,
     quality,
     requests,
     rollups,
+    sql_panels,
     star_schema,
     upkeep,
 )
-from tillflow.operators.changes import CorrectedSales
-from tillflow.operators.daily_mart import DailyMart
-from tillflow.operators.federation import HOT_SPAN
+from tillflow.operators.federation import HOT_SPAN, Stores
 from tillflow.operators.metric_requests import Request
 from tillflow.operators.uploads import Staging
-from tillflow.sources.table import publish
-from tillflow.sources.topic import parquet_stream, sink_at, topic_at
-from tillflow.streaming import live, runner
+from tillflow.sources.database import DatabaseTable
+from tillflow.sources.table import folders_at, publish
+from tillflow.sources.topic import Topic, parquet_stream, sink_at, topic_at
+from tillflow.streaming import runner
 from tillflow.streaming.cold_path import CLOSE_FILES_EVERY, ROWS_PER_FILE
+from tillflow.streaming.delays import DelayAlerts
 from tillflow.streaming.hot_path import BATCH_EVERY
 from tillflow.streaming.monitor import IngestMonitor
 from tillflow.warehouse import Warehouse
 
 
 def bootstrap(warehouse: Warehouse, database: str = "sales") -> None:
-    """Create the SQL database and its tables if missing, and list their current folders in it."""
+    """Create the SQL database and its tables if missing. Later writes keep them current."""
     warehouse.bootstrap(database)
 
 
@@ -66,21 +68,16 @@ def hot_path(
     once: bool = False,
 ) -> None:
     """Consume the topic into the hot table and its rollups, and watch the job's backlog."""
-    spark, source = warehouse.spark, topic_at(topic)
-    views = {
-        "minute_revenue": live.MinuteRevenue,
-        "leaderboard": live.Leaderboard,
-        "freshness": live.FreshnessAlerts,
-    }
+    source = topic_at(topic)
     job = warehouse.start_hot_path(
         source,
-        [view(spark, warehouse.path(name)).add for name, view in views.items() if live_views],
+        [view.add for view in warehouse.live_views if live_views],
         every=None if once else every,
         broken_limit=broken_limit,
         dedup_within=dedup_within,
         lenient=lenient,
     )
-    IngestMonitor(spark, warehouse.path("ingest_samples"), source).watch(job)
+    _monitor(warehouse, source, "hot_path").watch(job)
 
 
 def cold_path(
@@ -88,16 +85,31 @@ def cold_path(
     topic: str,
     every: str = CLOSE_FILES_EVERY,
     rows_per_file: int = ROWS_PER_FILE,
+    keep_new_fields: bool = False,
     once: bool = False,
 ) -> None:
-    """Archive the topic in the landing zone, in folders by the hour of the sale."""
-    options = {"every": None if once else every, "rows_per_file": rows_per_file}
-    runner.finish(warehouse.start_cold_path(topic_at(topic), **options))
+    """Archive the topic in folders by the hour of the sale, and watch the job's backlog."""
+    source = topic_at(topic)
+    warehouse.run_cold_path(
+        source,
+        every=None if once else every,
+        rows_per_file=rows_per_file,
+        keep_new_fields=keep_new_fields,
+        wait=_monitor(warehouse, source, "cold_path").watch,
+    )
+
+
+def watch_delays(warehouse: Warehouse, samples: str, every: str | None = None) -> DataFrame:
+    """Judge the offset samples that appear in a folder; list where messages waited too long."""
+    delays = DelayAlerts(warehouse.spark, warehouse.path("delays/sampled"))
+    stream = parquet_stream(warehouse.spark, samples, schemas.OFFSET_SAMPLE)
+    runner.finish(runner.start(stream, delays.add, warehouse.path("checkpoints/delays"), every))
+    return delays.read().where("alert")
 
 
 def load_history(warehouse: Warehouse) -> None:
     """Load the files landed since the last run into the historical table."""
-    history.load(warehouse.landing, warehouse.historical)
+    warehouse.historical.load(warehouse.landing)
 
 
 def catch_up(warehouse: Warehouse, topic: str, now: datetime | None = None) -> DataFrame:
@@ -105,24 +117,22 @@ def catch_up(warehouse: Warehouse, topic: str, now: datetime | None = None) -> D
     return warehouse.catch_up(topic_at(topic), _or_now(now) - HOT_SPAN)
 
 
+def repair_history(warehouse: Warehouse, cutoff: datetime | None = None) -> None:
+    """Copy into the history the hot sales that it lacks, by default those over a day old."""
+    set_aside = warehouse.table("hot_without_id", history.HOT_WITHOUT_ID)
+    warehouse.historical.repair(warehouse.hot.read(), cutoff or _or_now(None) - HOT_SPAN, set_aside)
+
+
 def expire(
     warehouse: Warehouse, now: datetime | None = None, days: int = upkeep.RETENTION_DAYS
-) -> None:
-    """Take old sales out of the hot table. The rollups keep their totals."""
-    upkeep.expire(warehouse.hot, _or_now(now), days)
+) -> DataFrame:
+    """Take old sales out of the hot table, and list the paths that are left to delete."""
+    return warehouse.expire(_or_now(now), days)
 
 
-def compact(warehouse: Warehouse, now: datetime | None = None, landing_days: int = 7) -> None:
-    """Merge the small files of the stores, and the partial sums of the rollups' closed months."""
-    now = _or_now(now)
-    recent = landing.folders_during(warehouse.landing, Period(now - timedelta(days=landing_days)))
-    # The history load reads the files as they were landed, so only loaded ones may be retired.
-    load_history(warehouse)
-    upkeep.compact_files(warehouse.landing, recent)
-    for table in (warehouse.hot, warehouse.historical, warehouse.quarantine, warehouse.not_landed):
-        upkeep.compact_files(table)
-    for rollup in (warehouse.hourly, warehouse.product):
-        rollup.compact_before(month_number_of(now))
+def compact(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
+    """Merge the stores' small files and partial sums, and list the paths left to delete."""
+    return warehouse.compact(_or_now(now))
 
 
 def backfill(
@@ -143,14 +153,14 @@ def reconcile(
 
 def published(warehouse: Warehouse, table: str) -> None:
     """Print the folders that make up a table now, for readers outside this library."""
-    stored = warehouse.table(table)
-    for folder in stored.manifest().folders:
-        print(stored.path(folder))
+    stored = folders_at(warehouse.spark, warehouse.path(table))
+    for folder in stored.listing().folders:
+        print(stored.path(folder.name))
 
 
-def retired(warehouse: Warehouse, table: str, after_version: int = 0) -> None:
-    """Print the folders that a table has replaced or expired and that are still on disk."""
-    for path in warehouse.table(table).retired_paths(after_version):
+def retired(warehouse: Warehouse, table: str) -> None:
+    """Print the paths that a table has replaced or expired and that are still on disk."""
+    for path in folders_at(warehouse.spark, warehouse.path(table)).replaced_paths():
         print(path)
 
 
@@ -162,7 +172,7 @@ def dashboard(
     repeat_seconds: int | None = None,
 ) -> DataFrame:
     """Refresh the eight panels of the live sales dashboard, once or until stopped."""
-    output = warehouse.table("dashboards/live", panels.LIVE_PANELS)
+    output = warehouse.live_panels
     while True:
         clock = panels.Clock(_or_now(now), timedelta(minutes=minutes), zone_named(zone))
         panels.refresh(warehouse.hot.read(), warehouse.hourly.parts(), clock, output)
@@ -173,7 +183,7 @@ def dashboard(
 
 def metrics_dashboard(warehouse: Warehouse, cutoff: datetime | None = None) -> DataFrame:
     """Refresh the six standard panels. Without a cutoff a sale in both stores counts twice."""
-    output = warehouse.table("dashboards/metrics", metrics.METRIC_PANELS)
+    output = warehouse.metric_panels
     rows = warehouse.model(cutoff).rows_for(Request(dimensions=["region", "category"]))
     metrics.refresh_dashboard(rows, output)
     return output.read()
@@ -193,8 +203,11 @@ def stage_uploads(warehouse: Warehouse, uploads: str) -> DataFrame:
 
 def merge_history(warehouse: Warehouse, landed: str) -> None:
     """Upsert reprocessed landed rows into the historical table by their transaction id."""
-    set_aside = warehouse.table("landed_without_id", history.WITHOUT_ID)
-    history.merge(_read(warehouse, landed, schemas.LANDED_ROW), warehouse.historical, set_aside)
+    set_aside = warehouse.table("landed_without_id", history.LANDED_WITHOUT_ID)
+    warehouse.historical.merge(_read(warehouse, landed, schemas.LANDED_ROW), set_aside)
+    # The catalog shows the table's files alone, so there the merge cannot wait for a compaction.
+    if warehouse.historical.table.is_declared:
+        warehouse.historical.fold()
 
 
 def replay_history(warehouse: Warehouse, topic: str) -> None:
@@ -204,18 +217,17 @@ def replay_history(warehouse: Warehouse, topic: str) -> None:
 
 
 def apply_changes(warehouse: Warehouse, changes: str, every: str | None = None) -> None:
-    """Merge the change log's files, as they appear, into a corrected copy of the history."""
-    corrected = CorrectedSales(warehouse.spark, warehouse.path("corrected"))
-    corrected.start_from(warehouse.historical.read())
+    """Merge the change log's files, as they appear, into the corrected sales."""
     stream = parquet_stream(warehouse.spark, changes, schemas.CHANGE)
-    runner.finish(runner.start(stream, corrected.add, warehouse.path("checkpoints/changes"), every))
+    checkpoint = warehouse.path("checkpoints/changes")
+    runner.finish(runner.start(stream, warehouse.corrected.add, checkpoint, every))
 
 
 def refresh_mart(warehouse: Warehouse, changes: str | None = None, full: bool = False) -> None:
-    """Rebuild the dates of the daily mart that new history or corrections touch, or all of them."""
-    log = _read(warehouse, changes, schemas.CHANGE) if changes else None
-    mart = DailyMart(warehouse.spark, warehouse.path("daily_mart"))
-    mart.refresh(warehouse.historical.read(), log, full=full)
+    """Rebuild the mart's dates that loads, merges or corrections have touched, or all of them."""
+    if changes:
+        apply_changes(warehouse, changes)
+    warehouse.daily_mart.refresh(warehouse.corrected, full=full)
 
 
 def build_star(warehouse: Warehouse, catalog: str) -> DataFrame:
@@ -225,11 +237,23 @@ def build_star(warehouse: Warehouse, catalog: str) -> DataFrame:
 
 
 def forecast_demand(
-    warehouse: Warehouse, catalog: str, now: datetime | None = None, weeks: int = 2
+    warehouse: Warehouse,
+    catalog: str,
+    now: datetime | None = None,
+    weeks: int = 2,
+    keep_peaks: bool = False,
+    any_growth: bool = False,
 ) -> DataFrame:
     """Store each catalog product's daily demand forecast from today on."""
-    sales, products = warehouse.historical.read(), _read(warehouse, catalog, schemas.PRODUCT)
-    return forecast.write(sales, products, _or_now(now).date(), weeks, warehouse.path("forecast"))
+    return forecast.write(
+        warehouse.historical.read(),
+        _read(warehouse, catalog, schemas.PRODUCT),
+        _or_now(now).date(),
+        weeks,
+        warehouse.path("forecast"),
+        max_peak=None if keep_peaks else forecast.MAX_PEAK,
+        max_growth=None if any_growth else forecast.MAX_WEEKLY_GROWTH,
+    )
 
 
 def check_history(warehouse: Warehouse, catalog: str) -> DataFrame:
@@ -239,11 +263,40 @@ def check_history(warehouse: Warehouse, catalog: str) -> DataFrame:
     return publish(report, warehouse.path("data_tests"))
 
 
-def sql(warehouse: Warehouse, query: str, now: datetime | None = None) -> DataFrame:
+def federate(
+    warehouse: Warehouse, url: str, table: str, slices: int = 8, settings: str | None = None
+) -> DataFrame:
+    """Set a JDBC table's revenue beside the history's. A JSON file may give more JDBC settings."""
+    options = json.loads(Path(settings).read_text()) if settings else {}
+    hot = DatabaseTable(url, table, slices=slices, options=options).read(warehouse.spark)
+    report = Stores(hot, warehouse.historical.read()).side_by_side("region", "category")
+    return report.orderBy(F.desc("total_revenue"))
+
+
+def sql(
+    warehouse: Warehouse, query: str, now: datetime | None = None, minutes: int = 60
+) -> DataFrame:
     """Run Spark SQL over the current stores; the README lists their views and extra functions."""
-    sql_functions.register(warehouse.spark, _or_now(now))
+    return sql_functions.run(_sql_session(warehouse, now, minutes), query)
+
+
+def sql_dashboard(
+    warehouse: Warehouse, now: datetime | None = None, minutes: int = 60
+) -> DataFrame:
+    """Answer all 14 panels of both dashboards, each from its own SQL statement."""
+    return sql_panels.run_panels(_sql_session(warehouse, now, minutes))
+
+
+def _sql_session(warehouse: Warehouse, now: datetime | None, minutes: int) -> SparkSession:
+    sql_functions.register(warehouse.spark, _or_now(now), timedelta(minutes=minutes))
     warehouse.create_temp_views()
-    return warehouse.spark.sql(query)
+    return warehouse.spark
+
+
+def _monitor(warehouse: Warehouse, topic: Topic, group: str) -> IngestMonitor:
+    delays = DelayAlerts(warehouse.spark, warehouse.path(f"delays/{group}"))
+    samples = warehouse.path(f"samples/{group}")
+    return IngestMonitor(warehouse.spark, samples, topic, delays=delays, group=group)
 
 
 def _read(warehouse: Warehouse, path: str, columns: str) -> DataFrame:

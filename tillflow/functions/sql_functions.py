@@ -3,14 +3,23 @@
 They are written in Spark SQL, and Catalyst inlines them like any other expression.
 """
 
-from datetime import datetime
+import re
+from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MEMBER = "get_json_object(document, '$.' || parent || '.' || name)"
 _MEMBER_PARAMETERS = "document string, parent string, name string"
 
+# Quoted text, comments and aliases come first, so that clock calls are only found outside them.
+_CLOCK_CALL = re.compile(
+    r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|\bAS\s+\w+"""
+    r"|\b(?P<instant>now\s*\(\s*\)|(?:current_timestamp|localtimestamp)\b(?:\s*\(\s*\))?)"
+    r"|\b(?P<date>curdate\s*\(\s*\)|current_date\b(?:\s*\(\s*\))?)",
+    re.IGNORECASE | re.DOTALL,
+)
+
 
 def _at(hour: str, minute: str, second: str) -> str:
     return f"make_timestamp_ntz(year(t), month(t), day(t), {hour}, {minute}, {second})"
@@ -31,7 +40,32 @@ _DEFINITIONS = {
 }
 
 
-def register(spark: SparkSession, now: datetime) -> None:
-    """Define the functions for this session. ``today()`` is the UTC date of ``now``."""
-    for signature, body in {**_DEFINITIONS, "today()": f"DATE '{now.date()}'"}.items():
+def register(
+    spark: SparkSession, now: datetime, time_range: timedelta = timedelta(hours=1)
+) -> None:
+    """Define the functions for this session.
+
+    ``today()`` is the UTC date of ``now``. ``timeFilter(t)`` tells whether a time lies from
+    ``rangeStart()``, which is ``time_range`` earlier, to ``rangeEnd()``, which is ``now``.
+    """
+    end, start = (f"TIMESTAMP_NTZ '{moment.isoformat()}'" for moment in (now, now - time_range))
+    clock = {
+        "today()": f"DATE '{now.date()}'",
+        "rangeStart()": start,
+        "rangeEnd()": end,
+        "timeFilter(t timestamp_ntz)": f"t >= {start} AND t <= {end}",
+    }
+    for signature, body in {**_DEFINITIONS, **clock}.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
+def run(spark: SparkSession, statement: str) -> DataFrame:
+    """Run a statement in which ``now()`` and its synonyms mean the registered instant.
+
+    Spark does not let its own functions be redefined, so their calls are replaced in the text.
+    """
+
+    def fixed(found: re.Match) -> str:
+        return "rangeEnd()" if found["instant"] else "today()" if found["date"] else found[0]
+
+    return spark.sql(_CLOCK_CALL.sub(fixed, statement))

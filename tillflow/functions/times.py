@@ -4,6 +4,7 @@ Spark's ``date_trunc`` and ``unix_millis`` pass through the session time zone, w
 instants inside a daylight-saving gap. Nothing here does, so results hold in any session.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta, tzinfo
 from zoneinfo import ZoneInfo
@@ -174,15 +175,15 @@ class Period:
 
 ALL_TIME = Period()
 
-# Partition columns derived from a table's time, and how to get their value for an instant.
+# Columns derived from a table's time, and how to get their value for an instant.
 _TIME_PARTITIONS = {"event_month": month_number_of, "event_date": datetime.date}
 
 
 def during(rows: DataFrame, period: Period, column: str = "timestamp") -> DataFrame:
     """The rows whose time lies in ``period``.
 
-    Spark cannot tell that a month or date partition follows from the time, so where ``rows`` has
-    one, the matching partition filter is added and folders outside the period stay unread.
+    Spark cannot tell that a month or date column follows from the time, so where ``rows`` has one,
+    the matching filter is added, and folders and row groups outside the period stay unread.
     """
     keep = period.covers(column)
     for partition in sorted(_TIME_PARTITIONS.keys() & set(rows.columns)):
@@ -192,3 +193,10 @@ def during(rows: DataFrame, period: Period, column: str = "timestamp") -> DataFr
         if period.end is not None:
             keep &= F.col(partition) <= value_of(period.end - TICK)
     return rows.where(keep)
+
+
+def on_dates(day: str, dates: Collection[date | None]) -> Column:
+    """Whether the SQL expression ``day`` is one of ``dates``, None included. Never null."""
+    listed = ", ".join(f"DATE '{each}'" for each in sorted(filter(None, dates)))
+    dated = f"{day} IS NOT NULL AND {day} IN ({listed})" if listed else "false"
+    return F.expr(f"{dated} OR {day} IS NULL" if None in dates else dated)

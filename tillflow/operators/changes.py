@@ -1,56 +1,42 @@
 """Corrections to sales, from a log of inserts (``c``), updates (``u``) and deletes (``d``)."""
 
-import operator
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tillflow.operators.upserts import last_per, upsert_versions
+from tillflow.operators.history import History
+from tillflow.operators.upserts import KeyedTable
 from tillflow.schemas import COLD_SALE, SALE_FIELDS
-from tillflow.sources.layouts import Layout, by_month
-from tillflow.sources.manifest import Progress
+from tillflow.sources.batches import Progress
+from tillflow.sources.layouts import Layout
 from tillflow.sources.table import Table
 
-# By month, because most corrections concern recent sales and so leave old folders alone.
-CORRECTED = Layout(
-    columns=f"{COLD_SALE}, change_seq bigint, is_deleted boolean, event_month int",
-    partition_by=by_month("timestamp"),
-    optional=("change_seq", "is_deleted"),
-)
-
-
-def deciding(changes: DataFrame) -> DataFrame:
-    """Per sale, its fields after the change that is last in the log, and whether it ``is_deleted``.
-
-    Entries with another op than the three known ones are ignored.
-    """
-    outcomes = changes.where("op IN ('c', 'u', 'd')").selectExpr(
-        "transaction_id", "after_row.*", "change_seq", "op = 'd' AS is_deleted"
-    )
-    return last_per(outcomes, ["transaction_id"], ["change_seq"])
+CORRECTIONS = Layout(f"{COLD_SALE}, change_seq bigint, is_deleted boolean")
 
 
 class CorrectedSales:
-    """A stored sales table that takes changes in any order.
+    """The sales of ``history``, later loads included, with the corrections stored at ``location``.
 
-    A deleted sale stays as a hidden marker, so that an older change cannot bring it back.
+    Changes may come in any order: per sale, the one that is last in the log decides. A deletion is
+    stored too, so that an older change cannot bring its sale back.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.table = Table(spark, location, CORRECTED)
-
-    def start_from(self, sales: DataFrame) -> None:
-        """Store the sales that the log's changes refer to, unless the table has content already."""
-        manifest = self.table.manifest()
-        if not manifest.folders:
-            self.table.append(sales, based_on=manifest)
+    def __init__(self, history: History, location: str):
+        self.history = history
+        table = Table(history.table.spark, location, CORRECTIONS)
+        # The daily mart needs a superseded version until it has seen the next one.
+        self.corrections = KeyedTable(table, ["transaction_id"], ["change_seq"], fold_every=None)
 
     def add(self, changes: DataFrame, progress: Progress | None = None) -> None:
-        """Merge a batch of changes into the table."""
-        version = F.col("change_seq")
-        rows = deciding(changes)
-        upsert_versions(self.table, rows, "transaction_id", version, operator.gt, progress)
+        """Merge in a batch of changes. Entries with an unknown op are ignored."""
+        outcomes = changes.where("op IN ('c', 'u', 'd')").selectExpr(
+            "transaction_id", "after_row.*", "change_seq", "op = 'd' AS is_deleted"
+        )
+        self.corrections.add(outcomes, progress)
 
     def read(self) -> DataFrame:
         """The current sales with the ``change_seq`` that decided on them; null if none has."""
-        return self.table.read().where("is_deleted IS NOT TRUE").select(*SALE_FIELDS, "change_seq")
+        folders = self.corrections.table.listing().folders
+        changed_ids = self.corrections.table.read(folders).select("transaction_id")
+        untouched = self.history.read().join(changed_ids, "transaction_id", "left_anti")
+        changed = self.corrections.read(folders).where("NOT is_deleted")
+        sales = untouched.select(*SALE_FIELDS).unionByName(changed, allowMissingColumns=True)
+        return sales.select(*SALE_FIELDS, "change_seq")

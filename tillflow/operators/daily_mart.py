@@ -1,44 +1,28 @@
 """Daily totals per region of the corrected history, refreshed a date at a time."""
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillflow.functions.times import Period, day_of
-from tillflow.operators.changes import deciding
-from tillflow.operators.joins import Lookup
+from tillflow.functions.times import day_of, on_dates
+from tillflow.operators.changes import CorrectedSales
 from tillflow.operators.totals import totals
-from tillflow.schemas import CHANGE
-from tillflow.session import cores
-from tillflow.sources.folders import NULL_PARTITION, partition_of
+from tillflow.sources.batches import Folder, Progress
 from tillflow.sources.layouts import Layout
 from tillflow.sources.scratch import staged
-from tillflow.sources.table import Table, no_rows
+from tillflow.sources.table import Table
 
-# ``history_rows`` and ``corrections`` record what a date was built from: its number of historical
-# rows, and a checksum of the changes that remove or add a row on it (null if there are none).
 DAILY_MART = Layout(
     columns=(
-        "region string, revenue double, units_sold bigint, tx_count bigint, "
-        "history_rows bigint, corrections bigint, date date"
+        "date date, region string, revenue double, units_sold bigint, tx_count bigint, "
+        "refreshed boolean"
     ),
     partition_by={"date": "date"},
 )
 
 _NEEDED = ("transaction_id", "timestamp", "region", "quantity", "total_amount")
-_BUILT_FROM = ("date", "history_rows", "corrections")
-
-
-class _Inputs(NamedTuple):
-    """The corrected sales, and per date what they are built from."""
-
-    sales: DataFrame
-    dates: DataFrame
+_HISTORY, _CORRECTIONS = "history", "corrections"
 
 
 class DailyMart:
@@ -49,72 +33,68 @@ class DailyMart:
 
     def read(self) -> DataFrame:
         """Totals per date and region; ``refreshed`` marks the dates that corrections touched."""
-        return self.table.read().selectExpr(
-            "date",
-            "region",
-            "revenue",
-            "units_sold",
-            "tx_count",
-            "corrections IS NOT NULL AS refreshed",
-        )
+        return self.table.read()
 
-    def refresh(
-        self, history: DataFrame, changes: DataFrame | None = None, *, full: bool = False
-    ) -> None:
-        """Bring the mart up to date with ``history`` and the whole log of ``changes`` to it.
+    def corrections_seen(self) -> int | None:
+        """The last batch of corrections that the mart includes; None before its first build."""
+        return self.table.listing().progress.get(_CORRECTIONS)
 
-        Unless ``full`` is set, only the dates that gained historical rows or whose corrections have
-        changed are summed and written again. They are swapped in one step, so a stop leaves the
-        mart as it was.
+    def refresh(self, sales: CorrectedSales, *, full: bool = False) -> None:
+        """Bring the mart up to date.
+
+        Unless ``full`` is set, only the dates that loads, merges or corrections have touched since
+        the last refresh are read, summed and written. They are swapped in one step, so a stop
+        leaves the mart as it was.
         """
-        manifest = self.table.manifest()
-        if changes is None:
-            changes = no_rows(self.table.spark, StructType.fromDDL(CHANGE))
-        with _corrected(history, changes) as (sales, dates):
-            outdated = manifest.folders
-            if outdated and not full:
-                stale = _differing_dates(dates, self.table.read(outdated))
-                if not stale:
-                    return
-                names = {str(day or NULL_PARTITION) for day in stale}
-                outdated = [folder for folder in outdated if partition_of(folder)["date"] in names]
-                sales = _on_dates(sales, stale)
-            figures = totals(sales, day_of("timestamp").alias("day"), "region")
-            rows = figures.join(dates, F.col("day").eqNullSafe(F.col("date")))
-            by_date = rows.repartition(cores(self.table.spark), "date")
-            self.table.replace(outdated, by_date, based_on=manifest)
-
-
-@contextmanager
-def _corrected(history: DataFrame, changes: DataFrame) -> Iterator[_Inputs]:
-    history, day = history.select(*_NEEDED), day_of("timestamp").alias("date")
-    with staged(deciding(changes).select(*_NEEDED, "change_seq", "is_deleted")) as decided:
-        changed_ids = Lookup(decided.select("transaction_id", "change_seq"), ["transaction_id"])
-        added = decided.where("NOT is_deleted").drop("is_deleted")
-        touches = changed_ids.join(history).unionByName(added).select(day, "change_seq").distinct()
-        dates = (
-            touches.selectExpr("date", "0 AS count", "xxhash64(change_seq) AS mark")
-            .unionByName(history.groupBy(day).count(), allowMissingColumns=True)
-            .groupBy("date")
-            .agg(F.sum("count").alias("history_rows"), F.bit_xor("mark").alias("corrections"))
+        mart, stored = self.table.listing(), sales.corrections.table.listing()
+        noted = sales.history.note_touched_dates()
+        progress = Progress(_HISTORY, noted), Progress(_CORRECTIONS, stored.last_batch)
+        if not full and all(each.is_within(mart.progress) for each in progress):
+            return
+        history, decided = sales.history.read(), sales.corrections.read(stored.folders)
+        outdated, new = mart.folders, stored.after(mart.progress.get(_CORRECTIONS, 0))
+        added = decided.where("NOT is_deleted")
+        if mart.progress and new is not None and not full:
+            dates = sales.history.touched_dates(after=mart.progress[_HISTORY])
+            dates |= _corrected_dates(sales, sorted(set(stored.folders) - set(new)), new)
+            names = {day and str(day) for day in dates}
+            outdated = [folder for folder in outdated if folder.values["date"] in names]
+            history = history.where(on_dates("event_date", dates))
+            added = added.where(on_dates("date(timestamp)", dates))
+        self.table.replace(mart, outdated, _daily_totals(history, decided, added), *progress)
+
+
+def _corrected_dates(
+    sales: CorrectedSales, seen: list[Folder], new: list[Folder]
+) -> set[date | None]:
+    """The dates on which ``new`` corrections add or remove a row. The calendar bounds them."""
+    if not new:
+        return set()
+    earlier = sales.corrections.read(seen).selectExpr(
+        "transaction_id", "struct(change_seq, is_deleted, timestamp) AS earlier"
+    )
+    deciding = (
+        sales.corrections.read(new)
+        .select("transaction_id", "change_seq", "is_deleted", "timestamp")
+        .join(earlier, "transaction_id", "left")
+        .where("earlier IS NULL OR change_seq > earlier.change_seq")
+    )
+    with staged(deciding) as deciding:
+        firsts = deciding.where("earlier IS NULL")
+        times = (
+            sales.history.read()
+            .join(firsts, "transaction_id", "left_semi")
+            .select("timestamp")
+            .union(deciding.where("NOT earlier.is_deleted").select("earlier.timestamp"))
+            .union(deciding.where("NOT is_deleted").select("timestamp"))
         )
-        sales = changed_ids.join(history, "left_anti").unionByName(added.drop("change_seq"))
-        with staged(dates) as dates:
-            yield _Inputs(sales, dates)
-
-
-def _differing_dates(current: DataFrame, stored: DataFrame) -> set[date | None]:
-    """The dates whose record is not the same on both sides. The calendar bounds their number."""
-    records = current.select(*_BUILT_FROM).union(stored.select(*_BUILT_FROM).distinct())
-    return {row.date for row in records.groupBy(*_BUILT_FROM).count().where("count = 1").collect()}
-
-
-def _on_dates(sales: DataFrame, dates: Collection[date | None]) -> DataFrame:
-    """The sales of ``dates``, behind a range filter that lets the scan skip the other days."""
-    keep = F.col("timestamp").isNull() & F.lit(None in dates)
-    days = sorted(day for day in dates if day)
-    if days:
-        listed = ", ".join(f"DATE '{day}'" for day in days)
-        span = Period.dates(days[0], days[-1]).covers("timestamp")
-        keep |= span & F.expr(f"date(timestamp) IN ({listed})")
-    return sales.where(keep)
+        return {day for (day,) in times.select(day_of("timestamp")).distinct().collect()}
+
+
+def _daily_totals(history: DataFrame, decided: DataFrame, added: DataFrame) -> DataFrame:
+    removals = decided.select("transaction_id", F.lit("removed").alias("fate"))
+    rows = history.select(*_NEEDED).join(removals, "transaction_id", "left")
+    rows = rows.unionByName(added.select(*_NEEDED, F.lit("added").alias("fate")))
+    parts = totals(rows, day_of("timestamp").alias("date"), "region", "fate")
+    marked = parts.withColumn("refreshed", F.count("fate").over(Window.partitionBy("date")) > 0)
+    return totals(marked.where("fate IS DISTINCT FROM 'removed'"), "date", "region", "refreshed")

@@ -1,16 +1,13 @@
 """Suppression of sales that the topic delivers more than once."""
 
-import operator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import names_a_sale
-from tillflow.functions.times import as_event_time
-from tillflow.operators.upserts import first_per, upsert_versions
+from tillflow.operators.upserts import KeyedTable, first_per
 from tillflow.schemas import COLD_SALE, MESSAGE_POSITION
+from tillflow.sources.batches import Progress
 from tillflow.sources.layouts import Layout
-from tillflow.sources.manifest import Progress
 from tillflow.sources.table import Table
 
 FIRST_DELIVERIES = Layout(
@@ -28,27 +25,27 @@ class FirstDeliveries:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = Table(spark, location, FIRST_DELIVERIES)
+        table = Table(spark, location, FIRST_DELIVERIES)
+        self.stored = KeyedTable(table, ["sale_key"], _ARRIVAL, pick=first_per)
 
     def add(self, sales: DataFrame, progress: Progress | None = None) -> None:
         """Merge in decoded messages. Those without an id identify no sale and are all kept."""
-        firsts = first_per(_with_sale_key(sales, names_a_sale()), ["sale_key"], _ARRIVAL)
-        upsert_versions(self.table, firsts, "sale_key", F.struct(*_ARRIVAL), operator.lt, progress)
+        self.stored.add(_with_sale_key(sales, names_a_sale()), progress)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("sale_key")
+        return self.stored.read().drop("sale_key")
 
 
 def without_recent_repeats(decoded: DataFrame, within: str) -> DataFrame:
-    """A stream of decoded messages without the repeats of an id that reach the broker ``within``.
+    """A stream of decoded messages without the repeats of an id that are read ``within`` a time.
 
     The cheap form for producer retries: Spark's state holds only recent ids, and no table is read.
-    The broker's clock drives it, so a terminal's wrong clock cannot. As with every watermark, a
-    message that is read more than ``within`` behind the newest one is dropped.
+    The watermark follows the time at which a batch is read, not a time in the message. So no
+    message is ever late, and first deliveries and refused messages pass however old they are.
     """
     return (
         _with_sale_key(decoded, names_a_sale() & F.col("reason").isNull())
-        .withColumn("received", as_event_time("broker_time"))
+        .withColumn("received", F.current_timestamp())
         .withWatermark("received", within)
         .dropDuplicatesWithinWatermark(["sale_key"])
         .drop("sale_key", "received")
@@ -58,5 +55,5 @@ def without_recent_repeats(decoded: DataFrame, within: str) -> DataFrame:
 def _with_sale_key(messages: DataFrame, has_id: Column) -> DataFrame:
     """Add a key that repeats of a sale share, and that is unique for messages without an id."""
     by_id = F.concat(F.lit("id:"), "transaction_id")
-    by_position = F.concat_ws(":", "topic_partition", "topic_offset")
+    by_position = F.concat_ws(":", *_ARRIVAL)
     return messages.withColumn("sale_key", F.when(has_id, by_id).otherwise(by_position))

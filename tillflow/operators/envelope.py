@@ -19,7 +19,7 @@ from tillflow.schemas import (
 from tillflow.session import run_together
 from tillflow.sources.layouts import Layout
 from tillflow.sources.table import Table
-from tillflow.sources.topic import MessageSink
+from tillflow.sources.topic import FOLDER_PARTITIONS, MessageSink
 
 INCOMPLETE_SALES = Layout(COLD_SALE)
 
@@ -101,7 +101,7 @@ def replay_sales(sales: DataFrame, topic: MessageSink, set_aside: Table) -> None
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SALE_FIELDS))
     messages = sales.where(is_complete).select(
         F.col("region").alias("message_key"),
-        F.lit(0).alias("topic_partition"),
+        (F.monotonically_increasing_id() % FOLDER_PARTITIONS).alias("topic_partition"),
         F.monotonically_increasing_id().alias("topic_offset"),
         current_second().alias("broker_time"),
         wrap(to_epoch_millis(F.col("timestamp"))).alias("raw"),
@@ -122,13 +122,16 @@ def decode_hot(messages: DataFrame) -> DataFrame:
     return _decode(messages, _payload_fields(HOT_QUANTITIES))
 
 
-def decode_cold(messages: DataFrame) -> DataFrame:
-    """Like :func:`decode_hot` for the cold store: unrounded amounts and any 32-bit quantity."""
+def decode_cold(messages: DataFrame, *, keep_text: bool = False) -> DataFrame:
+    """Like :func:`decode_hot` for the cold store: unrounded amounts and any 32-bit quantity.
+
+    With ``keep_text`` accepted messages keep their ``raw`` text too.
+    """
     fields = _payload_fields(INT32)
     unchanged = {name: f"document.payload.{name}" for name in AMOUNT_FIELDS}
     unchanged["quantity"] = "try_cast(document.payload.quantity AS int)"
     fields |= {name: Checked(value, fields[name].fault) for name, value in unchanged.items()}
-    return _decode(messages, fields)
+    return _decode(messages, fields, keep_text)
 
 
 def decode_lenient(messages: DataFrame) -> DataFrame:
@@ -197,7 +200,7 @@ def _with_faults(messages: DataFrame, fields: dict[str, Checked]) -> DataFrame:
     return parsed.selectExpr("*", *faults)
 
 
-def _decode(messages: DataFrame, fields: dict[str, Checked]) -> DataFrame:
+def _decode(messages: DataFrame, fields: dict[str, Checked], keep_text: bool = False) -> DataFrame:
     reason = f"""CASE
         WHEN document IS NULL THEN 'unparseable'
         WHEN document.payload IS NULL THEN 'no_payload'
@@ -209,5 +212,5 @@ def _decode(messages: DataFrame, fields: dict[str, Checked]) -> DataFrame:
         *(f"{field.value} AS {name}" for name, field in fields.items()),
         f"{reason} AS reason",
         f"CASE WHEN document.payload IS NULL THEN NULL {first_faulty} END AS field",
-        f"if({reason} IS NULL, NULL, raw) AS raw",
+        "raw" if keep_text else f"if({reason} IS NULL, NULL, raw) AS raw",
     )

@@ -1,47 +1,155 @@
-"""The historical table: loading it, merging into it and reading parts or earlier states of it."""
+"""The historical table: loading, merging and repairing it, and reading parts or earlier states."""
 
+import hashlib
 from collections.abc import Collection, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from tillflow.functions.text import names_a_sale
-from tillflow.functions.times import instant
+from tillflow.functions.times import Period, during, instant
+from tillflow.operators import upkeep
+from tillflow.operators.landing import Landing
 from tillflow.operators.totals import Measure, total_columns
-from tillflow.operators.upserts import last_per, upsert
-from tillflow.schemas import LANDED_ROW, SALE_FIELDS, VOCABULARIES
-from tillflow.sources.layouts import OTHER_FOLDER, Layout, by_date, by_vocabulary
+from tillflow.operators.upserts import last_per
+from tillflow.schemas import HOT_ROW, LANDED_ROW, VOCABULARIES
+from tillflow.sources.batches import Folder, Listing, Progress
+from tillflow.sources.layouts import HISTORY, OTHER_FOLDER, Layout
 from tillflow.sources.table import Table
-
-WITHOUT_ID = Layout(LANDED_ROW)
-
+from tillflow.streaming import runner
+
+LANDED_WITHOUT_ID = Layout(LANDED_ROW)
+HOT_WITHOUT_ID = Layout(HOT_ROW)
+# 'landing' in rows from a merge, 'hot' in rows from a repair, and null in all others.
+ORIGIN = StructField("origin", StringType())
+
+# A merged sale replaces the stored rows of its id up to ``through_batch``.
+_MERGED = Layout(
+    f"{HISTORY.columns}, through_batch bigint", derived={**HISTORY.derived, **HISTORY.partition_by}
+)
+_LOADS, _MERGES = "loads", "merges"
 _NEWEST_SALE = Measure("newest_sale", "timestamp_ntz", "max(timestamp)", combine="max")
 
 
-def load(landing: Table, history: Table) -> None:
-    """Append the files landed since the last load, neither cleaned nor deduplicated.
+class History:
+    """All loaded sales, in folders by region and category.
 
-    The rows and the record of how far the landing zone is loaded are published in one step, so
-    each file is loaded once wherever a run stops. Compacted copies do not count as new.
+    A merge costs as much as its batch: its winners wait in ``merges``, readers lay them over the
+    table, and :meth:`fold` writes them into it on a schedule.
     """
-    manifest = history.manifest()
-    folders, progress = landing.news_for(history)
-    if folders:
-        history.append(landing.read(folders), progress, based_on=manifest)
 
-
-def merge(landed: DataFrame, history: Table, set_aside: Table) -> None:
-    """Upsert landed sales by id, so that files that were processed again double nothing.
-
-    The row landed last replaces all stored rows of its id and is marked with ``origin`` 'landing'.
-    Rows without an id go to ``set_aside``, each once.
-    """
-    position = ["file_id", "row_no"]
-    set_aside.append(landed.where(~names_a_sale()).join(set_aside.read(), position, "left_anti"))
-    winners = last_per(landed.where(names_a_sale()), ["transaction_id"], ["landed_at", *position])
-    history.add_column("origin", "string")
-    upsert(history, winners.selectExpr(*SALE_FIELDS, "'landing' AS origin"), "transaction_id")
+    def __init__(self, spark: SparkSession, location: str):
+        self.table = Table(spark, location, HISTORY)
+        self.merges = Table(spark, f"{location}/_merges", _MERGED)
+        self._touched = Table(spark, f"{location}/_touched", Layout("date date"))
+
+    def read(self, extra: Sequence[StructField] = ()) -> DataFrame:
+        """The sales, with any ``extra`` columns, such as :data:`ORIGIN` or the added ones."""
+        merges, stored = self.merges.listing(), self.table.listing()
+        return self._overlaid(stored.folders, _waiting(stored, merges), extra)
+
+    def load(self, landing: Landing) -> None:
+        """Append the files landed since the last load, neither cleaned nor deduplicated.
+
+        Spark's file source records which files are loaded, so each is loaded once wherever a run
+        stops. Columns that the landed files have gained are added; older files stay as they are.
+        """
+        if (sales := landing.stream()) is not None:
+            extra = [each for each in sales.schema if each.name not in landing.layout.schema.names]
+            source = hashlib.sha256(landing.merged.location.encode()).hexdigest()[:16]
+            append = partial(self.table.append, extra=extra)
+            runner.drain(sales, append, self.table.path(f"_loads/{source}"))
+
+    def merge(self, landed: DataFrame, set_aside: Table) -> None:
+        """Upsert landed sales by id, so that files that were processed again double nothing.
+
+        The row landed last replaces all stored rows of its id. Rows without an id go to
+        ``set_aside``, each once.
+        """
+        position = ["file_id", "row_no"]
+        unnamed, named = landed.where(~names_a_sale()), landed.where(names_a_sale())
+        set_aside.append(unnamed.join(set_aside.read(), position, "left_anti"))
+        winners = last_per(named, ["transaction_id"], ["landed_at", *position])
+        through = F.lit(self.table.listing().last_batch)
+        self.merges.append(winners.withColumn("through_batch", through))
+
+    def fold(self) -> None:
+        """Write the waiting merges into the partitions that they take rows from or add rows to."""
+        merges, stored = self.merges.listing(), self.table.listing()
+        if not (waiting := _waiting(stored, merges)):
+            return
+        self.note_touched_dates()
+        levels, winners = list(HISTORY.partition_by), self.merges.read(waiting)
+        losers = self.table.read(stored.folders).join(winners, "transaction_id", "left_semi")
+        touched = set(losers.select(levels).union(winners.select(levels)).distinct().collect())
+        folders = [each for each in stored.folders if tuple(each.values.values()) in touched]
+        extra = [ORIGIN, *(each for each in self.table.added_columns(folders) if each != ORIGIN)]
+        rows = self._overlaid(folders, waiting, extra)
+        self.table.replace(stored, folders, rows, Progress(_MERGES, merges.last_batch), extra=extra)
+        self.merges.replace(merges, merges.folders, self.merges.read([]))
+
+    def compact(self) -> None:
+        """Fold the merges in and rewrite small files, once the dates of both are noted."""
+        last_batch = self.table.listing().last_batch
+        self.note_touched_dates()
+        self.fold()
+        upkeep.compact_files(self.table, last_batch)
+
+    def repair(self, hot: DataFrame, cutoff: datetime, set_aside: Table) -> None:
+        """Append the hot sales from before ``cutoff`` whose id the history lacks, repeats included.
+
+        Such sales without an id go to ``set_aside``. Repairing again adds nothing to either.
+        """
+        stored, due = self.table.listing(), during(hot, Period(end=cutoff))
+        kept = set_aside.read()
+        set_aside.append(due.where(~names_a_sale()).select(kept.columns).exceptAll(kept))
+        known = self.read().select("transaction_id").distinct()
+        missing = due.where(names_a_sale()).join(known, "transaction_id", "left_anti")
+        self.table.append(missing.withColumn("origin", F.lit("hot")), after=stored, extra=[ORIGIN])
+
+    def note_touched_dates(self) -> int:
+        """Record the dates that loads and merges have touched; return how far the record goes."""
+        noted = self._touched.listing().progress
+        merges, stored = self.merges.listing(), self.table.listing()
+
+        def note(sales: DataFrame, progress: Progress) -> None:
+            self._touched.append(sales.selectExpr("event_date AS date").distinct(), progress)
+
+        if stored.last_batch > noted.get(_LOADS, 0):
+            loaded = self.table.read(stored.after(noted.get(_LOADS, 0)))
+            note(loaded, Progress(_LOADS, stored.last_batch))
+        if merges.last_batch > noted.get(_MERGES, 0):
+            versions = self.table.read(stored.folders).unionByName(self.merges.read(), True)
+            new = self.merges.read(merges.after(noted.get(_MERGES, 0)))
+            note(versions.join(new, "transaction_id", "semi"), Progress(_MERGES, merges.last_batch))
+        return self._touched.listing().last_batch
+
+    def touched_dates(self, after: int) -> set[date | None]:
+        """The dates noted since the record stood at ``after``. The calendar bounds their number."""
+        noted = self._touched.read(self._touched.listing().after(after))
+        return {row.date for row in noted.distinct().collect()}
+
+    def _overlaid(
+        self, folders: list[Folder], waiting: list[Folder], extra: Sequence[StructField]
+    ) -> DataFrame:
+        if not waiting:
+            return self.table.read(folders, extra)
+        stored = self.table.read(folders, extra, with_batch=True)
+        versions = self.merges.read(waiting, with_batch=True)
+        claims = versions.selectExpr("transaction_id AS _merged_id", "through_batch")
+        is_replaced = F.expr("transaction_id = _merged_id AND first_batch <= through_batch")
+        winners = last_per(versions, ["transaction_id"], ["first_batch"]).drop("through_batch")
+        if ORIGIN in extra:
+            winners = winners.withColumn("origin", F.lit("landing"))
+        kept = stored.join(claims, is_replaced, "left_anti")
+        return kept.unionByName(winners, allowMissingColumns=True).drop("first_batch")
+
+
+def _waiting(stored: Listing, merges: Listing) -> list[Folder]:
+    return [folder for folder in merges.folders if folder.last > stored.progress.get(_MERGES, 0)]
 
 
 def having(sales: DataFrame, **wanted: Collection[str]) -> DataFrame:
@@ -57,11 +165,6 @@ def having(sales: DataFrame, **wanted: Collection[str]) -> DataFrame:
     return sales
 
 
-def partition_by_region_and_day(history: Table) -> None:
-    """Put later writes into folders by region and day. Existing files stay where they are."""
-    history.change_partitioning(by_vocabulary("region") | by_date("timestamp"))
-
-
 def as_of(sales: DataFrame, moment: datetime) -> DataFrame:
     """An append-only table as it stood at ``moment``: the rows inserted by then."""
     return sales.where(F.col("insert_time") <= instant(moment))

@@ -1,25 +1,117 @@
-"""Reading the landing zone, which holds the topic's sales in folders by the hour of the sale."""
+"""The landing zone: the topic's sales as Parquet files in folders by the hour of the sale."""
 
-from datetime import datetime, timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructField, StructType
 
-from tillflow.functions.times import Period, during
-from tillflow.sources.folders import partition_of
+from tillflow.functions.times import ALL_TIME, TICK, Period
+from tillflow.operators import new_fields, upkeep
+from tillflow.sources import layouts
+from tillflow.sources.batches import Listing, Progress
+from tillflow.sources.files import Files
+from tillflow.sources.layouts import Layout, no_rows
 from tillflow.sources.table import Table
 
 HOUR_LEVELS = ("year", "month", "day", "hour")
 
+_MERGED_BEFORE = "files_written_before"
+
+
+class Landing:
+    """The files under ``location``/year=/month=/day=/hour=, as Spark's file sink writes them.
+
+    Those files stay as they are, so whoever reads the folders sees each sale once. Compaction
+    writes large copies of the small ones to ``merged``, outside that tree, and :meth:`read` then
+    takes these instead.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, layout: Layout = layouts.LANDING):
+        self.spark, self.location, self.layout = spark, str(location), layout
+        self.merged = Table(spark, f"{location}/_merged", layout)
+        self._declared = Table(spark, f"{location}/_fields", Layout("field string, type string"))
+        self._files = Files(spark, self.location)
+
+    def sink(self, sales: DataFrame, rows_per_file: int) -> DataStreamWriter:
+        """A writer that lands a stream of sales exactly once, straight in their hour folders."""
+        levels = {level: F.expr(sql) for level, sql in self.layout.partition_by.items()}
+        writer = sales.withColumns(levels).writeStream.format("parquet").partitionBy(*HOUR_LEVELS)
+        return writer.options(path=self.location, maxRecordsPerFile=rows_per_file)
+
+    def append(self, sales: DataFrame, rows_per_file: int = 0) -> None:
+        """Land a table of sales in a zone that no stream feeds and no job is compacting."""
+        if self._files.exists(f"{self.location}/_spark_metadata"):
+            raise ValueError(f"a stream feeds {self.location}, so Spark would ignore other files")
+        writer = self.layout.arrange(sales).write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(self.location, mode="append", partitionBy=HOUR_LEVELS)
+
+    def stream(self) -> DataFrame | None:
+        """The sales of the files as they land; None before the zone exists."""
+        if not self._files.exists(self.location):
+            return None
+        schema = StructType([*self.layout.schema, *self.added_columns()])
+        return self.spark.readStream.schema(schema).parquet(self.location)
+
+    def read(self, period: Period = ALL_TIME) -> DataFrame:
+        """The landed sales of ``period``. The files of other hours stay unread."""
+        merged, extra = self.merged.listing(), self.added_columns()
+        sales = self.merged.read(merged.folders, extra)
+        if (rest := self._not_merged(merged, extra)) is not None:
+            sales = sales.unionByName(rest)
+        hour, keep = F.concat(*HOUR_LEVELS), period.covers("timestamp")
+        if period.start:
+            keep &= hour >= f"{period.start.year:04}{period.start:%m%d%H}"
+        if last := period.end and period.end - TICK:
+            keep &= hour <= f"{last.year:04}{last:%m%d%H}"
+        return sales.where(keep)
 
-def folders_during(landing: Table, period: Period) -> list[str]:
-    """The folders of the hours that overlap ``period``."""
-    return [folder for folder in landing.manifest().folders if _hour(folder).overlaps(period)]
+    def compact(self) -> None:
+        """Merge the small files that have landed since the last call into few per hour.
 
+        Files are told apart by the time at which the storage saw them written. The very newest
+        wait for the next call, since a batch that is under way could share their time.
+        """
+        merged, extra = self.merged.listing(), self.added_columns()
+        if (rest := self._not_merged(merged, extra)) is None:
+            return
+        newest = rest.agg(F.max(_written())).first()[0] or 0
+        if newest > _mark(merged):
+            small = rest.where(_is_merged(newest))
+            self.merged.append(small, Progress(_MERGED_BEFORE, newest), after=merged, extra=extra)
+            upkeep.compact_files(self.merged)
 
-def scan(landing: Table, period: Period) -> DataFrame:
-    """The landed sales of ``period``. Folders of other hours are not even listed."""
-    return during(landing.read(folders_during(landing, period)), period)
+    def replaced_files(self) -> DataFrame:
+        """The ``path`` of each landed file on disk that has a merged copy."""
+        mark = _mark(self.merged.listing())
+        if not mark:
+            return no_rows(self.spark, StructType.fromDDL("path string"))
+        # With a pattern Spark lists the folders themselves, and not the sink's record of them.
+        years = f"{self.location}/year=*"
+        files = self.spark.read.load(years, "binaryFile", recursiveFileLookup=True)
+        return files.where(_is_merged(mark)).select("path")
+
+    def note_fields(self, declared: DataFrame, progress: Progress | None = None) -> None:
+        """Remember pairs of ``field`` and ``type`` that are to become columns."""
+        new = declared.distinct().join(self._declared.read(), ["field", "type"], "left_anti")
+        self._declared.append(new, progress)
+
+    def fields(self) -> list[new_fields.NewField]:
+        """The fields beyond a sale's that the files may have."""
+        if not (folders := self._declared.listing().folders):
+            return []
+        noted = self._declared.read(folders, with_batch=True)
+        in_order = noted.orderBy("first_batch", F.col("type") != "string", F.desc("field"), "type")
+        return new_fields.name_columns(in_order.select("field", "type").collect())
+
+    def added_columns(self) -> list[StructField]:
+        return [each.stored for each in self.fields()]
+
+    def _not_merged(self, merged: Listing, extra: list[StructField]) -> DataFrame | None:
+        """The rows of the files without a merged copy. Spark picks those before it opens any."""
+        if not self._files.exists(self.location):
+            return None
+        reader = self.spark.read.schema(StructType([*self.layout.schema, *extra]))
+        return reader.parquet(self.location).where(~_is_merged(_mark(merged)))
 
 
 def hour_folder() -> Column:
@@ -27,7 +119,13 @@ def hour_folder() -> Column:
     return F.format_string("/".join(f"{level}=%s" for level in HOUR_LEVELS), *HOUR_LEVELS)
 
 
-def _hour(folder: str) -> Period:
-    levels = partition_of(folder)
-    start = datetime(*(int(levels[level]) for level in HOUR_LEVELS))
-    return Period(start, start + timedelta(hours=1))
+def _mark(merged: Listing) -> int:
+    return merged.progress.get(_MERGED_BEFORE, 0)
+
+
+def _written() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
+
+
+def _is_merged(mark: int) -> Column:
+    return (_written() < mark) & (F.col("_metadata.file_size") < upkeep.SMALL_FILE_BYTES)

@@ -5,14 +5,13 @@ Each panel takes the rows of its time span, either raw sales or totals at a fine
 
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta, tzinfo
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import or_zero, whole_mean
 from tillflow.functions.times import Period, during, floor_time, instant
-from tillflow.operators.ranking import top, with_shares
+from tillflow.operators.ranking import top, top_per, with_shares
 from tillflow.operators.totals import totals
 from tillflow.schemas import MONEY_TOTAL, REGIONS, SALE_FIELDS
 from tillflow.sources.layouts import Layout
@@ -30,6 +29,8 @@ TOP_PRODUCTS = 10
 YELLOW_FROM = 500
 RED_FROM = 900
 
+_RAW_TILES = ("transactions_today", "units_today", "avg_basket_today")
+
 
 @dataclass(frozen=True)
 class Clock:
@@ -136,35 +137,53 @@ def sales_rate(minutes: DataFrame) -> DataFrame:
     return counts.withColumn("tx_per_second", F.col("tx_count") / 60).orderBy("minute")
 
 
-def refresh(hot: DataFrame, hourly: DataFrame, clock: Clock, output: Table) -> None:
-    """Work out all eight panels and make them the content of ``output``, all at one moment.
+def all_panels(hot: DataFrame, hourly: DataFrame, clock: Clock) -> DataFrame:
+    """``panel``, ``minute``, ``label`` and ``value`` of all eight panels, from one scan of ``hot``.
 
-    They make a single Spark query. The three tiles share a scan, and so do the two rankings.
+    The sales are summed once, finely enough for every panel. Each of those few sums is then
+    handed to the panels that show it.
     """
-    today = during(hot, clock.today)
-    products = totals(today, "category", "product_name")
-    minutes = minute_totals(during(hot, clock.charted))
-    figures = tiles(today).selectExpr(
-        "tx_count AS transactions_today",
-        "units_sold AS units_today",
-        "avg_basket AS avg_basket_today",
-    )
-    panels = [
-        _values("panel", figures.unpivot([], figures.columns, "panel", "figure"), "figure"),
-        _values("'revenue_today'", revenue_since_midnight(hourly, clock), "revenue"),
-        _values("'category_revenue'", totals(products, "category"), "revenue", "category"),
-        _values("'top_products'", top_products(products), "revenue", "product_name"),
-        _values("'region_minute_revenue'", minutes, "revenue", "region"),
-        _values("'minute_transactions'", totals(minutes, "minute"), "tx_count"),
+    today, charted = clock.today, clock.charted
+    shown = Period(min(today.start, charted.start), max(today.end, charted.end))
+    sales = during(hot, shown).withColumn("minute", floor_time("timestamp", "minute"))
+    marked = sales.withColumns({
+        "is_today": today.covers("timestamp"),
+        "minute": F.when(charted.covers("timestamp"), F.col("minute")),
+    })
+    sums = totals(marked, "is_today", "minute", "region", "category", "product_name")
+    uses = [
+        *(f"is_today, '{tile}', NULL, NULL" for tile in _RAW_TILES),
+        "is_today, 'category_revenue', NULL, category",
+        "is_today, 'top_products', NULL, product_name",
+        "minute IS NOT NULL, 'region_minute_revenue', minute, region",
+        "minute IS NOT NULL, 'minute_transactions', minute, NULL",
     ]
-    output.overwrite(reduce(DataFrame.union, panels))
+    handed = sums.selectExpr(
+        f"stack({len(uses)}, {', '.join(uses)}) AS (is_shown, panel, minute, label)",
+        "revenue",
+        "units_sold",
+        "tx_count",
+    )
+    # Tiles show a value even without sales.
+    blank_tiles = hot.sparkSession.sql(f"SELECT explode(array{_RAW_TILES}) AS panel")
+    handed = handed.where("is_shown").unionByName(blank_tiles, allowMissingColumns=True)
+    figures = totals(handed, "panel", "minute", "label")
+    panel = F.col("panel")
+    value = (
+        F.when(panel.isin("transactions_today", "minute_transactions"), or_zero("tx_count"))
+        .when(panel == "units_today", or_zero("units_sold"))
+        .when(panel == "avg_basket_today", whole_mean("revenue", "tx_count"))
+        .otherwise(F.col("revenue"))
+    )
+    # Every other value is a ranking of its own, so only the products are cut to the best ten.
+    rankings = figures.withColumn("own", F.when(panel != "top_products", F.col("label")))
+    best = top_per(rankings, ["panel", "minute", "own"], [F.desc("revenue"), "label"], TOP_PRODUCTS)
+    revenue = revenue_since_midnight(hourly, clock)
+    return best.select("panel", "minute", "label", value.cast(MONEY_TOTAL).alias("value")).union(
+        revenue.selectExpr("'revenue_today'", "NULL", "NULL", "revenue")
+    )
 
 
-def _values(panel: str, rows: DataFrame, value: str, label: str = "NULL") -> DataFrame:
-    """``rows`` in the published form; the other arguments are SQL for its columns."""
-    return rows.selectExpr(
-        f"{panel} AS panel",
-        "minute" if "minute" in rows.columns else "CAST(NULL AS timestamp_ntz) AS minute",
-        f"CAST({label} AS string) AS label",
-        f"CAST({value} AS {MONEY_TOTAL}) AS value",
-    )
+def refresh(hot: DataFrame, hourly: DataFrame, clock: Clock, output: Table) -> None:
+    """Make the eight panels the content of ``output`` and of its catalog name, all at once."""
+    output.overwrite(all_panels(hot, hourly, clock))

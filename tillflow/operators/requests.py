@@ -7,11 +7,11 @@ from tillflow.functions.strict_json import Member, with_document
 from tillflow.functions.times import iso_to_epoch_millis
 from tillflow.operators import envelope
 from tillflow.schemas import AMOUNT_FIELDS, INT32, REQUEST, SALE_FIELDS, VOCABULARIES, sale_columns
-from tillflow.session import cached
+from tillflow.session import cached, run_together
+from tillflow.sources.batches import Progress
 from tillflow.sources.layouts import Layout
-from tillflow.sources.manifest import Progress
 from tillflow.sources.table import Table
-from tillflow.sources.topic import MessageSink
+from tillflow.sources.topic import FOLDER_PARTITIONS, MessageSink
 
 REFUSED = Layout(f"{REQUEST}, faults array<struct<field: string, reason: string>>")
 
@@ -21,8 +21,11 @@ def admit(
 ) -> None:
     """Publish the valid requests to ``topic``; keep the others, with reasons, in ``refusals``."""
     with cached(validate(requests)) as validated:
-        refusals.append(refused(validated), progress)
-        topic.append(to_messages(validated), progress)
+        run_together(
+            refusals.spark,
+            lambda: refusals.append(refused(validated), progress),
+            lambda: topic.append(to_messages(validated), progress),
+        )
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -30,7 +33,8 @@ def validate(requests: DataFrame) -> DataFrame:
 
     Reasons are ``missing``, ``wrong_type`` and ``bad_value``. A body that is no JSON object has the
     single fault ``(body, unparseable)``. Only requests with faults keep their ``body``. The sale's
-    time is given as ``timestamp_ms``.
+    time is given as ``timestamp_ms``. An amount that is too large for a double has its written
+    form in ``<amount>_digits``.
     """
     members = sale_columns(quantity="bigint", amount="double", timestamp="string")
     verdicts = ", ".join(_verdict(name, _fault(name)) for name in SALE_FIELDS)
@@ -49,6 +53,7 @@ def validate(requests: DataFrame) -> DataFrame:
             "if(size(faults) > 0, body, NULL) AS body",
             *(f"document.{name}" for name in SALE_FIELDS[:-1]),
             "timestamp_ms",
+            *(f"{_digits_if_infinite(name)} AS {name}_digits" for name in AMOUNT_FIELDS),
             "faults",
         )
     )
@@ -70,15 +75,30 @@ def to_messages(validated: DataFrame) -> DataFrame:
 
     The request's id and time serve as offset and broker time where no broker assigns its own.
     """
+    raw = envelope.wrap(F.col("timestamp_ms"))
+    for name in AMOUNT_FIELDS:
+        # JSON has no infinity, so Spark spells it as text. Replacing empty text changes nothing.
+        is_finite = F.col(f"{name}_digits").isNull()
+        spelled = F.when(is_finite, "").otherwise(F.format_string(f'"{name}":"%s"', name))
+        raw = F.replace(raw, spelled, F.concat_ws("", F.lit(f'"{name}":'), f"{name}_digits"))
     return validated.where("size(faults) = 0").select(
         F.lit(None).cast("string").alias("message_key"),
-        F.lit(0).cast("long").alias("topic_partition"),
+        F.pmod("request_id", F.lit(FOLDER_PARTITIONS)).alias("topic_partition"),
         F.col("request_id").alias("topic_offset"),
         F.col("received_at").alias("broker_time"),
-        envelope.wrap(F.col("timestamp_ms")).alias("raw"),
+        raw.alias("raw"),
     )
 
 
+def _digits_if_infinite(name: str) -> str:
+    """SQL for a number in the body that overflows just as the amount does; null if it is finite."""
+    value = f"document.{name}"
+    found = rf"""regexp_extract_all(body, r'"{name}"\s*:\s*(-?\d[\d.eE+-]*)')"""
+    written = f"get(filter({found}, digits -> try_cast(digits AS double) = {value}), 0)"
+    stand_in = f"if({value} < 0, '-1e999', '1e999')"
+    return f"if(abs({value}) = double('inf'), coalesce({written}, {stand_in}), NULL)"
+
+
 def _verdict(field: str, reason: str) -> str:
     return f"named_struct('field', '{field}', 'reason', {reason})"
 

@@ -5,29 +5,39 @@ much as its batch, not as the table, and needs neither streaming state nor a wat
 """
 
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Collection, Container
 from contextlib import suppress
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import or_zero
-from tillflow.functions.times import ALL_TIME, EPOCH, TICK, Period, day_of, during, floor_time
+from tillflow.functions.times import (
+    ALL_TIME,
+    EPOCH,
+    TICK,
+    Period,
+    day_of,
+    during,
+    floor_time,
+    month_number_of,
+    on_dates,
+)
 from tillflow.operators.totals import EXACT_REVENUE, TX_COUNT, UNITS_SOLD, Measure
-from tillflow.operators.upserts import last_upsert
 from tillflow.schemas import MONEY_TOTAL
-from tillflow.sources.folders import folders_in, month_of
+from tillflow.sources.batches import Listing, Progress
 from tillflow.sources.layouts import Layout, by_month
-from tillflow.sources.manifest import Manifest, Progress
-from tillflow.sources.table import ConcurrentWriteError, Table
+from tillflow.sources.table import Table
 
-# A month is merged as soon as it has more batches of partial sums than this.
+# Partial sums are merged so often that no month has more batches of them than about this.
 MAX_PARTS_PER_MONTH = 16
 # The one entry of a rollup's progress that is not about an input.
 COMPACTED_BEFORE = "compacted_before"
+# The entry for the batches of a table that the rollup follows.
+FOLLOWED_BATCHES = "followed_batches"
 
 
 @dataclass(frozen=True)
@@ -99,68 +109,79 @@ class Rollup:
         return during(self.table.read(), period, self.summary.grain)
 
     def add(
-        self, sales: DataFrame, progress: Progress | None = None, based_on: Manifest | None = None
+        self, sales: DataFrame, progress: Progress | None = None, after: Listing | None = None
     ) -> None:
         """Count ``sales`` in, unless the rollup already includes ``progress``."""
-        self.table.append(self.summary.parts_of(sales), progress, based_on=based_on)
-        parts = Counter(map(month_of, self.table.manifest().folders))
-        # Losing the race against a compaction of the same months leaves nothing to do.
-        with suppress(ConcurrentWriteError):
-            self.compact({month for month, count in parts.items() if count > MAX_PARTS_PER_MONTH})
+        batch = self.table.append(self.summary.parts_of(sales), progress, after=after)
+        if batch % (MAX_PARTS_PER_MONTH + 1) == 0:
+            parts = Counter(folder.month for folder in self.table.listing().folders)
+            # Losing the race against another rewrite only puts the merging off.
+            with suppress(FileExistsError):
+                self.compact({month for month, count in parts.items() if count > 1})
 
     def add_inserted(self, hot: DataFrame, before: datetime) -> None:
         """Count in the rows inserted from the last call's ``before`` up to this one's.
 
         Choose a time before which no insert is still under way.
         """
-        manifest = self.table.manifest()
-        done = manifest.progress.get("insert_time")
+        totals = self.table.listing()
+        done = totals.progress.get("insert_time")
         news = Period(None if done is None else EPOCH + done * TICK, before)
         progress = Progress("insert_time", (before - EPOCH) // TICK)
-        self.add(hot.where(news.covers("insert_time")), progress, manifest)
+        self.add(hot.where(news.covers("insert_time")), progress, totals)
 
-    def follow(self, source: Table) -> None:
-        """Count in the rows appended to ``source`` since the last call.
+    def follow(self, source: Table) -> Listing:
+        """Count in the batches appended to ``source`` since the last call; return what it held.
 
-        The first call counts all its rows, and so does one after an upsert has changed any.
+        If those were merged with batches that are counted already, the rollup starts over.
         """
-        manifest, sales = self.table.manifest(), source.manifest()
-        if last_upsert(sales) > manifest.progress.get(sales.table_id, 0):
+        totals, sales = self.table.listing(), source.listing()
+        seen = totals.progress.get(FOLLOWED_BATCHES, 0)
+        progress = Progress(FOLLOWED_BATCHES, sales.last_batch)
+        if (news := sales.after(seen)) is None:
             rebuilt = self.summary.of(source.read(sales.folders))
-            progress = Progress(sales.table_id, sales.version)
-            self.table.replace(manifest.folders, rebuilt, progress, based_on=manifest)
-            return
-        folders, progress = source.news_for(self.table)
-        if progress.position:
-            self.add(source.read(folders), progress, manifest)
+            self.table.replace(totals, totals.folders, rebuilt, progress)
+        elif sales.last_batch > seen:
+            self.add(source.read(news), progress, totals)
+        return sales
 
     def backfill(
-        self, sales: DataFrame, first_month: int, last_month: int, as_of: Manifest | None = None
+        self, sales: DataFrame, first_month: int, last_month: int, as_of: Listing | None = None
     ) -> None:
         """Replace what the months from ``first_month`` to ``last_month`` hold by fresh totals.
 
-        Batches added since the manifest ``as_of`` stay, so ``sales`` must not include them.
+        Batches added since the listing ``as_of`` stay, so ``sales`` must not include them.
         """
-        folders = folders_in(as_of or self.table.manifest(), range(first_month, last_month + 1))
+        totals = as_of or self.table.listing()
         rebuilt = self.summary.of(during(sales, Period.months(first_month, last_month)))
-        self.table.replace(folders, rebuilt)
+        self.table.replace(totals, totals.in_months(range(first_month, last_month + 1)), rebuilt)
 
-    def compact(self, months: Container[int], progress: Progress | None = None) -> None:
+    def recount(
+        self, as_of: Listing, sales: DataFrame, dates: Collection[date | None], *progress: Progress
+    ) -> None:
+        """Like :meth:`backfill` for single ``dates``; no other ``event_date`` is read."""
+        folders = as_of.in_months({month_number_of(day) if day else 0 for day in dates})
+        others = self.table.read(folders).where(~on_dates(f"date({self.summary.grain})", dates))
+        fresh = self.summary.of(sales.where(on_dates("event_date", dates)))
+        self.table.replace(as_of, folders, fresh.union(others.select(fresh.columns)), *progress)
+
+    def compact(self, months: Container[int], *progress: Progress) -> None:
         """Store ``months`` as one row per key. Readers get the same totals throughout."""
-        folders = folders_in(self.table.manifest(), months)
-        if folders:
-            self.table.replace(folders, self.summary.merge(self.table.read(folders)), progress)
+        totals = self.table.listing()
+        if folders := totals.in_months(months):
+            merged = self.summary.merge(self.table.read(folders))
+            self.table.replace(totals, folders, merged, *progress)
 
     def compact_before(self, open_month: int) -> None:
         """Compact the closed months, those before ``open_month``.
 
         A month that an earlier call has compacted is rewritten only if it has gained late sales.
         """
-        manifest, progress = self.table.manifest(), Progress(COMPACTED_BEFORE, open_month)
-        done_before = manifest.progress.get(progress.source, 0)
-        parts = Counter(map(month_of, folders_in(manifest, range(open_month))))
+        totals = self.table.listing()
+        done_before = totals.progress.get(COMPACTED_BEFORE, 0)
+        parts = Counter(folder.month for folder in totals.in_months(range(open_month)))
         months = {month for month, count in parts.items() if count > 1 or month >= done_before}
-        self.compact(months, None if manifest.includes(progress) else progress)
+        self.compact(months, Progress(COMPACTED_BEFORE, open_month))
 
 
 def reconcile(hourly: DataFrame, sales: DataFrame, period: Period) -> DataFrame:

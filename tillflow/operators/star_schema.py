@@ -97,8 +97,7 @@ def monthly_mart(star: Star) -> DataFrame:
     Facts are reduced to one row per month, product and outlet before they meet the two dimensions
     that can grow, so a best-seller weighs no more in those joins than any other product.
     """
-    # One row per day of the calendar, whatever the number of sales.
-    dated = star.fct_sales.join(F.broadcast(star.dim_date), "date_key")
+    dated = star.fct_sales.join(star.dim_date, "date_key")
     monthly = (
         totals(dated, "month", "product_key", "outlet_key")
         .join(star.dim_product.select("product_key", "category"), "product_key")

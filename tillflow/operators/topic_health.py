@@ -9,6 +9,7 @@ from tillflow.functions.money import or_zero
 from tillflow.functions.times import day_of, floor_time
 from tillflow.operators import envelope
 from tillflow.operators.ranking import top_per
+from tillflow.sources.scratch import materialize
 
 # A consumer stops at a block with more broken messages than this.
 BROKEN_LIMIT = 100
@@ -25,7 +26,7 @@ def throughput(messages: DataFrame) -> DataFrame:
         .groupBy("second")
         .agg(F.count("*").alias("sent"), or_zero(F.sum(F.octet_length("raw"))).alias("size"))
     )
-    minutes = (
+    minutes = materialize(
         seconds.withColumn("minute", floor_time("second", "minute"))
         .groupBy("minute")
         .agg(
@@ -36,7 +37,7 @@ def throughput(messages: DataFrame) -> DataFrame:
         )
     )
     # The running total is taken within each day, on top of the days before: one row per day.
-    days = messages.groupBy(day_of("broker_time").alias("day")).count()
+    days = minutes.groupBy(day_of("minute").alias("day")).agg(F.sum("messages").alias("count"))
     earlier = F.sum("count").over(Window.orderBy("day")) - F.col("count")
     so_far = F.sum("messages").over(Window.partitionBy("day").orderBy("minute"))
     return (

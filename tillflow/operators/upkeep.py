@@ -2,20 +2,23 @@
 
 import time
 from collections import defaultdict
-from collections.abc import Collection
 from datetime import datetime, timedelta
+from itertools import groupby
+
+from pyspark.sql import functions as F
 
 from tillflow.functions.times import EPOCH, TICK, Period, during, month_number_of
-from tillflow.operators.rollups import COMPACTED_BEFORE, Rollup
-from tillflow.sources.folders import folders_in, folders_of, partition_of
-from tillflow.sources.manifest import Manifest, Progress
-from tillflow.sources.table import ConcurrentWriteError, Table
+from tillflow.operators.rollups import COMPACTED_BEFORE, FOLLOWED_BATCHES, Rollup
+from tillflow.sources.batches import Folder, Listing, Progress
+from tillflow.sources.table import FolderSize, Table
 
 RETENTION_DAYS = 90
 # Folders whose files are this large on average are not worth rewriting.
 SMALL_FILE_BYTES = 16 * 1024**2
 # How long a backfill waits for a running batch to reach all of its tables.
 BATCH_WAIT_SECONDS = 30
+# The entry of a table's progress that grows whenever an expiry takes rows away.
+EXPIRIES = "expiries"
 
 _RETENTION = "retention"
 
@@ -25,43 +28,54 @@ def retained_period(now: datetime, days: int = RETENTION_DAYS) -> Period:
     return Period(now - timedelta(days=days))
 
 
-def expire(hot: Table, now: datetime, days: int = RETENTION_DAYS) -> None:
+def expire(hot: Table, now: datetime, days: int = RETENTION_DAYS) -> list[str]:
     """Take the sales older than ``days`` out of the hot table. Rollups keep their totals.
 
-    Whole months go without being read. Of the month at the edge, only folders that hold expired
-    rows are rewritten. See :class:`Table` for when the old files leave the disk.
+    Whole months go without being read. Of the month at the edge, only the batches up to the last
+    with an expired row are rewritten. Returns the replaced paths that are still on disk; once
+    those are deleted, no file holds an expired row.
     """
     retained = retained_period(now, days)
     edge = month_number_of(retained.start)
-    manifest = hot.manifest()
-    edge_rows = hot.read(folders_in(manifest, [edge]), with_origin=True)
-    mixed = folders_of(during(edge_rows, Period(end=retained.start)))
-    expired = [*folders_in(manifest, range(edge)), *mixed]
-    if expired:
-        progress = Progress(_RETENTION, (retained.start - EPOCH) // TICK)
-        survivors = during(hot.read(mixed), retained)
-        hot.replace(expired, survivors, None if manifest.includes(progress) else progress)
+
+    def swap(listing: Listing, folders: list[Folder], to_read: list[Folder]) -> None:
+        cutoff = Progress(_RETENTION, (retained.start - EPOCH) // TICK)
+        count = Progress(EXPIRIES, listing.last_rewrite + 1)
+        hot.replace(listing, folders, during(hot.read(to_read), retained), cutoff, count)
+
+    listing = hot.listing()
+    if months := {folder.month for folder in hot.sizes(listing.in_months(range(edge)))}:
+        swap(listing, listing.in_months(months), [])
+
+    listing = hot.listing()
+    at_edge = listing.in_months([edge])
+    expired = during(hot.read(at_edge, with_batch=True), Period(end=retained.start))
+    first, last = expired.agg(F.min("first_batch"), F.max("first_batch")).first()
+    if first is not None:
+        mixed = [folder for folder in at_edge if first <= folder.first <= last]
+        swap(listing, mixed, mixed)
+    return hot.replaced_paths()
 
 
-def has_expired(hot: Manifest, moment: datetime) -> bool:
-    """Whether :func:`expire` has been past ``moment``, so that sales of that time may be gone."""
-    return hot.includes(Progress(_RETENTION, (moment - EPOCH) // TICK + 1))
+def expired_before(hot: Listing) -> datetime | None:
+    """The time before which :func:`expire` has taken sales away; None if it never has."""
+    return EPOCH + hot.progress[_RETENTION] * TICK if _RETENTION in hot.progress else None
 
 
-def compact_files(table: Table, folders: Collection[str] | None = None) -> None:
+def compact_files(table: Table, through_batch: int | None = None) -> list[str]:
     """Rewrite the small files of each partition as few large ones, without changing any row.
 
-    ``folders`` narrows the search, say to recent hours. Large files stay where they are, so
-    repeated runs cost only as much as has arrived in between.
+    Large files stay where they are, so repeated runs cost only as much as has arrived in between.
+    Batches after ``through_batch`` are left alone. Returns the replaced paths still on disk.
     """
-    sizes = table.sizes(table.manifest().folders if folders is None else folders)
-    small = defaultdict(dict)
-    for folder, size in sizes.items():
-        if size.bytes < size.files * SMALL_FILE_BYTES:
-            small[tuple(partition_of(folder).items())][folder] = size.files
-    crowded = [folder for files in small.values() if sum(files.values()) > 1 for folder in files]
-    if crowded:
-        table.replace(crowded, table.read(crowded), rebalance=True)
+    listing = table.listing()
+    last = listing.last_batch if through_batch is None else through_batch
+    folders = [folder for folder in listing.folders if folder.last <= last]
+    for done, run in enumerate(_small_runs(folders, table.sizes(folders))):
+        extra = table.added_columns(run)
+        seen = listing._replace(last_rewrite=listing.last_rewrite + done)
+        table.replace(seen, run, table.read(run, extra), extra=extra, rebalance=True)
+    return table.replaced_paths()
 
 
 def backfill(rollup: Rollup, hot: Table, first_month: int, last_month: int) -> None:
@@ -73,17 +87,34 @@ def backfill(rollup: Rollup, hot: Table, first_month: int, last_month: int) -> N
     rollup.backfill(hot.read(sales.folders), first_month, last_month, as_of=totals)
 
 
-def _usable_states(rollup: Table, hot: Table, start: datetime) -> tuple[Manifest, Manifest]:
+def _small_runs(folders: list[Folder], sizes: dict[Folder, FolderSize]) -> list[list[Folder]]:
+    """Runs of small folders with several files. Those between the same large ones go together."""
+    large = {each for each, size in sizes.items() if size.bytes >= size.files * SMALL_FILE_BYTES}
+    together = defaultdict(list)
+    in_order = sorted(folders, key=lambda folder: (folder.partition, folder))
+    for _, members in groupby(in_order, key=lambda folder: folder.partition):
+        run, before = [], None
+        for folder in [*members, None]:
+            if folder and folder not in large:
+                run.append(folder)
+                continue
+            if sum(sizes[each].files for each in run if each in sizes) > 1:
+                together[before, folder and folder.first] += run
+            run, before = [], folder and folder.last
+    return list(together.values())
+
+
+def _usable_states(rollup: Table, hot: Table, start: datetime) -> tuple[Listing, Listing]:
     """Both tables at a moment when each of the rollup's batches has reached both or neither."""
     deadline = time.monotonic() + BATCH_WAIT_SECONDS
     while True:
-        totals, sales = rollup.manifest(), hot.manifest()
-        if has_expired(sales, start):
+        totals, sales = rollup.listing(), hot.listing()
+        if (expired_before(sales) or start) > start:
             raise ValueError(f"sales of {start:%Y-%m} have expired from {hot.location}")
-        reached = {**sales.progress, sales.table_id: sales.version}
+        reached = {**sales.progress, FOLLOWED_BATCHES: sales.last_batch}
         inputs = totals.progress.keys() - {COMPACTED_BEFORE}
         if all(reached.get(source) == totals.progress[source] for source in inputs):
             return totals, sales
         if time.monotonic() >= deadline:
-            raise ConcurrentWriteError(f"{rollup.location} is not in step with {hot.location}")
+            raise TimeoutError(f"{rollup.location} is not in step with {hot.location}")
         time.sleep(0.1)

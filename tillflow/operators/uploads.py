@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators.joins import Lookup
 from tillflow.schemas import SALE_FIELDS, UPLOAD
 from tillflow.sources.layouts import Layout
-from tillflow.sources.scratch import materialize, staged
+from tillflow.sources.scratch import staged
 from tillflow.sources.table import Table
 
 # Rows that agree in all of these are one sale.
@@ -43,8 +42,12 @@ class Staging:
         return self.table.read().where("status = 'accepted'").drop("status")
 
     def admit(self, uploads: DataFrame, online: DataFrame) -> None:
-        """Classify and store the upload rows that have not been seen. ``online`` is only read."""
-        manifest = self.table.manifest()
+        """Classify and store the upload rows that have not been seen. ``online`` is only read.
+
+        Both channels are reduced to one row per key before they meet. The verdicts are then joined
+        back to the uploads, where Spark splits the rows of a much repeated key over many tasks.
+        """
+        seen = self.table.listing()
         new = uploads.join(self.table.read(), "upload_row_id", "left_anti")
         # What is staged keeps its place, even against a row that claims an earlier upload time.
         contenders = new.withColumn("is_new", F.lit(True)).unionByName(
@@ -57,30 +60,36 @@ class Staging:
             .agg(F.min(arrival)["upload_row_id"].alias("first_row"), F.max("is_new").alias("asked"))
             .where("asked")
         )
-        with staged(firsts.join(_online_keys(online, uploads), BUSINESS_KEYS, "left")) as verdicts:
+        with staged(firsts.join(_online_keys(online), BUSINESS_KEYS, "left")) as verdicts:
             status = (
                 F.when(~has_business_keys(), "invalid")
                 .when(F.col("is_online"), "duplicate_online")
                 .when(F.col("upload_row_id") != F.col("first_row"), "duplicate_upload")
                 .otherwise("accepted")
             )
-            marked = Lookup(verdicts, BUSINESS_KEYS).join(uploads, "left")
+            marked = uploads.join(verdicts, BUSINESS_KEYS, "left")
             unseen = marked.join(self.table.read(), "upload_row_id", "left_anti")
-            self.table.append(unseen.withColumn("status", status), based_on=manifest)
+            self.table.append(unseen.withColumn("status", status), after=seen)
 
 
 def dedup_rate(uploads: DataFrame, online: DataFrame) -> DataFrame:
-    """Per sheet, the share of its rows that the online channel already has."""
-    uploaded = uploads.select(BUSINESS_KEYS).distinct()
-    shared = uploaded.join(_online_keys(online, uploads), BUSINESS_KEYS)
+    """Per sheet, the share of its rows that the online channel already has.
+
+    Copies are counted before the join, so it sees a key once per sheet and once online.
+    """
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     return (
-        Lookup(materialize(shared), BUSINESS_KEYS)
-        .join(uploads, "left")
+        uploads.groupBy("upload_id", *BUSINESS_KEYS)
+        .count()
+        .join(_online_keys(online), BUSINESS_KEYS, "left")
         .groupBy("upload_id")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(~has_business_keys()).alias("invalid_rows"),
-            F.count("is_online").alias("online_duplicates"),
+            F.sum("count").alias("row_count"),
+            rows_where(~has_business_keys()).alias("invalid_rows"),
+            rows_where(F.col("is_online")).alias("online_duplicates"),
         )
         .withColumn("dedup_rate", F.col("online_duplicates") / F.col("row_count"))
     )
@@ -111,8 +120,7 @@ def one_row_per_sale(online: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
-def _online_keys(online: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The online business keys that ``uploads`` may have, once each and marked ``is_online``."""
+def _online_keys(online: DataFrame) -> DataFrame:
+    """The online business keys, once each and marked ``is_online``."""
     keys = [f"int({key}) AS {key}" if key == "quantity" else key for key in BUSINESS_KEYS]
-    known = Lookup(uploads.selectExpr(*keys), BUSINESS_KEYS).narrow(online.selectExpr(*keys))
-    return known.distinct().withColumn("is_online", F.lit(True))
+    return online.selectExpr(*keys).distinct().withColumn("is_online", F.lit(True))

@@ -1,18 +1,15 @@
-"""Replacing the rows of a stored table by key."""
+"""Stored rows that are replaced by key, at the cost of the batch and not of the table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import or_zero
-from tillflow.operators.joins import Lookup
-from tillflow.sources.folders import folders_of
-from tillflow.sources.manifest import Manifest, Progress
-from tillflow.sources.scratch import staged
-from tillflow.sources.table import ORIGIN, Table
+from tillflow.sources.batches import Folder, Listing, Progress
+from tillflow.sources.table import Table
 
-_UPSERT = "upsert"
+FOLD_EVERY = 16
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -29,69 +26,46 @@ def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     return _pick(rows, keys, F.max_by, order)
 
 
-def upsert(table: Table, rows: DataFrame, key: str) -> None:
-    """Put ``rows``, one per ``key``, in the place of all stored rows with the same key.
+class KeyedTable:
+    """A table that shows one row per ``keys``: the one that ``pick`` takes by ``order``.
 
-    One scan of the key column finds those rows; only the folders that hold them are rewritten.
+    A batch appends its own winners without reading the table, and readers pick among the stored
+    versions. So the outcome is the same in whatever order and however often rows arrive. Every
+    ``fold_every`` batches those batches are folded into one; :meth:`fold` does so for them all.
     """
-    manifest = table.manifest()
-    with staged(rows) as rows:
-        stored = table.read(manifest.folders, with_origin=True)
-        replaced = Lookup(rows.select(key), [key]).join(stored, salt_by="row_index")
-        _swap(table, replaced, rows, Progress(_UPSERT, manifest.version + 1), manifest)
-
-
-def last_upsert(manifest: Manifest) -> int:
-    """The table version that the latest :func:`upsert` made, or 0 if there has been none."""
-    return manifest.progress.get(_UPSERT, 0)
-
-
-def upsert_versions(
-    table: Table,
-    rows: DataFrame,
-    key: str,
-    version: Column,
-    beats: Callable[[Column, Column], Column],
-    progress: Progress | None = None,
-) -> None:
-    """Like :func:`upsert`, but a row gets in only if its ``version`` ``beats`` the stored one.
-
-    Stored rows without a version always give way. The outcome is the same in whatever order and
-    however often rows arrive.
-    """
-    manifest = table.manifest()
-    if not manifest.folders or manifest.includes(progress):
-        table.append(rows, progress, based_on=manifest)
-        return
-    with staged(rows) as rows:
-        offers = Lookup(rows.select(key, version.alias("offered")), [key])
-        stored = table.read(manifest.folders, with_origin=True)
-        gives_way = (version.isNull() | beats(F.col("offered"), version)).alias("gives_way")
-        matches = offers.join(stored, salt_by="row_index")
-        with staged(matches.select(key, *ORIGIN, gives_way)) as clashes:
-            winners = rows.join(clashes.where("NOT gives_way"), key, "left_anti")
-            _swap(table, clashes.where("gives_way"), winners, progress, manifest)
-
-
-def _swap(
-    table: Table, old: DataFrame, new: DataFrame, progress: Progress | None, based_on: Manifest
-) -> None:
-    """Rewrite the folders that the ``old`` rows came from, with the ``new`` rows in their stead.
-
-    Old rows are marked by their place, in bitmaps of 64 rows. These are far smaller than their
-    keys and have no hot key, so the rows that stay can mostly be copied without a shuffle.
-    """
-    block = F.shiftright("row_index", 6)
-    bit = F.expr("shiftleft(1L, int(row_index & 63))")
-    blocks = old.withColumn("block", block).groupBy("folder", "file_key", "block")
-    with staged(blocks.agg(F.bit_or(bit).alias("leaving"))) as bitmaps:
-        touched = folders_of(bitmaps)
-        marks = Lookup(bitmaps.drop("folder"), ["file_key", "block"])
-        stored = table.read(touched, with_origin=True).withColumn("block", block)
-        stays = or_zero("leaving").bitwiseAND(bit) == 0
-        kept = marks.join(stored, "left", salt_by=None).where(stays)
-        merged = kept.unionByName(new.hint("rebalance"), allowMissingColumns=True)
-        table.replace(touched, merged, progress, based_on=based_on, rebalance=not marks.is_small)
+
+    def __init__(
+        self,
+        table: Table,
+        keys: Sequence[str],
+        order: Sequence[str],
+        pick: Callable[..., DataFrame] = last_per,
+        fold_every: int | None = FOLD_EVERY,
+    ):
+        self.table = table
+        self._keys, self._order, self._pick, self._fold_every = keys, order, pick, fold_every
+
+    def add(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        batch = self.table.append(self._pick(rows, self._keys, self._order), progress)
+        if self._fold_every and batch % self._fold_every == 0:
+            listing = self.table.listing()
+            # Losing the race against a scheduled fold leaves nothing to do.
+            with suppress(FileExistsError):
+                self._fold(listing, [folder for folder in listing.folders if not folder.rewrite])
+
+    def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
+        stored = self.table.read(folders)
+        return self._pick(stored, self._keys, self._order).select(stored.columns)
+
+    def fold(self, through_batch: int | None = None) -> None:
+        """Store the winners alone, of all batches or of those up to ``through_batch``."""
+        listing = self.table.listing()
+        last = listing.last_batch if through_batch is None else through_batch
+        self._fold(listing, [folder for folder in listing.folders if folder.last <= last])
+
+    def _fold(self, listing: Listing, folders: list[Folder]) -> None:
+        if len({folder.first for folder in folders}) > 1:
+            self.table.replace(listing, folders, self.read(folders))
 
 
 def _pick(

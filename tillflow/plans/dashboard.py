@@ -5,24 +5,40 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import Period, during
-from tillflow.operators import benchmarks, panels
+from tillflow.functions import sql_functions
+from tillflow.functions.times import Period, day_of, during, month_number
+from tillflow.operators import benchmarks, panels, sql_panels
+from tillflow.operators.federation import Stores
 from tillflow.operators.panels import Clock
 from tillflow.operators.rollups import HOURLY, PRODUCT_DAILY, Rollup, Summary
 from tillflow.sources import exports
 from tillflow.sources.exports import DEFAULT_NOW
-from tillflow.sources.scratch import scratch_folder
+from tillflow.sources.scratch import scratch_database, scratch_folder
 from tillflow.sources.table import Table
 
 
 def realtime_dashboard_refresh(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Publish all eight panels as JSON lines, and return their values."""
+    """Publish all eight panels as JSON lines, and return their values by their catalog name."""
     hourly = _stored_rollup(spark, data_dir, HOURLY).parts()
-    output = Table(spark, scratch_folder(spark, "dashboard"), panels.LIVE_PANELS)
+    database, folder = scratch_database(spark, "dashboard")
+    output = Table(spark, folder, panels.LIVE_PANELS)
     panels.refresh(exports.hot(spark, data_dir), hourly, Clock(now), output)
-    return output.read()
+    output.declare(database, "live_panels")
+    return spark.table(f"{database}.live_panels").select(output.layout.schema.names)
+
+
+def dashboard_sql_panels(
+    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """All 14 panels of both dashboards, each from its own SQL statement over named tables."""
+    sql_functions.register(spark, now)
+    derived = {"event_date": day_of("timestamp"), "event_month": month_number("timestamp")}
+    hot = exports.hot(spark, data_dir).withColumns(derived)
+    hourly = _stored_rollup(spark, data_dir, HOURLY).read()
+    sql_panels.offer_views(Stores(hot, exports.history(spark, data_dir)), pos_hourly_agg=hourly)
+    return sql_panels.run_panels(spark)
 
 
 def rt_revenue_today(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:

@@ -1,5 +1,7 @@
 """The results of :mod:`tillflow.plans.dashboard` in DuckDB SQL."""
 
+from tillflow.plans.federated_sql import BOTH_STORES
+
 REVENUE = "sum(total_amount)::DECIMAL(20,2)"
 VOLUMES = "sum(quantity)::BIGINT AS units_sold, count(*) AS tx_count"
 EXACT_TOTALS = f"{REVENUE} AS revenue, {VOLUMES}"
@@ -95,6 +97,19 @@ WITH tiles AS ({RT_TODAY_TILES}), shown(panel, minute, label, value) AS (
 SELECT panel, minute, label, value::DECIMAL(20,2) AS value FROM shown
 """
 
+DASHBOARD_SQL_PANELS = f"""
+WITH sales AS {BOTH_STORES}, overall AS (
+    SELECT sum(total_amount) AS revenue, count(*)::DOUBLE AS transactions,
+        sum(quantity)::DOUBLE AS units, avg(total_amount) AS avg_basket
+    FROM sales
+)
+SELECT panel, minute AS time, label, value::DOUBLE AS value FROM ({REALTIME_DASHBOARD_REFRESH})
+UNION ALL SELECT 'revenue_by_category', NULL, category, sum(total_amount) FROM sales GROUP BY 3
+UNION ALL SELECT 'revenue_by_region', NULL, region, sum(total_amount) FROM sales GROUP BY 3
+UNION ALL SELECT panel, TIMESTAMP '2025-03-18 11:30:00', NULL, value
+FROM overall UNPIVOT INCLUDE NULLS (value FOR panel IN (revenue, transactions, units, avg_basket))
+"""
+
 LATEST_TRANSACTIONS = """
 SELECT row_number() OVER (
         ORDER BY timestamp DESC, transaction_id, pos_id, product_id, product_name, category,

@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import forecast, star_schema, uploads
-from tillflow.operators.daily_mart import DailyMart
 from tillflow.sources import exports
 from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.table import publish
+from tillflow.warehouse import Warehouse
 
 _FORECAST_FROM = date(2025, 3, 3)
 
@@ -39,11 +39,12 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily mart of the history, then refresh the dates that corrections touch."""
-    history = exports.history(spark, data_dir)
-    mart = DailyMart(spark, scratch_folder(spark, "daily-mart"))
-    mart.refresh(history, full=True)
-    mart.refresh(history, exports.read(spark, data_dir, "pos_changes"))
-    return mart.read()
+    stores = Warehouse(spark, scratch_folder(spark, "daily-mart"))
+    stores.historical.table.append(exports.history(spark, data_dir))
+    stores.daily_mart.refresh(stores.corrected, full=True)
+    stores.corrected.add(exports.read(spark, data_dir, "pos_changes"))
+    stores.daily_mart.refresh(stores.corrected)
+    return stores.daily_mart.read()
 
 
 def demand_forecast(

@@ -1,13 +1,10 @@
 """Checks of the stored sales and of how fast they arrive."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.functions.times import Period
+from tillflow.functions.times import ALL_TIME, Period
 from tillflow.operators import quality, service_levels
 from tillflow.sources import exports
-from tillflow.sources.exports import DEFAULT_NOW
 from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.table import publish
 
@@ -49,11 +46,11 @@ def landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_completeness(
-    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, days: int = 3
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
 ) -> DataFrame:
-    """Per hour of the last days, the rows that only the hot or only the cold path has stored."""
+    """Per hour, the rows that only the hot or only the cold path has stored."""
     hot, landed = exports.hot(spark, data_dir), exports.landed(spark, data_dir)
-    return service_levels.landing_completeness(hot, landed, Period.last_days(now, days))
+    return service_levels.landing_completeness(hot, landed, period)
 
 
 def query_latency_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ SELECT date_trunc('hour', timestamp) AS hour, count(*) FILTER (kind = 'hot') AS
     count(*) FILTER (kind = 'landed') AS landed_rows,
     count(*) FILTER (kind = 'not_landed') AS not_landed,
     count(*) FILTER (kind = 'not_in_hot') AS not_in_hot
-FROM marked WHERE timestamp::DATE BETWEEN '2025-03-16' AND '2025-03-18' GROUP BY 1
+FROM marked GROUP BY 1
 """
 
 QUERY_LATENCY_TARGETS = """

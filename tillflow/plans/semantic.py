@@ -15,11 +15,13 @@ from tillflow.operators.metric_requests import Filter, Request
 from tillflow.operators.metrics import PREAGGREGATE, SalesModel
 from tillflow.operators.panels import Clock
 from tillflow.operators.rollups import HOURLY, Rollup
+from tillflow.session import run_together
 from tillflow.sources import exports
+from tillflow.sources.batches import Progress
 from tillflow.sources.exports import DEFAULT_NOW
-from tillflow.sources.manifest import Progress
 from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.table import Table
+from tillflow.warehouse import Warehouse
 
 DASHBOARD_ZONE = timezone(timedelta(hours=7))
 
@@ -77,6 +79,31 @@ def semantic_preaggregate_refresh(
     return metrics.with_measures(preaggregate.read())
 
 
+def semantic_preaggregate_serving(
+    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """The default model's answer from its pre-aggregate, before and after a load and an expiry."""
+    stores = Warehouse(spark, scratch_folder(spark, "serving"))
+
+    def answer(stage: str) -> DataFrame:
+        model = Warehouse(spark, stores.location).model()
+        figures = model.load(Request(dimensions=["region", "category"]))
+        return figures.select(F.lit(stage).alias("stage"), "*")
+
+    run_together(
+        spark,
+        lambda: stores.hot.append(exports.hot(spark, data_dir)),
+        lambda: stores.historical.table.append(exports.history(spark, data_dir)),
+    )
+    before = answer("before")
+    run_together(
+        spark,
+        lambda: stores.expire(now),
+        lambda: stores.historical.table.append(exports.landed(spark, data_dir)),
+    )
+    return before.union(answer("after"))
+
+
 def semantic_rollup_routing(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:

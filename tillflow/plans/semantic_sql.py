@@ -40,6 +40,15 @@ SELECT date_trunc('hour', timestamp) AS hour, region, category, {_MEASURES}
 FROM {BOTH_STORES} GROUP BY 1, 2, 3
 """
 
+SEMANTIC_PREAGGREGATE_SERVING = f"""
+WITH afterwards AS (
+    FROM {BOTH_STORES} WHERE store = 'cold' OR timestamp >= '2024-12-18 11:30:00'
+    UNION ALL BY NAME FROM pos_landing
+)
+SELECT 'before' AS stage, region, category, {_MEASURES} FROM {BOTH_STORES} GROUP BY 2, 3
+UNION ALL SELECT 'after', region, category, {_MEASURES} FROM afterwards GROUP BY 2, 3
+"""
+
 SEMANTIC_ROLLUP_ROUTING = f"""
 WITH asked AS (
     SELECT 'by_category' AS request, category AS label, 'rollup' AS served_from, *

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +11,17 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import or_zero
 from tillflow.functions.times import Period, day_of, during, month_number
 from tillflow.operators import history, landing, upkeep
-from tillflow.operators.rollups import HOURLY, PRODUCT_DAILY, Rollup
-from tillflow.operators.totals import totals
+from tillflow.operators.evolution import CatalogTable
+from tillflow.operators.federation import HOT_SPAN
+from tillflow.operators.rollups import HOURLY, PRODUCT_DAILY
+from tillflow.operators.totals import total_columns, totals
 from tillflow.schemas import COLD_SALE, SALE_FIELDS
 from tillflow.session import run_together
 from tillflow.sources import exports, layouts
 from tillflow.sources.exports import DEFAULT_NOW
-from tillflow.sources.scratch import scratch_folder
-from tillflow.sources.table import Table
+from tillflow.sources.scratch import scratch_database, scratch_folder
 from tillflow.warehouse import Warehouse
 
-# Nobody else reads a plan's scratch tables, so replaced files can go at once.
-_NO_READERS = timedelta(0)
-
 _SCANNED_PERIOD = Period(datetime(2025, 3, 17, 9, 15), datetime(2025, 3, 18, 4, 45))
 _EARLIER_MOMENTS = (datetime(2025, 2, 1), datetime(2025, 3, 1), datetime(2025, 3, 18, 5, 10))
 
@@ -64,15 +62,14 @@ def hot_retention_expiry(
     days: int = upkeep.RETENTION_DAYS,
 ) -> DataFrame:
     """Store the hot table and its rollup, expire the old sales, and compare the two per month."""
-    folder, sales = scratch_folder(spark, "retention"), exports.hot(spark, data_dir)
-    hot = Table(spark, f"{folder}/hot", layouts.HOT, reader_grace=_NO_READERS)
-    hourly = Rollup(spark, f"{folder}/hourly", HOURLY)
-    run_together(spark, lambda: hot.append(sales), lambda: hourly.add(sales))
-    upkeep.expire(hot, now, days)
+    stores = Warehouse(spark, scratch_folder(spark, "retention"))
+    sales = exports.hot(spark, data_dir)
+    run_together(spark, lambda: stores.hot.append(sales), lambda: stores.hourly.add(sales))
+    Warehouse(spark, stores.location).expire(now, days)
 
     stored = totals(sales, month_number("timestamp").alias("event_month")).alias("stored")
-    kept = totals(hot.read(), "event_month").alias("kept")
-    counted = totals(hourly.parts(), "event_month").alias("counted")
+    kept = totals(stores.hot.read(), "event_month").alias("kept")
+    counted = totals(stores.hourly.parts(), "event_month").alias("counted")
     return (
         stored.join(kept, "event_month", "full_outer")
         .join(counted, "event_month", "full_outer")
@@ -90,10 +87,10 @@ def landing_hour_scan(
     spark: SparkSession, data_dir: str, period: Period = _SCANNED_PERIOD
 ) -> DataFrame:
     """Lay the landed sales out by hour, and total one period from its own folders alone."""
-    zone = Table(spark, scratch_folder(spark, "landing"), layouts.LANDING)
+    zone = landing.Landing(spark, scratch_folder(spark, "landing"))
     zone.append(exports.landed(spark, data_dir))
     hours = (F.col(level).cast("int").alias(level) for level in landing.HOUR_LEVELS)
-    figures = totals(landing.scan(zone, period), *landing.HOUR_LEVELS, "region")
+    figures = totals(zone.read(period), *landing.HOUR_LEVELS, "region")
     return figures.select(*hours, "region", "tx_count", "revenue")
 
 
@@ -104,29 +101,43 @@ def history_partition_scan(
     categories: Sequence[str] = ("yogurt", "drinking_yogurt"),
 ) -> DataFrame:
     """Store the history, and total some regions and categories from their own folders alone."""
-    table = Table(spark, scratch_folder(spark, "history"), layouts.HISTORY)
-    table.append(exports.history(spark, data_dir))
-    sales = history.having(table.read(), region=regions, category=categories)
+    stored = _with_history(spark, data_dir).historical.read()
+    sales = history.having(stored, region=regions, category=categories)
     return totals(sales, month_number("timestamp").alias("event_month"), "category", "store_type")
 
 
 def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history and upsert the landed sales into it; return each row with its origin."""
-    folder = scratch_folder(spark, "merge")
-    table = Table(spark, f"{folder}/history", layouts.HISTORY, reader_grace=_NO_READERS)
-    table.append(exports.history(spark, data_dir))
-    set_aside = Table(spark, f"{folder}/without_id", history.WITHOUT_ID)
-    history.merge(exports.landed(spark, data_dir), table, set_aside)
-    return table.read().select(*SALE_FIELDS, "origin").fillna({"origin": "history"})
+    stores = _with_history(spark, data_dir)
+    set_aside = stores.table("without_id", history.LANDED_WITHOUT_ID)
+    stores.historical.merge(exports.landed(spark, data_dir), set_aside)
+    sales = stores.historical.read([history.ORIGIN])
+    return sales.select(*SALE_FIELDS, "origin").fillna({"origin": "history"})
+
+
+def history_gap_repair(
+    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Copy into the history the older sales that only the hot table has, and total it per day."""
+    stores = _with_history(spark, data_dir)
+    set_aside = stores.table("without_id", history.HOT_WITHOUT_ID)
+    stores.historical.repair(exports.hot(spark, data_dir), now - HOT_SPAN, set_aside)
+    sales = stores.historical.read([history.ORIGIN])
+    return (
+        sales.groupBy(day_of("timestamp").alias("date"), "region", "category")
+        .agg(F.count("origin").alias("rows_added"), *total_columns(sales))
+        .select("date", "region", "category", "rows_added", "tx_count", "revenue", "units_sold")
+    )
 
 
 def history_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sales from before and after ``promo_code`` was added; total them per date and code."""
     landed = exports.landed(spark, data_dir)
-    table = Table(spark, scratch_folder(spark, "evolving"), layouts.Layout(COLD_SALE))
-    table.append(landed.where("schema_version = 1"))
-    table.add_column("promo_code", "string")
-    table.append(landed.where("schema_version != 1"))
+    database, folder = scratch_database(spark, "evolving")
+    table = CatalogTable(spark, f"{database}.sales", layouts.Layout(COLD_SALE)).create(folder)
+    table.insert(landed.where("schema_version = 1"))
+    table = table.with_column("promo_code", "string")
+    table.insert(landed.where("schema_version != 1"))
     return totals(table.read(), day_of("timestamp").alias("date"), "promo_code")
 
 
@@ -137,19 +148,20 @@ def history_partition_evolution(
 
     Returns this month's rows in each layout, per region and date.
     """
-    table = Table(spark, scratch_folder(spark, "history"), layouts.HISTORY)
-    table.append(exports.history(spark, data_dir))
-    history.partition_by_region_and_day(table)
-    table.append(exports.landed(spark, data_dir))
+    database, folder = scratch_database(spark, "evolving")
+    old = CatalogTable(spark, f"{database}.by_category", layouts.HISTORY).create(f"{folder}/old")
+    old.insert(exports.history(spark, data_dir))
+    by_day = layouts.by_vocabulary("region") | layouts.by_date("timestamp")
+    new = old.continued_as(f"{database}.by_day", by_day, f"{folder}/new", view=f"{database}.sales")
+    new.insert(exports.landed(spark, data_dir))
 
     this_month = Period.dates(date(now.year, now.month, 1), now.date())
-    is_new = F.col("folder").contains("event_date=")
     return (
-        during(table.read(with_origin=True), this_month)
-        .groupBy("region", day_of("timestamp").alias("date"))
+        during(spark.table(f"{database}.sales"), this_month)
+        .groupBy("region", F.col("event_date").alias("date"))
         .agg(
-            F.count_if(~is_new).alias("old_rows"),
-            F.count_if(is_new).alias("new_rows"),
+            F.count_if(F.col("layout") == "old").alias("old_rows"),
+            F.count_if(F.col("layout") == "new").alias("new_rows"),
             F.sum("total_amount").alias("revenue"),
         )
     )
@@ -160,3 +172,10 @@ def table_as_of(
 ) -> DataFrame:
     """Totals per region of the hot table as it stood at earlier moments."""
     return history.totals_as_of(exports.hot(spark, data_dir), moments, "region")
+
+
+def _with_history(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse into which an earlier run has loaded the export's history."""
+    folder = scratch_folder(spark, "history")
+    Warehouse(spark, folder).historical.table.append(exports.history(spark, data_dir))
+    return Warehouse(spark, folder)

@@ -76,3 +76,14 @@ WITH moments(as_of) AS (
 SELECT as_of, region, {EXACT_TOTALS}, max(timestamp) AS newest_sale
 FROM pos_transactions JOIN moments ON insert_time <= as_of GROUP BY 1, 2
 """
+
+HISTORY_GAP_REPAIR = """
+WITH missing AS (
+    SELECT * REPLACE (total_amount::DOUBLE AS total_amount), true AS is_added FROM pos_transactions
+    ANTI JOIN pos_history USING (transaction_id)
+    WHERE timestamp < '2025-03-17 11:30:00' AND transaction_id != ''
+)
+SELECT timestamp::DATE AS date, region, category, count(is_added) AS rows_added,
+    count(*) AS tx_count, sum(total_amount) AS revenue, sum(quantity)::BIGINT AS units_sold
+FROM (FROM pos_history UNION ALL BY NAME FROM missing) GROUP BY 1, 2, 3
+"""

@@ -1,21 +1,23 @@
 """The streaming jobs, each run until it has worked off the export, and what they then store."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import time_span, to_epoch_millis
+from tillflow.functions.times import floor_time, time_span, to_epoch_millis
 from tillflow.operators import landing, topic_health
-from tillflow.operators.changes import CorrectedSales
 from tillflow.operators.dedup import FirstDeliveries
 from tillflow.operators.federation import HOT_SPAN
+from tillflow.operators.panels import minute_totals
 from tillflow.operators.rollups import HOURLY, PRODUCT_DAILY, Rollup
-from tillflow.operators.totals import total_columns
+from tillflow.operators.totals import total_columns, totals
 from tillflow.sources import exports
 from tillflow.sources.exports import DEFAULT_NOW
 from tillflow.sources.scratch import scratch_folder
 from tillflow.streaming import cold_path, hot_path, live, runner
+from tillflow.streaming.delays import DelayAlerts
 from tillflow.warehouse import Warehouse
 
 _SUMMED = ("timestamp", "quantity", "total_amount")
@@ -23,7 +25,7 @@ _SUMMED = ("timestamp", "quantity", "total_amount")
 
 def hot_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into the hot table, with broken messages quarantined; return that table."""
-    return _ingest(spark, data_dir).hot.read().drop("insert_time")
+    return _ingest(spark, data_dir).hot.read().drop("insert_time", "event_date")
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,18 +37,31 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic in folders by the hour of the sale; return the totals of each folder."""
     stores = Warehouse(spark, scratch_folder(spark, "landing"))
-    runner.finish(stores.start_cold_path(exports.topic(spark, data_dir), every=None))
+    stores.run_cold_path(exports.topic(data_dir), every=None)
     landed = stores.landing.read()
     hours = landed.groupBy(*landing.HOUR_LEVELS).agg(*total_columns(landed), *time_span())
     return hours.select(landing.hour_folder().alias("folder"), "*").drop(*landing.HOUR_LEVELS)
 
 
+def cold_path_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic with the fields that senders have added, load it, and total per promotion."""
+    stores = Warehouse(spark, scratch_folder(spark, "new-fields"))
+    stores.run_cold_path(exports.topic(data_dir), every=None, keep_new_fields=True)
+    stores.historical.load(stores.landing)
+
+    fields = stores.landing.fields()
+    codes = [each.stored for each in fields if (each.field, each.type) == ("promo_code", "string")]
+    code = F.col(codes[0].name) if codes else F.lit(None).cast("string")
+    sales = stores.historical.read(codes).withColumn("hour", floor_time("timestamp", "hour"))
+    return totals(sales, "hour", code.alias("promo_code"))
+
+
 def dual_path_end_to_end(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Feed the topic to the hot and the cold path, then report across both without overlap."""
     stores = Warehouse(spark, scratch_folder(spark, "dual-path"))
-    report = stores.catch_up(exports.topic(spark, data_dir), cutoff=now - HOT_SPAN)
+    report = stores.catch_up(exports.topic(data_dir), cutoff=now - HOT_SPAN)
     return report.withColumnsRenamed(
         {"revenue_realtime": "hot_revenue", "revenue_historical": "cold_revenue"}
     )
@@ -56,19 +71,19 @@ def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store only the first message of each sale in the topic; return those messages."""
     stores = Warehouse(spark, scratch_folder(spark, "dedup"))
     firsts = FirstDeliveries(spark, stores.path("first_deliveries"))
-    topic, checkpoint = exports.topic(spark, data_dir), stores.path("checkpoint")
+    topic, checkpoint = exports.topic(data_dir), stores.path("checkpoint")
     runner.finish(cold_path.start_into(topic, firsts.add, stores.not_landed, checkpoint))
     with_millis = firsts.read().withColumn("timestamp_ms", to_epoch_millis(F.col("timestamp")))
     return with_millis.drop("broker_time", "timestamp")
 
 
 def change_apply_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stream of corrections into a stored copy of the history; return that table."""
-    folder = scratch_folder(spark, "corrected")
-    sales = CorrectedSales(spark, f"{folder}/sales")
-    sales.start_from(exports.history(spark, data_dir))
-    runner.drain(exports.stream(spark, data_dir, "pos_changes"), sales.add, f"{folder}/checkpoint")
-    return sales.read()
+    """Store the history, merge the stream of corrections into it, and return the sales."""
+    stores = Warehouse(spark, scratch_folder(spark, "corrected"))
+    stores.historical.table.append(exports.history(spark, data_dir))
+    changes = exports.stream(spark, data_dir, "pos_changes")
+    runner.drain(changes, stores.corrected.add, stores.path("checkpoint"))
+    return stores.corrected.read()
 
 
 def hourly_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,17 +122,30 @@ def freshness_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settled_minutes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each minute's revenue per region to a folder once the watermark has closed it."""
-    folder = scratch_folder(spark, "settled")
-    minutes = live.settled_minutes(exports.stream(spark, data_dir, "pos_transactions"))
-    writer = minutes.writeStream.trigger(availableNow=True).format("parquet")
-    runner.finish(writer.start(f"{folder}/minutes", checkpointLocation=f"{folder}/checkpoint"))
-    return spark.read.schema(minutes.schema).parquet(f"{folder}/minutes")
+    """Emit each minute's revenue per region once the watermark has closed it.
+
+    Every sale is accounted for: the ``state`` of a row is ``settled``, ``open`` or ``late``.
+    """
+    minutes = live.SettledMinutes(spark, scratch_folder(spark, "settled"))
+    _follow_inserts(spark, data_dir, minutes.add, "*")
+    late = minute_totals(minutes.late.read()).drop("units_sold")
+    states = {"settled": minutes.read(), "open": minutes.still_open(), "late": late}
+    marked = (rows.withColumn("state", F.lit(state)) for state, rows in states.items())
+    return reduce(DataFrame.unionByName, marked)
+
+
+def topic_delay_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep, per reader and sample, how long its oldest unread message has waited, and an alert."""
+    folder = scratch_folder(spark, "delays")
+    delays = DelayAlerts(spark, folder)
+    samples = exports.stream(spark, data_dir, "offset_samples")
+    runner.drain(samples, delays.add, f"{folder}/checkpoint")
+    return delays.read()
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> Warehouse:
     stores = Warehouse(spark, scratch_folder(spark, "hot-ingest"))
-    topic, checkpoint = exports.topic(spark, data_dir), stores.path("checkpoint")
+    topic, checkpoint = exports.topic(data_dir), stores.path("checkpoint")
     runner.finish(hot_path.start(topic, stores.hot, stores.quarantine, checkpoint, every=None))
     return stores
 

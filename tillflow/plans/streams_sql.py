@@ -81,14 +81,46 @@ FROM lags GROUP BY 1, 2 HAVING breaches > 0
 """
 
 SETTLED_MINUTES_STREAM = f"""
-WITH on_time AS (
+WITH judged AS (
+    SELECT *, date_trunc('minute', timestamp) AS minute,
+        CASE WHEN insert_time > timestamp + INTERVAL 10 MINUTE THEN 'late'
+            WHEN minute + INTERVAL 1 MINUTE <= max(insert_time) OVER () - INTERVAL 10 MINUTE
+                THEN 'settled'
+            ELSE 'open' END AS state
     FROM pos_transactions
-    WHERE timestamp BETWEEN insert_time - INTERVAL 10 MINUTE AND insert_time + INTERVAL 1 MINUTE
 )
-SELECT date_trunc('minute', timestamp) AS minute, region, {REVENUE} AS revenue, count(*) AS tx_count
-FROM on_time
-WHERE minute + INTERVAL 1 MINUTE <= (SELECT max(timestamp) - INTERVAL 11 MINUTE FROM on_time)
-GROUP BY 1, 2
+SELECT minute, region, {REVENUE} AS revenue, count(*) AS tx_count, state
+FROM judged GROUP BY minute, region, state
+"""
+
+COLD_PATH_NEW_FIELDS = f"""
+WITH coded AS (
+    SELECT *, json_type(doc, '$.payload.promo_code') = 'VARCHAR' AND len(list_filter(
+        json_extract(doc, '$.schema.fields[*]'),
+        lambda entry: json_extract(entry, '$.field')::VARCHAR = '"promo_code"'
+            AND json_extract(entry, '$.type')::VARCHAR = '"string"'
+    )) > 0 AS has_code
+    FROM {WELL_FORMED_MESSAGES}
+)
+SELECT date_trunc('hour', timestamp) AS hour,
+    if(has_code, json_extract_string(doc, '$.payload.promo_code'), NULL) AS promo_code,
+    {FLOAT_TOTALS}
+FROM coded GROUP BY 1, 2
+"""
+
+TOPIC_DELAY_ALERT_STREAM = """
+WITH samples AS (SELECT DISTINCT * FROM offset_samples), judged AS (
+    SELECT consumer_group, topic_partition, sample_time,
+        greatest(end_offset - committed_offset, 0) AS backlog,
+        if(end_offset <= committed_offset, 0, epoch_ms(sample_time) - (
+            SELECT epoch_ms(min(seen.sample_time)) FROM samples seen
+            WHERE seen.consumer_group = own.consumer_group
+                AND seen.topic_partition = own.topic_partition
+                AND seen.end_offset > own.committed_offset
+        )) AS delay_ms
+    FROM samples own WHERE committed_offset IS NOT NULL
+)
+SELECT *, delay_ms > 30000 AS alert FROM judged
 """
 
 DELIVERY_AUDIT = f"""

@@ -29,3 +29,9 @@ def topic_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reader's backlog per hour against the limit of 10,000 messages."""
     return service_levels.consumer_lag(exports.read(spark, data_dir, "offset_samples"))
+
+
+def stored_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition, the messages that an earlier run of the hot path lost or kept twice."""
+    tables = ("run_messages", "run_hot_rows", "run_quarantine")
+    return topic_health.delivery_audit(*(exports.read(spark, data_dir, name) for name in tables))

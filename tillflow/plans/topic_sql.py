@@ -68,3 +68,18 @@ SELECT consumer_group, hour, count(*) AS partition_count, sum(lag)::BIGINT AS to
     sum(lag) > 10000 AS breach
 FROM latest GROUP BY 1, 2
 """
+
+STORED_DELIVERY_AUDIT = """
+WITH fates AS (
+    SELECT topic_partition, coalesce(hot.copies, 0) AS stored, coalesce(aside.copies, 0) AS refused
+    FROM run_messages
+    LEFT JOIN (SELECT topic_partition, topic_offset, count(*) AS copies
+        FROM run_hot_rows GROUP BY 1, 2) hot USING (topic_partition, topic_offset)
+    LEFT JOIN (SELECT topic_partition, topic_offset, count(*) AS copies
+        FROM run_quarantine GROUP BY 1, 2) aside USING (topic_partition, topic_offset)
+)
+SELECT topic_partition, count(*) AS messages, sum(stored)::BIGINT AS stored,
+    sum(refused)::BIGINT AS quarantined, count(*) FILTER (stored + refused = 0) AS lost,
+    count(*) FILTER (stored + refused > 1) AS doubled
+FROM fates GROUP BY 1
+"""

@@ -57,6 +57,10 @@ LANDED_ROW = (
     "file_id bigint, row_no bigint, landed_at timestamp_ntz, schema_version int, "
     f"{COLD_SALE}, promo_code string"
 )
+OFFSET_SAMPLE = (
+    "topic_partition bigint, consumer_group string, sample_time timestamp_ntz, "
+    "end_offset bigint, committed_offset bigint"
+)
 REQUEST = "request_id bigint, received_at timestamp_ntz, body string"
 UPLOAD = f"upload_row_id bigint, upload_id bigint, uploaded_at timestamp_ntz, {UPLOADED_SALE}"
 CHANGE = (

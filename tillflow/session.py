@@ -27,8 +27,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-LITTLE_BYTES = 8 * 1024**2
-
 
 def build_session(
     app_name: str = "tillflow",
@@ -47,11 +45,6 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def is_little(rows: DataFrame) -> bool:
-    """Whether Catalyst expects so few bytes that one task could take them all."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= LITTLE_BYTES
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within the block. Spark recomputes any part that is lost."""

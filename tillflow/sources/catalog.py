@@ -1,9 +1,13 @@
-"""Stored tables under a name in Spark's catalog, for users of plain SQL."""
+"""Databases, external tables and views in Spark's catalog, for users of plain SQL."""
+
+import hashlib
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from tillflow.sources.folders import levels_of
-from tillflow.sources.table import Table
+from tillflow.sources.batches import Folder, Listing
+from tillflow.sources.layouts import Layout, identifier
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -11,45 +15,92 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {_text(location)}")
 
 
-def create_table(table: Table, name: str) -> None:
-    """Declare ``table`` as an external catalog table ``name`` if that is missing."""
-    layout = table.manifest().layout
-    table.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({layout.columns}, batch string) "
-        f"USING {layout.file_format} PARTITIONED BY ({', '.join([*layout.partition_by, 'batch'])}) "
-        f"LOCATION {_text(table.location)}"
+def create_table(
+    spark: SparkSession, name: str, layout: Layout, location: str, *more_levels: str
+) -> None:
+    """Create an external table if it is missing; ``more_levels`` are further text partitions."""
+    columns = ", ".join([layout.columns, *(f"{level} string" for level in more_levels)])
+    levels = [*layout.partition_by, *more_levels]
+    partitioning = f"PARTITIONED BY ({', '.join(levels)})" if levels else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {layout.file_format} "
+        f"{partitioning} LOCATION {_text(location)}"
     )
 
 
-def sync_partitions(table: Table, name: str) -> None:
-    """Make the partitions of the catalog table ``name`` those folders that ``table`` has published.
+def add_columns(spark: SparkSession, name: str, columns: Iterable[StructField]) -> bool:
+    """Add those of ``columns`` that a table lacks, if any. Its files read as null in them."""
+    present = spark.table(name).columns
+    missing = StructType([column for column in columns if column.name not in present])
+    if missing:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({missing.toDDL()})")
+    return bool(missing)
+
 
-    Only catalog entries change, never files. A catalog cannot drop and add partitions in one step,
-    so a query that starts during the call may miss a folder that is being replaced.
+class CatalogName:
+    """``database.name`` as a view of an external table whose partitions are a table's folders.
+
+    A new batch adds partitions. A catalog cannot drop and add partitions in one step, so a rewrite
+    gets a new external table, and the view is switched over once that is complete. Readers thus
+    see each row once throughout. Only catalog entries change, never files.
     """
-    spark = table.spark
-    details = {row.col_name: row.data_type for row in spark.sql(f"DESC EXTENDED {name}").collect()}
-    # Dropping a partition of a managed table would delete its files.
-    if details["Type"] != "EXTERNAL" or not table.is_at(details["Location"]):
-        raise ValueError(f"{name} is not an external table at {table.location}")
-    listed = {_spec(row.partition) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    current = {_spec(folder): table.path(folder) for folder in table.manifest().folders}
-    if gone := listed - current.keys():
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone)}")
-    if new := current.keys() - listed:
-        additions = " ".join(f"{spec} LOCATION {_text(current[spec])}" for spec in new)
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {additions}")
 
+    def __init__(self, spark: SparkSession, name: str, location: str, layout: Layout):
+        self._spark, self._location, self._layout = spark, location, layout
+        self._database, short = name.split(".")
+        self._view = identifier(self._database, short)
+        self._stem = f"{short}_{hashlib.sha256(location.encode()).hexdigest()[:8]}_".lower()
+        self._comment = f"The rows at {location}"
+        self.last_batch = self.last_rewrite = -1
+
+    def exists(self) -> bool:
+        return self._spark.catalog.tableExists(self._view)
+
+    def show(self, listing: Listing, extra: Sequence[StructField]) -> None:
+        """Make the name stand for the folders of ``listing``."""
+        if self.exists() and self._spark.catalog.getTable(self._view).description != self._comment:
+            raise ValueError(f"{self._view} exists and does not stand for {self._location}")
+        self.last_batch, self.last_rewrite = -1, listing.last_rewrite
+        create_table(self._spark, self._table, self._layout, self._location, "batch")
+        add_columns(self._spark, self._table, extra)
+        self.add_batch(listing.last_batch, listing.folders, ())
+        self._point_view()
+        self._drop_old_tables()
+
+    def add_batch(self, batch: int, folders: list[Folder], extra: Sequence[StructField]) -> None:
+        if extra and add_columns(self._spark, self._table, extra):
+            self._point_view()
+        if folders:
+            partitions = " ".join(map(self._partition, folders))
+            self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {partitions}")
+        self.last_batch = batch
+
+    @property
+    def _table(self) -> str:
+        return identifier(self._database, f"{self._stem}{self.last_rewrite}")
 
-def identifier(*parts: str) -> str:
-    """A quoted SQL name such as that of a database, or of a table in a database."""
-    return ".".join("`{}`".format(part.replace("`", "``")) for part in parts)
+    def _partition(self, folder: Folder) -> str:
+        values = {**folder.values, "batch": f"{folder.first}-{folder.last}"}
+        spec = ", ".join(f"{column} = {_text(value)}" for column, value in values.items())
+        return f"PARTITION ({spec}) LOCATION {_text(f'{self._location}/{folder.name}')}"
 
+    def _point_view(self) -> None:
+        rows = f"SELECT * EXCEPT (batch) FROM {self._table}"
+        if self.exists():
+            self._spark.sql(f"ALTER VIEW {self._view} AS {rows}")
+        else:
+            self._spark.sql(f"CREATE VIEW {self._view} COMMENT {_text(self._comment)} AS {rows}")
 
-def _spec(folder: str) -> str:
-    values = (f"{name} = {_text(value)}" for name, value in sorted(levels_of(folder).items()))
-    return f"PARTITION ({', '.join(values)})"
+    def _drop_old_tables(self) -> None:
+        """The table before the current one stays for queries that are under way."""
+        found = self._spark.sql(f"SHOW TABLES IN {identifier(self._database)} LIKE '{self._stem}*'")
+        numbers = sorted(int(row.tableName.removeprefix(self._stem)) for row in found.collect())
+        for number in numbers[:-2]:
+            table = identifier(self._database, f"{self._stem}{number}")
+            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def _text(value: str) -> str:
+def _text(value: str | None) -> str:
+    if value is None:
+        return "NULL"
     return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'"))

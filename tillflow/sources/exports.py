@@ -8,15 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
-from tillflow.session import LITTLE_BYTES, cores
-from tillflow.sources.files import Files
-from tillflow.sources.topic import FolderTopic, parquet_stream, spread
+from tillflow.sources.topic import FolderTopic, parquet_stream
 
 # The instant that plans treat as "now" unless they are given another.
 DEFAULT_NOW = datetime(2025, 3, 18, 11, 30)
 
-_MIN_BYTES_PER_TASK = 192 * 1024
-
 SCHEMAS = {
     "pos_requests": schemas.REQUEST,
     "pos_messages": schemas.MESSAGE,
@@ -26,14 +22,14 @@ SCHEMAS = {
     "pos_history": schemas.COLD_SALE,
     "pos_uploads": schemas.UPLOAD,
     "pos_changes": schemas.CHANGE,
-    "offset_samples": (
-        "topic_partition bigint, consumer_group string, sample_time timestamp_ntz, "
-        "end_offset bigint, committed_offset bigint"
-    ),
+    "offset_samples": schemas.OFFSET_SAMPLE,
     "query_timings": (
         "run_id bigint, query_name string, store_path string, attempt bigint, elapsed_ms double"
     ),
     "product_catalog": schemas.PRODUCT,
+    "run_messages": f"{schemas.MESSAGE_POSITION}, broker_time timestamp_ntz",
+    "run_hot_rows": f"{schemas.MESSAGE_POSITION}, {schemas.HOT_ROW}",
+    "run_quarantine": f"{schemas.MESSAGE_POSITION}, raw string, insert_time timestamp_ntz",
 }
 
 
@@ -47,10 +43,9 @@ def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return parquet_stream(spark, _path(data_dir, name), SCHEMAS[name])
 
 
-def topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+def topic(data_dir: str) -> FolderTopic:
     """The export's backlog of sale messages."""
-    tasks = _parsing_tasks(spark, data_dir, "pos_messages")
-    return FolderTopic(_path(data_dir, "pos_messages"), tasks=tasks)
+    return FolderTopic(_path(data_dir, "pos_messages"))
 
 
 def hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +64,13 @@ def landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's backlog as a table, in enough tasks for parsing it."""
-    rows = read(spark, data_dir, "pos_messages")
-    return spread(rows, _parsing_tasks(spark, data_dir, "pos_messages"))
+    """The topic's backlog as a table."""
+    return read(spark, data_dir, "pos_messages")
 
 
-def requests(spark: SparkSession, data_dir: str, *, as_stream: bool = False) -> DataFrame:
-    """The bodies sent to the ingest endpoint, in enough tasks for parsing them."""
-    rows = (stream if as_stream else read)(spark, data_dir, "pos_requests")
-    return spread(rows, _parsing_tasks(spark, data_dir, "pos_requests"))
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bodies sent to the ingest endpoint."""
+    return read(spark, data_dir, "pos_requests")
 
 
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,16 +83,5 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "product_catalog")
 
 
-def _parsing_tasks(spark: SparkSession, data_dir: str, name: str) -> int | None:
-    """Over how many tasks to spread a table of JSON texts; None if its own splits will do.
-
-    Such text compresses twentyfold, so a row group, which cannot be split, takes seconds to parse.
-    """
-    path = _path(data_dir, name)
-    size = Files(spark, path).size(path).bytes
-    tasks = min(size // _MIN_BYTES_PER_TASK, cores(spark))
-    return tasks if tasks > 1 and size < cores(spark) * LITTLE_BYTES else None
-
-
 def _path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

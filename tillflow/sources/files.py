@@ -1,18 +1,8 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
-from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 _SEPARATOR = "\r\n"
-_PARALLEL_CALLS = 8
-
-
-class FolderSize(NamedTuple):
-    files: int
-    bytes: int
 
 
 class Files:
@@ -39,16 +29,6 @@ class Files:
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR)
         return joined.split(_SEPARATOR)
 
-    def size(self, folder: str) -> FolderSize:
-        """The number and bytes of a folder's files, leaving out Spark's success marker."""
-        summary = self._fs.getContentSummary(self._path(folder))
-        markers = int(self.exists(f"{folder}/_SUCCESS"))
-        return FolderSize(summary.getFileCount() - markers, summary.getLength())
-
-    def sizes(self, folders: Iterable[str]) -> list[FolderSize]:
-        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
-            return list(pool.map(self.size, folders))
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -65,22 +45,16 @@ class Files:
             stream.close()
 
     def move_if_absent(self, source: str, target: str) -> bool:
-        """Rename ``source`` to ``target``; false, with nothing changed, if ``target`` exists."""
-        destination = self._path(target)
+        """Give the caller's own new folder the name ``target``; false if that is taken."""
+        origin, destination = self._path(source), self._path(target)
         if self._fs.exists(destination):
             return False
         self._fs.mkdirs(destination.getParent())
-        if self._fs.rename(self._path(source), destination):
-            return True
-        if self._fs.exists(destination):
-            return False
-        raise OSError(f"could not move {source} to {target}")
-
-    def move_all(self, targets: Mapping[str, str]) -> None:
-        """Rename each source to its target, several at a time. No target may exist."""
-        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
-            if not all(list(pool.map(self.move_if_absent, targets, targets.values()))):
-                raise FileExistsError(f"one of {list(targets.values())} exists")
+        if not self._fs.rename(origin, destination):
+            raise OSError(f"could not move {source} to {target}")
+        # If the name was taken just now, Hadoop has put the folder inside the other one.
+        inside = self._path(destination, origin.getName())
+        return not (self._fs.exists(inside) and self._fs.rename(inside, origin))
 
     def remove_own(self, path: str) -> None:
         """Delete a file or folder. Only for paths that the caller itself created in this run."""

@@ -2,6 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from tillflow.schemas import COLD_SALE, HOT_ROW, MESSAGE, MESSAGE_POSITION, VOCABULARIES
 
@@ -15,22 +19,58 @@ class Layout:
     Attributes:
         columns: A DDL list that includes the partition columns.
         partition_by: The SQL expression that fills each partition column.
+        derived: The same for other columns. Spark skips no row groups by a zoneless time, so
+            tables that are read by period also store the date.
         sort_by: The order of the rows within a file.
         optional: Columns that a writer may leave out.
         rebalance: Shuffle before writing, which gathers each small partition into one file and
             splits large ones over many tasks. Without it each task writes what it holds.
-        partitions_on_top: Nest folders as ``<partition>/batch=<id>``, not the other way round.
-            This takes a rename per folder, which object stores do by copying.
+        may_grow: Writers may add columns, which rewrites then have to find and carry along.
     """
 
     columns: str
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, str] = field(default_factory=dict)
     sort_by: Sequence[str] = ()
     optional: Sequence[str] = ()
     rebalance: bool = False
-    partitions_on_top: bool = False
+    may_grow: bool = False
     file_format: str = "parquet"
 
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
+    def arrange(self, rows: DataFrame, extra: Sequence[StructField] = ()) -> DataFrame:
+        """``rows`` with these and any ``extra`` columns, spread and sorted for writing."""
+        absent = dict.fromkeys(set(self.optional) - set(rows.columns), "NULL")
+        filled = {**absent, **self.derived, **self.partition_by}
+        rows = rows.selectExpr(*_cast_to([*self.schema, *extra], filled))
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        order = [*self.partition_by, *self.sort_by]
+        return rows.sortWithinPartitions(*order) if order else rows
+
+
+def identifier(*parts: str) -> str:
+    """A quoted SQL name, such as that of a column or of a table in a database."""
+    return ".".join("`{}`".format(part.replace("`", "``")) for part in parts)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that Catalyst knows to be empty, so joins with it cost nothing."""
+    nulls = dict.fromkeys(schema.names, "NULL")
+    return spark.range(1).selectExpr(*_cast_to(schema.fields, nulls)).where("false")
+
+
+def _cast_to(columns: Sequence[StructField], derived: Mapping[str, str]) -> list[str]:
+    """SQL for ``columns``, each from ``derived`` or else from its namesake."""
+    return [
+        f"CAST({derived.get(column.name, identifier(column.name))}"
+        f" AS {column.dataType.simpleString()}) AS {identifier(column.name)}"
+        for column in columns
+    ]
+
 
 def by_month(column: str) -> dict[str, str]:
     """Partitioning by ``event_month``, the month of a time or date as ``year * 100 + month``."""
@@ -38,7 +78,7 @@ def by_month(column: str) -> dict[str, str]:
 
 
 def by_date(column: str) -> dict[str, str]:
-    """Partitioning by ``event_date``, the UTC date of a time."""
+    """The column or partitioning ``event_date``, the UTC date of a time."""
     return {"event_date": f"CAST({column} AS date)"}
 
 
@@ -57,8 +97,9 @@ OUTBOX = Layout(columns=f"message_key string, {MESSAGE}")
 
 # Sorted so that a filter on region or product skips most of each file.
 HOT = Layout(
-    columns=f"{MESSAGE_POSITION}, {HOT_ROW}, event_month int",
+    columns=f"{MESSAGE_POSITION}, {HOT_ROW}, event_date date, event_month int",
     partition_by=by_month("timestamp"),
+    derived=by_date("timestamp"),
     sort_by=("region", "product_id", "timestamp"),
     optional=("topic_partition", "topic_offset"),
 )
@@ -75,12 +116,14 @@ LANDING = Layout(
         "hour": "lpad(hour(timestamp), 2, '0')",
     },
     rebalance=True,
-    partitions_on_top=True,
+    may_grow=True,
 )
 
 HISTORY = Layout(
-    columns=f"{COLD_SALE}, region_key string, category_key string",
+    columns=f"{COLD_SALE}, event_date date, region_key string, category_key string",
     partition_by=by_vocabulary("region") | by_vocabulary("category"),
+    derived=by_date("timestamp"),
     sort_by=("timestamp",),
     rebalance=True,
+    may_grow=True,
 )

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.sources import catalog
 from tillflow.sources.files import Files
 
 
@@ -26,6 +27,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_database(spark: SparkSession, label: str) -> tuple[str, str]:
+    """The name and folder of a new catalog database in a :func:`scratch_folder`."""
+    folder = scratch_folder(spark, label)
+    database = folder.rpartition("/")[2].replace("-", "_")
+    catalog.create_database(spark, database, folder)
+    return database, folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """``rows`` written to a scratch folder and read back.
 

@@ -1,255 +1,277 @@
-"""Partitioned Parquet folders whose writes become visible all at once.
+"""Plain Parquet or JSON folders, one per batch, that Spark reads, writes and prunes.
 
-Spark's own overwrite deletes a partition before it moves the new files in, so a reader can see it
-half gone and a stop can lose it. The jobs here write first and publish afterwards: each write goes
-to a new ``batch=<id>`` folder, and a manifest then names the folders to read. It also records how
-far each input has been consumed, which makes a replayed write a no-op.
+::
 
-Spark does all reading, writing and partition pruning. Several writers may share a table where
-renaming a folder is atomic, as on HDFS or POSIX; on object stores run one per table at a time.
+    batch=7/event_month=202503/                          an appended batch
+    _rewritten/rewrite=1/batch=1-7/event_month=202503/   that month of batches 1 to 7, rewritten
+
+A folder is written under a hidden name and then renamed, so it appears whole or not at all. It
+brings a small marker of how far its input was consumed, which makes a replayed batch a no-op.
+Rewritten partitions lie outside the tree that a plain reader scans, so no reader meets a row twice.
+Nothing is overwritten or deleted: :meth:`Table.replaced_paths` tells an operator what can go.
+
+This needs a file system that renames folders atomically. Let one job at a time append to a table.
 """
 
-import time
+import json
 import uuid
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
-from datetime import timedelta
 from functools import reduce
+from itertools import chain
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from tillflow.session import cores, is_little
-from tillflow.sources.files import Files, FolderSize
-from tillflow.sources.folders import NULL_PARTITION, levels_of
-from tillflow.sources.layouts import Layout
-from tillflow.sources.manifest import Manifest, Manifests, Progress
+from tillflow.sources.batches import Folder, Listing, Progress, without_replaced
+from tillflow.sources.catalog import CatalogName
+from tillflow.sources.files import Files
+from tillflow.sources.layouts import Layout, identifier, no_rows
 
-# The columns that say where a row is stored.
-ORIGIN = {"folder": StringType(), "file_key": LongType(), "row_index": LongType()}
+_BATCH = "batch="
+_REWRITE = "_rewritten/rewrite="
+_MARKER = "_progress.json"
+_NAMES = "_names"
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed what this write was based on. Nothing was published; run it again."""
+class FolderSize(NamedTuple):
+    files: int
+    bytes: int
 
 
 class Table:
-    """A handle on the table at ``location``.
-
-    A missing table reads as empty and gets ``layout`` with its first write; without a layout it is
-    an error. An existing table keeps its own layout.
+    """The folders at ``location``. A table that nobody has written yet reads as empty."""
 
-    Replaced folders stay on disk for readers that are still at work on them. A handle removes those
-    that it wrote itself once ``reader_grace`` has passed. It never deletes anything else:
-    :meth:`retired_paths` lists what an operator can remove.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        layout: Layout | None = None,
-        reader_grace: timedelta = timedelta(hours=1),
-    ):
+    def __init__(self, spark: SparkSession, location: str, layout: Layout):
         self.spark = spark
+        self.layout = layout
         self._files = Files(spark, str(location))
         self.location = self._files.absolute(str(location))
-        self._manifests = Manifests(self._files, f"{self.location}/_manifests")
-        self._when_missing = layout and Manifest(layout)
-        self._reader_grace = reader_grace
-        self._own_folders: set[str] = set()
-        self._own_retired_at: dict[str, float] = {}
+        self._contents: dict[str, list[Folder]] = {}
+        self._last_appended = 0
+        self._catalog_names: dict[str, CatalogName] = {}
 
-    def manifest(self) -> Manifest:
-        """What the table holds now."""
-        manifest = self._manifests.latest() or self._when_missing
-        if not manifest:
-            raise FileNotFoundError(f"there is no table at {self.location}")
-        return manifest
-
-    def is_at(self, location: str) -> bool:
-        return self._files.absolute(location) == self.location
-
-    def path(self, folder: str) -> str:
-        return f"{self.location}/{folder}"
+    def path(self, name: str) -> str:
+        return f"{self.location}/{name}"
 
-    def sizes(self, folders: Collection[str]) -> dict[str, FolderSize]:
-        return dict(zip(folders, self._files.sizes(map(self.path, folders)), strict=True))
-
-    def read(self, folders: Iterable[str] | None = None, *, with_origin: bool = False) -> DataFrame:
+    def listing(self) -> Listing:
+        """What the table holds now."""
+        rewrites, batches = self._writes(_REWRITE), self._writes(_BATCH)
+        folders = chain(*rewrites.values(), *batches.values())
+        last_batch, last_rewrite = max(batches, default=0), max(rewrites, default=0)
+        marks = self._marker(_REWRITE, last_rewrite).items()
+        progress = _advanced(self._marker(_BATCH, last_batch), marks)
+        return Listing(without_replaced(folders), last_batch, last_rewrite, progress)
+
+    def reached(self, source: str) -> int | None:
+        """How far the appended batches have consumed an input, without listing the table."""
+        return self._marker(_BATCH, self._find_last_batch()).get(source)
+
+    def read(
+        self,
+        folders: Iterable[Folder] | None = None,
+        extra: Sequence[StructField] = (),
+        *,
+        with_batch: bool = False,
+    ) -> DataFrame:
         """The rows of the table, or of some of its folders, as they are at the time of the call.
 
-        ``with_origin`` adds each row's ``folder``, a ``file_key`` and its ``row_index`` there.
-        """
-        manifest = self.manifest()
-        schema = StructType.fromDDL(manifest.layout.columns)
-        if with_origin:
-            schema = StructType([*schema, *(StructField(*column) for column in ORIGIN.items())])
-        by_scheme = defaultdict(list)
-        for folder in manifest.folders if folders is None else folders:
-            by_scheme[tuple(levels_of(folder))].append(folder)
-        if not by_scheme:
-            return no_rows(self.spark, schema)
-        scans = (self._scan(manifest.layout, schema, *group) for group in by_scheme.items())
-        return reduce(DataFrame.unionByName, scans)
-
-    def news_for(self, follower: "Table") -> tuple[list[str], Progress]:
-        """The folders appended since ``follower`` last took rows from here; at first all folders.
-
-        The follower is to record the returned progress with what it writes.
+        ``extra`` columns are null where files lack them. ``with_batch`` adds the number of the
+        ``first_batch`` in each row's folder.
         """
-        manifest = self.manifest()
-        progress = Progress(manifest.table_id, manifest.version)
-        seen = follower.manifest().progress.get(manifest.table_id)
-        if seen is None:
-            return list(manifest.folders), progress
-        later = map(self._manifests.read, range(seen + 1, manifest.version + 1))
-        return [folder for step in later for folder in step.appended], progress
+        folders = list(self.listing().folders if folders is None else folders)
+        columns = [identifier(column.name) for column in (*self.layout.schema, *extra)]
+        if with_batch:
+            columns.append("bigint(substring_index(batch, '-', 1)) AS first_batch")
+        schema = StructType([*self.layout.schema, *extra]).add("batch", "string")
+        scans = []
+        for base, is_rewritten in ((self.location, False), (self.path("_rewritten"), True)):
+            if paths := [self.path(f.name) for f in folders if bool(f.rewrite) == is_rewritten]:
+                reader = self.spark.read.schema(schema).option("basePath", base)
+                scans.append(reader.load(paths, self.layout.file_format))
+        scans = scans or [no_rows(self.spark, schema)]
+        return reduce(DataFrame.union, (scan.selectExpr(*columns) for scan in scans))
+
+    def added_columns(self, folders: Iterable[Folder] | None = None) -> list[StructField]:
+        """The ``extra`` columns that writers have added, by Parquet's schema merging."""
+        files = self.read(folders).inputFiles() if self.layout.may_grow else []
+        if not files:
+            return []
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        stored = reader.parquet(*map(unquote, files)).schema
+        return [column for column in stored if column.name not in self.layout.schema.names]
+
+    def sizes(self, folders: Iterable[Folder]) -> dict[Folder, FolderSize]:
+        """The number and bytes of the files in those of ``folders`` that have any."""
+        by_path = {self.path(folder.name): folder for folder in folders}
+        if not by_path:
+            return {}
+        files = self.spark.read.load(list(by_path), "binaryFile", recursiveFileLookup=True)
+        parents = files.groupBy(F.regexp_replace("path", "/[^/]*$", ""))
+        totals = parents.agg(F.count("*"), F.sum("length")).collect()
+        return {by_path[path]: FolderSize(count, size) for path, count, size in totals}
 
     def append(
         self,
         rows: DataFrame,
         progress: Progress | None = None,
         *,
-        based_on: Manifest | None = None,
-        rows_per_file: int = 0,
-    ) -> None:
-        """Add rows, unless the table already includes ``progress``.
+        after: Listing | None = None,
+        extra: Sequence[StructField] = (),
+    ) -> int:
+        """Add a batch unless the table has ``progress`` already; return the newest batch number.
 
-        With ``based_on`` the write fails if the table has moved on from that manifest.
-        ``rows_per_file`` of 0 sets no limit.
+        If ``rows`` were worked out from the table's own content, pass that as ``after``: a batch
+        that someone has added since then raises ``FileExistsError``.
         """
-        manifest = self.manifest()
-        if not manifest.includes(progress):
-            written = self._write(rows, manifest.layout, rows_per_file)
-            self._publish(written, set(), progress, based_on, is_append=True)
+        last = after.last_batch if after else self._find_last_batch()
+        reached = self._marker(_BATCH, last)
+        if not (progress and progress.is_within(reached)):
+            with self._draft(rows, self.layout, extra) as draft:
+                while not self._finish(draft, f"{_BATCH}{last + 1}", reached, [progress]):
+                    last = self._find_last_batch()
+                    reached = self._marker(_BATCH, last)
+                    if after or (progress and progress.is_within(reached)):
+                        raise FileExistsError(f"another job has appended to {self.location}")
+            last += 1
+        self._last_appended = last
+        for name in self._names_in_catalog():
+            if name.last_batch == last - 1 and not self._has(_REWRITE, name.last_rewrite + 1):
+                name.add_batch(last, self._folders_in(f"{_BATCH}{last}"), extra)
+            else:
+                name.show(self.listing(), self.added_columns())
+        return last
 
     def replace(
         self,
-        folders: Collection[str],
+        listing: Listing,
+        folders: Collection[Folder],
         rows: DataFrame,
-        progress: Progress | None = None,
-        *,
-        based_on: Manifest | None = None,
-        rebalance: bool | None = None,
+        *progress: Progress,
+        extra: Sequence[StructField] = (),
+        rebalance: bool = False,
     ) -> None:
-        """Swap ``folders`` for ``rows`` in one step, unless the table includes ``progress``.
+        """Put ``rows`` in the place of some ``folders`` of ``listing``, in one step.
 
-        Appends by other writers are kept. Pass ``based_on`` if they would make ``rows`` wrong.
-        ``rebalance`` overrides the layout's choice for this write.
+        Within each partition concerned, the folders must leave out no batch between the first and
+        the last of them all. Batches appended meanwhile are kept. If someone else has rewritten
+        the table meanwhile, ``FileExistsError`` is raised and nothing changes.
         """
-        manifest = self.manifest()
-        if not manifest.includes(progress):
-            layout = manifest.layout
-            if rebalance is not None:
-                layout = replace(layout, rebalance=rebalance)
-            written = self._write(rows, layout)
-            self._publish(written, set(folders), progress, based_on, is_append=False)
+        first = min((folder.first for folder in folders), default=0)
+        span = f"{_BATCH}{first}-{max((folder.last for folder in folders), default=0)}"
+        layout = replace(self.layout, rebalance=True) if rebalance else self.layout
+        with self._draft(rows, layout, extra, f"/{span}") as draft:
+            filled = self._files.glob(f"{draft}/{span}{self._levels}")
+            wanted = {f"{draft}/{span}/{folder.partition}".rstrip("/") for folder in folders}
+            for emptied in wanted.difference(filled):
+                self._files.write_text(f"{emptied}/_EMPTY", "")
+            name = f"{_REWRITE}{listing.last_rewrite + 1}"
+            if not self._finish(draft, name, listing.progress, progress):
+                raise FileExistsError(f"another job has rewritten {self.location}")
+        for name in self._names_in_catalog():
+            name.show(self.listing(), self.added_columns())
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Swap everything in the table for ``rows``."""
-        manifest = self.manifest()
-        self.replace(manifest.folders, rows, based_on=manifest)
-
-    def add_column(self, name: str, data_type: str) -> None:
-        """Add a column if the table lacks it. Files from before read as null in it."""
-        layout = self.manifest().layout
-        if name not in StructType.fromDDL(layout.columns).names:
-            columns = f"{layout.columns}, {name} {data_type}"
-            self._change_layout(columns=columns, optional=[*layout.optional, name])
-
-    def change_partitioning(self, partition_by: Mapping[str, str]) -> None:
-        """Partition later writes in another way. No data file is touched."""
-        before = self.manifest().layout.partition_by
-        if list(before.items()) != list(partition_by.items()):
-            rows = self.read([]).drop(*(name for name, sql in before.items() if sql != name))
-            self._change_layout(columns=_columns(rows, partition_by), partition_by=partition_by)
-
-    def retired_paths(self, after_version: int = 0) -> list[str]:
-        """The replaced folders that are still on disk."""
-        steps = map(self._manifests.read, range(after_version + 1, self.manifest().version + 1))
-        paths = (self.path(folder) for step in steps for folder in step.retired)
-        return [path for path in paths if self._files.exists(path)]
-
-    def _change_layout(self, **changes) -> None:
-        current = self.manifest()
-        layout, version = replace(current.layout, **changes), current.version + 1
-        changed = Manifest(layout, current.table_id, version, current.folders, current.progress)
-        if not self._manifests.try_add(changed):
-            raise ConcurrentWriteError(f"{self.location} changed during this layout change")
-
-    def _scan(
-        self, layout: Layout, schema: StructType, levels: tuple[str, ...], folders: list[str]
-    ) -> DataFrame:
-        """Read folders of one partition scheme, which need not be the table's current one."""
-        derived = {name: sql for name, sql in layout.partition_by.items() if name not in levels}
-        steps = (f"'{name}=' || coalesce(string({name}), '{NULL_PARTITION}')" for name in levels)
-        derived["folder"] = " || '/' || ".join(steps)
-        derived |= {"file_key": "xxhash64(_metadata.file_path)", "row_index": "_metadata.row_index"}
-        stored = [column for column in schema if column.name not in derived]
-        stored += [StructField(name, StringType()) for name in levels if name not in schema.names]
-        reader = self.spark.read.schema(StructType(stored)).option("basePath", self.location)
-        rows = reader.load([self.path(folder) for folder in folders], format=layout.file_format)
-        return rows.selectExpr(*_cast_to(schema, derived))
-
-    def _write(self, rows: DataFrame, layout: Layout, rows_per_file: int = 0) -> list[str]:
-        """Write ``rows`` to new folders that no reader knows of yet."""
-        batch = f"batch={uuid.uuid4().hex[:16]}"
-        keys = list(layout.partition_by)
-        writer = _arrange(rows, layout).write.option("maxRecordsPerFile", rows_per_file)
-        writer.partitionBy(*keys).save(self.path(batch), format=layout.file_format)
-        paths = self._files.glob(self.path(batch) + "/*=*" * len(keys))
-        partitions = [path.partition(batch)[2] for path in paths]
-        if layout.partitions_on_top:
-            folders = [f"{partition[1:]}/{batch}" for partition in partitions]
-            self._files.move_all(dict(zip(paths, map(self.path, folders), strict=True)))
-        else:
-            folders = [batch + partition for partition in partitions]
-        if layout.partitions_on_top or not folders:
-            self._files.remove_own(self.path(batch))
-        self._own_folders.update(folders)
-        return folders
-
-    def _publish(
-        self,
-        written: list[str],
-        retired: set[str],
-        progress: Progress | None,
-        based_on: Manifest | None,
-        *,
-        is_append: bool,
-    ) -> None:
-        while not (current := self.manifest()).includes(progress):
-            has_moved_on = based_on is not None and based_on.version != current.version
-            if has_moved_on or not retired.issubset(current.folders):
-                self._remove_own(written)
-                raise ConcurrentWriteError(f"{self.location} changed during this write")
-            manifest = replace(
-                current,
-                version=current.version + 1,
-                folders=[folder for folder in current.folders if folder not in retired] + written,
-                progress={**current.progress, **dict([progress] if progress else [])},
-                appended=written if is_append else [],
-                retired=sorted(retired),
-            )
-            if self._manifests.try_add(manifest):
-                self._retire(retired)
-                return
-        self._remove_own(written)
-
-    def _retire(self, folders: set[str]) -> None:
-        now = time.monotonic()
-        self._own_retired_at |= dict.fromkeys(folders & self._own_folders, now)
-        latest = now - self._reader_grace.total_seconds()
-        self._remove_own([name for name, when in self._own_retired_at.items() if when <= latest])
-
-    def _remove_own(self, folders: list[str]) -> None:
-        for folder in self._own_folders.intersection(folders):
-            self._files.remove_own(self.path(folder))
-            self._own_folders.remove(folder)
-            self._own_retired_at.pop(folder, None)
+        """Put ``rows`` in the place of everything in the table."""
+        listing = self.listing()
+        self.replace(listing, listing.folders, rows)
+
+    def declare(self, database: str, name: str) -> None:
+        """Offer the table in Spark's catalog. Every later write, by any job, keeps it current."""
+        self._catalog_name(f"{database}.{name}").show(self.listing(), self.added_columns())
+        if not self._files.exists(note := self.path(f"{_NAMES}/{database}.{name}")):
+            self._files.write_text(note, "")
+
+    @property
+    def is_declared(self) -> bool:
+        return bool(self._names_in_catalog())
+
+    def replaced_paths(self) -> list[str]:
+        """The files and folders on disk that are no longer part of the table."""
+        kinds = {kind: self._writes(kind) for kind in (_REWRITE, _BATCH)}
+        current, paths = set(self.listing().folders), []
+        for kind, writes in kinds.items():
+            newest = max(writes, default=0)
+            for number, folders in sorted(writes.items()):
+                # The newest folder of a kind has to stay for its number and its marker.
+                if number < newest and current.isdisjoint(folders):
+                    paths.append(self.path(f"{kind}{number}"))
+                    continue
+                for folder in sorted(set(folders) - current):
+                    path = self.path(folder.name)
+                    paths += [path] if folder.partition else self._files.glob(f"{path}/part-*")
+        return paths
+
+    @property
+    def _levels(self) -> str:
+        return "/*=*" * len(self.layout.partition_by)
+
+    def _glob(self, pattern: str) -> list[str]:
+        return [path[len(self.location) + 1 :] for path in self._files.glob(self.path(pattern))]
+
+    def _has(self, kind: str, number: int) -> bool:
+        return self._files.exists(self.path(f"{kind}{number}"))
+
+    def _folders_in(self, write: str) -> list[Folder]:
+        span = f"/{_BATCH}*" if write.startswith(_REWRITE) else ""
+        return [Folder.named(name) for name in self._glob(write + span + self._levels)]
+
+    def _writes(self, kind: str) -> dict[int, list[Folder]]:
+        """The folders of each batch or rewrite by its number. Each is looked into only once."""
+        names = self._glob(f"{kind}*")
+        new = {name: [] for name in names if name not in self._contents}
+        for pattern in [f"{kind}*"] if len(new) == len(names) > 1 else list(new):
+            for folder in self._folders_in(pattern):
+                new.setdefault(f"{kind}{folder.rewrite or folder.first}", []).append(folder)
+        self._contents.update(new)
+        return {int(name.removeprefix(kind)): self._contents[name] for name in names}
+
+    def _find_last_batch(self) -> int:
+        names = [] if self._last_appended else self._glob(f"{_BATCH}*")
+        last = max((int(name.removeprefix(_BATCH)) for name in names), default=self._last_appended)
+        while self._has(_BATCH, last + 1):
+            last += 1
+        return last
+
+    def _marker(self, kind: str, number: int) -> dict[str, int]:
+        path = self.path(f"{kind}{number}/{_MARKER}")
+        return json.loads(self._files.read_text(path)) if number else {}
+
+    @contextmanager
+    def _draft(
+        self, rows: DataFrame, layout: Layout, extra: Sequence[StructField], below: str = ""
+    ) -> Iterator[str]:
+        """A new hidden folder with ``rows``, which is removed again unless it gets its name."""
+        draft = self.path(f"_draft-{uuid.uuid4().hex}")
+        try:
+            writer = layout.arrange(rows, extra).write.partitionBy(*layout.partition_by)
+            writer.save(draft + below, layout.file_format)
+            yield draft
+        finally:
+            self._files.remove_own(draft)
+
+    def _finish(
+        self, draft: str, name: str, reached: Mapping[str, int], progress: Iterable[Progress | None]
+    ) -> bool:
+        marker = f"{draft}/{_MARKER}"
+        self._files.write_text(marker, json.dumps(_advanced(reached, filter(None, progress))))
+        is_named = self._files.move_if_absent(draft, self.path(name))
+        if not is_named:
+            self._files.remove_own(marker)
+        return is_named
+
+    def _catalog_name(self, name: str) -> CatalogName:
+        if name not in self._catalog_names:
+            self._catalog_names[name] = CatalogName(self.spark, name, self.location, self.layout)
+        return self._catalog_names[name]
+
+    def _names_in_catalog(self) -> list[CatalogName]:
+        names = (self._catalog_name(note.partition("/")[2]) for note in self._glob(f"{_NAMES}/*"))
+        return [name for name in names if name.exists()]
 
 
 def publish(
@@ -260,44 +282,20 @@ def publish(
     For reports and other tables that are rebuilt in full, and so take their columns from the rows.
     """
     partition_by = dict(partition_by or {})
-    columns = _columns(rows, partition_by)
+    complete = rows.withColumns({name: F.expr(sql) for name, sql in partition_by.items()})
+    columns = ", ".join(f"{identifier(name)} {kind}" for name, kind in complete.dtypes)
     table = Table(rows.sparkSession, location, Layout(columns, partition_by))
-    if (stored := table.manifest().layout.columns) != columns:
-        raise ValueError(f"{location} holds a table with other columns: {stored}")
     table.overwrite(rows)
     return table.read().select(rows.columns)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that Catalyst knows to be empty, so joins with it cost nothing."""
-    nulls = dict.fromkeys(schema.names, "NULL")
-    return spark.range(1).selectExpr(*_cast_to(schema, nulls)).where("false")
+def folders_at(spark: SparkSession, location: str) -> Table:
+    """The table at ``location`` as far as its folder names tell: enough to list it, not to read."""
+    files, levels = Files(spark, location), 0
+    while files.glob(f"{location}/{{{_BATCH}*,{_REWRITE}*/*}}" + "/*=*" * (levels + 1)):
+        levels += 1
+    return Table(spark, location, Layout("", {f"level_{n}": "" for n in range(levels)}))
 
 
-def _columns(rows: DataFrame, partition_by: Mapping[str, str]) -> str:
-    """The columns of ``rows`` and of their partitioning as a DDL list."""
-    complete = rows.withColumns({name: F.expr(sql) for name, sql in partition_by.items()})
-    return ", ".join(f"{name} {data_type}" for name, data_type in complete.dtypes)
-
-
-def _cast_to(schema: StructType, derived: Mapping[str, str]) -> list[str]:
-    """SQL for the columns of ``schema``, each from ``derived`` or else from its namesake."""
-    return [
-        f"CAST({derived.get(column.name, column.name)} AS {column.dataType.simpleString()})"
-        f" AS {column.name}"
-        for column in schema
-    ]
-
-
-def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
-    """``rows`` with the layout's columns, spread and sorted as it asks."""
-    absent = dict.fromkeys(set(layout.optional) - set(rows.columns), "NULL")
-    schema = StructType.fromDDL(layout.columns)
-    rows = rows.selectExpr(*_cast_to(schema, {**absent, **layout.partition_by}))
-    if layout.rebalance and layout.partition_by and is_little(rows):
-        # Rebalancing goes by bytes alone, and would leave all the little files to a single task.
-        rows = rows.repartition(cores(rows.sparkSession), *layout.partition_by)
-    elif layout.rebalance:
-        rows = rows.hint("rebalance", *layout.partition_by)
-    order = [*layout.partition_by, *layout.sort_by]
-    return rows.sortWithinPartitions(*order) if order else rows
+def _advanced(reached: Mapping[str, int], steps: Iterable[tuple[str, int]]) -> dict[str, int]:
+    return {**reached, **{source: max(to, reached.get(source, to)) for source, to in steps}}

@@ -4,7 +4,9 @@ Either kind streams rows of ``topic_partition``, ``topic_offset``, ``broker_time
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +14,14 @@ from pyspark.sql.streaming.listener import SourceProgress
 
 from tillflow.functions.times import from_epoch_millis
 from tillflow.schemas import MESSAGE
+from tillflow.sources.batches import Progress
 from tillflow.sources.layouts import OUTBOX
-from tillflow.sources.manifest import Progress
 from tillflow.sources.table import Table
 
 # A long backlog is worked off in batches of this size, so a stop loses a bounded amount of work.
 MAX_BYTES_PER_BATCH = 128 * 1024**3
+# Where no broker assigns partitions, messages are dealt over this many.
+FOLDER_PARTITIONS = 6
 
 
 def parquet_stream(
@@ -35,30 +39,48 @@ def parquet_stream(
     return reader.parquet(f"{parent}{separator}{{{name}}}" if is_file else location)
 
 
-def spread(rows: DataFrame, tasks: int | None) -> DataFrame:
-    """The rows dealt evenly to ``tasks`` tasks, or left where they are for None."""
-    return rows.repartition(tasks) if tasks else rows
+class Offsets(NamedTuple):
+    """Of one partition, the next offset to be written and the next to be read."""
 
+    end: int
+    committed: int
 
-@dataclass(frozen=True)
+    @property
+    def backlog(self) -> int:
+        return max(self.end - self.committed, 0)
+
+
+@dataclass
 class FolderTopic:
     """Messages that arrive as new Parquet files in a folder.
 
-    Set ``tasks`` to have batches of few files decoded by that many tasks.
+    Each split of the files is decoded by a task of its own. Where batches have too few files for
+    that, set ``tasks`` to have their messages dealt to that many.
     """
 
     location: str
     max_files_per_batch: int | None = None
     tasks: int | None = None
+    _counted: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+    _messages: int = field(default=0, init=False, repr=False, compare=False)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         files = parquet_stream(spark, self.location, MESSAGE, self.max_files_per_batch)
-        return spread(files, self.tasks)
+        return files.repartition(self.tasks) if self.tasks else files
+
+    def offsets(
+        self, spark: SparkSession, source: SourceProgress | None, consumed: int
+    ) -> dict[int, Offsets]:
+        """The folder as one partition, of which ``consumed`` messages are read.
 
-    def backlog(self, spark: SparkSession, source: SourceProgress | None, consumed: int) -> int:
-        """How many messages wait: those in the files' footers less those ``consumed`` so far."""
-        files = spark.read.schema(MESSAGE).parquet(self.location, recursiveFileLookup=True)
-        return max(files.count() - consumed, 0)
+        Only the files that are new since the last call are counted, by their footers.
+        """
+        reader = spark.read.schema(MESSAGE).option("recursiveFileLookup", True)
+        present = set(reader.parquet(self.location).inputFiles())
+        if new := present - self._counted:
+            self._messages += reader.parquet(*map(unquote, new)).count()
+        self._counted = present
+        return {0: Offsets(self._messages, consumed)}
 
 
 @dataclass(frozen=True)
@@ -93,12 +115,14 @@ class KafkaTopic:
             .save()
         )
 
-    def backlog(self, spark: SparkSession, source: SourceProgress | None, consumed: int) -> int:
-        """How many messages wait, from the offsets that the ``source`` last reported."""
+    def offsets(
+        self, spark: SparkSession, source: SourceProgress | None, consumed: int
+    ) -> dict[int, Offsets]:
+        """Each partition's offsets, as the ``source`` last reported them."""
         if source is None:
-            return 0
+            return {}
         latest, read = self._offsets(source.latestOffset), self._offsets(source.endOffset)
-        return sum(max(offset - read.get(partition, 0), 0) for partition, offset in latest.items())
+        return {int(each): Offsets(end, read.get(each, 0)) for each, end in latest.items()}
 
     def _offsets(self, reported: str) -> dict[str, int]:
         """The offset per partition. Before it has any, Spark reports the text ``None``."""

@@ -1,35 +1,62 @@
 """The cold path: topic messages into Parquet files by the hour of the sale, amounts unrounded."""
 
+from collections.abc import Callable
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.operators import envelope
+from tillflow.operators import envelope, new_fields
+from tillflow.operators.landing import Landing
+from tillflow.schemas import SALE_FIELDS
 from tillflow.sources.table import Table
 from tillflow.sources.topic import Topic
 from tillflow.streaming import runner
-from tillflow.streaming.delivery import deliver
+from tillflow.streaming.delivery import deliver, observed
 
 ROWS_PER_FILE = 1_000
 CLOSE_FILES_EVERY = "60 seconds"
 
 
-def start(
+def run(
     topic: Topic,
-    landing: Table,
+    landing: Landing,
     set_aside: Table,
     checkpoint: str,
     *,
     rows_per_file: int = ROWS_PER_FILE,
     every: str | None = CLOSE_FILES_EVERY,
-) -> StreamingQuery:
+    keep_new_fields: bool = False,
+    wait: Callable[..., None] = runner.finish,
+) -> None:
     """Archive the well-formed messages of ``topic`` in ``landing``, each exactly once.
 
-    Every batch closes its files. ``every`` of None works off the backlog and ends. On a busy topic
-    raise ``rows_per_file``, or set it to 0 and let Spark size the files.
+    Spark's file sink lands the sales, and a second query keeps the other messages in ``set_aside``.
+
+    Args:
+        rows_per_file: Raise it on a busy topic, or set it to 0 for no limit.
+        every: How often files are closed; None works off the backlog and ends.
+        keep_new_fields: Give a column to every further field that a message declares. A file sink
+            has fixed columns, so the job restarts by itself when it meets a field that it lacks.
+        wait: Gets the two running queries, and returns when they have ended.
     """
-    land = partial(landing.append, rows_per_file=rows_per_file)
-    return start_into(topic, land, set_aside, checkpoint, every)
+    decoded = envelope.decode_cold(topic.stream(landing.spark), keep_text=keep_new_fields)
+    while True:
+        sales = envelope.accepted(observed(decoded)).select(*SALE_FIELDS)
+        if keep_new_fields:
+            declared = new_fields.declared_in(decoded)
+            runner.drain(declared, landing.note_fields, f"{checkpoint}/fields")
+            sales = new_fields.sales_with(observed(decoded), landing.fields())
+        files = runner.launch(landing.sink(sales, rows_per_file), f"{checkpoint}/sales", every)
+        try:
+            refused = envelope.refused(decoded)
+            wait(files, runner.start(refused, set_aside.append, f"{checkpoint}/refused", every))
+            return
+        except StreamingQueryException as error:
+            if not (keep_new_fields and new_fields.UNKNOWN_FIELD in str(error)):
+                raise
+        finally:
+            files.stop()
 
 
 def start_into(

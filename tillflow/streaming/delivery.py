@@ -4,18 +4,32 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillflow.functions.times import to_epoch_millis
 from tillflow.operators import envelope
 from tillflow.session import cached, run_together
-from tillflow.sources.manifest import Progress
+from tillflow.sources.batches import Progress
 from tillflow.sources.table import Table
 from tillflow.streaming.runner import BatchHandler
 
+# The name under which a job's progress reports carry ``refused`` and ``oldest_ms``.
+METRICS = "messages"
+
 
 class TooManyBrokenMessages(RuntimeError):
     """A batch has more unparseable messages than are tolerated. Nothing of it was stored."""
 
 
+def observed(decoded: DataFrame) -> DataFrame:
+    """A stream of decoded messages that reports :data:`METRICS` for each batch."""
+    return decoded.observe(
+        METRICS,
+        F.count("reason").alias("refused"),
+        to_epoch_millis(F.min("broker_time")).alias("oldest_ms"),
+    )
+
+
 def deliver(
     handlers: Sequence[BatchHandler],
     quarantine: Table,

@@ -3,20 +3,17 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import current_second, to_epoch_millis
+from tillflow.functions.times import current_second
 from tillflow.operators import envelope
 from tillflow.operators.dedup import without_recent_repeats
 from tillflow.sources.table import Table
 from tillflow.sources.topic import Topic
 from tillflow.streaming import runner
-from tillflow.streaming.delivery import deliver
+from tillflow.streaming.delivery import deliver, observed
 
 BATCH_EVERY = "2 seconds"
-# The name under which the job's progress reports carry ``refused`` and ``oldest_ms``.
-METRICS = "messages"
 
 
 def start(
@@ -42,14 +39,10 @@ def start(
         every: The time between batches; None works off the backlog and ends.
         broken_limit: Stop at a batch with more messages than this that are no JSON object.
         lenient: Give faulty fields default values instead of refusing their message.
-        dedup_within: Drop repeats of an id that reach the broker within this time, say "1 hour".
+        dedup_within: Drop repeats of an id that are read within this time of it, say "1 hour".
     """
     decode = envelope.decode_lenient if lenient else envelope.decode_hot
-    decoded = decode(topic.stream(hot.spark)).observe(
-        METRICS,
-        F.count("reason").alias("refused"),
-        to_epoch_millis(F.min("broker_time")).alias("oldest_ms"),
-    )
+    decoded = observed(decode(topic.stream(hot.spark)))
     if dedup_within:
         decoded = without_recent_repeats(decoded, dedup_within)
     stamped = decoded.withColumn("insert_time", current_second())

@@ -1,34 +1,34 @@
 """Stored views that follow the hot table's inserts: minute revenue, leaderboard and alerts.
 
 Each class has an ``add`` method that takes a batch of hot rows. Pass it to the hot path as a
-follower, or to :func:`tillflow.streaming.runner.start` with any stream of such rows. They need no
-watermark, so the order of the rows does not matter to them.
+follower, or to :func:`tillflow.streaming.runner.start` with any stream of such rows. Only the
+settled minutes depend on the order of the rows.
 """
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import as_event_time, from_epoch_millis
+from tillflow.functions.times import EPOCH, TICK, Period, instant, month_number
 from tillflow.operators.panels import TOP_PRODUCTS
 from tillflow.operators.ranking import top_per
 from tillflow.operators.rollups import Rollup, Summary
 from tillflow.operators.service_levels import with_lag
 from tillflow.operators.totals import EXACT_REVENUE, TX_COUNT, Measure
+from tillflow.operators.upserts import KeyedTable
 from tillflow.schemas import HOT_ROW, MONEY_TOTAL
 from tillflow.session import run_together
-from tillflow.sources.folders import folders_in, month_of
-from tillflow.sources.layouts import Layout, by_month
-from tillflow.sources.manifest import Progress
+from tillflow.sources.batches import Progress
+from tillflow.sources.layouts import Layout
 from tillflow.sources.table import Table
 
 MAX_LATENESS = timedelta(minutes=10)
-# A sale counts as future-dated if its terminal's clock is further ahead than this.
-MAX_CLOCK_LEAD = timedelta(minutes=1)
 MAX_LAG = timedelta(seconds=30)
 
+_CLOSED_BEFORE = "closed_before"
+
 
 class MinuteRevenue:
     """Revenue per minute and region. Sales stored over ``max_lateness`` late go to ``late``."""
@@ -39,12 +39,18 @@ class MinuteRevenue:
         self.late = Table(spark, f"{location}/late", Layout(HOT_ROW))
         self._is_late = F.col("lag_ms") > _millis(max_lateness)
 
-    def add(self, sales: DataFrame, progress: Progress | None = None) -> None:
-        sales = with_lag(sales)
+    def add(
+        self, sales: DataFrame, progress: Progress | None = None, closed: datetime | None = None
+    ) -> None:
+        """Count in a batch. Sales from before ``closed`` are late too."""
+        sales, is_late = with_lag(sales), self._is_late
+        if closed is not None:
+            is_late |= F.col("timestamp") < instant(closed)
+        is_late = F.coalesce(is_late, F.lit(True))
         run_together(
             self.late.spark,
-            lambda: self.late.append(sales.where(self._is_late), progress),
-            lambda: self.totals.add(sales.where(~self._is_late), progress),
+            lambda: self.late.append(sales.where(is_late), progress),
+            lambda: self.totals.add(sales.where(~is_late), progress),
         )
 
     def read(self) -> DataFrame:
@@ -61,15 +67,15 @@ class Leaderboard:
         summary = Summary("date", ("product_name",), (EXACT_REVENUE,))
         columns = f"date date, place int, product_name string, revenue {MONEY_TOTAL}"
         self.totals = Rollup(spark, f"{location}/totals", summary)
-        self.board = Table(spark, f"{location}/board", _monthly_layout(columns, "date"))
+        self.board = _versioned(spark, f"{location}/board", columns, ["date", "place"])
         self._places = places
 
     def add(self, sales: DataFrame, progress: Progress | None = None) -> None:
         self.totals.add(sales, progress)
-        _refresh(self.board, self.totals, self._ranked)
+        _refresh(self.board, self.totals, sales, self._ranked, progress)
 
     def read(self) -> DataFrame:
-        return self.board.read().drop("event_month")
+        return self.board.read().drop("version")
 
     def _ranked(self, totals: DataFrame) -> DataFrame:
         return top_per(totals, ["date"], [F.desc("revenue"), "product_name"], self._places)
@@ -86,47 +92,72 @@ class FreshnessAlerts:
         )
         summary = Summary("minute", ("region",), measures, time="insert_time")
         self.totals = Rollup(spark, f"{location}/totals", summary)
-        self.alerts = Table(spark, f"{location}/alerts", summary.layout)
+        columns = summary.layout.columns.removesuffix(", event_month int")
+        self.alerts = _versioned(spark, f"{location}/alerts", columns, summary.keys)
 
     def add(self, sales: DataFrame, progress: Progress | None = None) -> None:
-        self.totals.add(with_lag(sales), progress)
-        _refresh(self.alerts, self.totals, lambda totals: totals.where("breaches > 0"))
+        sales = with_lag(sales)
+        self.totals.add(sales, progress)
+        _refresh(self.alerts, self.totals, sales, lambda rows: rows.where("breaches > 0"), progress)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().drop("event_month")
+        return self.alerts.read().drop("version")
 
 
-def settled_minutes(inserts: DataFrame, max_lateness: timedelta = MAX_LATENESS) -> DataFrame:
-    """A stream with each minute's revenue per region, given once and when it is final.
+class SettledMinutes:
+    """Each minute's revenue per region, appended once, for consumers that cannot take corrections.
 
-    For consumers that cannot take corrections. Spark's state holds only the minutes that are still
-    open, so the inserts have to come in their order. Late sales are left out, and so are
-    future-dated ones: a single fast clock would otherwise close everyone else's minutes.
+    The watermark is the newest insert time less ``max_lateness``; a terminal's wrong clock cannot
+    move it. A minute settles when the watermark passes its end. Every sale is either in a settled
+    minute, in one that is still open, or in ``late``: those stored too late, or read after their
+    minute has settled.
     """
-    return (
-        with_lag(inserts)
-        .where(F.col("lag_ms").between(-_millis(MAX_CLOCK_LEAD), _millis(max_lateness)))
-        .withColumn("sold", as_event_time("timestamp"))
-        .withWatermark("sold", f"{_millis(max_lateness + MAX_CLOCK_LEAD)} milliseconds")
-        .groupBy(F.window("sold", "1 minute"), "region")
-        .agg(EXACT_REVENUE.over_sales(), TX_COUNT.over_sales())
-        .withColumn("minute", from_epoch_millis(F.unix_millis("window.start")))
-        .select("minute", "region", "revenue", "tx_count")
-    )
-
-
-def _refresh(view: Table, rollup: Rollup, derive: Callable[[DataFrame], DataFrame]) -> None:
-    """Work out ``view`` again for the months whose totals have changed since its last refresh."""
-    news, progress = rollup.table.news_for(view)
-    months = set(map(month_of, news))
-    if months:
-        parts = rollup.table.read(folders_in(rollup.table.manifest(), months))
-        outdated = folders_in(view.manifest(), months)
-        view.replace(outdated, derive(rollup.summary.merge(parts)), progress)
-
-
-def _monthly_layout(columns: str, time: str) -> Layout:
-    return Layout(f"{columns}, event_month int", by_month(time))
+
+    def __init__(self, spark: SparkSession, location: str, max_lateness: timedelta = MAX_LATENESS):
+        self._minutes = MinuteRevenue(spark, location, max_lateness)
+        self._max_lateness = max_lateness
+        self.late = self._minutes.late
+        self.settled = Table(spark, f"{location}/settled", self._minutes.totals.summary.layout)
+
+    def add(self, sales: DataFrame, progress: Progress | None = None) -> None:
+        closed = self._closed_before()
+        self._minutes.add(sales, progress, closed)
+        if (newest := sales.agg(F.max("insert_time")).first()[0]) is not None:
+            due = Period(closed, (newest - self._max_lateness).replace(second=0, microsecond=0))
+            mark = Progress(_CLOSED_BEFORE, (due.end - EPOCH) // TICK)
+            self.settled.append(self._minutes.totals.read(due), mark)
+
+    def read(self) -> DataFrame:
+        return self.settled.read().drop("event_month")
+
+    def still_open(self) -> DataFrame:
+        """The totals so far of the minutes that have not settled."""
+        return self._minutes.totals.read(Period(self._closed_before()))
+
+    def _closed_before(self) -> datetime | None:
+        mark = self.settled.reached(_CLOSED_BEFORE)
+        return None if mark is None else EPOCH + mark * TICK
+
+
+def _refresh(
+    view: KeyedTable,
+    rollup: Rollup,
+    sales: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    progress: Progress | None,
+) -> None:
+    """Store new versions of the view's rows for just the minutes or dates that ``sales`` touch."""
+    grain, stored = rollup.summary.grain, rollup.table.listing()
+    touched = rollup.summary.parts_of(sales).select(grain)
+    months = {month or 0 for (month,) in touched.select(month_number(grain)).distinct().collect()}
+    parts = rollup.table.read(stored.in_months(months)).join(touched, grain, "left_semi")
+    rows = derive(rollup.summary.merge(parts))
+    view.add(rows.withColumn("version", F.lit(stored.last_batch)), progress)
+
+
+def _versioned(spark: SparkSession, location: str, columns: str, keys: list[str]) -> KeyedTable:
+    table = Table(spark, location, Layout(f"{columns}, version bigint"))
+    return KeyedTable(table, keys, ["version"])
 
 
 def _millis(span: timedelta) -> int:

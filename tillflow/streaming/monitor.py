@@ -1,4 +1,4 @@
-"""Watching the running hot path: its backlog, its throughput and its delay."""
+"""Watching a running hot or cold path: its backlog, its throughput and its delay."""
 
 import logging
 from datetime import UTC, datetime, timedelta
@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tillflow.functions.times import EPOCH, as_utc
+from tillflow.functions.times import EPOCH, as_utc, instant
 from tillflow.operators.service_levels import BACKLOG_LIMIT
 from tillflow.operators.upkeep import compact_files
+from tillflow.schemas import OFFSET_SAMPLE
 from tillflow.sources.layouts import Layout
 from tillflow.sources.table import Table
-from tillflow.sources.topic import Topic
-from tillflow.streaming.hot_path import METRICS
+from tillflow.sources.topic import Offsets, Topic
+from tillflow.streaming import runner
+from tillflow.streaming.delays import DelayAlerts
+from tillflow.streaming.delivery import METRICS
 
 log = logging.getLogger(__name__)
 
@@ -23,40 +26,47 @@ SAMPLES = Layout(
     "duration_ms bigint, per_second double, delay_ms bigint, backlog bigint, alert boolean",
     rebalance=True,
 )
-_MAX_SAMPLE_FOLDERS = 100
+_COMPACT_EVERY = 100
 
 
 class IngestMonitor:
-    """Stores a sample for each batch of a hot path job, and logs a warning with each alert.
+    """Stores a sample for each batch of a job, and logs a warning with each alert.
 
     ``backlog`` is the batch's own messages plus all that waited behind it, and ``alert`` says that
     it is above ``limit``. ``delay_ms`` is how long the batch's oldest message had been at the
     broker when it was stored. A look that finds no finished batch gives a sample without
     ``batch_id``, so a stalled job raises alerts too.
 
+    With ``delays``, each look also hands it the offsets of the reader ``group``, and a warning is
+    logged when a message has waited too long.
+
     A folder topic's backlog is counted down by the stored samples, so watch its job from the start.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, topic: Topic, limit: int = BACKLOG_LIMIT
+        self,
+        spark: SparkSession,
+        location: str,
+        topic: Topic,
+        limit: int = BACKLOG_LIMIT,
+        delays: DelayAlerts | None = None,
+        group: str = "hot_path",
     ):
         self.samples = Table(spark, location, SAMPLES)
         self._topic = topic
         self._limit = limit
+        self._delays, self._group = delays, group
         self._consumed = 0
         self._last_batch = -1
 
-    def watch(self, job: StreamingQuery, every: timedelta = timedelta(seconds=15)) -> None:
-        """Look at the job's progress reports at intervals, until it ends or fails."""
+    def watch(
+        self, job: StreamingQuery, *others: StreamingQuery, every: timedelta = timedelta(seconds=15)
+    ) -> None:
+        """Look at the job's progress reports at intervals, until it and any others end or fail."""
         earlier = self.read().where(F.col("job_id") == job.id)
         so_far = earlier.selectExpr("coalesce(sum(messages), 0)", "coalesce(max(batch_id), -1)")
         self._consumed, self._last_batch = so_far.first()
-        has_ended = False
-        while not has_ended:
-            try:
-                has_ended = job.awaitTermination(every.total_seconds())
-            finally:
-                self._store(self._look_at(job))
+        runner.finish(job, *others, look=lambda: self._store(self._look_at(job)), every=every)
 
     def read(self) -> DataFrame:
         return self.samples.read()
@@ -70,7 +80,9 @@ class IngestMonitor:
         self._last_batch = new[-1].batchId if new else self._last_batch
 
         source = reports[-1].sources[0] if reports else None
-        backlog = self._topic.backlog(self.samples.spark, source, self._consumed)
+        offsets = self._topic.offsets(self.samples.spark, source, self._consumed)
+        self._check_delay(offsets)
+        backlog = sum(each.backlog for each in offsets.values())
         for sample in reversed(samples):
             backlog += sample["messages"]
             sample.update(job_id=job.id, backlog=backlog, alert=backlog > self._limit)
@@ -78,9 +90,19 @@ class IngestMonitor:
             log.warning("%d messages waited in the topic; the limit is %d", backlog, self._limit)
         return samples
 
+    def _check_delay(self, offsets: dict[int, Offsets]) -> None:
+        if self._delays is None:
+            return
+        now = as_utc(datetime.now(UTC))
+        rows = [(partition, self._group, now, *each) for partition, each in offsets.items()]
+        self._delays.add(self.samples.spark.createDataFrame(rows, OFFSET_SAMPLE))
+        alerts = self._delays.read().where(F.col("alert") & (F.col("sample_time") == instant(now)))
+        if waited := alerts.agg(F.max("delay_ms")).first()[0]:
+            log.warning("a message has waited %d ms in the topic for %s", waited, self._group)
+
     def _store(self, samples: list[dict]) -> None:
-        self.samples.append(self.samples.spark.createDataFrame(samples, SAMPLES.columns))
-        if len(self.samples.manifest().folders) > _MAX_SAMPLE_FOLDERS:
+        batch = self.samples.append(self.samples.spark.createDataFrame(samples, SAMPLES.columns))
+        if batch % _COMPACT_EVERY == 0:
             compact_files(self.samples)
 
 

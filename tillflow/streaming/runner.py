@@ -1,11 +1,12 @@
 """Running a stream so that every batch takes effect exactly once."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillflow.sources.manifest import Progress
+from tillflow.sources.batches import Progress
 
 # Stores a batch together with its progress, and skips one whose progress it has stored before.
 BatchHandler = Callable[[DataFrame, Progress], None]
@@ -28,9 +29,13 @@ def start(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, Progress(query_id or checkpoint, batch_id))
 
-    writer = stream.writeStream.foreachBatch(with_progress).option("checkpointLocation", checkpoint)
+    return launch(stream.writeStream.foreachBatch(with_progress), checkpoint, every)
+
+
+def launch(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start any sink with a checkpoint and a trigger as :func:`start` does."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def drain(stream: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
@@ -38,12 +43,20 @@ def drain(stream: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
     finish(start(stream, handle, checkpoint))
 
 
-def finish(*jobs: StreamingQuery) -> None:
-    """Wait for the jobs to end. If one fails, none is left running."""
+def finish(
+    *jobs: StreamingQuery,
+    look: Callable[[], None] = lambda: None,
+    every: timedelta = timedelta(seconds=2),
+) -> None:
+    """Wait for the jobs to end, with a ``look`` at intervals and then. If one fails, all stop."""
+    running = list(jobs)
     try:
-        for job in jobs:
-            job.awaitTermination()
+        while running:
+            seconds = every.total_seconds() / len(running)
+            try:
+                running = [job for job in running if not job.awaitTermination(seconds)]
+            finally:
+                look()
     finally:
-        for job in jobs:
-            if job.isActive:
-                job.stop()
+        for job in running:
+            job.stop()

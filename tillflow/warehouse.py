@@ -1,25 +1,31 @@
 """All stores of one installation under one location, and the jobs that span several of them."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import Period
-from tillflow.operators import history, upkeep
+from tillflow.functions.times import Period, month_number_of
+from tillflow.operators import metrics, panels, sql_panels, upkeep
+from tillflow.operators.changes import CorrectedSales
+from tillflow.operators.daily_mart import DailyMart
 from tillflow.operators.federation import Stores
-from tillflow.operators.metrics import PREAGGREGATE, SalesModel
+from tillflow.operators.history import History
+from tillflow.operators.landing import Landing
+from tillflow.operators.metrics import SalesModel
+from tillflow.operators.preaggregate import Preaggregate
 from tillflow.operators.rollups import HOURLY, PRODUCT_DAILY, Rollup
 from tillflow.schemas import SALE_FIELDS
 from tillflow.session import run_together
 from tillflow.sources import catalog, layouts
-from tillflow.sources.manifest import Progress
+from tillflow.sources.batches import Progress
+from tillflow.sources.layouts import identifier
 from tillflow.sources.table import Table
 from tillflow.sources.topic import Topic
-from tillflow.streaming import cold_path, hot_path, runner
+from tillflow.streaming import cold_path, hot_path, live, runner
 
 SALES_VIEW = "hot_sales"
 
@@ -36,7 +42,7 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def table(self, name: str, layout: layouts.Layout | None = None) -> Table:
+    def table(self, name: str, layout: layouts.Layout) -> Table:
         return Table(self.spark, self.path(name), layout)
 
     @cached_property
@@ -60,9 +66,9 @@ class Warehouse:
         return self.table("quarantine", layouts.QUARANTINE)
 
     @cached_property
-    def landing(self) -> Table:
+    def landing(self) -> Landing:
         """The cold path's files, by the hour of the sale."""
-        return self.table("landing", layouts.LANDING)
+        return Landing(self.spark, self.path("landing"))
 
     @cached_property
     def not_landed(self) -> Table:
@@ -70,14 +76,43 @@ class Warehouse:
         return self.table("not_landed", layouts.QUARANTINE)
 
     @cached_property
-    def historical(self) -> Table:
+    def historical(self) -> History:
         """All loaded sales, by region and category."""
-        return self.table("historical", layouts.HISTORY)
+        return History(self.spark, self.path("historical"))
 
     @cached_property
-    def historical_hourly(self) -> Rollup:
-        """Totals of the historical table per hour, region and category."""
-        return Rollup(self.spark, self.path("historical_hourly"), PREAGGREGATE)
+    def corrected(self) -> CorrectedSales:
+        """The historical sales with the change log's corrections."""
+        return CorrectedSales(self.historical, self.path("corrected"))
+
+    @cached_property
+    def daily_mart(self) -> DailyMart:
+        """Daily totals per region of the corrected sales."""
+        return DailyMart(self.spark, self.path("daily_mart"))
+
+    @cached_property
+    def preaggregate(self) -> Preaggregate:
+        """Hourly totals of both stores, for the sales model."""
+        return Preaggregate(self.spark, self.path("preaggregate"))
+
+    @cached_property
+    def live_views(self) -> tuple[live.MinuteRevenue, live.Leaderboard, live.FreshnessAlerts]:
+        """The views that can follow the hot path."""
+        return (
+            live.MinuteRevenue(self.spark, self.path("minute_revenue")),
+            live.Leaderboard(self.spark, self.path("leaderboard")),
+            live.FreshnessAlerts(self.spark, self.path("freshness")),
+        )
+
+    @cached_property
+    def live_panels(self) -> Table:
+        """The newest refresh of the live dashboard."""
+        return self.table("dashboards/live", panels.LIVE_PANELS)
+
+    @cached_property
+    def metric_panels(self) -> Table:
+        """The newest refresh of the standard panels."""
+        return self.table("dashboards/metrics", metrics.METRIC_PANELS)
 
     def stores(self) -> Stores:
         return Stores(self.hot.read(), self.historical.read())
@@ -85,56 +120,87 @@ class Warehouse:
     def model(self, cutoff: datetime | None = None) -> SalesModel:
         """The sales model over hot sales from ``cutoff`` on and historical ones before it.
 
-        Without a cutoff it covers both stores in full, overlap included. A cutoff on a whole hour
-        lets it use hourly totals; those of the history are first brought up to date.
+        Without a cutoff it covers both stores in full, overlap included. Unless the cutoff cuts
+        through an hour, the pre-aggregate is brought up to date and serves what it can.
         """
-        if cutoff is None:
-            return SalesModel(self.stores().union())
-        sales, recent = self.stores().split_at(cutoff).union(), Period(start=cutoff)
-        if not recent.on_whole_hours or upkeep.has_expired(self.hot.manifest(), cutoff):
+        stores = self.stores()
+        sales = (stores if cutoff is None else stores.split_at(cutoff)).union()
+        if not Period(cutoff).on_whole_hours:
             return SalesModel(sales)
-        self.historical_hourly.follow(self.historical)
-        hot = self.hourly.parts(recent).withColumn("priced_count", F.col("tx_count"))
-        return SalesModel(sales, hot.unionByName(self.historical_hourly.parts(Period(end=cutoff))))
+        # If another job gets there first, its refresh serves just as well.
+        with suppress(FileExistsError):
+            self.preaggregate.refresh(self.hot, self.historical)
+        return SalesModel(sales, self.preaggregate.parts(cutoff))
 
     def create_temp_views(self) -> None:
         """Offer the stores to this session's SQL, as they are at the time of the call."""
-        views = {
-            "pos_transactions": self.hot.read(),
-            "pos_hourly_agg": self.hourly.read(),
-            "pos_product_agg": self.product.read(),
-            "pos_transactions_historical": self.historical.read(),
-        }
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
+        history = self.historical.read(self.landing.added_columns())
+        rollups = {"pos_hourly_agg": self.hourly.read(), "pos_product_agg": self.product.read()}
+        sql_panels.offer_views(Stores(self.hot.read(), history), **rollups)
 
     def bootstrap(self, database: str) -> None:
-        """Create ``database`` with its four tables and the sales view, as far as they are missing.
+        """Create ``database`` with the stores, the dashboards and the sales view, if missing.
 
-        No data changes. The catalog lists the folders that are published at the time of the call,
-        so call it again whenever users of SQL are to see newer rows. The two rollup tables hold
-        partial sums: query them with ``sum``.
+        No data changes, and from now on every write keeps these names current. The two rollups
+        hold partial sums: query them with ``sum``.
         """
         tables = {
             "hot": self.hot,
             "hourly": self.hourly.table,
             "product": self.product.table,
-            "historical": self.historical,
+            "historical": self.historical.table,
+            "live_panels": self.live_panels,
+            "metric_panels": self.metric_panels,
         }
         catalog.create_database(self.spark, database, self.location)
+        self.historical.fold()
         for name, table in tables.items():
-            catalog.create_table(table, catalog.identifier(database, name))
-            catalog.sync_partitions(table, catalog.identifier(database, name))
+            table.declare(database, name)
         self.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {catalog.identifier(database, SALES_VIEW)} AS "
-            f"SELECT {', '.join(SALE_FIELDS)} FROM {catalog.identifier(database, 'hot')}"
+            f"CREATE VIEW IF NOT EXISTS {identifier(database, SALES_VIEW)} AS "
+            f"SELECT {', '.join(SALE_FIELDS)} FROM {identifier(database, 'hot')}"
         )
 
+    def expire(self, now: datetime, days: int = upkeep.RETENTION_DAYS) -> DataFrame:
+        """Take old sales out of the hot table; return each ``path`` that is left to delete."""
+        self._update_preaggregate()
+        return self._paths(upkeep.expire(self.hot, now, days))
+
+    def compact(self, now: datetime) -> DataFrame:
+        """Merge small files, partial sums and versions; return each ``path`` left to delete.
+
+        Whatever follows a store catches up first, so that none of them needs those paths.
+        """
+        self.landing.compact()
+        self.historical.load(self.landing)
+        self.historical.compact()
+        self._update_preaggregate()
+        upkeep.compact_files(self.hot, self.preaggregate.hot_batches_seen())
+        self.corrected.corrections.fold(self.daily_mart.corrections_seen())
+
+        minutes, leaderboard, freshness = self.live_views
+        plain = (self.quarantine, self.not_landed, minutes.late)
+        rollups = (self.hourly, self.product, *(view.totals for view in self.live_views))
+        keyed = (leaderboard.board, freshness.alerts)
+        for table in plain:
+            upkeep.compact_files(table)
+        for rollup in rollups:
+            rollup.compact_before(month_number_of(now))
+        for view in keyed:
+            view.fold()
+
+        owners = (*rollups, *keyed, self.historical, self.corrected.corrections, self.daily_mart)
+        owners += (self.preaggregate.hot, self.preaggregate.historical)
+        tables = [*plain, *(owner.table for owner in owners), self.hot, self.landing.merged]
+        tables += [self.historical.merges, self.live_panels, self.metric_panels]
+        replaced = [path for table in tables for path in table.replaced_paths()]
+        return self._paths(replaced).union(self.landing.replaced_files())
+
     def load(self, hot_rows: DataFrame, historical_rows: DataFrame) -> None:
         """Take over the sales of an earlier system. Each table takes them only once."""
         run_together(
             self.spark,
-            lambda: self.historical.append(historical_rows, _INITIAL_LOAD),
+            lambda: self.historical.table.append(historical_rows, _INITIAL_LOAD),
             lambda: self.hot.append(hot_rows, _INITIAL_LOAD),
             lambda: self.hourly.add(hot_rows, _INITIAL_LOAD),
             lambda: self.product.add(hot_rows, _INITIAL_LOAD),
@@ -150,10 +216,10 @@ class Warehouse:
             topic, self.hot, self.quarantine, checkpoint, followers=followers, **options
         )
 
-    def start_cold_path(self, topic: Topic, **options) -> StreamingQuery:
-        """Feed the landing zone; see :func:`cold_path.start`."""
+    def run_cold_path(self, topic: Topic, **options) -> None:
+        """Feed the landing zone; see :func:`cold_path.run`."""
         checkpoint = self.path("checkpoints/cold_path")
-        return cold_path.start(topic, self.landing, self.not_landed, checkpoint, **options)
+        cold_path.run(topic, self.landing, self.not_landed, checkpoint, **options)
 
     def catch_up(self, topic: Topic, cutoff: datetime) -> DataFrame:
         """Work off the topic on both paths, load the history, and report across both stores.
@@ -166,8 +232,16 @@ class Warehouse:
             runner.finish(self.start_hot_path(topic, every=None))
 
         def run_cold_path() -> None:
-            runner.finish(self.start_cold_path(topic, every=None))
-            history.load(self.landing, self.historical)
+            self.run_cold_path(topic, every=None)
+            self.historical.load(self.landing)
 
         run_together(self.spark, run_cold_path, run_hot_path)
         return self.stores().split_at(cutoff).side_by_side("region", "category")
+
+    def _update_preaggregate(self) -> None:
+        """Refresh the pre-aggregate if it is in use, lest a rewrite make it start over."""
+        if self.preaggregate.hot_batches_seen() is not None:
+            self.preaggregate.refresh(self.hot, self.historical)
+
+    def _paths(self, paths: list[str]) -> DataFrame:
+        return self.spark.createDataFrame([(path,) for path in paths], "path string")
