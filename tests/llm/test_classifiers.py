@@ -7,7 +7,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.llm.texts import INSULTS, LABEL, ODD_ROWS, documents, insulting, junk, odd_documents, prose
+from tests.llm.texts import (
+    INSULTS,
+    LABEL,
+    ODD_ROWS,
+    documents,
+    insulting,
+    junk,
+    odd_documents,
+    prose,
+)
 from tillflow.llm import corpus, queries
 from tillflow.llm.network import Network
 from tillflow.llm.quality import QualityModel
@@ -75,7 +84,8 @@ def test_unseen_junk_is_told_from_prose(spark, taught):
 
 def test_words_in_like_company_get_like_vectors_however_the_corpus_is_split(spark):
     texts = [f"the {pet} sleeps" for pet in ("cat", "dog")] + ["buy now cheap"]
-    one, many = (context_vectors(documents(spark, texts * 5).repartition(n), 4096, 64) for n in (1, 6))
+    docs = documents(spark, texts * 5)
+    one, many = (context_vectors(docs.repartition(n), 4096, 64) for n in (1, 6))
     cat, dog, now = one[word_buckets("cat dog now", 4096)]
     assert cat @ dog == pytest.approx(1) and abs(cat @ now) < 0.5
     assert (one == many).all()
@@ -114,7 +124,7 @@ def test_words_of_a_much_copied_toxic_text_do_not_become_toxic(spark):
 def test_segments_equal_repeated_searches_for_the_best_one(scores):
     def search(start: int, end: int) -> list[tuple]:
         spans = [(first, last) for first in range(start, end) for last in range(first, end)]
-        ranked = [(sum(scores[first : last + 1]), first - last, first, last) for first, last in spans]
+        ranked = [(sum(scores[a : b + 1]), a - b, a, b) for a, b in spans]
         score, _, first, last = max(ranked, default=(0, 0, 0, 0))
         if score <= 0:
             return []

@@ -69,7 +69,8 @@ def test_odd_rows(spark, benchmark):
 
 def test_empty_tables(spark, benchmark):
     assert flag_contaminated(documents(spark, []), benchmark).isEmpty()
-    assert benchmark_matches(documents(spark, [question()]), spark.createDataFrame([], ITEM)).isEmpty()
+    no_items = spark.createDataFrame([], ITEM)
+    assert benchmark_matches(documents(spark, [question()]), no_items).isEmpty()
 
 
 def test_sample_corpus_against_all_runs_of_thirteen_words(spark, samples):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.llm.texts import ODD_ROWS, assert_stays_in_the_jvm, documents, odd_documents, prose, words
+from tests.llm.texts import ODD_ROWS, assert_stays_in_the_jvm, documents, odd_documents, words
 from tillflow.llm import fingerprints
 from tillflow.llm.fingerprints import containment, fingerprint_documents, resemblance, sketch
 

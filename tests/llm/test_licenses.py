@@ -15,7 +15,7 @@ from tillflow.llm.licenses import scan_licenses
 
 BSD = [
     "Copyright (c) 2020 Someone.\n * All rights reserved.",
-    "Redistribution and use in source and binary forms, with or\n * without modification, are fine:",
+    "Redistribution and use in source and binary forms, with or\n * without modification, is fine:",
     "1. Redistributions of source code must retain the above copyright notice.",
     "2. Redistributions in binary form must reproduce the above\n *    copyright notice.",
     "3. No name may be used to endorse or promote products derived from this software.",
@@ -26,7 +26,7 @@ STATEMENTS = {
     "# SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
     "License: GPLv3": ["GPL-3.0"],
     "You can redistribute it and/or modify\n# it under the terms of the GNU General Public License "
-    "as published by\n# the Free Software Foundation; either version 2 of the License.": ["GPL-2.0"],
+    "as published by\n# the Free Software Foundation; either version 2 or later.": ["GPL-2.0"],
     "Distributed under the GNU Lesser General Public License, version 3.": ["LGPL"],
     "Licensed under a Creative Commons Attribution-ShareAlike 3.0 License.": ["CC-BY-SA-3.0"],
     "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
@@ -60,8 +60,9 @@ def test_rules_name_only_known_sentences():
 
 
 def test_odd_rows(spark):
-    scanned = scan_licenses(odd_documents(spark)).select("licenses", "license", "category", "_found")
-    assert_rows(scanned, [([], None, None, "mine")] * len(ODD_ROWS))
+    scanned = scan_licenses(odd_documents(spark))
+    found = scanned.select("licenses", "license", "category", "_found")
+    assert_rows(found, [([], None, None, "mine")] * len(ODD_ROWS))
     assert scan_licenses(documents(spark, [])).isEmpty()
 
 
@@ -74,7 +75,7 @@ def test_sample_corpus(spark, sample_dir):
         "MIT License": "MIT",
     }
     texts = query_corpus(sample_dir, "SELECT doc_id, text FROM documents")
-    expected = [(key, [name for mark, name in marks.items() if mark in text]) for key, text in texts]
+    expected = [(key, [marks[mark] for mark in marks if mark in text]) for key, text in texts]
     scanned = queries.document_licenses(spark, sample_dir)
     assert_rows(scanned.select("doc_id", "licenses"), expected)
     assert_stays_in_the_jvm(scanned)

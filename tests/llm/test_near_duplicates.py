@@ -37,7 +37,8 @@ def by_all_pairs(rows, width: int) -> list[tuple]:
 
 
 def test_sample_corpus_matches_sql(spark, sample_dir):
-    assert_rows(queries.duplicate_groups(spark, sample_dir), query_corpus(sample_dir, DUPLICATE_GROUPS))
+    expected = query_corpus(sample_dir, DUPLICATE_GROUPS)
+    assert_rows(queries.duplicate_groups(spark, sample_dir), expected)
 
 
 def test_large_family_around_the_threshold_in_small_tiles(spark, spread_out, monkeypatch):
@@ -88,7 +89,8 @@ def test_early_stop_gives_the_signatures_of_full_shuffles():
     for members, found in zip(sets, superminhash.signatures(sets, size), strict=True):
         lowest, orders = [2**64] * size, [list(range(size)) for _ in members]
         for rank in range(size):
-            for order, place, bid in zip(orders, *superminhash.draws(members, rank, size), strict=True):
+            places, bids = superminhash.draws(members, rank, size)
+            for order, place, bid in zip(orders, places, bids, strict=True):
                 order[rank], order[place] = order[place], order[rank]
                 lowest[order[rank]] = min(lowest[order[rank]], int(bid))
         assert found.tolist() == lowest
@@ -96,7 +98,8 @@ def test_early_stop_gives_the_signatures_of_full_shuffles():
 
 def test_estimates_are_unbiased_and_vary_less_than_minhash():
     pools = np.random.default_rng(1).integers(0, 2**63, (2_000, 40)).astype(np.uint64)
-    first, second = (superminhash.signatures(list(each), 64) for each in (pools[:, :30], pools[:, 10:]))
+    halves = pools[:, :30], pools[:, 10:]
+    first, second = (superminhash.signatures(list(each), 64) for each in halves)
     estimates = (first == second).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.65 * 0.5 * 0.5 / 64

@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -56,7 +57,7 @@ def test_sequences_give_back_every_piece(spark):
     unpacked = [
         (doc_id, row.ids[4 * start : end and 4 * end])
         for row in sequences(pack(pieces, 256)).collect()
-        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], None], strict=True)
+        for doc_id, (start, end) in zip(row.doc_ids, pairwise([*row.offsets, None]), strict=True)
     ]
     assert_rows(unpacked, pieces.select("doc_id", "ids"))
 

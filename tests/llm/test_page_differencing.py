@@ -67,7 +67,7 @@ def test_shared_paragraphs_of_an_article_stay_but_its_buttons_go():
         ('<div class="with-sidebar"><article><p>kept</p></article></div>', "kept"),
         ('<p>a</p><div class="post"><div class="post-header">b</div>c</div>', "b c"),
         ("<form><div><p>kept</p></div></form>", ""),
-        ('<ul><li><a href="/">Home</a><li><a href="/a">About</a></ul><p>see <a>this</a>', "see this"),
+        ('<ul><li><a href="/">Home</a><li><a>About</a></ul><p>see <a>this</a>', "see this"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p>d", "a b c d"),
         ("<![bogus[ x ]]><p>kept</p><a href='cut", "kept"),
         ("<div>" * 5_000 + "deep", "deep"),

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.llm.texts import ODD_ROWS, assert_stays_in_the_jvm, documents, odd_documents, query_corpus
+from tests.llm.texts import (
+    ODD_ROWS,
+    assert_stays_in_the_jvm,
+    documents,
+    odd_documents,
+    query_corpus,
+)
 from tillflow.llm import queries
 from tillflow.llm.ordering import ordered_blocks
 from tillflow.llm.sharding import assign_shards, number_slots, shard_of, write_shards
@@ -33,7 +39,7 @@ def test_shares_follow_the_weights(spark):
 
 
 def test_new_shard_takes_its_share_and_moves_nothing_else(spark):
-    moved = {pair: count for pair, count in moves(spark, [1] * 9, [1] * 10).items() if len(set(pair)) > 1}
+    moved = {(a, b): count for (a, b), count in moves(spark, [1] * 9, [1] * 10).items() if a != b}
     assert {after for _, after in moved} == {9}
     assert sum(moved.values()) == pytest.approx(KEYS / 10, rel=0.1)
 
@@ -71,5 +77,6 @@ def test_every_row_of_a_block_sits_between_its_true_neighbours(spark, count):
     keys = sorted(n**7 - 2**62 for n in range(count))
     rows = spark.createDataFrame([(key,) for key in reversed(keys)], "key bigint")
     ring = ordered_blocks(rows, F.col("key")).sortWithinPartitions("block", "side", "key").collect()
-    found = [[each.key for each in ring[at - 1 : at + 2]] for at, row in enumerate(ring) if not row.side]
+    own = [at for at, row in enumerate(ring) if row.side == 0]
+    found = [[row.key for row in ring[at - 1 : at + 2]] for at in own]
     assert found == [[keys[at - 1], key, keys[(at + 1) % count]] for at, key in enumerate(keys)]

@@ -2,8 +2,8 @@
 
 Texts become *templates*: their words in lower case, with a typed placeholder for every number, name
 and unit. Windows of the documents' templates are joined by hash with those of the benchmark items.
-A match counts if it is long enough and fills the item's slots consistently: "Tom has 3 kg, Tom gives
-away 1 kg" is found in "Ana has 7 lb, Ana gives away 2 lb", but less so if Ana turns into Bo halfway.
+A match counts if it is long enough and fills the item's slots consistently: "Tom has 3 kg, Tom
+sells 1 kg" is found in "Ana has 7 lb, Ana sells 2 lb", but less so if Ana turns into Bo halfway.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -131,7 +131,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def _windows(rows: DataFrame, id_column: str, window: int) -> DataFrame:
-    """Per template window its ``hash``, position ``at``, ``words``, ``shapes`` and text ``length``."""
+    """Per window its ``hash``, position ``at``, ``words``, ``shapes`` and its text's ``length``."""
     tokens = F.regexp_extract_all(or_empty("text"), F.lit(_TOKEN), 0).alias("tokens")
 
     def from_here(column: str) -> Column:

@@ -38,7 +38,7 @@ SENTENCES = {
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "the above copyright notice and this permission notice shall be included",
     "IscNamed": _GRANT + "isc",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "IscGrant": "to use copy modify and (?:or )?distribute this software for any purpose with or",
     "Bsd2Named": _GRANT + "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "Bsd3Named": _GRANT + "(?:bsd 3 clause|3 clause bsd|new bsd)",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification",
@@ -63,7 +63,9 @@ SENTENCES = {
     "CcVersion4": f"{_CC_BY}(?: {_NC})?(?: {_SA}| {_ND})? 4",
     "CcZero": _GRANT + "(?:cc ?0|creative commons zero)",
     "Unlicense": "this is free and unencumbered software released into the public domain",
-    "PublicDomain": "(?<!not )(?:dedicated to|released into|placed in|work is in) the public domain",
+    "PublicDomain": (
+        "(?<!not )(?:dedicated to|released into|placed in|work is in) the public domain"
+    ),
     "NoWarranty": "without (?:any )?warrant(?:y|ies)|implied warranties",
 }
 

@@ -135,7 +135,9 @@ def _against_leaders(buckets: DataFrame) -> DataFrame:
     pairs = buckets.where(F.col("doc_id") != F.col("leader")).select("leader", "doc_id").distinct()
     sizes = pairs.groupBy("leader").agg(F.ceil(F.count("*") / TILE_DOCUMENTS).alias("columns"))
     followers = pairs.join(sizes, "leader").select(
-        F.xxhash64("leader", _part_of("columns")).alias("tile"), "doc_id", F.lit(False).alias("held")
+        F.xxhash64("leader", _part_of("columns")).alias("tile"),
+        "doc_id",
+        F.lit(False).alias("held"),
     )
     leaders = sizes.select("leader", F.explode(_all_of("columns")).alias("column")).select(
         F.xxhash64("leader", "column"), "leader", F.lit(True)
@@ -196,7 +198,9 @@ def _all_of(parts: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1)
 
 
-def _verify(tiles: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+def _verify(
+    tiles: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction
+) -> DataFrame:
     """Links between components, from comparing each tile's passed documents with its held ones."""
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +246,7 @@ class _HeldSets:
         self._shingles, self._codes = np.unique(np.concatenate(sets), return_inverse=True)
 
     def similar_to(self, other: np.ndarray, threshold: Fraction) -> np.ndarray:
-        """Per held set, whether its exact Jaccard similarity with ``other`` reaches the threshold."""
+        """Per held set, whether its Jaccard similarity with ``other`` reaches the threshold."""
         places = np.searchsorted(self._shingles, other).clip(max=len(self._shingles) - 1)
         is_shared = np.zeros(len(self._shingles), np.int32)
         is_shared[places[self._shingles[places] == other]] = 1

@@ -19,7 +19,7 @@ from tillflow.llm.ordering import ordered_blocks
 from tillflow.llm.urls import host_of, path_of
 
 # Elements that hold an article's running text.
-_PROSE = {"blockquote", "dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6", "li", "p", "pre", "td", "th"}
+_PROSE = set("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _PAGES_AT_ONCE = 500
 
 
@@ -96,7 +96,7 @@ def common_subsequence(first: Sequence[str], second: Sequence[str]) -> set[int]:
 
 
 def _template_lines(lines: Sequence[Line], neighbours: Sequence[Sequence[Line]]) -> set[int]:
-    """The positions of the lines that are aligned with a neighbour's and not part of the article."""
+    """The positions of the lines that align with a neighbour's and are no part of the article."""
     texts = [line.text for line in lines]
     content = {at for at, line in enumerate(lines) if not line.is_furniture and not line.is_links}
     shared: set[int] = set()

@@ -24,7 +24,8 @@ from tillflow.sources.scratch import staged
 
 _WORD = re.compile(r"\w+")
 _VERDICT = (
-    "score double, passages array<struct<start: bigint, end: bigint, score: double, p_value: double>>"
+    "score double, "
+    "passages array<struct<start: bigint, end: bigint, score: double, p_value: double>>"
 )
 # The Dirichlet priors add this many documents per word, split between the labels as all words are.
 _PRIOR_DOCUMENTS = 1.0
@@ -103,7 +104,8 @@ class ToxicityModel:
         scanned as if it had not been counted. Without both labels every text gets the same score:
         that of the one label there is, or 0.
         """
-        with staged(_one_per_family(labelled_sample(docs, labels, "toxic", max_examples))) as examples:
+        sample = labelled_sample(docs, labels, "toxic", max_examples)
+        with staged(_one_per_family(sample)) as examples:
             counts = _TermCounts.gather(examples, max_terms)
             scans = _scan_examples(examples, [counts.lexicon(without=0), counts.lexicon(without=1)])
 
@@ -173,7 +175,8 @@ class _TermCounts:
         share = (self.toxic_total + 1) / (self.clean_total + self.toxic_total + 2)
         clean = np.maximum(self.table["clean"].to_numpy(float) - (without == 0), 0)
         toxic = np.maximum(self.table["toxic"].to_numpy(float) - (without == 1), 0)
-        log_odds = np.log((toxic / share + _PRIOR_DOCUMENTS) / (clean / (1 - share) + _PRIOR_DOCUMENTS))
+        log_odds = np.log(toxic / share + _PRIOR_DOCUMENTS)
+        log_odds -= np.log(clean / (1 - share) + _PRIOR_DOCUMENTS)
         seen = np.maximum(clean + toxic, 1)
         significance = 2 * (
             toxic * np.log(np.maximum(toxic, 1) / (seen * share))
@@ -214,7 +217,7 @@ def _one_per_family(sample: DataFrame) -> DataFrame:
 
 
 def _scan_examples(examples: DataFrame, lexicons: list[Lexicon]) -> pd.DataFrame:
-    """Per example id its ``label``, ``words`` and segment ``scores`` by the lexicon for its label."""
+    """Per example its ``label``, ``words`` and segment ``scores`` by the lexicon for its label."""
 
     @F.pandas_udf("words bigint, scores array<double>")
     def scan(texts: pd.Series, labels: pd.Series) -> pd.DataFrame:

@@ -1,4 +1,4 @@
-"""The parts of a URL, as column expressions. A null URL, or one without ``://``, has empty parts."""
+"""The parts of a URL. A null URL, or one without ``://``, has empty parts."""
 
 from string import ascii_lowercase, ascii_uppercase
 

@@ -8,7 +8,8 @@ Words are hashed into a fixed number of buckets, which bounds the table for any
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -45,8 +46,8 @@ def context_vectors(docs: DataFrame, buckets: int, dimensions: int) -> np.ndarra
             if sums is None:
                 sums = np.zeros((buckets, dimensions), np.int64)
                 places, signs = _index_vectors(buckets, dimensions)
-            for first in range(0, len(batch), _TEXTS_AT_ONCE):
-                _add_contexts(sums, batch["text"].iloc[first : first + _TEXTS_AT_ONCE], places, signs)
+            for texts in batched(batch["text"], _TEXTS_AT_ONCE):
+                _add_contexts(sums, texts, places, signs)
         if sums is not None:
             used = np.flatnonzero(sums.any(axis=1))
             yield pd.DataFrame(sums[used], columns=names).assign(bucket=used)
@@ -98,7 +99,9 @@ def _index_vectors(buckets: int, dimensions: int) -> tuple[np.ndarray, np.ndarra
     return random.integers(0, dimensions, shape), random.choice([-1, 1], shape)
 
 
-def _add_contexts(sums: np.ndarray, texts: pd.Series, places: np.ndarray, signs: np.ndarray) -> None:
+def _add_contexts(
+    sums: np.ndarray, texts: Iterable[str], places: np.ndarray, signs: np.ndarray
+) -> None:
     words = [word_buckets(text, len(sums)) for text in texts]
     earlier = np.concatenate([each[:-1] for each in words])
     later = np.concatenate([each[1:] for each in words])
