@@ -2,14 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.sources import catalog
 from tillflow.sources.files import Files
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path under the folder that ``spark.checkpoint.dir`` names.
@@ -45,13 +48,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the new scratch folder is removed when the block ends."""
-    folder = scratch_folder(rows.sparkSession, "staged")
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A function like :func:`materialize` whose new folders are removed when the block ends."""
+    folder, numbers = scratch_folder(spark, "staged"), count()
     try:
-        yield _write_and_read(rows, folder)
+        yield lambda rows: _write_and_read(rows, f"{folder}/{next(numbers)}")
     finally:
-        Files(rows.sparkSession, folder).remove_own(folder)
+        Files(spark, folder).remove_own(folder)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`staging` for a single DataFrame."""
+    with staging(rows.sparkSession) as stage:
+        yield stage(rows)
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
