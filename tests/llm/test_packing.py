@@ -72,7 +72,7 @@ def test_repeated_unfit_and_clashing_pieces(spark):
 
 
 def test_no_documents(spark):
-    assert queries.packing_manifest(documents(spark, [])).isEmpty()
+    assert pack(queries.document_pieces(documents(spark, [])), 2048).isEmpty()
 
 
 @settings(deadline=None, database=None)

@@ -6,6 +6,7 @@ import corpus_pipeline
 from tests.compare import assert_rows
 from tests.llm.texts import LABEL, ODD_ROWS, documents, insulting, junk, odd_documents, prose
 from tillflow.llm import corpus
+from tillflow.llm.__main__ import main
 from tillflow.sources.scratch import materialize
 
 STAGES = pytest.mark.parametrize(
@@ -63,3 +64,12 @@ def test_odd_rows_pass_unchanged_or_not_at_all(spark, corpus_dir, stage):
 @STAGES
 def test_no_documents(spark, corpus_dir, stage):
     assert stage(spark, documents(spark, []), corpus_dir).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "ids"),
+    [("training-sequences", "explode(doc_ids)"), ("document-fingerprints", "doc_id")],
+)
+def test_job_from_the_command_line(spark, corpus_dir, tmp_path, job, ids):
+    main([job, corpus_dir, f"{tmp_path}/result"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/result").selectExpr(ids), spark.range(len(KINDS)))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillflow.llm import corpus, sharding, url_filter
 from tillflow.llm.decontamination import flag_contaminated
 from tillflow.llm.expressions import or_empty
+from tillflow.llm.fingerprints import fingerprint_documents
 from tillflow.llm.licenses import scan_licenses
 from tillflow.llm.near_duplicates import near_duplicate_groups
-from tillflow.llm.packing import pack
+from tillflow.llm.packing import pack, sequences
 from tillflow.llm.page_differencing import extract_main_text
 from tillflow.llm.quality import QualityModel
 from tillflow.llm.tokens import token_pieces, tokenizer_path
@@ -38,14 +39,21 @@ UNWANTED_HOST_WORDS = "adult porn xxx bets casino poker pills viagra ads malware
 
 
 def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(corpus.read(spark, corpus_dir, "documents"))
+    """Where each piece of each document lies in the training sequences, without its ids."""
+    pieces = document_pieces(corpus.read(spark, corpus_dir, "documents"))
+    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, each with a checksum in place of its token ids."""
+def training_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """All documents as packed sequences of token ids."""
+    pieces = document_pieces(corpus.read(spark, corpus_dir, "documents"))
+    return sequences(pack(pieces, SEQUENCE_TOKENS))
+
+
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The token pieces of ``docs``, each with a checksum of its ids."""
     pieces = token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -74,6 +82,12 @@ def toxicity_model(docs: DataFrame, corpus_dir: str) -> ToxicityModel:
     return ToxicityModel.fit(docs, labels.where(~in_fold(*TOXICITY_FOLD)))
 
 
+def document_fingerprints(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's sketch and its estimated number of distinct shingles."""
+    sketched = fingerprint_documents(corpus.read(spark, corpus_dir, "documents"))
+    return sketched.select("doc_id", "sketch", "n_shingles")
+
+
 def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's shard and slot, and the shard that it would have if there were one more."""
     docs = corpus.read(spark, corpus_dir, "documents")
