@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillflow.llm import corpus, queries
 from tillflow.llm.decontamination import drop_contaminated
 from tillflow.llm.near_duplicates import drop_near_duplicates
+from tillflow.llm.packing import pack
 from tillflow.sources.scratch import materialize
 
 
@@ -37,8 +38,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each row lies in the training sequences."""
-    return queries.packing_manifest(docs)
+    """The token ids of each piece of each row, and their place in the training sequences."""
+    return pack(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
