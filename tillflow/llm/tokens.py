@@ -1,10 +1,12 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,10 +17,13 @@ from tillflow.llm.expressions import or_empty
 ID_TYPE = np.dtype("<u4")
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_DOCUMENTS_AT_ONCE = 256
-_REMEMBERED_WORDS = 750_000
+_DOCUMENTS_AT_ONCE = 2048
+_TEXTS_PER_CALL = 64
+_REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED_WORD = 32
-_SPACING_PROBE = "One two,  three's\n\nfour\t5 6."
+# Latin letters, and any punctuation after them.
+_PLAIN_WORD = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[[:punct:]]*)$"
+_PROBE = "One two,  three's\n\nÉTÉ!!\t5 6."
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -51,42 +56,54 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
         encode = _encoder(*shared.value)
         for batch in batches:
             for first in range(0, len(batch), _DOCUMENTS_AT_ONCE):
-                doc_ids, texts = batch.slice(first, _DOCUMENTS_AT_ONCE).to_pydict().values()
+                doc_ids, texts = batch.slice(first, _DOCUMENTS_AT_ONCE).columns
                 pieces = [
                     piece
-                    for doc_id, ids in zip(doc_ids, encode(texts), strict=True)
+                    for doc_id, ids in zip(doc_ids.to_pylist(), encode(texts), strict=True)
                     for piece in pieces_of(doc_id, ids + ending)
                 ]
                 yield pa.record_batch(list(zip(*pieces, strict=True)), schema=arrow_schema)
 
-    texts = docs.select(docs["doc_id"].cast("bigint"), or_empty("text").cast("binary").alias("text"))
+    texts = docs.select(docs["doc_id"].cast("bigint"), or_empty("text").alias("text"))
     return texts.mapInArrow(cut, schema)
 
 
-def _encoder(
-    tokenizer: Tokenizer, known: dict[bytes, bytes]
-) -> Callable[[list[bytes]], list[bytes]]:
-    """A function from UTF-8 texts to their packed ids.
+def _encoder(tokenizer: Tokenizer, known: dict[str, bytes]) -> Callable[[pa.Array], list[bytes]]:
+    """A function from texts to their packed ids.
 
-    If the tokenizer drops white space, a word has the same ids wherever it stands. Words are then
-    looked up in ``known``, which is several times faster than tokenizing them again.
+    If a probe shows that the tokenizer drops white space and case and parts words from their
+    punctuation, a word has the same ids wherever it stands. Only a batch's distinct words that are
+    not yet ``known`` are then tokenized, which is many times faster.
     """
 
-    def encode(texts: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in found]
-
-    def encode_by_word(text: bytes) -> bytes:
-        words = text.split()
-        ids = list(map(known.get, words))
-        unknown = [at for at, found in enumerate(ids) if found is None]
-        for at, found in zip(unknown, encode([words[at] for at in unknown]), strict=True):
+    def encode(texts: Iterable[str]) -> list[bytes]:
+        return [
+            np.array(encoding.ids, ID_TYPE).tobytes()
+            for some in batched(texts, _TEXTS_PER_CALL)
+            for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        ]
+
+    def look_up(words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = list(map(known.get, distinct))
+        places = [at for at, found in enumerate(ids) if found is None]
+        unknown = distinct[places]
+        for at, word, found in zip(places, unknown, encode(unknown), strict=True):
             ids[at] = found
-            if len(known) < _REMEMBERED_WORDS and len(words[at]) <= _LONGEST_REMEMBERED_WORD:
-                known[words[at]] = found
-        return b"".join(ids)
-
-    probe = _SPACING_PROBE.encode()
-    if encode([probe]) != [b"".join(encode(probe.split()))]:
-        return encode
-    return lambda texts: [encode_by_word(text) for text in texts]
+            if len(known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
+                known[word] = found
+        return pa.array(ids, pa.binary()).take(coded.indices)
+
+    def encode_by_word(texts: pa.Array) -> list[bytes]:
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        stems, tails = pc.extract_regex(coded.dictionary, _PLAIN_WORD).flatten()
+        stems = look_up(pc.coalesce(pc.utf8_lower(stems), coded.dictionary))
+        ids = pc.binary_join_element_wise(stems, look_up(tails.fill_null("")), b"")
+        in_order = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
+        return pc.binary_join(in_order, b"").to_pylist()
+
+    if encode([_PROBE]) == encode_by_word(pa.array([_PROBE])):
+        return encode_by_word
+    return lambda texts: encode(texts.to_pylist())
