@@ -10,7 +10,7 @@ from tests.compare import assert_rows
 from tests.llm.texts import DOCUMENT, ODD_ROWS, documents, odd_documents, prose, query_corpus, words
 from tillflow.llm import near_duplicates, queries, superminhash
 from tillflow.llm.components import LINK, connected_components
-from tillflow.llm.near_duplicates import near_duplicate_groups
+from tillflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tillflow.llm.queries_sql import DUPLICATE_GROUPS
 
 
@@ -69,6 +69,11 @@ def test_odd_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
+def test_dropping_keeps_one_row_of_each_group_and_all_without_shingles(spark):
+    kept = drop_near_duplicates(odd_documents(spark)).select("doc_id", "text")
+    assert_rows(kept, {row for row in ODD_ROWS if row[0] != 9})
+
+
 def test_id_with_two_texts_stands_for_one_of_them(spark):
     rows = [(0, prose(1)), (0, prose(2)), (1, f"{prose(1)} more"), (2, f"{prose(2)} more")]
     assert near_duplicate_groups(spark.createDataFrame(rows, DOCUMENT)).where("kept").count() == 2

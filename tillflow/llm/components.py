@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.sources.scratch import materialize
+from tillflow.sources.scratch import Stage, materialize
 
 LINK = "node bigint, root bigint"
 
@@ -42,19 +42,20 @@ class UnionFind:
         return pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, stage: Stage = materialize) -> DataFrame:
     """Each linked ``node`` with the smallest node it reaches as ``root``; roots have no row.
 
     ``links`` has the same columns, each root below its node. A round replaces every root by its
     own smallest root, which halves long chains, and then merges what meets in a partition. Links
-    are dealt by their larger end, so a star of any size spreads over all tasks.
+    are dealt by their larger end, so a star of any size spreads over all tasks. ``stage`` stores
+    each round's links, which cuts their lineage.
     """
-    links = materialize(links)
+    links = stage(links)
     while not _are_stars(links):
         above = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
         jumped = links.join(above, "root", "left").select("node", F.coalesce("above", "root"))
         dealt = jumped.toDF("node", "root").repartition("node").sortWithinPartitions("node")
-        links = materialize(dealt.mapInArrow(_merge_partition, LINK))
+        links = stage(dealt.mapInArrow(_merge_partition, LINK))
     return links.distinct()
 
 

@@ -2,11 +2,13 @@
 
 1. Documents with equal shingle sets are one *original* from here on, however many they are.
 2. Originals that agree in a band of their signatures share a bucket.
-3. Each is verified against the first of its bucket. That is linear work and finds most links.
+3. Each is verified against its bucket's most central member: linear work that finds most links.
 4. Where a bucket still spans several groups, its members outside the largest group are verified
    against all others. No candidate is skipped unless it is already connected.
 
-Verification runs in tiles of bounded size and returns spanning forests, never lists of pairs.
+Verification runs in tiles of bounded size and returns spanning forests, never lists of pairs. Step
+4 is quadratic in the number of documents that look alike without being linked, as any exact answer
+is; its tiles spread over the cluster.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,12 +25,13 @@ from pyspark.sql import functions as F
 from tillflow.llm import superminhash
 from tillflow.llm.components import LINK, UnionFind, connected_components
 from tillflow.llm.expressions import or_empty
-from tillflow.sources.scratch import materialize, staged
+from tillflow.sources.scratch import Stage, materialize, staging
 
 _SIGNED = "doc_id bigint, n_shingles bigint, digest binary, checksum bigint, bands array<bigint>"
 _DOCUMENTS_AT_ONCE = 500
+_LINKS_AT_ONCE = 200_000
 # A tile holds about this many shingles in memory, and passes about this many documents by them.
-TILE_SHINGLES = 200_000
+TILE_SHINGLES = 1_000_000
 TILE_DOCUMENTS = 2_000
 
 
@@ -57,17 +60,17 @@ def near_duplicate_groups(
     sign = partial(_sign, shingle_words=shingle_words, bands=bands, band_size=band_size)
     verify = partial(_verify, shingle_words=shingle_words, threshold=Fraction(str(threshold)))
 
-    with staged(texts.mapInArrow(sign, _SIGNED)) as signed:
-        members = materialize(_with_originals(signed))
+    with staging(docs.sparkSession) as stage:
+        signed = stage(texts.mapInArrow(sign, _SIGNED))
+        members = materialize(_with_originals(signed, stage))
         originals = members.where(F.col("doc_id") == F.col("original"))
-        with staged(_shared_buckets(signed, originals)) as buckets:
-            wanted = buckets.select("doc_id", "checksum").distinct()
-            found = texts.join(wanted, ["doc_id", "checksum"], "left_semi")
-            with staged(found.select("doc_id", "text")) as candidates:
-                candidates = candidates.dropDuplicates(["doc_id"])
-                early = connected_components(verify(_against_leaders(buckets), candidates))
-                with staged(_against_rest(buckets, early)) as rest:
-                    groups = connected_components(early.union(verify(rest, candidates)))
+        buckets = stage(_with_leaders(_shared_buckets(signed, originals, stage), originals, stage))
+        wanted = buckets.select("doc_id", "checksum").distinct()
+        found = texts.join(wanted, ["doc_id", "checksum"], "left_semi")
+        candidates = stage(found.dropDuplicates(["doc_id", "checksum"]).drop("checksum"))
+        early = connected_components(verify(_against_leaders(buckets, stage), candidates), stage)
+        late = stage(verify(_against_rest(buckets, early, stage), candidates))
+        groups = materialize(connected_components(early.union(late), stage))
 
     component = F.coalesce("root", "original")
     return members.join(groups, F.col("original") == F.col("node"), "left").select(
@@ -81,10 +84,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each group; ``options`` as for :func:`near_duplicate_groups`.
 
-    Rows without an id stay, and so do all rows of a kept id.
+    Rows without an id stay. Of rows that repeat both id and text, one stays.
     """
     losers = near_duplicate_groups(docs, **options).where(~F.col("kept")).select("doc_id")
-    return docs.join(losers, docs["doc_id"] == losers["doc_id"], "left_anti")
+    kept = docs.join(losers, docs["doc_id"] == losers["doc_id"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def _sign(
@@ -104,36 +108,51 @@ def _sign(
             })
 
 
-def _with_originals(signed: DataFrame) -> DataFrame:
+def _with_originals(signed: DataFrame, stage: Stage) -> DataFrame:
     """One row per id, with the smallest id that has the same non-empty set as ``original``."""
     version = F.min(F.struct("checksum", "n_shingles", "digest")).alias("version")
     members = signed.groupBy("doc_id").agg(version).select("doc_id", "version.*")
     firsts = members.groupBy("digest").agg(F.min("doc_id").alias("first"))
     original = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
-    return members.join(materialize(firsts), "digest").select(
+    return members.join(stage(firsts), "digest").select(
         "doc_id", "checksum", "n_shingles", original.alias("original")
     )
 
 
-def _shared_buckets(signed: DataFrame, originals: DataFrame) -> DataFrame:
-    """The members of each ``bucket`` that has several, with its smallest id as ``leader``."""
-    entries = (
+def _shared_buckets(signed: DataFrame, originals: DataFrame, stage: Stage) -> DataFrame:
+    """The members of each ``bucket`` that has several, with its ``size``.
+
+    Here as elsewhere an aggregate is staged before it is joined back, because Spark splits the
+    rows of a hot key only between two plain inputs.
+    """
+    entries = stage(
         signed.select("doc_id", "checksum", "bands")
         .distinct()
         .join(originals.where(F.col("n_shingles") > 0), ["doc_id", "checksum"])
         .select("doc_id", F.explode("bands").alias("bucket"))
     )
-    with staged(entries) as stored:
-        ends = F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
-        shared = stored.groupBy("bucket").agg(*ends).where(F.col("leader") < F.col("last"))
-        crowded = materialize(stored.join(materialize(shared.drop("last")), "bucket"))
-    return crowded.join(originals.drop("original"), "doc_id")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    return stage(entries.join(stage(sizes), "bucket"))
+
 
+def _with_leaders(shared: DataFrame, originals: DataFrame, stage: Stage) -> DataFrame:
+    """Add each bucket's ``leader``: the member that meets the most others over all its buckets.
 
-def _against_leaders(buckets: DataFrame) -> DataFrame:
+    In a family of edited copies that is the source text, which is the closest to them all.
+    """
+    meetings = shared.groupBy("doc_id").agg(F.sum("size").alias("meetings"))
+    members = shared.join(meetings.join(originals, "doc_id"), "doc_id")
+    leader = F.min_by("doc_id", F.struct(-F.col("meetings"), "doc_id")).alias("leader")
+    return members.select("bucket", "doc_id", "checksum", "n_shingles").join(
+        stage(members.groupBy("bucket").agg(leader)), "bucket"
+    )
+
+
+def _against_leaders(buckets: DataFrame, stage: Stage) -> DataFrame:
     """Tiles that hold one leader and pass its followers of all buckets by it."""
     pairs = buckets.where(F.col("doc_id") != F.col("leader")).select("leader", "doc_id").distinct()
-    sizes = pairs.groupBy("leader").agg(F.ceil(F.count("*") / TILE_DOCUMENTS).alias("columns"))
+    columns = F.ceil(F.count("*") / TILE_DOCUMENTS).alias("columns")
+    sizes = stage(pairs.groupBy("leader").agg(columns))
     followers = pairs.join(sizes, "leader").select(
         F.xxhash64("leader", _part_of("columns")).alias("tile"),
         "doc_id",
@@ -146,13 +165,13 @@ def _against_leaders(buckets: DataFrame) -> DataFrame:
     return followers.union(leaders).withColumns(roles)
 
 
-def _against_rest(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+def _against_rest(buckets: DataFrame, groups: DataFrame, stage: Stage) -> DataFrame:
     """Tiles for the pairs of followers that are in different groups so far.
 
     A bucket is a grid: its followers outside the largest group are dealt over the rows, to be
     held, and all its followers over the columns, to be passed by them.
     """
-    followers = materialize(
+    followers = stage(
         buckets.where(F.col("doc_id") != F.col("leader"))
         .join(groups, F.col("doc_id") == F.col("node"), "left")
         .select("bucket", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component"))
@@ -178,7 +197,7 @@ def _against_rest(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     across = F.transform(_all_of("columns"), lambda column: cell(own_row, column))
     cells = F.when(own_row.isNull(), down).otherwise(F.array_union(down, across))
     return (
-        followers.join(materialize(grids), "bucket")
+        followers.join(stage(grids), "bucket")
         .select("*", F.inline(cells))
         .select(
             F.xxhash64("bucket", "row", "column").alias("tile"),
@@ -208,7 +227,7 @@ def _verify(
         forest = UnionFind()
         for _, tile in groupby(rows, key=lambda row: row["tile"]):
             _link_tile(tile, forest, shingle_words, threshold)
-            if len(forest) >= TILE_SHINGLES:
+            if len(forest) >= _LINKS_AT_ONCE:
                 yield forest.links()
                 forest = UnionFind()
         yield forest.links()
@@ -238,18 +257,30 @@ def _link_tile(
 
 
 class _HeldSets:
-    """Non-empty shingle sets, laid out so that one pass intersects another set with all of them."""
+    """Shingle sets in an inverted index that compares another set with all of them at once.
+
+    Only a set's *edits* are indexed: how it differs from the shingles that most of the sets have.
+    Two sets differ just as their edits do, and look-alikes have few edits in common.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
+        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+        self._core = shingles[2 * counts > len(sets)]
+        edits = [np.setxor1d(each, self._core, assume_unique=True) for each in sets]
         self._sizes = np.array([len(each) for each in sets])
-        self._starts = np.cumsum(self._sizes) - self._sizes
-        self._shingles, self._codes = np.unique(np.concatenate(sets), return_inverse=True)
+        self._edit_counts = np.array([len(each) for each in edits])
+        order = np.argsort(all_edits := np.concatenate(edits))
+        self._edits = all_edits[order]
+        self._owners = np.repeat(np.arange(len(sets)), self._edit_counts)[order]
 
     def similar_to(self, other: np.ndarray, threshold: Fraction) -> np.ndarray:
         """Per held set, whether its Jaccard similarity with ``other`` reaches the threshold."""
-        places = np.searchsorted(self._shingles, other).clip(max=len(self._shingles) - 1)
-        is_shared = np.zeros(len(self._shingles), np.int32)
-        is_shared[places[self._shingles[places] == other]] = 1
-        shared = np.add.reduceat(is_shared[self._codes], self._starts).astype(np.int64)
-        union = self._sizes + len(other) - shared
+        edits = np.setxor1d(other, self._core, assume_unique=True)
+        ends = np.searchsorted(self._edits, edits, "right")
+        runs = ends - np.searchsorted(self._edits, edits)
+        places = np.repeat(ends - np.cumsum(runs), runs) + np.arange(runs.sum())
+        same_edits = np.bincount(self._owners[places], minlength=len(self._sizes))
+        differing = self._edit_counts + len(edits) - 2 * same_edits
+        both = self._sizes + len(other)
+        shared, union = (both - differing) // 2, (both + differing) // 2
         return shared * threshold.denominator >= union * threshold.numerator

@@ -33,11 +33,11 @@ def apply_list(pages: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
     Both are null if none fits. Of equally long rules the longer host wins, and then ``block``.
     """
     ranked = sorted(
-        listed, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != "block")
-    )
-    table = constant(
-        [rule._asdict() for rule in ranked], "array<struct<verdict:string, host:string, path:string>>"
+        listed,
+        key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != "block"),
     )
+    fields = "verdict: string, host: string, path: string"
+    table = constant([rule._asdict() for rule in ranked], f"array<struct<{fields}>>")
 
     def fits(rule: Column) -> Column:
         on_host = F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), rule["host"]))
@@ -102,12 +102,13 @@ def mine_rules(
                     F.sort_array(items["token"]).alias("items"), items[0]["token"].alias("anchor")
                 )
             )
+        alike = urls.groupBy("tokens").agg(F.count("*").alias("urls"), _hits())
         reliable = materialize(
-            _matches(urls, candidates)
+            _matches(alike, candidates)
             .groupBy("items", "anchor")
             .agg(
-                (F.count_if("blocked") / n_blocked).alias("support"),
-                F.avg(F.col("blocked").cast("double")).alias("confidence"),
+                (F.sum("hits") / n_blocked).alias("support"),
+                (F.sum("hits") / F.sum("urls")).alias("confidence"),
             )
             .where(F.col("confidence") >= min_confidence)
         )
@@ -135,9 +136,14 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     )
 
 
+def _hits() -> Column:
+    return F.count_if("blocked").alias("hits")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose items are all among its ``tokens``, through the anchors."""
-    looked_up = rows.withColumn("anchor", F.explode_outer("tokens")).join(F.broadcast(rules), "anchor")
+    anchors = rows.withColumn("anchor", F.explode_outer("tokens"))
+    looked_up = anchors.join(F.broadcast(rules), "anchor")
     return looked_up.where(F.size(F.array_except("items", "tokens")) == 0)
 
 
@@ -146,7 +152,7 @@ def _baskets(urls: DataFrame, least: float, max_tokens: int) -> DataFrame:
     tokens = urls.select("id", "blocked", F.explode("tokens").alias("token"))
     frequent = (
         tokens.groupBy("token")
-        .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("hits"))
+        .agg(F.count("*").alias("urls"), _hits())
         .where(F.col("hits") >= least)
     )
     item = F.struct("urls", "token").alias("item")
