@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm import superminhash
+from tillflow.llm.batches import use_small_batches
 from tillflow.llm.components import LINK, UnionFind, connected_components
 from tillflow.llm.expressions import or_empty
 from tillflow.sources.scratch import Stage, materialize, staging
@@ -53,6 +54,7 @@ def near_duplicate_groups(
     Null and blank texts have no shingles and stay alone. Rows without an id are left out. Rows
     that share an id are one document, whose text a hash picks. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(
         docs["doc_id"].cast("bigint"), or_empty("text").cast("binary").alias("text")
     ).where(F.col("doc_id").isNotNull())

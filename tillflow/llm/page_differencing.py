@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.llm.batches import use_small_batches
 from tillflow.llm.expressions import or_empty
 from tillflow.llm.html_lines import Line, page_lines
 from tillflow.llm.ordering import ordered_blocks
@@ -32,6 +33,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ignored. Pages are dealt out by ranges of URLs, so a large host spreads over many tasks, and a
     task parses three pages at a time.
     """
+    use_small_batches(pages.sparkSession)
     key = F.struct(
         host_of(F.col("url")).alias("host"),
         path_of(F.col("url")).alias("path"),

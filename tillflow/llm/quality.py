@@ -8,6 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.batches import use_small_batches
 from tillflow.llm.expressions import or_empty
 from tillflow.llm.network import Network
 from tillflow.llm.training import labelled_sample
@@ -37,6 +38,7 @@ class QualityModel:
         The network sees at most ``max_examples`` labelled documents, one per id. Null labels are
         ignored. Without both labels every text scores as the one label there is, or 1.
         """
+        use_small_batches(docs.sparkSession)
         vectors = docs.sparkSession.sparkContext.broadcast(
             context_vectors(docs, buckets, dimensions)
         )
@@ -63,6 +65,7 @@ class QualityModel:
         Only the text counts, so equal texts score alike. Null and blank texts get the score of the
         zero vector. Rows are scored one by one, without a shuffle.
         """
+        use_small_batches(docs.sparkSession)
         vectors, network = self.vectors, self.network
 
         @F.pandas_udf("double")

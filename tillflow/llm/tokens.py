@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from tillflow.llm.batches import use_small_batches
 from tillflow.llm.expressions import or_empty
 
 ID_TYPE = np.dtype("<u4")
@@ -39,6 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     piece that holds ``end_id``. Every row is cut on its own, also one with a null or repeated id;
     other columns are ignored. Only the submitting machine reads ``tokenizer_file``.
     """
+    use_small_batches(docs.sparkSession)
     schema = StructType.fromDDL(_PIECE)
     arrow_schema = to_arrow_schema(schema)
     ending = np.array([end_id], ID_TYPE).tobytes()

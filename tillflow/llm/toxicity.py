@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.batches import use_small_batches
 from tillflow.llm.expressions import or_empty, spare_name
 from tillflow.llm.segments import ExtremeValues, Segment, maximal_segments
 from tillflow.llm.training import SURE_LOGIT, labelled_sample, log_loss, sigmoid, soft_targets
@@ -104,6 +105,7 @@ class ToxicityModel:
         scanned as if it had not been counted. Without both labels every text gets the same score:
         that of the one label there is, or 0.
         """
+        use_small_batches(docs.sparkSession)
         sample = labelled_sample(docs, labels, "toxic", max_examples)
         with staged(_one_per_family(sample)) as examples:
             counts = _TermCounts.gather(examples, max_terms)
@@ -127,6 +129,7 @@ class ToxicityModel:
         at most ``max_p_value``. Null and empty texts score like any text without toxic terms.
         Only the text counts, and rows are scored one by one, without a shuffle.
         """
+        use_small_batches(docs.sparkSession)
         judge = self.judge
 
         @F.pandas_udf(_VERDICT)
