@@ -71,7 +71,22 @@ def test_list_comes_first_and_mined_rules_judge_the_rest(spark, mined):
 def test_frequent_url_with_many_tokens_does_not_blow_up(spark):
     path = "/".join(a + b for a in "abcdefgh" for b in "abcde")
     rows = [(f"http://site/{path}/{n}", True) for n in range(9)] + [("http://site/", False)]
-    assert mine_rules(spark.createDataFrame(rows, LABELLED)).count() == 10
+    assert mine_rules(spark.createDataFrame(rows, LABELLED)).count() == 40
+
+
+def test_rule_is_found_behind_many_tokens_that_tell_more_on_their_own(spark):
+    decoys = [a + b for a in "abcd" for b in "abcd"]
+
+    def urls(found: list[str], count: int, blocked: bool) -> list[tuple[str, bool]]:
+        return [(f"http://site/{'/'.join(found)}/{n}", blocked) for n in range(count)]
+
+    rows = urls([*decoys, "free", "win"], 10, True) + urls(["news"], 3, True)
+    for word in ("free", "win", "news"):
+        rows += urls([*decoys, word], 2, False) + urls([word, "garden"], 30, False)
+    # Too rare for a rule, though its many baskets make "news" with "win" look frequent.
+    rows += urls([*decoys, "news", "win"], 2, True)
+    mined = mine_rules(spark.createDataFrame(rows, LABELLED))
+    assert_rows(mined.drop("anchor"), [(["path:free", "path:win"], 10 / 15, 1.0)])
 
 
 def test_no_labels_and_no_pages(spark):

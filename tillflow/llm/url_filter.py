@@ -17,6 +17,8 @@ from tillflow.llm.urls import host_of, path_of, tokens_of
 from tillflow.sources.scratch import materialize, staged
 
 _RULE = "items array<string>, anchor string, support double, confidence double"
+# A URL's tokens are dealt into baskets in runs of this length.
+_RUN = 3
 
 
 class ListedRule(NamedTuple):
@@ -67,7 +69,7 @@ def mine_rules(
     min_support: float = 0.01,
     min_urls: int = 3,
     min_confidence: float = 0.95,
-    max_tokens: int = 10,
+    max_items: int = 3,
 ) -> DataFrame:
     """The minimal token combinations that predict ``blocked``, from all rows of ``labelled``.
 
@@ -76,8 +78,7 @@ def mine_rules(
     ``confidence``. A rule needs ``min_urls`` blocked URLs at least. Each distinct URL counts once,
     as blocked if any of its rows says so; null URLs and labels are ignored.
 
-    A blocked URL lends the miner its ``max_tokens`` most telling frequent tokens. That bounds the
-    combinations, and so every broadcast here, to ``2**max_tokens / min_support`` rows.
+    Every rule of up to ``max_items`` tokens is found, however many tokens its URLs have.
     """
     distinct = (
         labelled.where(F.col("url").isNotNull() & F.col("blocked").isNotNull())
@@ -90,15 +91,16 @@ def mine_rules(
         least = max(min_support * n_blocked, min_urls)
         if n_blocked < max(least, 1):
             return labelled.sparkSession.createDataFrame([], _RULE)
-        with staged(_baskets(urls, least, max_tokens)) as baskets:
+        with staged(_baskets(urls, least, min_confidence, max_items)) as baskets:
             miner = FPGrowth(
                 itemsCol="items",
                 minSupport=min((least - 1e-6) / max(baskets.count(), 1), 1.0),
                 numPartitions=int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions")),
             )
+            short = miner.fit(baskets).freqItemsets.where(F.size("items") <= max_items)
             items = F.sort_array("items")
             candidates = materialize(
-                miner.fit(baskets).freqItemsets.select(
+                short.select(
                     F.sort_array(items["token"]).alias("items"), items[0]["token"].alias("anchor")
                 )
             )
@@ -106,15 +108,17 @@ def mine_rules(
         reliable = materialize(
             _matches(alike, candidates)
             .groupBy("items", "anchor")
-            .agg(
-                (F.sum("hits") / n_blocked).alias("support"),
-                (F.sum("hits") / F.sum("urls")).alias("confidence"),
+            .agg(F.sum("hits").alias("hits"), F.sum("urls").alias("urls"))
+            .where(F.col("hits") >= least)
+            .select(
+                "items",
+                "anchor",
+                (F.col("hits") / n_blocked).alias("support"),
+                (F.col("hits") / F.col("urls")).alias("confidence"),
             )
             .where(F.col("confidence") >= min_confidence)
         )
-    with_parts = _matches(reliable.select(F.col("items").alias("tokens")), reliable)
-    redundant = with_parts.where(F.size("items") < F.size("tokens")).select("tokens").distinct()
-    return materialize(reliable.join(redundant, F.col("items") == F.col("tokens"), "left_anti"))
+    return materialize(_minimal(reliable))
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -143,23 +147,45 @@ def _hits() -> Column:
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose items are all among its ``tokens``, through the anchors."""
     anchors = rows.withColumn("anchor", F.explode_outer("tokens"))
-    looked_up = anchors.join(F.broadcast(rules), "anchor")
+    looked_up = anchors.join(rules, "anchor")
     return looked_up.where(F.size(F.array_except("items", "tokens")) == 0)
 
 
-def _baskets(urls: DataFrame, least: float, max_tokens: int) -> DataFrame:
-    """Per blocked URL its most telling frequent tokens, each with how many URLs have it."""
+def _minimal(rules: DataFrame) -> DataFrame:
+    """The rules of which no part is a rule too. Each mask of bits picks one part."""
+    masks = F.sequence(F.lit(0), (F.pow(F.lit(2), F.size("items")) - 2).cast("int"))
+    part = F.filter("items", lambda _, at: F.bit_get("mask", at) == 1).alias("part")
+    parts = rules.select("items", F.explode(masks).alias("mask")).select("items", part)
+    redundant = parts.join(rules.select(F.col("items").alias("part")), "part", "left_semi")
+    return rules.join(redundant, "items", "left_anti")
+
+
+def _baskets(urls: DataFrame, least: float, min_confidence: float, max_items: int) -> DataFrame:
+    """The frequent tokens of each blocked URL as ``items``, each with how many URLs have it.
+
+    FP-growth lists every subset of a frequent basket, so a basket holds only ``max_items`` runs of
+    tokens. A longer URL gives a basket for each choice of runs, and so any ``max_items`` of its
+    tokens still meet. They may meet more than once, which is why support is counted again later.
+    A token that is a rule on its own is in no longer minimal rule, and gets a basket to itself.
+    """
     tokens = urls.select("id", "blocked", F.explode("tokens").alias("token"))
     frequent = (
         tokens.groupBy("token")
         .agg(F.count("*").alias("urls"), _hits())
         .where(F.col("hits") >= least)
     )
-    item = F.struct("urls", "token").alias("item")
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("hits") / F.col("urls"), item)))
-    return (
+    alone = F.when(F.col("hits") / F.col("urls") >= min_confidence, F.col("token"))
+    baskets = (
         tokens.where("blocked")
         .join(materialize(frequent), "token")
-        .groupBy("id")
-        .agg(F.slice(ranked, 1, max_tokens)["item"].alias("items"))
+        .groupBy("id", alone)
+        .agg(F.sort_array(F.collect_set(F.struct("urls", "token"))).alias("all"))
+        .select("all", F.slice("all", 1, 0).alias("items"), F.lit(-1).alias("run"))
     )
+    runs = F.greatest(F.ceil(F.size("all") / _RUN).cast("int"), F.lit(max_items))
+    for to_choose in range(max_items, 0, -1):
+        later_runs = F.sequence(F.col("run") + 1, runs - to_choose)
+        baskets = baskets.withColumn("run", F.explode(later_runs))
+        chosen = F.slice("all", F.col("run") * _RUN + 1, _RUN)
+        baskets = baskets.withColumn("items", F.concat("items", chosen))
+    return baskets.select("items")
