@@ -6,17 +6,18 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.compare import assert_rows
-from tests.llm.texts import ODD_ROWS, documents, odd_documents, query_corpus, with_clashes
+from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose, query_corpus, with_clashes
 from tillflow.llm import queries
 from tillflow.llm.packing import pack, sequences
 from tillflow.llm.packing_plan import fill_best_fit, knapsack_table, plan_sequences
-from tillflow.llm.tokens import ID_TYPE, token_pieces, tokenizer_path
+from tillflow.llm.tokens import ID_TYPE, text_encoder, token_pieces, tokenizer_path
 
 
 def expected_pieces(rows, tokenizer_file: str, limit: int) -> list[tuple]:
@@ -44,6 +45,19 @@ def test_pieces_are_the_tokenizers_ids_of_odd_texts(spark, name):
     assert_rows(pieces, expected_pieces(ODD_ROWS, tokenizer_path(name), 500))
 
 
+@pytest.mark.parametrize("text_type", [pa.string(), pa.large_string()])
+@pytest.mark.parametrize("known_bytes", [0, 2_000, 1_000_000])
+def test_ids_do_not_depend_on_the_words_remembered(known_bytes, text_type):
+    tokenizer, known = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER)), []
+    encode = text_encoder(tokenizer, known, known_bytes)
+    for seed in range(100):
+        texts = [f"{prose(seed, 10).title()}, {seed}!", "", "y" * 100]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        found = encode(pa.array(texts, text_type))
+        assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in found] == expected
+    assert sum(chunk.nbytes for chunk in known[:-1]) <= known_bytes
+
+
 def test_sample_corpus_needs_no_sequence_beyond_the_lower_bound(spark, sample_dir):
     rows = queries.packed_pieces(spark, sample_dir).collect()
     texts = query_corpus(sample_dir, "SELECT doc_id, text FROM documents")

@@ -18,10 +18,12 @@ from tillflow.llm.expressions import or_empty
 ID_TYPE = np.dtype("<u4")
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_DOCUMENTS_AT_ONCE = 2048
+_DOCUMENTS_AT_ONCE = 1024
 _TEXTS_PER_CALL = 64
-_REMEMBERED_WORDS = 690_000
+_WORD_IDS = pa.schema([("word", pa.string()), ("ids", pa.binary())])
+_REMEMBERED_BYTES = 32 * 1024**2
 _LONGEST_REMEMBERED_WORD = 32
+_MAX_CHUNKS = 64
 # Latin letters, and any punctuation after them.
 _PLAIN_WORD = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[[:punct:]]*)$"
 _PROBE = "One two,  three's\n\nÉTÉ!!\t5 6."
@@ -46,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     ending = np.array([end_id], ID_TYPE).tobytes()
     piece_bytes = max_length * ID_TYPE.itemsize
     # A Python worker keeps its copy of a broadcast between tasks, and so the words it has seen.
-    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), {}))
+    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), []))
 
     def pieces_of(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
         for piece, begin in enumerate(range(0, len(ids), piece_bytes)):
@@ -55,7 +57,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = _encoder(*shared.value)
+        encode = text_encoder(*shared.value)
         for batch in batches:
             for first in range(0, len(batch), _DOCUMENTS_AT_ONCE):
                 doc_ids, texts = batch.slice(first, _DOCUMENTS_AT_ONCE).columns
@@ -70,12 +72,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     return texts.mapInArrow(cut, schema)
 
 
-def _encoder(tokenizer: Tokenizer, known: dict[str, bytes]) -> Callable[[pa.Array], list[bytes]]:
+def text_encoder(
+    tokenizer: Tokenizer, known: list[pa.RecordBatch], known_bytes: int = _REMEMBERED_BYTES
+) -> Callable[[pa.Array], list[bytes]]:
     """A function from texts to their packed ids.
 
     If a probe shows that the tokenizer drops white space and case and parts words from their
     punctuation, a word has the same ids wherever it stands. Only a batch's distinct words that are
-    not yet ``known`` are then tokenized, which is many times faster.
+    not yet ``known`` are then tokenized, which is many times faster. They are added to ``known``
+    until it holds ``known_bytes``; as Arrow columns they take far less memory than a dict.
     """
 
     def encode(texts: Iterable[str]) -> list[bytes]:
@@ -85,17 +90,21 @@ def _encoder(tokenizer: Tokenizer, known: dict[str, bytes]) -> Callable[[pa.Arra
             for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
         ]
 
+    def remember(new: pa.RecordBatch) -> None:
+        short = new.filter(pc.less_equal(pc.utf8_length(new["word"]), _LONGEST_REMEMBERED_WORD))
+        if len(short) and sum(chunk.nbytes for chunk in known) < known_bytes:
+            known.append(short)
+        if len(known) > _MAX_CHUNKS:
+            known[:] = [pa.concat_batches(known)]
+
     def look_up(words: pa.Array) -> pa.Array:
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = list(map(known.get, distinct))
-        places = [at for at, found in enumerate(ids) if found is None]
-        unknown = distinct[places]
-        for at, word, found in zip(places, unknown, encode(unknown), strict=True):
-            ids[at] = found
-            if len(known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
-                known[word] = found
-        return pa.array(ids, pa.binary()).take(coded.indices)
+        distinct, table = words.unique(), pa.Table.from_batches(known, _WORD_IDS)
+        old = table.filter(pc.is_in(table["word"], distinct))
+        unknown = distinct.filter(pc.invert(pc.is_in(distinct, old["word"]))).to_pylist()
+        new = pa.record_batch([unknown, encode(unknown)], schema=_WORD_IDS)
+        remember(new)
+        found = pa.concat_batches([*old.to_batches(), new])
+        return found["ids"].take(pc.index_in(words, found["word"]))
 
     def encode_by_word(texts: pa.Array) -> list[bytes]:
         words = pc.ascii_split_whitespace(texts)
