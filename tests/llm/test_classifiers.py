@@ -111,6 +111,17 @@ def test_every_tirade_in_a_long_clean_text_is_found(spark, taught):
         assert planted in passage and len(passage.split()) < 100
 
 
+def test_tirade_of_one_repeated_insult_counts_every_occurrence(spark, taught):
+    # A tirade made up for the test.
+    model, tirade = taught[ToxicityModel], " ".join([INSULTS[0]] * 12)
+    text = " ".join([prose(900, 20_000), tirade, prose(901, 20_000)])
+    row = model.score(documents(spark, [text])).first()
+    assert row.score > 0.9
+    [passage] = row.passages
+    assert tirade in text[passage.start : passage.end]
+    assert passage.score > 11.99 * model.judge.lexicon.terms[INSULTS[0]]
+
+
 def test_words_of_a_much_copied_toxic_text_do_not_become_toxic(spark):
     copies = [f"{insulting(7)} teapot copy{n}" for n in range(100)]
     texts = [*map(prose, range(100, 300)), *map(insulting, range(300, 340)), *copies]

@@ -34,8 +34,6 @@ _PRIOR_DOCUMENTS = 1.0
 # and these log-odds. All other words share one score.
 _MIN_SIGNIFICANCE = 7.0
 _MIN_LOG_ODDS = 2.0
-# A term that returns within this many words is the same evidence again, and scores only once.
-_ECHO_WORDS = 50
 
 
 @dataclass(frozen=True)
@@ -48,12 +46,9 @@ class Lexicon:
     def scan(self, text: str) -> tuple[list[Segment], int]:
         """The maximal scoring segments of a whole text, by word position, and its word count."""
         words = _words(text)
-        hits, seen_at = [], {}
+        hits = []
         if not self.terms.keys().isdisjoint(words):
-            for position, word in enumerate(words):
-                if word in self.terms and position - seen_at.get(word, -math.inf) > _ECHO_WORDS:
-                    hits.append((position, self.terms[word]))
-                    seen_at[word] = position
+            hits = [(at, self.terms[word]) for at, word in enumerate(words) if word in self.terms]
         return maximal_segments(hits, self.background), len(words)
 
 
