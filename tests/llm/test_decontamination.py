@@ -29,6 +29,14 @@ def question(a="Tom", b="Mia", n="3", m="12.5", unit="kg", **others) -> str:
     return QUESTION.format(n=n, m=m, unit=unit, **names)
 
 
+def assert_matches(spark, items: list[str], cases: list[tuple]) -> None:
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEM)
+    matches = benchmark_matches(documents(spark, [text for text, _ in cases]), benchmark)
+    found = matches.select("doc_id", "item_id", "matched_tokens", "reparameterised").collect()
+    expected = [(doc_id, *match) for doc_id, (_, match) in enumerate(cases) if match]
+    assert sorted(map(tuple, found)) == expected
+
+
 @pytest.fixture(scope="module")
 def benchmark(spark):
     items = [(1, question()), (1, question()), (2, "Who wrote it?"), (3, None), (4, "")]
@@ -61,6 +69,26 @@ def test_disguises(spark, benchmark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_questions_of_mostly_placeholders_are_found_but_tables_are_not(spark):
+    def numbers(first: int) -> str:
+        return ", ".join(map(str, range(first, first + 16)))
+
+    trip = "{} drives {} km in {} hours and {} km in {} hours. What is his average speed?"
+    items = ["Tom has 3 kg, Tom sells 1 kg", trip.format("Tom", 60, 2, 90, 3)]
+    items += [f"Sort these numbers: {numbers(10)}", prose(4).title()]
+    cases = [
+        ("Ana has 7 lb, Ana sells 2 lb", (0, 8, True)),
+        ("Ana has 7 lb, Bo sells 2 oz", None),
+        (f"{prose(1)} {trip.format('Bo', 80, 4, 50, 1)} {prose(2)}", (1, 18, True)),
+        (items[1].title(), (1, 18, False)),
+        (f"Sort these numbers: {numbers(50)}", (2, 19, True)),
+        (f"Lucky numbers: {numbers(50)}", None),
+        (numbers(10), (2, 16, False)),
+        (prose(3).title(), None),
+    ]
+    assert_matches(spark, items, cases)
+
+
 def test_odd_rows(spark, benchmark):
     flagged = flag_contaminated(odd_documents(spark), benchmark)
     expected = [(key, key == 10, 6 if key == 10 else None, "mine") for key, _ in ODD_ROWS]

@@ -31,6 +31,11 @@ _NAME = r"^\p{Lu}\p{Ll}"
 # The benchmark's windows are announced to all tasks by this many bits of their hashes. That bounds
 # the broadcast to 2**22 numbers for a benchmark of any size.
 _ANNOUNCED_BITS = 22
+# Any two tables of one layout share a template. So a copy with other values must show this many of
+# the item's literals.
+_MIN_LITERALS = 4
+# Of an item with fewer it must show all, and keep this many literals and names.
+_MIN_KEPT_WORDS = 2
 
 
 def template(tokens: Column) -> Column:
@@ -69,32 +74,31 @@ def benchmark_matches(
     each name and unit may stand in for one other only. ``reparameterised`` tells whether any slot
     has another value than in the item. Case and punctuation do not matter.
 
-    A window that is mostly placeholders must match word for word. An item shorter than ``window``
-    is found only as a whole document. Null and empty texts and rows without an id match nothing.
-    Rows that share an id are one document or item. Other columns are ignored.
+    Windows match by their template, however many placeholders they have. An occurrence with next
+    to none of the item's wording is a mere table, and counts only word for word. An item shorter
+    than ``window`` is found only as a whole document. Null and empty texts and rows without an id
+    match nothing. Rows that share an id are one document or item. Other columns are ignored.
     """
-    # A copy in lower or upper case seems to have no names, and one in title case nothing else.
-    forms = F.explode(F.array("text", F.lower("text"), F.initcap("text"))).alias("text")
-    items = materialize(
-        _windows(benchmark.select("item_id", forms), "item_id", window)
-        .withColumnsRenamed({"at": "item_at", "words": "item_words", "length": "item_length"})
-        .distinct()
-    )
+    items = materialize(_item_windows(benchmark, window))
     announced = items.select(_announcement().alias("announced")).distinct()
-    likely = _windows(docs, "doc_id", window).join(
+    likely = _windows(docs, window, "doc_id").join(
         F.broadcast(announced), _announcement() == F.col("announced"), "left_semi"
     )
     is_slot = F.col("shape").startswith("<")
     aligned = F.arrays_zip(F.col("shapes").alias("shape"), "item_words", "words")
+    keys = F.array_distinct(F.array("hash", _worded_key()))
     covered = (
-        likely.select("doc_id", "at", "words", _join_key("words"))
-        .join(items.select("*", _join_key("item_words")), "key")
+        likely.select("doc_id", "at", "words", F.explode(keys).alias("key"))
+        .join(items, "key")
+        .withColumn("is_verbatim", _wording("words") == _wording("item_words"))
         .select("*", F.posexplode(aligned).alias("step", "pair"))
         .select("*", "pair.shape")
         .select(
             "doc_id",
             "item_id",
             "item_length",
+            "item_literals",
+            "is_verbatim",
             (F.col("at") - F.col("item_at")).alias("shift"),
             (F.col("item_at") + F.col("step")).alias("position"),
             F.when(is_slot, F.col("shape")).alias("shape"),
@@ -102,11 +106,12 @@ def benchmark_matches(
             F.when(is_slot, F.lower("pair.words")).alias("now"),
         )
     )
-    is_long = F.col("matched_tokens") >= F.least(F.lit(min_tokens), "item_length")
+    enough = F.least(F.lit(min_tokens), "item_length")
     best = F.max(F.struct("matched_tokens", "consistency", "reparameterised")).alias("best")
     return (
         _occurrences(covered)
-        .where(is_long & (F.col("consistency") >= min_consistency))
+        .where((F.col("matched_tokens") >= enough) & (F.col("consistency") >= min_consistency))
+        .where(_shares_wording() | (F.col("verbatim_tokens") >= enough))
         .groupBy("doc_id", "item_id")
         .agg(best)
         .select("doc_id", "item_id", "best.*")
@@ -130,22 +135,41 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
 
 
-def _windows(rows: DataFrame, id_column: str, window: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """The windows of each item as written, in lower case and in title case, with their ``key``."""
+    # A copy in lower or upper case seems to have no names, and one in title case nothing else.
+    forms = F.array("text", F.lower("text"), F.initcap("text"))
+    texts = benchmark.select(
+        "item_id",
+        _literals(template(_tokens())).alias("item_literals"),
+        F.posexplode(forms).alias("form", "text"),
+    )
+    is_title_case = F.col("form") == 2
+    return (
+        _windows(texts, window, "item_id", "item_literals", "form")
+        .withColumn("key", F.when(is_title_case, _worded_key()).otherwise(F.col("hash")))
+        .withColumnsRenamed({"at": "item_at", "words": "item_words", "length": "item_length"})
+        .drop("form")
+        .distinct()
+    )
+
+
+def _windows(rows: DataFrame, window: int, id_column: str, *kept: str) -> DataFrame:
     """Per window its ``hash``, position ``at``, ``words``, ``shapes`` and its text's ``length``."""
-    tokens = F.regexp_extract_all(or_empty("text"), F.lit(_TOKEN), 0).alias("tokens")
 
     def from_here(column: str) -> Column:
         return F.slice(column, F.col("at") + 1, window)
 
     return (
         rows.where(F.col(id_column).isNotNull())
-        .select(id_column, tokens)
+        .select(id_column, *kept, _tokens().alias("tokens"))
         .withColumn("template", template(F.col("tokens")))
         .withColumn("hashes", window_hashes(F.col("template"), window))
         .select("*", F.posexplode_outer("hashes").alias("at", "hash"))
         .where(F.col("hash").isNotNull())
         .select(
             id_column,
+            *kept,
             "hash",
             "at",
             from_here("tokens").alias("words"),
@@ -159,37 +183,67 @@ def _announcement() -> Column:
     return F.shiftrightunsigned("hash", 64 - _ANNOUNCED_BITS)
 
 
-def _join_key(words: str) -> Column:
-    """A window's template, and also its words if it is mostly placeholders, as in any table."""
-    literals = F.size(F.filter("shapes", lambda shape: ~shape.startswith("<")))
-    wording = F.when(2 * literals < F.size("shapes"), F.lower(F.array_join(words, " ")))
-    return F.xxhash64("hash", wording).alias("key")
+def _tokens() -> Column:
+    return F.regexp_extract_all(or_empty("text"), F.lit(_TOKEN), 0)
+
+
+def _literals(shapes: Column) -> Column:
+    return F.size(F.filter(shapes, lambda shape: ~shape.startswith("<")))
+
+
+def _wording(words: str) -> Column:
+    return F.lower(F.array_join(words, " "))
+
+
+def _worded_key() -> Column:
+    """A window's template, and also its words if it is mostly placeholders, as in title case."""
+    is_bare = 2 * _literals(F.col("shapes")) < F.size("shapes")
+    return F.when(is_bare, F.xxhash64("hash", _wording("words"))).otherwise(F.col("hash"))
+
+
+def _shares_wording() -> Column:
+    """Whether an occurrence has more of its item than any table or list of names would."""
+    literals, kept = F.col("literals"), F.col("kept_words")
+    least_kept = F.least(F.lit(_MIN_KEPT_WORDS), F.col("item_length") / 2)
+    has_all = (literals >= F.col("item_literals")) & (kept >= F.greatest(least_kept, "renamed"))
+    return (literals >= _MIN_LITERALS) | has_all
 
 
 def _occurrences(covered: DataFrame) -> DataFrame:
     """Length and slot consistency per document, item and shift; each is as small as an item."""
     occurrence = ["doc_id", "item_id", "item_length", "shift"]
     slot = F.max(F.struct("shape", "was", "now")).alias("slot")
+    item_literals = F.min("item_literals").alias("item_literals")
     replacements = (
         covered.repartition("doc_id", "item_id")
         .groupBy(*occurrence, "position")
-        .agg(slot)
+        .agg(slot, item_literals, F.max("is_verbatim").alias("is_verbatim"))
         .groupBy(*occurrence, "slot.shape", "slot.was", "slot.now")
-        .agg(F.count("*").alias("uses"))
+        .agg(F.count("*").alias("uses"), item_literals, F.count_if("is_verbatim").alias("verbatim"))
     )
 
     def is_usual(value: str) -> Column:
         rivals = Window.partitionBy(*occurrence, "shape", value)
         return F.row_number().over(rivals.orderBy(F.desc("uses"), "was", "now")) == 1
 
+    def tokens_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("uses")).otherwise(0))
+
     is_consistent = is_usual("was") & (is_usual("now") | (F.col("shape") == "<number>"))
     slots = F.when(F.col("shape").isNotNull(), F.col("uses"))
     share = F.sum(F.when(F.col("is_consistent"), slots)) / F.sum(slots)
+    is_literal, is_name = F.col("shape").isNull(), F.col("shape") == "<name>"
+    is_same = F.col("was") == F.col("now")
     return (
         replacements.withColumn("is_consistent", is_consistent)
         .groupBy(*occurrence)
         .agg(
+            item_literals,
             F.sum("uses").alias("matched_tokens"),
+            F.sum("verbatim").alias("verbatim_tokens"),
+            tokens_if(is_literal).alias("literals"),
+            tokens_if(is_literal | (is_name & is_same)).alias("kept_words"),
+            tokens_if(is_name & ~is_same).alias("renamed"),
             F.coalesce(share, F.lit(1.0)).alias("consistency"),
             (F.count_if(F.col("was") != F.col("now")) > 0).alias("reparameterised"),
         )
