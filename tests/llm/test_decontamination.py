@@ -89,6 +89,20 @@ def test_questions_of_mostly_placeholders_are_found_but_tables_are_not(spark):
     assert_matches(spark, items, cases)
 
 
+def test_slots_may_change_their_number_of_tokens(spark):
+    bakery = "a baker sells fresh rolls at the market for {} coins and then walks home in the rain"
+    items = [bakery.format(25), question(b="Mary Ann")]
+    cases = [
+        (f"{prose(1)} {bakery.format('twenty-five')} {prose(2)}", (0, 18, True)),
+        (question(b="Mia"), (1, 34, True)),
+        (question("Jean Luc", "Bo", "two hundred", "forty-one"), (1, 34, True)),
+        (question("Jean Luc", "Bo", a2="Cy", a3="Di Di", b2="Ed", b3="Flo"), None),
+        (f"Home Work. {items[1]}", (1, 34, False)),
+        (items[1].partition(" Tom gives")[0], (1, 16, False)),
+    ]
+    assert_matches(spark, items, cases)
+
+
 def test_odd_rows(spark, benchmark):
     flagged = flag_contaminated(odd_documents(spark), benchmark)
     expected = [(key, key == 10, 6 if key == 10 else None, "mine") for key, _ in ODD_ROWS]

@@ -4,6 +4,9 @@ Texts become *templates*: their words in lower case, with a typed placeholder fo
 and unit. Windows of the documents' templates are joined by hash with those of the benchmark items.
 A match counts if it is long enough and fills the item's slots consistently: "Tom has 3 kg, Tom
 sells 1 kg" is found in "Ana has 7 lb, Ana sells 2 lb", but less so if Ana turns into Bo halfway.
+
+Each text is read twice: token by token, and *merged*, with neighbouring placeholders of one type as
+one slot. The second reading finds copies in which "25" became "twenty-five", or "Mia" "Mary Ann".
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,40 +79,21 @@ def benchmark_matches(
 
     Windows match by their template, however many placeholders they have. An occurrence with next
     to none of the item's wording is a mere table, and counts only word for word. An item shorter
-    than ``window`` is found only as a whole document. Null and empty texts and rows without an id
-    match nothing. Rows that share an id are one document or item. Other columns are ignored.
+    than ``window`` in a reading is found by that reading only as a whole document. Null and empty
+    texts and rows without an id match nothing. Rows that share an id are one document or item.
+    Other columns are ignored.
     """
     items = materialize(_item_windows(benchmark, window))
     announced = items.select(_announcement().alias("announced")).distinct()
     likely = _windows(docs, window, "doc_id").join(
         F.broadcast(announced), _announcement() == F.col("announced"), "left_semi"
     )
-    is_slot = F.col("shape").startswith("<")
-    aligned = F.arrays_zip(F.col("shapes").alias("shape"), "item_words", "words")
-    keys = F.array_distinct(F.array("hash", _worded_key()))
-    covered = (
-        likely.select("doc_id", "at", "words", F.explode(keys).alias("key"))
-        .join(items, "key")
-        .withColumn("is_verbatim", _wording("words") == _wording("item_words"))
-        .select("*", F.posexplode(aligned).alias("step", "pair"))
-        .select("*", "pair.shape")
-        .select(
-            "doc_id",
-            "item_id",
-            "item_length",
-            "item_literals",
-            "is_verbatim",
-            (F.col("at") - F.col("item_at")).alias("shift"),
-            (F.col("item_at") + F.col("step")).alias("position"),
-            F.when(is_slot, F.col("shape")).alias("shape"),
-            F.when(is_slot, F.lower("pair.item_words")).alias("was"),
-            F.when(is_slot, F.lower("pair.words")).alias("now"),
-        )
-    )
+    key = F.explode(F.array_distinct(F.array("hash", _worded_key()))).alias("key")
+    pairs = likely.select("doc_id", "merged", "at", "words", key).join(items, ["key", "merged"])
     enough = F.least(F.lit(min_tokens), "item_length")
     best = F.max(F.struct("matched_tokens", "consistency", "reparameterised")).alias("best")
     return (
-        _occurrences(covered)
+        _occurrences(_covered(pairs))
         .where((F.col("matched_tokens") >= enough) & (F.col("consistency") >= min_consistency))
         .where(_shares_wording() | (F.col("verbatim_tokens") >= enough))
         .groupBy("doc_id", "item_id")
@@ -155,25 +139,47 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _windows(rows: DataFrame, window: int, id_column: str, *kept: str) -> DataFrame:
-    """Per window its ``hash``, position ``at``, ``words``, ``shapes`` and its text's ``length``."""
+    """Per window its ``hash``, position ``at``, ``words``, ``shapes`` and its text's ``length``.
+
+    ``merged`` tells the reading, and ``starts`` the token at which each of the words starts.
+    """
 
     def from_here(column: str) -> Column:
-        return F.slice(column, F.col("at") + 1, window)
+        return F.slice(column, F.col("at") + 1, window).alias(column)
+
+    def shape_at(at: Column) -> Column:
+        return F.get("template", at)
+
+    def opens_word(at: Column) -> Column:
+        return ~(shape_at(at).startswith("<") & shape_at(at).eqNullSafe(shape_at(at - 1)))
+
+    def joined(start: Column, at: Column) -> Column:
+        count = F.coalesce(F.get("starts", at + 1), F.size("tokens")) - start
+        several = F.array_join(F.slice("tokens", start + 1, count), " ")
+        return F.when(count == 1, F.get("tokens", start)).otherwise(several)
 
+    def by_reading(single: Column, merged: Column) -> Column:
+        return F.when(F.col("merged"), merged).otherwise(single)
+
+    places = F.sequence(F.lit(0), F.size("tokens") - 1)
     return (
         rows.where(F.col(id_column).isNotNull())
         .select(id_column, *kept, _tokens().alias("tokens"))
         .withColumn("template", template(F.col("tokens")))
-        .withColumn("hashes", window_hashes(F.col("template"), window))
+        .withColumn("merged", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("starts", by_reading(places, F.filter(places, opens_word)))
+        .withColumn("words", by_reading(F.col("tokens"), F.transform("starts", joined)))
+        .withColumn("shapes", by_reading(F.col("template"), F.transform("starts", shape_at)))
+        .withColumn("hashes", window_hashes(F.col("shapes"), window))
         .select("*", F.posexplode_outer("hashes").alias("at", "hash"))
         .where(F.col("hash").isNotNull())
         .select(
             id_column,
             *kept,
+            "merged",
             "hash",
             "at",
-            from_here("tokens").alias("words"),
-            from_here("template").alias("shapes"),
+            *map(from_here, ("words", "shapes", "starts")),
             F.size("tokens").alias("length"),
         )
     )
@@ -201,6 +207,52 @@ def _worded_key() -> Column:
     return F.when(is_bare, F.xxhash64("hash", _wording("words"))).otherwise(F.col("hash"))
 
 
+def _covered(pairs: DataFrame) -> DataFrame:
+    """Per pair of matching windows each item token, and for a slot what it ``was`` and is ``now``.
+
+    Where a slot has changed its number of tokens, those that keep their place from either end stay
+    themselves, as "If" in "If Mia" and "If Mary Ann". The others are replaced together.
+    """
+    aligned = F.arrays_zip(F.col("shapes").alias("shape"), "starts", "item_words", "words")
+    old, part, step = F.col("old"), F.col("part"), F.col("step")
+    growth, common = F.size("news") - F.size("olds"), F.least(F.size("news"), F.size("olds"))
+    stays = old.eqNullSafe(F.get("news", part)) | old.eqNullSafe(F.get("news", part + growth))
+
+    def agree_from(start: Column | int) -> Column:
+        return F.slice("olds", start, common) == F.slice("news", start, common)
+
+    def only_in(these: str, those: str) -> Column:
+        return F.array_join(F.array_except(these, those), " ")
+
+    # A copy may begin or end within a slot, or its slot may run on into the text around it.
+    is_edge = ((step == 0) & agree_from(-common)) | ((step == F.size("shapes") - 1) & agree_from(1))
+    was = F.when((growth == 0) | stays, old).otherwise(only_in("olds", "news"))
+    now = F.when(growth == 0, F.get("news", part)).when(stays, old)
+    is_slot = F.col("pair.shape").startswith("<")
+    return (
+        pairs.withColumn("is_verbatim", _wording("words") == _wording("item_words"))
+        .select("*", F.posexplode(aligned).alias("step", "pair"))
+        .withColumn("olds", F.split(F.lower("pair.item_words"), " "))
+        .withColumn("news", F.split(F.lower("pair.words"), " "))
+        .select("*", F.posexplode("olds").alias("part", "old"))
+        .where(stays | ~is_edge)
+        .select(
+            "doc_id",
+            "item_id",
+            "item_length",
+            "item_literals",
+            "is_verbatim",
+            "merged",
+            (F.col("at") - F.col("item_at")).alias("shift"),
+            (F.col("pair.starts") + part).alias("position"),
+            F.when(is_slot, F.col("pair.shape")).alias("shape"),
+            F.when(is_slot, was).alias("was"),
+            F.when(is_slot, now.otherwise(only_in("news", "olds"))).alias("now"),
+            (is_slot & ~is_edge & (F.col("olds") != F.col("news"))).alias("is_changed"),
+        )
+    )
+
+
 def _shares_wording() -> Column:
     """Whether an occurrence has more of its item than any table or list of names would."""
     literals, kept = F.col("literals"), F.col("kept_words")
@@ -210,16 +262,18 @@ def _shares_wording() -> Column:
 
 
 def _occurrences(covered: DataFrame) -> DataFrame:
-    """Length and slot consistency per document, item and shift; each is as small as an item."""
-    occurrence = ["doc_id", "item_id", "item_length", "shift"]
+    """Length and slot consistency per document, item, reading and shift; each is item-sized."""
+    occurrence = ["doc_id", "item_id", "item_length", "merged", "shift"]
     slot = F.max(F.struct("shape", "was", "now")).alias("slot")
     item_literals = F.min("item_literals").alias("item_literals")
+    is_changed = F.max("is_changed").alias("is_changed")
+    verbatim = F.count_if("is_verbatim").alias("verbatim")
     replacements = (
         covered.repartition("doc_id", "item_id")
         .groupBy(*occurrence, "position")
-        .agg(slot, item_literals, F.max("is_verbatim").alias("is_verbatim"))
+        .agg(slot, item_literals, is_changed, F.max("is_verbatim").alias("is_verbatim"))
         .groupBy(*occurrence, "slot.shape", "slot.was", "slot.now")
-        .agg(F.count("*").alias("uses"), item_literals, F.count_if("is_verbatim").alias("verbatim"))
+        .agg(F.count("*").alias("uses"), item_literals, is_changed, verbatim)
     )
 
     def is_usual(value: str) -> Column:
@@ -245,6 +299,6 @@ def _occurrences(covered: DataFrame) -> DataFrame:
             tokens_if(is_literal | (is_name & is_same)).alias("kept_words"),
             tokens_if(is_name & ~is_same).alias("renamed"),
             F.coalesce(share, F.lit(1.0)).alias("consistency"),
-            (F.count_if(F.col("was") != F.col("now")) > 0).alias("reparameterised"),
+            F.max("is_changed").alias("reparameterised"),
         )
     )
