@@ -89,6 +89,22 @@ def test_rule_is_found_behind_many_tokens_that_tell_more_on_their_own(spark):
     assert_rows(mined.drop("anchor"), [(["path:free", "path:win"], 10 / 15, 1.0)])
 
 
+def test_large_blocked_host_leaves_the_other_rules_and_rare_words_in_force(spark, tmp_path):
+    # Hosts made up for the test.
+    hosts = {"casino": 1000, "adult": 4, "poker": 1, "garden": 200}
+    urls = [f"http://{host}.test/{n}" for host, count in hosts.items() for n in range(count)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    pages.withColumn("html", F.lit("")).write.parquet(str(tmp_path / "pages.parquet"))
+    judged = queries.url_verdicts(spark, tmp_path).select("host", "verdict", "mined_rule")
+    expected = [
+        ("casino.test", "block", "host:casino"),
+        ("adult.test", "block", "host:adult"),
+        ("poker.test", "block", None),
+        ("garden.test", "allow", None),
+    ]
+    assert_rows(judged.distinct(), expected)
+
+
 def test_no_labels_and_no_pages(spark):
     nothing = spark.createDataFrame([], LABELLED)
     assert judge_urls(nothing, [], mine_rules(nothing)).isEmpty()

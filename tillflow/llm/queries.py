@@ -114,7 +114,7 @@ def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Whether to crawl each page's URL: by the list, or else by rules mined from the crawl."""
     pages = corpus.read(spark, corpus_dir, "pages").select("page_id", "url")
     mined = url_filter.mine_rules(url_filter.seed_labels(pages, URL_LIST, UNWANTED_HOST_WORDS))
-    judged = url_filter.judge_urls(pages, URL_LIST, mined)
+    judged = url_filter.judge_urls(pages, URL_LIST, mined, UNWANTED_HOST_WORDS)
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 
 

@@ -57,16 +57,14 @@ def seed_labels(pages: DataFrame, listed: Sequence[ListedRule], words: Sequence[
 
     A URL counts as blocked if the list blocks it or its host has one of ``words``.
     """
-    seeds = constant([f"host:{word}" for word in words], "array<string>")
-    is_seeded = F.arrays_overlap(tokens_of(F.col("url")), seeds)
-    blocked = is_seeded | F.col("verdict").eqNullSafe("block")
+    blocked = _host_has(words) | F.col("verdict").eqNullSafe("block")
     return apply_list(pages.select("url"), listed).select("url", blocked.alias("blocked"))
 
 
 def mine_rules(
     labelled: DataFrame,
     *,
-    min_support: float = 0.01,
+    min_support: float = 0.0,
     min_urls: int = 3,
     min_confidence: float = 0.95,
     max_items: int = 3,
@@ -78,6 +76,9 @@ def mine_rules(
     ``confidence``. A rule needs ``min_urls`` blocked URLs at least. Each distinct URL counts once,
     as blocked if any of its rows says so; null URLs and labels are ignored.
 
+    By default no share of all blocked URLs (``min_support``) is asked for on top of that, because
+    one large blocked host would then take away the rules of all the others.
+
     Every rule of up to ``max_items`` tokens is found, however many tokens its URLs have.
     """
     distinct = (
@@ -121,18 +122,21 @@ def mine_rules(
     return materialize(_minimal(reliable))
 
 
-def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame, words: Sequence[str] = ()
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``mined_rule`` to rows with a ``url``.
 
     The verdict is that of the listed ``rule`` if one fits. Otherwise it is ``block`` if a rule
-    from :func:`mine_rules` fits, and ``allow`` if none does, as for null and malformed URLs.
-    ``mined_rule`` names the most reliable one that fits. Repeated rows are judged alike.
+    from :func:`mine_rules` fits or the host has one of ``words``, however rare, and else ``allow``,
+    as for null and malformed URLs. ``mined_rule`` names the most reliable mined rule that fits.
+    Repeated rows are judged alike.
     """
     key, name = spare_name(pages, "url"), spare_name(pages, "mined")
     urls = pages.select(or_empty("url").alias(key), tokens_of(F.col("url")).alias("tokens"))
     best = F.max(F.struct("confidence", "support", F.array_join("items", " ").alias("name")))
     fitting = materialize(_matches(urls, mined).groupBy(key).agg(best["name"].alias(name)))
-    by_rules = F.when(F.col(name).isNull(), "allow").otherwise("block")
+    by_rules = F.when(F.col(name).isNotNull() | _host_has(words), "block").otherwise("allow")
     return (
         apply_list(pages.join(fitting, or_empty("url") == F.col(key), "left"), listed)
         .withColumns({"verdict": F.coalesce("verdict", by_rules), "mined_rule": F.col(name)})
@@ -140,6 +144,11 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     )
 
 
+def _host_has(words: Sequence[str]) -> Column:
+    seeds = constant([f"host:{word}" for word in words], "array<string>")
+    return F.arrays_overlap(tokens_of(F.col("url")), seeds)
+
+
 def _hits() -> Column:
     return F.count_if("blocked").alias("hits")
 
