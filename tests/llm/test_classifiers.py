@@ -21,7 +21,7 @@ from tillflow.llm import corpus, queries
 from tillflow.llm.network import Network
 from tillflow.llm.quality import QualityModel
 from tillflow.llm.segments import ExtremeValues, maximal_segments
-from tillflow.llm.toxicity import ToxicityModel
+from tillflow.llm.toxicity import ToxicityModel, _one_per_family
 from tillflow.llm.training import labelled_sample, sigmoid
 from tillflow.llm.word_vectors import context_vectors, word_buckets
 
@@ -130,6 +130,12 @@ def test_words_of_a_much_copied_toxic_text_do_not_become_toxic(spark):
     assert set(INSULTS) <= terms.keys() and "teapot" not in terms
 
 
+def test_examples_that_only_share_a_passage_all_count_and_copies_count_once(spark):
+    texts = [f"{prose(n)} {prose(999, 40)}" for n in range(40)]
+    sample = documents(spark, [*texts, texts[0], f"{texts[1]} again"]).withColumn("label", F.lit(0))
+    assert_rows(_one_per_family(sample).select("doc_id"), [(n,) for n in range(40)])
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from([-1, -1, -1, 1, 2, 3]), max_size=24))
 def test_segments_equal_repeated_searches_for_the_best_one(scores):

@@ -8,20 +8,20 @@ chance, and a logistic curve turns this evidence into a probability.
 
 import math
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import use_small_batches
 from tillflow.llm.expressions import or_empty, spare_name
+from tillflow.llm.near_duplicates import near_duplicate_groups
 from tillflow.llm.segments import ExtremeValues, Segment, maximal_segments
 from tillflow.llm.training import SURE_LOGIT, labelled_sample, log_loss, sigmoid, soft_targets
-from tillflow.sources.scratch import staged
+from tillflow.sources.scratch import staged, staging
 
 _WORD = re.compile(r"\w+")
 _VERDICT = (
@@ -95,14 +95,15 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from at most ``max_examples`` documents that have a 0 or 1 in ``labels.toxic``.
 
-        The ``max_terms`` most significant words are kept. Copies and most near copies count once,
-        lest the rare words of a much copied text look toxic. For calibration each example is
-        scanned as if it had not been counted. Without both labels every text gets the same score:
-        that of the one label there is, or 0.
+        The ``max_terms`` most significant words are kept. Texts that share 0.8 of their word
+        triples count once, lest the rare words of a much copied text look toxic. For calibration
+        each example is scanned as if it had not been counted. Without both labels every text gets
+        the same score: that of the one label there is, or 0.
         """
         use_small_batches(docs.sparkSession)
-        sample = labelled_sample(docs, labels, "toxic", max_examples)
-        with staged(_one_per_family(sample)) as examples:
+        with staging(docs.sparkSession) as stage:
+            sample = stage(labelled_sample(docs, labels, "toxic", max_examples))
+            examples = stage(_one_per_family(sample))
             counts = _TermCounts.gather(examples, max_terms)
             scans = _scan_examples(examples, [counts.lexicon(without=0), counts.lexicon(without=1)])
 
@@ -192,26 +193,13 @@ def _words(text: str) -> list[str]:
     return " ".join(_WORD.findall(text)).lower().split()
 
 
-def _family(text: Column) -> Column:
-    """The smallest hash of a text's word triples, which its near copies mostly share."""
-
-    def smallest_hash(text: str) -> int:
-        words = _words(text)
-        triples = list(map(" ".join, zip(words, words[1:], words[2:], strict=False)))
-        return min(map(zlib.crc32, map(str.encode, triples or [" ".join(words)])))
-
-    @F.pandas_udf("bigint")
-    def family(texts: pd.Series) -> pd.Series:
-        return texts.map(smallest_hash)
-
-    return family(text)
-
-
 def _one_per_family(sample: DataFrame) -> DataFrame:
-    """The example with the smallest id of each family and label."""
+    """The example with the smallest id of each label and group of verified near copies."""
+    keyed = sample.withColumn("key", F.xxhash64("text"))
+    groups = near_duplicate_groups(keyed.selectExpr("key AS doc_id", "text"), shingle_words=3)
+    families = keyed.join(F.broadcast(groups.selectExpr("doc_id AS key", "component_id")), "key")
     first = F.min(F.struct("doc_id", "text")).alias("first")
-    families = sample.withColumn("family", _family(F.col("text"))).groupBy("family", "label")
-    return families.agg(first).select("first.*", "label")
+    return families.groupBy("component_id", "label").agg(first).select("first.*", "label")
 
 
 def _scan_examples(examples: DataFrame, lexicons: list[Lexicon]) -> pd.DataFrame:
