@@ -6,6 +6,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_rows
 from tests.rows import NOW, add_file, envelope_text, frame, message, sale, with_fields
@@ -13,6 +14,7 @@ from tests.test_table import delete, parquet_files
 from tillflow.functions.times import Period
 from tillflow.operators.landing import Landing
 from tillflow.schemas import COLD_SALE, MESSAGE, SALE_FIELDS
+from tillflow.sources.file_sink import FileSink
 from tillflow.sources.layouts import identifier
 from tillflow.sources.topic import FolderTopic
 from tillflow.streaming import runner
@@ -44,6 +46,57 @@ def test_landing_caps_files_and_lands_each_message_once(tmp_path, stores, send):
     assert_rows(stores().not_landed.read().select("raw"), [("{",)])
 
 
+@pytest.mark.parametrize("keep_new_fields", [False, True])
+def test_one_read_of_the_topic_serves_sales_and_refusals(tmp_path, stores, send, keep_new_fields):
+    # The broken messages are made up for the test.
+    incomplete = envelope_text(sale(None, code="X"), with_fields(code="string"))
+    contents = [sale("a"), sale("a"), sale("", quantity=300), None, "", "{}", incomplete]
+    read = []
+
+    def wait(*jobs) -> None:
+        runner.finish(*jobs)
+        read.extend(batch.numInputRows for job in jobs for batch in job.recentProgress)
+
+    stores().run_cold_path(send(*contents), every=None, keep_new_fields=keep_new_fields, wait=wait)
+    landed = stores().landing.read().select("transaction_id", "quantity")
+    assert_rows(landed, [("a", 2), ("a", 2), ("", 300)])
+    assert_rows(
+        stores().not_landed.read().select("raw", "reason"),
+        [(None, "unparseable"), ("", "unparseable"), ("{}", "no_payload"), (incomplete, "missing")],
+    )
+    [path] = (tmp_path / "landing/year=2025").rglob("*.parquet")
+    assert pq.read_schema(path).names == list(SALE_FIELDS)
+    assert sum(read) == len(contents)
+
+
+@pytest.mark.parametrize("keep_new_fields", [False, True])
+@pytest.mark.parametrize("failing", ["sales", "refusals"])
+def test_cold_path_survives_a_stop_between_its_writes(stores, send, failing, keep_new_fields):
+    # The broken message is made up for the test.
+    topic, first, starts = send(sale("a"), sale("a"), "{"), stores(), []
+    options = {"every": None, "keep_new_fields": keep_new_fields}
+
+    def stop(*_) -> None:
+        raise RuntimeError("planned stop")
+
+    def wait(*jobs) -> None:
+        starts.append(jobs)
+        assert len(starts) == 1
+        runner.finish(*jobs)
+
+    write = (FileSink, "add") if failing == "sales" else (first.not_landed, "append")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(*write, stop)
+        with pytest.raises(StreamingQueryException, match="planned stop"):
+            first.run_cold_path(topic, wait=wait, **options)
+    stored = first.landing.read().count(), first.not_landed.read().count()
+    assert stored == ((0, 1) if failing == "sales" else (2, 0))
+
+    stores().run_cold_path(topic, **options)
+    assert_rows(stores().landing.read().select("transaction_id"), [("a",), ("a",)])
+    assert_rows(stores().not_landed.read().select("raw"), [("{",)])
+
+
 def test_landing_scan_opens_only_the_hours_of_the_period(spark, tmp_path):
     zone = Landing(spark, tmp_path)
     times = [datetime(2024, 12, 31, 22, 30) + timedelta(minutes=30 * step) for step in range(6)]

@@ -1,17 +1,21 @@
 """The landing zone: the topic's sales as Parquet files in folders by the hour of the sale."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from tillflow.functions.times import ALL_TIME, TICK, Period
 from tillflow.operators import new_fields, upkeep
+from tillflow.schemas import SALE_FIELDS
 from tillflow.sources import layouts
 from tillflow.sources.batches import Listing, Progress
+from tillflow.sources.file_sink import FileSink
 from tillflow.sources.files import Files
-from tillflow.sources.layouts import Layout, no_rows
+from tillflow.sources.layouts import Layout, identifier, no_rows
 from tillflow.sources.table import Table
+from tillflow.streaming.runner import BatchHandler
 
 HOUR_LEVELS = ("year", "month", "day", "hour")
 
@@ -32,11 +36,19 @@ class Landing:
         self._declared = Table(spark, f"{location}/_fields", Layout("field string, type string"))
         self._files = Files(spark, self.location)
 
-    def sink(self, sales: DataFrame, rows_per_file: int) -> DataStreamWriter:
-        """A writer that lands a stream of sales exactly once, straight in their hour folders."""
-        levels = {level: F.expr(sql) for level, sql in self.layout.partition_by.items()}
-        writer = sales.withColumns(levels).writeStream.format("parquet").partitionBy(*HOUR_LEVELS)
-        return writer.options(path=self.location, maxRecordsPerFile=rows_per_file)
+    def sink(self, fields: Sequence[new_fields.NewField], rows_per_file: int) -> BatchHandler:
+        """A handler that lands one stream's sales exactly once, straight in their hour folders.
+
+        The files get the columns of a sale and those of the further ``fields``.
+        """
+        columns = [*SALE_FIELDS, *(identifier(each.column) for each in fields)]
+        levels = [f"{sql} AS {level}" for level, sql in self.layout.partition_by.items()]
+        files = FileSink(self.spark, self.location, HOUR_LEVELS, rows_per_file)
+
+        def land(sales: DataFrame, progress: Progress) -> None:
+            files.add(sales.selectExpr(*columns, *levels), progress.position)
+
+        return land
 
     def append(self, sales: DataFrame, rows_per_file: int = 0) -> None:
         """Land a table of sales in a zone that no stream feeds and no job is compacting."""

@@ -69,10 +69,11 @@ def name_columns(declared: Iterable[tuple[str, str]]) -> list[NewField]:
 
 
 def sales_with(decoded: DataFrame, fields: Sequence[NewField]) -> DataFrame:
-    """The sales among decoded messages that still have their text, with a column per field.
+    """Decoded messages whose sales have a column per field in the place of their text.
 
     A value counts only if the message's own schema declares it and it has the declared type.
-    A message that declares any other field fails the query with :data:`UNKNOWN_FIELD`.
+    A sale that declares any other field fails the query with :data:`UNKNOWN_FIELD`. Refused
+    messages pass with their text, whatever they declare.
     """
 
     def entry(each: NewField) -> Column:
@@ -92,11 +93,12 @@ def sales_with(decoded: DataFrame, fields: Sequence[NewField]) -> DataFrame:
     failure = F.when(F.size(unknown) > 0, F.raise_error(UNKNOWN_FIELD))
     checked = failure.otherwise(F.col("timestamp"))
     payload = F.try_variant_get(F.try_parse_json("raw"), "$.payload", "map<string, variant>")
+    is_sale = F.col("reason").isNull()
     return (
-        decoded.where("reason IS NULL")
-        .withColumn("_declared", _declared())
+        decoded.withColumn("_declared", F.when(is_sale, _declared()))
         .withColumn("_payload", F.when(F.size("_declared") > 0, payload))
-        .select(*SALE_FIELDS[:-1], checked.alias("timestamp"), *map(value, fields))
+        .withColumns({"timestamp": checked, "raw": F.when(~is_sale, F.col("raw"))})
+        .select(*decoded.columns, *map(value, fields))
     )
 
 

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators import envelope, new_fields
 from tillflow.operators.landing import Landing
-from tillflow.schemas import SALE_FIELDS
 from tillflow.sources.table import Table
 from tillflow.sources.topic import Topic
 from tillflow.streaming import runner
@@ -31,32 +30,36 @@ def run(
 ) -> None:
     """Archive the well-formed messages of ``topic`` in ``landing``, each exactly once.
 
-    Spark's file sink lands the sales, and a second query keeps the other messages in ``set_aside``.
+    Each batch is read and decoded once. Spark's file sink lands its sales, and ``set_aside`` keeps
+    the other messages. A batch that is repeated after a stop reaches only the one that lacks it.
 
     Args:
         rows_per_file: Raise it on a busy topic, or set it to 0 for no limit.
         every: How often files are closed; None works off the backlog and ends.
         keep_new_fields: Give a column to every further field that a message declares. A file sink
             has fixed columns, so the job restarts by itself when it meets a field that it lacks.
-        wait: Gets the two running queries, and returns when they have ended.
+        wait: Gets the running query, and returns when it has ended.
     """
     decoded = envelope.decode_cold(topic.stream(landing.spark), keep_text=keep_new_fields)
     while True:
-        sales = envelope.accepted(observed(decoded)).select(*SALE_FIELDS)
+        messages, fields = observed(decoded), []
         if keep_new_fields:
             declared = new_fields.declared_in(decoded)
             runner.drain(declared, landing.note_fields, f"{checkpoint}/fields")
-            sales = new_fields.sales_with(observed(decoded), landing.fields())
-        files = runner.launch(landing.sink(sales, rows_per_file), f"{checkpoint}/sales", every)
+            fields = landing.fields()
+            messages = new_fields.sales_with(messages, fields)
+        store = partial(deliver, [landing.sink(fields, rows_per_file)], set_aside, None)
+        job = runner.start(messages, store, f"{checkpoint}/sales", every)
         try:
-            refused = envelope.refused(decoded)
-            wait(files, runner.start(refused, set_aside.append, f"{checkpoint}/refused", every))
+            wait(job)
             return
         except StreamingQueryException as error:
-            if not (keep_new_fields and new_fields.UNKNOWN_FIELD in str(error)):
+            # The query's plan follows the cause, and holds this text whatever has failed.
+            cause = str(error).partition("=== Streaming Query ===")[0]
+            if not (keep_new_fields and new_fields.UNKNOWN_FIELD in cause):
                 raise
         finally:
-            files.stop()
+            job.stop()
 
 
 def start_into(
