@@ -34,6 +34,41 @@ def test_staging_takes_each_row_once_and_keeps_what_it_has(spark, tmp_path, eith
     assert_rows(staging.accepted().select("transaction_id"), [("a",), ("A",)])
 
 
+def test_staging_of_null_keys_repeated_rows_and_empty_channels(spark, tmp_path, either_join):
+    known = [hot_sale(""), hot_sale(""), hot_sale(None), hot_sale("a", quantity=3)]
+    cases = [
+        (upload(1, sale("")), "duplicate_online"),
+        (upload(2, sale("")), "duplicate_online"),
+        (upload(3, sale(None)), "invalid"),
+        (upload(4, sale("a", timestamp=None)), "invalid"),
+        *[(upload(5, sale("a")), "accepted"), (upload(6, sale("a")), "duplicate_upload")] * 2,
+        (upload(6, sale("b")), "accepted"),
+        (upload(7, sale("c")), "duplicate_upload"),
+        (upload(8, sale("c"), uploaded_at=None), "accepted"),
+    ]
+    staging, online = Staging(spark, str(tmp_path)), frame(spark, known, HOT_ROW)
+    staging.admit(frame(spark, [], UPLOAD), online)
+    staging.admit(frame(spark, [row for row, _ in cases], UPLOAD), online)
+    staging.admit(frame(spark, [upload(9, sale("d"))], UPLOAD), frame(spark, [], HOT_ROW))
+    expected = [(row["upload_row_id"], status) for row, status in cases] + [(9, "accepted")]
+    assert_rows(staging.table.read().select("upload_row_id", "status"), expected)
+
+
+def numbered(spark, row: dict, columns: str, count: int):
+    """Rows like ``row`` whose sale and upload row ids run from 1 to ``count``."""
+    one = frame(spark, [row], columns).drop("transaction_id", "upload_row_id")
+    rows = one.selectExpr("*", f"explode(sequence(1L, {count})) AS upload_row_id")
+    return materialize(rows.selectExpr("*", "string(upload_row_id) AS transaction_id"))
+
+
+def test_staging_shuffles_each_online_key_once(spark, tmp_path, without_broadcasts):
+    online, staging = numbered(spark, hot_sale(), HOT_ROW, 1_000), Staging(spark, str(tmp_path))
+    with measured(spark) as work:
+        staging.admit(frame(spark, [upload(1, sale("7"))], UPLOAD), online)
+    assert_rows(staging.table.read().select("status"), [("duplicate_online",)])
+    assert work.rows_shuffled < 1_100
+
+
 def merge(stores: Warehouse, *sales: dict) -> None:
     landed = [{"file_id": 1, "row_no": n, "landed_at": NOW, **row} for n, row in enumerate(sales)]
     set_aside = stores.table("aside", history.LANDED_WITHOUT_ID)

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class Work:
     rows_read: int = 0
     rows_written: int = 0
+    rows_shuffled: int = 0
     most_shuffled_to_a_task: int = 0
 
 
@@ -32,5 +33,6 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         for metrics in (tasks.apply(at).taskMetrics().get() for at in range(tasks.size())):
             work.rows_read += metrics.inputMetrics().recordsRead()
             work.rows_written += metrics.outputMetrics().recordsWritten()
+            work.rows_shuffled += metrics.shuffleWriteMetrics().recordsWritten()
             shuffled = metrics.shuffleReadMetrics().recordsRead()
             work.most_shuffled_to_a_task = max(work.most_shuffled_to_a_task, shuffled)

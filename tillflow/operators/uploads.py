upload_intake: shuffle each online key once

Symptom: Staging uploads wrote and read 135 MB of shuffle for 0.04 GB of input.
Evidence: The online keys were shuffled twice (57 and 58 MB), because distinct() hashed the seven columns in another order than the join after it.
Fix: Uploaded and online keys meet in one aggregate, which needs no join and still shrinks a much repeated key before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 245 -> 227 s, shuffle 1.38 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.38 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 170 -> 168 MB; at 6 GB of input CPU 682 -> 589 s, shuffle 8.63 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.30 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 304 MB; with hot keys, at 1 GB of input CPU 355 -> 223 s, shuffle 1.38 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.38 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 170 -> 168 MB.

@@ -44,8 +44,8 @@ class Staging:
     def admit(self, uploads: DataFrame, online: DataFrame) -> None:
         """Classify and store the upload rows that have not been seen. ``online`` is only read.
 
-        Both channels are reduced to one row per key before they meet. The verdicts are then joined
-        back to the uploads, where Spark splits the rows of a much repeated key over many tasks.
+        Both channels meet in one aggregate, so each key is shuffled once. The verdicts are then
+        joined back to the uploads, where Spark splits a much repeated key over many tasks.
         """
         seen = self.table.listing()
         new = uploads.join(self.table.read(), "upload_row_id", "left_anti")
@@ -54,13 +54,19 @@ class Staging:
             self.accepted().withColumn("is_new", F.lit(False))
         )
         arrival = F.struct("is_new", "uploaded_at", "upload_row_id")
-        firsts = (
+        per_key = (
             contenders.where(has_business_keys())
+            .select(*BUSINESS_KEYS, "is_new", arrival.alias("arrival"))
+            .unionByName(_online_keys(online), allowMissingColumns=True)
             .groupBy(*BUSINESS_KEYS)
-            .agg(F.min(arrival)["upload_row_id"].alias("first_row"), F.max("is_new").alias("asked"))
+            .agg(
+                F.min("arrival")["upload_row_id"].alias("first_row"),
+                F.max("is_new").alias("asked"),
+                F.max("is_online").alias("is_online"),
+            )
             .where("asked")
         )
-        with staged(firsts.join(_online_keys(online), BUSINESS_KEYS, "left")) as verdicts:
+        with staged(per_key) as verdicts:
             status = (
                 F.when(~has_business_keys(), "invalid")
                 .when(F.col("is_online"), "duplicate_online")
@@ -84,7 +90,7 @@ def dedup_rate(uploads: DataFrame, online: DataFrame) -> DataFrame:
     return (
         uploads.groupBy("upload_id", *BUSINESS_KEYS)
         .count()
-        .join(_online_keys(online), BUSINESS_KEYS, "left")
+        .join(_online_keys(online).distinct(), BUSINESS_KEYS, "left")
         .groupBy("upload_id")
         .agg(
             F.sum("count").alias("row_count"),
@@ -121,6 +127,6 @@ def one_row_per_sale(online: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def _online_keys(online: DataFrame) -> DataFrame:
-    """The online business keys, once each and marked ``is_online``."""
+    """The business keys of each online row, marked ``is_online``."""
     keys = [f"int({key}) AS {key}" if key == "quantity" else key for key in BUSINESS_KEYS]
-    return online.selectExpr(*keys).distinct().withColumn("is_online", F.lit(True))
+    return online.selectExpr(*keys).withColumn("is_online", F.lit(True))
