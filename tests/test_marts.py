@@ -69,6 +69,20 @@ def test_staging_shuffles_each_online_key_once(spark, tmp_path, without_broadcas
     assert work.rows_shuffled < 1_100
 
 
+def test_staging_shuffles_only_online_sales_of_new_dates(spark, tmp_path, without_broadcasts):
+    times = [DAYS[1].replace(hour=0, minute=0), DAYS[3].replace(hour=23, minute=59, second=59)]
+    between = numbered(spark, hot_sale(timestamp=DAYS[2]), HOT_ROW, 1_000).drop("upload_row_id")
+    online = between.unionByName(frame(spark, [hot_sale(timestamp=at) for at in times], HOT_ROW))
+    rows = [upload(n, sale(timestamp=at)) for n, at in enumerate([DAYS[2], *times])]
+    staging = Staging(spark, str(tmp_path))
+    staging.admit(frame(spark, rows[:1], UPLOAD), online)
+    with measured(spark) as work:
+        staging.admit(frame(spark, rows, UPLOAD), online)
+    statuses = ["accepted", "duplicate_online", "duplicate_online"]
+    assert_rows(staging.table.read().select("upload_row_id", "status"), enumerate(statuses))
+    assert work.rows_shuffled < 100
+
+
 def merge(stores: Warehouse, *sales: dict) -> None:
     landed = [{"file_id": 1, "row_no": n, "landed_at": NOW, **row} for n, row in enumerate(sales)]
     set_aside = stores.table("aside", history.LANDED_WITHOUT_ID)

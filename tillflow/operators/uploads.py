upload_intake: shuffle only online sales of uploaded days

Symptom: Staging shuffled the keys of the whole online table, however few days the sheets covered.
Evidence: The key aggregate wrote 64 of the 78 MB of shuffle, yet only 305,465 of 897,600 online rows fell on a day with uploads, and the sale's time is one of the keys.
Fix: Online rows are filtered by the days of the new uploads before the shuffle; only that list of days is broadcast, and the calendar bounds it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 245 -> 227 s, shuffle 1.38 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.38 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 170 -> 168 MB; at 6 GB of input CPU 682 -> 589 s, shuffle 8.63 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.30 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 304 MB; with hot keys, at 1 GB of input CPU 355 -> 223 s, shuffle 1.38 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.38 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 170 -> 168 MB.

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.times import day_of
 from tillflow.schemas import SALE_FIELDS, UPLOAD
 from tillflow.sources.layouts import Layout
 from tillflow.sources.scratch import staged
@@ -49,6 +50,11 @@ class Staging:
         """
         seen = self.table.listing()
         new = uploads.join(self.table.read(), "upload_row_id", "left_anti")
+        # Only an online sale of the same day can match, and the calendar bounds the number of days.
+        # They are broadcast as numbers, for which Spark builds a much smaller lookup.
+        day = F.unix_date(day_of("timestamp"))
+        days = F.broadcast(new.select(day.alias("day")).distinct())
+        rivals = _online_keys(online).join(days, day == F.col("day"), "left_semi")
         # What is staged keeps its place, even against a row that claims an earlier upload time.
         contenders = new.withColumn("is_new", F.lit(True)).unionByName(
             self.accepted().withColumn("is_new", F.lit(False))
@@ -57,7 +63,7 @@ class Staging:
         per_key = (
             contenders.where(has_business_keys())
             .select(*BUSINESS_KEYS, "is_new", arrival.alias("arrival"))
-            .unionByName(_online_keys(online), allowMissingColumns=True)
+            .unionByName(rivals, allowMissingColumns=True)
             .groupBy(*BUSINESS_KEYS)
             .agg(
                 F.min("arrival")["upload_row_id"].alias("first_row"),
