@@ -83,6 +83,18 @@ def test_staging_shuffles_only_online_sales_of_new_dates(spark, tmp_path, withou
     assert work.rows_shuffled < 100
 
 
+def test_staging_joins_back_only_online_or_repeated_keys(spark, tmp_path, without_broadcasts):
+    repeat = frame(spark, [upload(1_001, sale("8"))], UPLOAD)
+    sheets = numbered(spark, upload(0, sale()), UPLOAD, 1_000).unionByName(repeat)
+    staging = Staging(spark, str(tmp_path))
+    with measured(spark) as work:
+        staging.admit(sheets, frame(spark, [hot_sale("7")], HOT_ROW))
+    refused = staging.table.read().where("status != 'accepted'").select("upload_row_id", "status")
+    assert_rows(refused, [(7, "duplicate_online"), (1_001, "duplicate_upload")])
+    assert staging.accepted().count() == 999
+    assert work.rows_shuffled < 2_100
+
+
 def merge(stores: Warehouse, *sales: dict) -> None:
     landed = [{"file_id": 1, "row_no": n, "landed_at": NOW, **row} for n, row in enumerate(sales)]
     set_aside = stores.table("aside", history.LANDED_WITHOUT_ID)

@@ -45,8 +45,9 @@ class Staging:
     def admit(self, uploads: DataFrame, online: DataFrame) -> None:
         """Classify and store the upload rows that have not been seen. ``online`` is only read.
 
-        Both channels meet in one aggregate, so each key is shuffled once. The verdicts are then
-        joined back to the uploads, where Spark splits a much repeated key over many tasks.
+        Both channels meet in one aggregate, so each key is shuffled once. Only the keys that are
+        online or repeated get a verdict. Those are joined back to the uploads, where Spark splits
+        the rows of a much repeated key over many tasks.
         """
         seen = self.table.listing()
         new = uploads.join(self.table.read(), "upload_row_id", "left_anti")
@@ -69,8 +70,10 @@ class Staging:
                 F.min("arrival")["upload_row_id"].alias("first_row"),
                 F.max("is_new").alias("asked"),
                 F.max("is_online").alias("is_online"),
+                F.count("*").alias("copies"),
             )
-            .where("asked")
+            .where("asked AND copies > 1")
+            .drop("asked", "copies")
         )
         with staged(per_key) as verdicts:
             status = (
