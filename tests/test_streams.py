@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from tests import odd_export
 from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import NOW, add_file, change, frame, hot_sale, message, sale
-from tillflow.operators import topic_health
+from tests.work import measured
+from tillflow.operators import envelope, topic_health
 from tillflow.operators.dedup import FirstDeliveries
 from tillflow.operators.rollups import HOURLY, PRODUCT_DAILY, Rollup
 from tillflow.plans import streams_sql
@@ -21,6 +22,7 @@ from tillflow.sources.batches import Progress
 from tillflow.sources.topic import FolderTopic, parquet_stream
 from tillflow.streaming import cold_path, hot_path, live, runner
 from tillflow.streaming.delays import DelayAlerts
+from tillflow.streaming.delivery import deliver
 from tillflow.streaming.monitor import IngestMonitor
 from tillflow.warehouse import Warehouse
 
@@ -105,6 +107,26 @@ def test_too_many_broken_messages_stop_the_batch_before_any_write(spark, tmp_pat
     assert_rows(stores.hot.read().select("transaction_id"), [("t1",), ("",)])
 
 
+# The broken messages are made up for the test.
+@pytest.mark.parametrize(
+    ("sales", "refused", "limit"),
+    [(0, [], 0), (50, [], 0), (50, ["{}"], 0), (50, [None, "", "{", "{", "{}"], None)],
+)
+def test_batch_is_read_once_in_full_without_a_shuffle(spark, tmp_path, sales, refused, limit):
+    rows = [message(offset, content) for offset, content in enumerate(refused + [sale()] * sales)]
+    for _ in range(3):
+        folder = add_file(tmp_path / "in", rows, MESSAGE)
+    batch = envelope.decode_hot(spark.read.schema(MESSAGE).parquet(folder))
+    quarantine = Warehouse(spark, tmp_path).quarantine
+    with measured(spark) as work:
+        deliver([], quarantine, limit, batch, Progress("stream", 0))
+    assert_rows(quarantine.read().select("raw"), [(text,) for text in refused * 3])
+    assert quarantine.listing().last_batch == (1 if refused else 0)
+    # Spark also counts each block of cached rows that it reads as one row.
+    assert 3 * len(rows) <= work.rows_read <= 3 * len(rows) + 6
+    assert work.rows_shuffled == 0
+
+
 def test_hot_path_can_drop_recent_repeats_across_a_replay_and_restarts(spark, tmp_path):
     stores, topic = Warehouse(spark, tmp_path), FolderTopic(str(tmp_path / "in"))
     options = {"every": None, "dedup_within": "1 hour"}

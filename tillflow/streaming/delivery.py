@@ -43,12 +43,15 @@ def deliver(
     first, and Spark's own state and metrics see a repeated batch even if no table needs it.
     """
     with cached(batch):
-        counts = batch.selectExpr("count(reason)", "count_if(reason = 'unparseable')")
-        refused, broken = counts.first()
-        if broken_limit is not None and broken > broken_limit:
+        refused = envelope.refused(batch)
+        faults = refused.selectExpr("reason = 'unparseable' AS is_broken")
+        # Each task decodes all its rows and reports its worst fault, which takes no shuffle.
+        worst = faults.orderBy(F.desc("is_broken")).first()
+        is_limited = broken_limit is not None and worst is not None and worst.is_broken
+        if is_limited and (broken := faults.where("is_broken").count()) > broken_limit:
             raise TooManyBrokenMessages(f"{broken} broken messages; {broken_limit} are tolerated")
         sales = envelope.accepted(batch)
         writes = [partial(handle, sales, progress) for handle in handlers]
-        if refused:
-            writes.append(partial(quarantine.append, envelope.refused(batch), progress))
+        if worst is not None:
+            writes.append(partial(quarantine.append, refused, progress))
         run_together(quarantine.spark, *writes)
